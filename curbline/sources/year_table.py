@@ -1,0 +1,38 @@
+"""Parquet tables with one `year=` folder per year, which any Parquet reader can query.
+
+These tables are always rebuilt from their sources and never from themselves, so a stopped write is repaired by
+running it again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from curbline.sources.tables import empty_table
+
+
+def read_by_year(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
+
+
+def write_by_year(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table and return it."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="year")
+    return read_by_year(rows.sparkSession, path, rows.schema)
+
+
+def replace_years(rows: DataFrame, path: str, years: Collection[int]) -> DataFrame:
+    """Make the given years of the table hold exactly their share of `rows`, leave the others alone, and return it."""
+    spark = rows.sparkSession
+    written = Observation()
+    chosen = rows.where(F.col("year").isin(*years)).observe(written, F.collect_set("year").alias("years"))
+    chosen.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="year")
+
+    # A dynamic overwrite passes over years for which it has no rows.
+    for year in set(years) - set(written.get["years"]):
+        empty_table(spark, rows.drop("year").schema).write.parquet(f"{path}/year={year}", mode="overwrite")
+    return read_by_year(spark, path, rows.schema)
