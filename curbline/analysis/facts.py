@@ -11,9 +11,9 @@ from curbline.analysis.locations import SITE_KEY, dated_incidents, first_of_tied
 from curbline.functions.calendar import year_month
 from curbline.functions.offenses import OFFENSE_FLAGS, classify
 from curbline.functions.text import whole_number
-from curbline.operators.joins import join_back
+from curbline.operators.joins import Answers
 from curbline.settings import DEFAULTS, Settings
-from curbline.sources.schemas import STREET_PROPERTIES
+from curbline.sources.schemas import BOOLEAN, DOUBLE, ID, INT, STREET_PROPERTIES, TEXT, TIME, schema_of
 
 # Each arrest flag and the offense flag that it combines with `is_arrest`.
 ARREST_FLAGS = {
@@ -26,15 +26,18 @@ ARREST_FLAGS = {
     "theft_arrests": "is_theft",
 }
 FACT_KEY = ("incident_id", "street_id", "area_id")
-FACT_COLUMNS = (
-    *FACT_KEY,
-    *("case_number", "date", "year", "year_month", "primary_type", "arrest", "domestic"),
-    *("beat", "district", "ward", "community_area", "community"),
-    *STREET_PROPERTIES,
-    *("x", "y", "distance_m"),
-    *OFFENSE_FLAGS,
-    "is_arrest",
-    *ARREST_FLAGS,
+FACT_SCHEMA = schema_of(
+    **dict.fromkeys(FACT_KEY, ID),
+    case_number=TEXT,
+    date=TIME,
+    year=INT,
+    year_month=TEXT,
+    primary_type=TEXT,
+    **dict.fromkeys(("arrest", "domestic"), BOOLEAN),
+    **dict.fromkeys(("beat", "district", "ward", "community_area"), INT),
+    **dict.fromkeys(("community", *STREET_PROPERTIES), TEXT),
+    **dict.fromkeys(("x", "y", "distance_m"), DOUBLE),
+    **dict.fromkeys((*OFFENSE_FLAGS, "is_arrest", *ARREST_FLAGS), INT),
 )
 
 
@@ -54,22 +57,27 @@ class FactBuilder:
         self._street_properties = streets.select("street_id", *STREET_PROPERTIES)
         self._areas = named_areas(communities)
 
-    def build(self, incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per located incident, nearest street and named area with the number that the incident reports.
+    def match_places(self, incidents: DataFrame) -> Answers:
+        """Find the streets and areas of each distinct pair of site and reported area number.
 
-        Streets and areas are both attached to the distinct places first, so the incidents pass through a single
-        join. `keep` names further incident columns to carry along.
+        Attaching both to the places means that the incidents themselves pass through a single join.
         """
         places = located_sites(incidents, self.settings, also_by=["community_area"])
         matches = self._index.nearest(places).join(self._street_properties, "street_id")
         if self.settings.ties == "first":
             matches = first_of_tied(matches, places.columns).drop("tied_streets")
+        return Answers(matches.join(self._areas, "community_area"), [*SITE_KEY, "community_area"])
+
+    def build(self, incidents: DataFrame, keep: Sequence[str] = (), places: Answers | None = None) -> DataFrame:
+        """One row per located incident, nearest street and named area with the number that the incident reports.
+
+        `keep` names further incident columns to carry along. `places` reuses an earlier `match_places` that
+        included these incidents.
+        """
         classified = classify(dated_incidents(incidents, self.settings), self.settings.rules)
-        placed = join_back(
-            classified, matches.join(self._areas, "community_area"), [*SITE_KEY, "community_area"], "incident_id"
-        )
+        placed = (places or self.match_places(incidents)).join_to(classified, "incident_id")
         arrests = {name: F.expr(f"is_arrest * {flag}") for name, flag in ARREST_FLAGS.items()}
-        return placed.withColumns({"year_month": year_month("date"), **arrests}).select(*FACT_COLUMNS, *keep)
+        return placed.withColumns({"year_month": year_month("date"), **arrests}).selectExpr(*FACT_SCHEMA.names, *keep)
 
 
 def on_segments(facts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def street_network(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     unless the street is `usable`: made of one or more lines, each with two or more positions that can be projected.
     """
     parsed = with_lines(streets, settings.zone).drop("geometry")
-    return with_columns_once(parsed, lines_m=planar_lines("lines", settings.zone)).withColumns(
+    return with_columns_once(parsed, lines_m=F.expr(planar_lines("lines", settings.zone))).withColumns(
         {
             "usable": F.expr("lines IS NOT NULL"),
             "line_count": F.expr("array_size(lines)"),
@@ -39,6 +39,14 @@ def street_vertices(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def street_positions(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each usable street once for every distinct `longitude` and `latitude` among its vertices."""
+    # Adding zero turns -0.0 into 0.0, so that positions compare as numbers.
+    positions = "transform(flatten(lines), p -> struct(p[0] + 0D AS longitude, p[1] + 0D AS latitude))"
+    parsed = with_lines(streets, settings.zone).drop("geometry")
+    return parsed.selectExpr("*", f"inline(array_distinct({positions}))").drop("lines")
+
+
 def network_segments(streets: DataFrame) -> DataFrame:
     """Each segment id of the layer once, whether or not its streets are usable."""
     return streets.select("trans_id").where("trans_id IS NOT NULL").distinct()

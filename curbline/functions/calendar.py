@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,12 @@ def day_number(timestamp: str) -> Column:
     return F.expr(f"unix_date(CAST({timestamp} AS DATE))")
 
 
+def micros_into_day(timestamp: str) -> Column:
+    """Microseconds since midnight."""
+    seconds = f"3600 * hour({timestamp}) + 60 * minute({timestamp}) + extract(SECOND FROM {timestamp})"
+    return F.expr(f"bigint(({seconds}) * {MICROS_PER_SECOND})")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Whole wall-clock seconds from `start` to `end`."""
     return F.expr(f"CAST({end} - {start} AS BIGINT)")

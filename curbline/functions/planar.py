@@ -33,6 +33,19 @@ def each_cell(low: str, high: str, size: float, margin: float = 0.0) -> Column:
     return F.explode(F.sequence(cell_number(f"{low} - {pad}", size), cell_number(f"{high} + {pad}", size)))
 
 
+def z_order(x: str, y: str, size: float) -> Column:
+    """A number for the point's grid cell that keeps neighbouring cells close together when sorted."""
+
+    def spread_bits(coordinate: str) -> str:
+        return f"bigint(conv(bin(pmod(floor({coordinate} / {sql_double(size)}), {2**30})), 4, 10))"
+
+    return F.expr(f"{spread_bits(x)} + 2 * {spread_bits(y)}")
+
+
+def distance_to_point(x: str, y: str) -> Column:
+    return F.expr(_norm(f"x - ({x})", f"y - ({y})"))
+
+
 def side_of_piece() -> Column:
     """Positive if the point lies to the left of the piece, negative to its right, and 0 in line with it."""
     return F.expr(_ACROSS)
@@ -60,6 +73,12 @@ def distance_to_box() -> Column:
     return F.expr(_norm("greatest(x_min - x, x - x_max, 0D)", "greatest(y_min - y, y - y_max, 0D)"))
 
 
+def gap_between_boxes(first: str, second: str) -> Column:
+    """The least distance between the boxes in two struct columns."""
+    gaps = (f"greatest({first}.{a}_min - {second}.{a}_max, {second}.{a}_min - {first}.{a}_max, 0D)" for a in "xy")
+    return F.expr(_norm(*gaps))
+
+
 def distance_to_far_corner() -> Column:
     """Nothing in the box is farther from the point than this."""
     return F.expr(_norm("greatest(x - x_min, x_max - x)", "greatest(y - y_min, y_max - y)"))

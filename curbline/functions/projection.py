@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.evaluation import with_columns_once
@@ -90,9 +90,9 @@ def with_planar_point(frame: DataFrame, zone: UtmZone) -> DataFrame:
     return with_columns_once(staged, x=F.expr(x), y=F.expr(y)).drop("_offset", "_tangent", "_east", "_north")
 
 
-def planar_lines(lines: str, zone: UtmZone) -> Column:
-    """Project lines of `[longitude, latitude]` to lines of `[x, y]`, bit for bit as `with_planar_point` would."""
+def planar_lines(lines: str, zone: UtmZone) -> str:
+    """SQL that projects lines of `[longitude, latitude]` to `[x, y]`, bit for bit as `with_planar_point` would."""
     line = "line"
     for first, second in (_conformal("p[0]", "p[1]", zone), _spherical("p[0]", "p[1]"), _metres("p[0]", "p[1]")):
         line = f"transform({line}, p -> array({first}, {second}))"
-    return F.expr(f"transform({lines}, line -> {line})")
+    return f"transform({lines}, line -> {line})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,7 +17,7 @@ _BYTES_PER_FIELD = 8
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key, or of one piece of a graph, a single task is given."""
+    """How many rows of one key, or of one block of a graph, a single task is given."""
     return int(spark.conf.get(ROWS_PER_TASK_KEY, "1000000"))
 
 
@@ -37,28 +37,43 @@ def text_bytes_sql(frame: DataFrame) -> str:
     return f"coalesce(sum(0L {''.join(f' + coalesce(octet_length({name}), 0)' for name in texts)}), 0)"
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key once, with the number of rows that carry it as `copies`. See `join_back`."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
+def distinct_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, with the number of rows that carry it as `copies`. See `Answers`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *aggregates)
 
 
-def join_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Hand answers that were worked out once per distinct key to all rows with that key.
+class Answers:
+    """Results that were worked out once per distinct key, stored and measured, to be handed back to the rows.
 
-    `answers` still has the `copies` of `distinct_keys` and may hold several rows per key. It is stored and
-    measured, and broadcast if small. Otherwise both sides are shuffled, and the rows of a key with more copies
-    than one task should get are dealt out by `row_id` to as many salted keys as it takes.
+    `answers` still has the `copies` of `distinct_keys` and may hold several rows per key.
     """
-    stored, size = materialize_measured(answers, text_bytes=text_bytes_sql(answers), copies="coalesce(sum(copies), 0)")
-    if _fits_broadcast(stored, size["rows"], size["text_bytes"]):
-        return rows.join(F.broadcast(stored.drop("copies")), list(keys), how)
-
-    # No more than MAX_HOT_KEYS keys can each exceed this share of all rows, which bounds the broadcast below.
-    share = max(rows_per_task(rows.sparkSession), size["copies"] // MAX_HOT_KEYS)
-    salts = f"ceil(copies / {share})"
-    hot_keys = stored.where(f"copies > {share}").selectExpr(*keys, f"{salts} AS _salts").distinct()
-    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn(
-        "_salt", F.expr(f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
-    )
-    salted_answers = stored.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))")).drop("copies")
-    return salted_rows.join(salted_answers.hint("merge"), [*keys, "_salt"], how).drop("_salts", "_salt")
+
+    def __init__(self, answers: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._stored, self._size = materialize_measured(
+            answers, text_bytes=text_bytes_sql(answers), copies="coalesce(sum(copies), 0)"
+        )
+
+    def join_to(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """An inner join, by broadcast if the answers are small.
+
+        Otherwise both sides are shuffled, and the rows of a key with more copies than one task should get are dealt
+        out by `row_id` to as many salted keys as it takes.
+        """
+        if _fits_broadcast(self._stored, self._size["rows"], self._size["text_bytes"]):
+            return rows.join(F.broadcast(self._stored.drop("copies")), self._keys)
+
+        # No more than MAX_HOT_KEYS keys can each exceed this share of all rows, which bounds the broadcast below.
+        share = max(rows_per_task(rows.sparkSession), self._size["copies"] // MAX_HOT_KEYS)
+        salts = f"ceil(copies / {share})"
+        hot_keys = self._stored.where(f"copies > {share}").selectExpr(*self._keys, f"{salts} AS _salts").distinct()
+        salted_rows = rows.join(F.broadcast(hot_keys), self._keys, "left").withColumn(
+            "_salt", F.expr(f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
+        )
+        salted_answers = self._stored.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))")).drop("copies")
+        return salted_rows.join(salted_answers.hint("merge"), [*self._keys, "_salt"]).drop("_salts", "_salt")
+
+
+def join_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Hand `Answers` that are needed only once to all rows with their key."""
+    return Answers(answers, keys).join_to(rows, row_id)

@@ -11,6 +11,7 @@ class SharedPath:
     """A path on the Hadoop file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -42,4 +43,17 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
-            raise FileExistsError(f"{self._path.toString()} was already written by another run")
+            raise FileExistsError(f"{self.path} was already written by another run")
+
+
+class OwnFolder(SharedPath):
+    """A folder that is created here and now, and is therefore the only kind that the library may remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} already exists")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -4,45 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_ID, _INT, _TEXT = T.LongType(), T.IntegerType(), T.StringType()
-_FLAG, _TIME, _DEGREES = T.BooleanType(), T.TimestampNTZType(), T.DoubleType()
-
-
-def _fields(**columns: T.DataType) -> list[T.StructField]:
-    return [T.StructField(name, data_type) for name, data_type in columns.items()]
-
-
-INCIDENTS = T.StructType(
-    _fields(
-        incident_id=_ID,
-        case_number=_TEXT,
-        date=_TIME,
-        block=_TEXT,
-        primary_type=_TEXT,
-        description=_TEXT,
-        location_description=_TEXT,
-        arrest=_FLAG,
-        domestic=_FLAG,
-        beat=_INT,
-        district=_INT,
-        ward=_INT,
-        community_area=_INT,
-        year=_INT,
-        updated_on=_TIME,
-        latitude=_DEGREES,
-        longitude=_DEGREES,
-    )
-)
-INCIDENT_UPDATES = T.StructType(_fields(update_id=_ID, withdrawn=_FLAG) + INCIDENTS.fields)
-CSV_RECORDS = T.StructType(_fields(record_id=_ID, file_name=_TEXT, record_no=_INT, csv_text=_TEXT))
-ARRESTS = T.StructType(_fields(arrest_id=_ID, case_number=_TEXT, arrest_date=_TIME, charge_type=_TEXT, charges=_TEXT))
-STREETS = T.StructType(
-    _fields(
-        street_id=_ID, trans_id=_TEXT, pre_dir=_TEXT, logiclf=_TEXT, street_nam=_TEXT, street_typ=_TEXT, geometry=_TEXT
-    )
-)
-STREET_EDITS = T.StructType(_fields(edit_id=_ID, withdrawn=_FLAG) + STREETS.fields)
-COMMUNITIES = T.StructType(_fields(area_id=_ID, area_num_1=_TEXT, community=_TEXT, geometry=_TEXT))
-BEATS = T.StructType(_fields(beat_id=_ID, feature=_TEXT))
+BOOLEAN = T.BooleanType()
+DOUBLE = T.DoubleType()
+ID = T.LongType()
+INT = T.IntegerType()
+TEXT = T.StringType()
+TIME = T.TimestampNTZType()
 
 STREET_PROPERTIES = ("trans_id", "pre_dir", "logiclf", "street_nam", "street_typ")
+
+
+def schema_of(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
+
+
+INCIDENTS = schema_of(
+    incident_id=ID,
+    case_number=TEXT,
+    date=TIME,
+    block=TEXT,
+    primary_type=TEXT,
+    description=TEXT,
+    location_description=TEXT,
+    arrest=BOOLEAN,
+    domestic=BOOLEAN,
+    beat=INT,
+    district=INT,
+    ward=INT,
+    community_area=INT,
+    year=INT,
+    updated_on=TIME,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+)
+INCIDENT_UPDATES = T.StructType([*schema_of(update_id=ID, withdrawn=BOOLEAN), *INCIDENTS])
+CSV_RECORDS = schema_of(record_id=ID, file_name=TEXT, record_no=INT, csv_text=TEXT)
+ARRESTS = schema_of(arrest_id=ID, case_number=TEXT, arrest_date=TIME, charge_type=TEXT, charges=TEXT)
+STREETS = schema_of(street_id=ID, **dict.fromkeys(STREET_PROPERTIES, TEXT), geometry=TEXT)
+STREET_EDITS = T.StructType([*schema_of(edit_id=ID, withdrawn=BOOLEAN), *STREETS])
+COMMUNITIES = schema_of(area_id=ID, area_num_1=TEXT, community=TEXT, geometry=TEXT)
+BEATS = schema_of(beat_id=ID, feature=TEXT)

@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.sources.filesystem import OwnFolder
+
+_steps_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("steps_in_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -30,12 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/curbline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that later steps can read any number of times."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+def materialize(frame: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them as a table that later steps can read any number of times.
+
+    The table belongs to the session `reader`, by default the frame's own.
+    """
+    spark = reader or frame.sparkSession
+    folder = OwnFolder(spark, scratch_folder(spark, "step"))
+    if (steps := _steps_in_scope.get()) is not None:
+        steps.append(folder)
+    frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -43,3 +55,19 @@ def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **aggregates}.items()]
     return materialize(frame.observe(observation, *metrics)), observation.get
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, on leaving the block, the tables that `materialize` made within it.
+
+    Whatever was derived from them must have been written or collected by then.
+    """
+    steps: list[OwnFolder] = []
+    token = _steps_in_scope.set(steps)
+    try:
+        yield
+    finally:
+        _steps_in_scope.reset(token)
+        for folder in steps:
+            folder.remove()

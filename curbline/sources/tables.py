@@ -1,8 +1,14 @@
-"""The source tables as Parquet: one `<name>.parquet` file or folder each, side by side."""
+"""Plain Parquet tables, which any Parquet reader can query.
+
+Tables written here are always rebuilt from their sources and never from themselves, so a stopped write is repaired
+by running it again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +31,7 @@ class SourceError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the source tables, which lie side by side in `data_dir` as `<name>.parquet` files or folders."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -35,3 +42,29 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by this module, with its partition columns back in their place."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the whole table and return it."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that `rows` fall in and leave the others alone."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=list(partition_by))
+
+
+def replace_years(rows: DataFrame, path: str, years: Collection[int]) -> None:
+    """Make the given years of a table by `year` hold exactly their share of `rows`, and leave the others alone."""
+    written = Observation()
+    chosen = rows.where(F.col("year").isin(*years)).observe(written, F.collect_set("year").alias("years"))
+    replace_partitions(chosen, path, ["year"])
+    for year in set(years) - set(written.get["years"]):
+        write_table(empty_table(rows.sparkSession, rows.drop("year").schema), f"{path}/year={year}")

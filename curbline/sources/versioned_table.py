@@ -9,27 +9,36 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.operators.joins import broadcast_if_small, text_bytes_sql
 from curbline.sources.filesystem import SharedPath
+from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import SourceError, empty_table
 
 _PARTITION = "part"
 
 
 class VersionedTable:
-    """The latest version of the table at `path`, as of opening it or of the last `replace` through this object.
+    """The latest version of the table at `path`, as of opening it or of the last update through this object.
+
+    An update raises `FileExistsError`, and changes nothing, if another run has updated the table in between.
+
+    Args:
+        key: Columns that identify a row. They must not be null.
+        partition: SQL for the integer, never null, that names a row's partition.
 
     Attributes:
-        position: How far into its feed (a batch id, a change-set number) the table is; -1 if it follows none.
+        position: How far into its feed (a batch id, a change-set number) the table is; -1 at first. It is stored
+            with each update, which lets a restarted job tell what has already been applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition: str) -> None:
+        self._spark, self._path, self._key, self._partition = spark, path, list(key), partition
         versions = SharedPath(spark, f"{path}/versions").names()
         self._version = int(versions[-1].removesuffix(".json")) if versions else -1
         state = json.loads(self._version_file(self._version).read_text()) if versions else {}
@@ -43,37 +52,27 @@ class VersionedTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
         if self._schema is None:
-            raise SourceError(f"no table has been stored at {self.path}")
+            raise SourceError(f"no table has been stored at {self._path}")
         folders = [
-            f"{self.path}/{folder}"
+            f"{self._path}/{folder}"
             for partition, folder in sorted(self._folders.items())
             if partitions is None or partition in partitions
         ]
         if not folders:
-            return empty_table(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_of: Column,
-        partitions: Collection[int] | None = None,
-        position: int | None = None,
-    ) -> None:
-        """Make `rows` the contents of the given partitions, or of the whole table, and move to `position`.
-
-        `partition_of` gives each row's partition as an integer that is never null. Raises `FileExistsError`, and
-        changes nothing, if another run has updated the table since it was opened.
-        """
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None, position: int | None = None) -> None:
+        """Make `rows` the contents of the given partitions, or of the whole table."""
         data = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PARTITION, partition_of).write.parquet(f"{self.path}/{data}", partitionBy=_PARTITION)
+        rows.withColumn(_PARTITION, F.expr(self._partition)).write.parquet(f"{self._path}/{data}", partitionBy=_PARTITION)
         written = {
             int(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
-            for name in SharedPath(self.spark, f"{self.path}/{data}").names()
+            for name in SharedPath(self._spark, f"{self._path}/{data}").names()
         }
         kept = {} if partitions is None else {p: folder for p, folder in self._folders.items() if p not in partitions}
         if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows fall in partitions {strays}, which were not to be replaced")
+            raise ValueError(f"rows fall in partitions {strays}, which were not to be overwritten")
 
         state = {
             "schema": rows.schema.jsonValue(),
@@ -84,5 +83,28 @@ class VersionedTable:
         self._version += 1
         self._schema, self._folders, self.position = rows.schema, state["folders"], state["position"]
 
+    def merge(self, changes: DataFrame, position: int | None = None) -> None:
+        """Delete the stored rows that come with `weight` -1, and insert or replace those that come with 1.
+
+        Only partitions that `changes` mention are rewritten, and they are not shuffled unless the changes are many.
+        """
+        changes, size = materialize_measured(
+            changes, partitions=f"collect_set({self._partition})", key_text=text_bytes_sql(changes.select(self._key))
+        )
+        rows = changes.where("weight > 0").drop("weight")
+        if self.exists():
+            changed_keys = broadcast_if_small(changes.select(self._key), size["rows"], size["key_text"])
+            untouched = self.read(size["partitions"]).join(changed_keys, self._key, "left_anti")
+            rows = untouched.unionByName(rows).select(self._schema.names)
+        self.overwrite(rows, size["partitions"], position)
+
+    def add(self, deltas: DataFrame, row_count: str, position: int) -> None:
+        """Add `deltas` to a table of counts, dropping the groups whose `row_count` column comes to 0."""
+        rows, size = materialize_measured(deltas, partitions=f"collect_set({self._partition})")
+        if self.exists():
+            rows = self.read(size["partitions"]).unionByName(rows)
+        totals = rows.groupBy(self._key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in self._key))
+        self.overwrite(totals.where(f"{row_count} != 0"), size["partitions"], position)
+
     def _version_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/versions/{version:010d}.json")
+        return SharedPath(self._spark, f"{self._path}/versions/{version:010d}.json")
