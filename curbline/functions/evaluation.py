@@ -1,4 +1,4 @@
-"""Keeps Catalyst from repeating costly expressions."""
+"""Control over where, and how often, costly expressions are evaluated."""
 
 from __future__ import annotations
 
@@ -14,3 +14,9 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     its column, so the columns come out of a one-row generator. Filters on other columns still reach the scan.
     """
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a table that has fewer files than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if 0 < len(scan.inputFiles()) < cores else scan

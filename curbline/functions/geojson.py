@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.evaluation import with_columns_once
+from curbline.functions.evaluation import on_all_cores, with_columns_once
 from curbline.functions.projection import UtmZone
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -41,7 +41,7 @@ def with_lines(frame: DataFrame, zone: UtmZone) -> DataFrame:
     """
     reached = zone.reaches("get(p, 0)", "get(p, 1)")
     valid = f"size(_parts) > 0 AND forall(_parts, line -> size(line) >= 2 AND forall(line, p -> {reached}))"
-    return _with_parts(frame, "LineString", 3, "lines", valid)
+    return _with_parts(on_all_cores(frame), "LineString", 3, "lines", valid)
 
 
 def with_polygons(frame: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from curbline.functions.literals import sql_double
 PIECE_COLUMNS = ("ax", "ay", "bx", "by")
 BOX_COLUMNS = ("x_min", "y_min", "x_max", "y_max")
 
+# Searches are widened by this much, so that neither rounding nor a tie can fall just outside them.
+SEARCH_SLACK_M = 1e-3
+
 _ALONG = "((x - ax) * (bx - ax) + (y - ay) * (by - ay))"
 _ACROSS = "((bx - ax) * (y - ay) - (by - ay) * (x - ax))"
 _SQUARED_LENGTH = "((bx - ax) * (bx - ax) + (by - ay) * (by - ay))"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.analysis.locations import SITE_KEY, dated_incidents, located_sites, street_index
+from curbline.functions.planar import SEARCH_SLACK_M
 from curbline.operators.joins import join_back
-from curbline.operators.nearest import SEARCH_SLACK_M
 from curbline.operators.versions import accepted_changes
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.schemas import STREETS

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from curbline.functions import planar
 from curbline.operators.graph import connected_components
 from curbline.operators.joins import distinct_keys, join_back
-from curbline.operators.nearest import SEARCH_SLACK_M
 from curbline.sources.scratch import materialize, materialize_measured
 
 _MAX_THIN_SITES = 16
@@ -27,7 +26,7 @@ _CELL = ["cell_x", "cell_y"]
 
 def _close_pairs(sites: DataFrame, radius_m: float) -> DataFrame:
     """Each `site_id` in a thin cell with every `other_id` within the radius, itself included."""
-    size, reach = 2 * radius_m, radius_m + SEARCH_SLACK_M
+    size, reach = 2 * radius_m, radius_m + planar.SEARCH_SLACK_M
     searching = (
         sites.where("NOT crowded")
         .withColumn("column", planar.each_cell("x", "x", size, reach))

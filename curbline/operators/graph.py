@@ -108,7 +108,7 @@ def hops_to_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     blocks, block_count = _in_blocks(memberships.select("member", "group", "place"), "group", "member")
     blocks = materialize(blocks.select("member", "group", F.spark_partition_id().alias("block")))
     labels = blocks.join(sources, "member", "left_semi").selectExpr(
-        "block", "member AS node", "false AS is_group", "0L AS steps", "member AS source"
+        "block AS block", "member AS node", "false AS is_group", "0L AS steps", "member AS source"
     )
     best = F.min(F.struct("steps", "source")).over(Window.partitionBy("node", "is_group"))
     behind = list(range(block_count))

@@ -1,8 +1,8 @@
 """Exact distance joins between points and streets, made of equi-joins on grid cells.
 
-Nearly every point lies beside a street, so a first join meets each point with the few straight pieces that pass
-its grid cell. The remaining points, which may be any distance away, walk down a pyramid of bounding boxes and
-discard at each level the boxes that cannot hold their nearest street. Neither step depends on the size of the map.
+Nearly every point lies beside a street, and meets only the few straight pieces that pass its grid cell. The other
+points, which may be any distance away, walk down a pyramid of bounding boxes and discard at each level the boxes
+that cannot hold their nearest street. So a point's cost grows at most with the logarithm of the size of the map.
 """
 
 from __future__ import annotations
@@ -14,59 +14,27 @@ from pyspark.sql import functions as F
 
 from curbline.functions import planar
 from curbline.functions.literals import sql_double
+from curbline.functions.planar import SEARCH_SLACK_M
 from curbline.operators.joins import broadcast_if_small
 from curbline.sources.scratch import materialize_measured
 
 # Streets whose distances differ by no more than this are equally near.
 TIE_TOLERANCE_M = 1e-6
 
-# Every search is widened by this much, so that neither rounding nor a tie can fall just outside it.
-SEARCH_SLACK_M = 1e-3
-
 # A box of the pyramid covers up to 2^3 by 2^3 boxes of the level below.
 _LEVEL_BITS = 3
 
 
-def _straight_pieces(streets: DataFrame) -> DataFrame:
-    return (
-        streets.selectExpr("street_id", "posexplode(lines_m) AS (line_no, line)")
-        .selectExpr("street_id", "line_no", "line", "explode(sequence(1, size(line) - 1)) AS piece_no")
-        .selectExpr(
-            "street_id",
-            "line_no",
-            "piece_no",
-            "line[piece_no - 1][0] AS ax",
-            "line[piece_no - 1][1] AS ay",
-            "line[piece_no][0] AS bx",
-            "line[piece_no][1] AS by",
-        )
-    )
-
-
-def _closest_streets(candidates: DataFrame, point_columns: Sequence[str], snap: bool) -> DataFrame:
-    """Of each point's candidate pieces keep the closest of every street that ties for the least distance."""
-    by_street = Window.partitionBy(*point_columns).orderBy("street_id", "distance_m", "line_no", "piece_no")
-    all_pieces = by_street.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = [planar.closest_on_piece(axis).alias(f"snap_{axis}") for axis in "xy"] if snap else []
-    return (
-        candidates.withColumns(
-            {"_least": F.min("distance_m").over(all_pieces), "_before": F.lag("street_id").over(by_street)}
-        )
-        .where(f"_least IS NULL OR (NOT _before <=> street_id AND distance_m <= _least + {sql_double(TIE_TOLERANCE_M)})")
-        .select(*point_columns, "street_id", "distance_m", *position, "_least")
-    )
-
-
 class StreetIndex:
     """The straight pieces of a street layer, stored once and searched any number of times.
 
     Args:
         streets: A unique `street_id` and `lines_m`, its lines in metres. Streets without lines are never matched.
         cell_m: Side of a grid cell; about one block works best.
-        reach_m: Points at most this far from a street are settled by the first join. Neither value affects results.
+        reach_m: A point at most this far from a street is beside it. Neither value affects results.
     """
 
-    def __init__(self, streets: DataFrame, cell_m: float = 100.0, reach_m: float = 30.0) -> None:
+    def __init__(self, streets: DataFrame, cell_m: float = 100.0, reach_m: float = 40.0) -> None:
         self.cell_m = cell_m
         self.reach_m = reach_m
         self._pieces, self._size = materialize_measured(
@@ -80,64 +48,55 @@ class StreetIndex:
 
     def within(self, points: DataFrame, radius_m: float) -> DataFrame:
         """Pair distinct points (`x`, `y` and any other columns) with each `street_id` at most `radius_m` away."""
-        return (
-            self._pieces_within(points, radius_m, "inner")
-            .groupBy(*points.columns, "street_id")
-            .agg(F.min("distance_m").alias("distance_m"))
-        )
+        pairs = self._join_within(points, self._pieces_by_cell(radius_m), radius_m, "inner")
+        return pairs.select(*points.columns, "street_id").distinct()
 
     def nearest(self, points: DataFrame, snap: bool = False) -> DataFrame:
         """Pair distinct points (`x`, `y` and any other columns) with their nearest streets, ties included.
 
         Adds `street_id` and `distance_m`, and with `snap` the street's closest spot as `snap_x` and `snap_y`.
         """
-        beside = self._pieces_within(points, self.reach_m + SEARCH_SLACK_M, "left")
-        settled = f"coalesce(_least <= {sql_double(self.reach_m)}, false)"
-        first_pass, size = materialize_measured(
-            _closest_streets(beside, points.columns, snap), remote=f"count_if(NOT {settled})"
-        )
-        matches = first_pass.where(settled)
-        if size["remote"] and self._size["rows"]:
-            remote = first_pass.where(f"NOT {settled}").select(*points.columns).distinct()
-            matches = matches.unionByName(_closest_streets(self._descend(remote), points.columns, snap))
+        with_ties_m = self.reach_m + SEARCH_SLACK_M
+        by_cell = self._pieces_by_cell(with_ties_m)
+        beside = self._join_within(points, by_cell, with_ties_m, "inner")
+        matches = _closest_streets(beside, points.columns, snap).where(F.col("_least") <= self.reach_m)
+        if self._size["rows"]:
+            remote = self._join_within(points, by_cell, self.reach_m, "left_anti")
+            matches = matches.union(_closest_streets(self._descend(remote), points.columns, snap))
         return matches.drop("_least")
 
-    def _pieces_within(self, points: DataFrame, radius_m: float, how: str) -> DataFrame:
-        in_range = (
-            (planar.cell_number("x", self.cell_m) == F.col("_column"))
-            & (planar.cell_number("y", self.cell_m) == F.col("_row"))
-            & (planar.distance_to_piece() <= radius_m)
-        )
-        pairs = points.join(self._pieces_by_cell(radius_m + SEARCH_SLACK_M), in_range, how)
-        return pairs.withColumn("distance_m", planar.distance_to_piece())
+    def _join_within(self, points: DataFrame, pieces_by_cell: DataFrame, radius_m: float, how: str) -> DataFrame:
+        conditions = [
+            planar.cell_number("x", self.cell_m) == F.col("_column"),
+            planar.cell_number("y", self.cell_m) == F.col("_row"),
+            planar.distance_to_piece() <= radius_m,
+        ]
+        return points.join(pieces_by_cell, conditions, how)
 
-    def _pieces_by_cell(self, margin_m: float) -> DataFrame:
-        """List each piece under the cells within `margin_m` of it.
+    def _pieces_by_cell(self, radius_m: float) -> DataFrame:
+        """List each piece under the cells within `radius_m` of it.
 
         Rows are found column by column from the stretch of the piece that passes the column, so that a long
         diagonal is listed along its course and not all over its bounding box.
         """
-        cell, margin = sql_double(self.cell_m), sql_double(margin_m)
+        cell_m, margin_m = self.cell_m, radius_m + SEARCH_SLACK_M
 
-        def y_at(x: str, if_upright: str) -> str:
+        def y_at(offset_m: float, if_upright: str) -> str:
+            x = f"_column * {sql_double(cell_m)} + {sql_double(offset_m)}"
             return f"IF(ax = bx, {if_upright}, ay + (by - ay) * greatest(0D, least(1D, ({x} - ax) / (bx - ax))))"
 
         listed = (
-            self._pieces.withColumn("_column", planar.each_cell("least(ax, bx)", "greatest(ax, bx)", self.cell_m, margin_m))
-            .selectExpr(
-                "*",
-                f"{y_at(f'_column * {cell} - {margin}', 'ay')} AS _entry",
-                f"{y_at(f'(_column + 1) * {cell} + {margin}', 'by')} AS _exit",
-            )
-            .withColumn("_row", planar.each_cell("least(_entry, _exit)", "greatest(_entry, _exit)", self.cell_m, margin_m))
+            self._pieces.withColumn("_column", planar.each_cell("least(ax, bx)", "greatest(ax, bx)", cell_m, margin_m))
+            .selectExpr("*", f"{y_at(-margin_m, 'ay')} AS _entry", f"{y_at(cell_m + margin_m, 'by')} AS _exit")
+            .withColumn("_row", planar.each_cell("least(_entry, _exit)", "greatest(_entry, _exit)", cell_m, margin_m))
             .drop("_entry", "_exit")
         )
-        cells_across = 2 + 2 * margin_m / self.cell_m
-        max_rows = cells_across * (cells_across * self._size["rows"] + self._size["span_m"] / self.cell_m)
+        cells_across = 2 + 2 * margin_m / cell_m
+        max_rows = cells_across * (cells_across * self._size["rows"] + self._size["span_m"] / cell_m)
         return broadcast_if_small(listed, max_rows)
 
     def _descend(self, points: DataFrame) -> DataFrame:
-        """Pair each point with the pieces of those smallest boxes that could hold its nearest street."""
+        """Pair each point with those pieces that no box on the way down has ruled out."""
         size, leaf_m = self._size, 2 * self.cell_m
         last_column = int((size["x_max"] - size["x_min"]) / leaf_m)
         last_row = int((size["y_max"] - size["y_min"]) / leaf_m)
@@ -147,28 +106,56 @@ class StreetIndex:
                 "_row": planar.cell_number(f"(ay + by) / 2 - {sql_double(size['y_min'])}", leaf_m),
             }
         )
-        leaves = pieces.groupBy("_column", "_row").agg(
-            *planar.enclosing_box("least(ax, bx)", "least(ay, by)", "greatest(ax, bx)", "greatest(ay, by)")
-        )
 
         top = max(0, max(last_column, last_row).bit_length() - 1) // _LEVEL_BITS * _LEVEL_BITS
-        candidates = points.withColumn("_column", F.expr(f"explode(sequence(0L, {last_column >> top}))")).withColumn(
-            "_row", F.expr(f"explode(sequence(0L, {last_row >> top}))")
+        candidates = points.selectExpr("*", f"explode(sequence(0L, {last_column >> top})) AS _column").selectExpr(
+            "*", f"explode(sequence(0L, {last_row >> top})) AS _row", "double('inf') AS _limit"
         )
         assured = F.min(planar.distance_assured_by_box()).over(Window.partitionBy(*points.columns))
+        promising = planar.distance_to_box() <= F.col("_limit")
         for shift in range(top, -1, -_LEVEL_BITS):
             to_parent = min(_LEVEL_BITS, top - shift)
             boxes = (
-                leaves.groupBy(F.expr(f"_column >> {shift} AS _box_column"), F.expr(f"_row >> {shift} AS _box_row"))
-                .agg(*planar.enclosing_box(*planar.BOX_COLUMNS))
+                pieces.groupBy(F.expr(f"_column >> {shift} AS _box_column"), F.expr(f"_row >> {shift} AS _box_row"))
+                .agg(*planar.enclosing_box("least(ax, bx)", "least(ay, by)", "greatest(ax, bx)", "greatest(ay, by)"))
                 .selectExpr("*", f"_box_column >> {to_parent} AS _column", f"_box_row >> {to_parent} AS _row")
             )
             max_boxes = min(size["rows"], ((last_column >> shift) + 1) * ((last_row >> shift) + 1))
             candidates = (
                 candidates.join(broadcast_if_small(boxes, max_boxes), ["_column", "_row"])
-                .withColumn("_assured", assured)
-                .where(planar.distance_to_box() <= F.col("_assured") + SEARCH_SLACK_M)
-                .selectExpr(*points.columns, "_box_column AS _column", "_box_row AS _row")
+                .where(promising)
+                .withColumn("_limit", F.least("_limit", assured + SEARCH_SLACK_M))
+                .where(promising)
+                .selectExpr(*points.columns, "_box_column AS _column", "_box_row AS _row", "_limit")
             )
         pairs = candidates.join(broadcast_if_small(pieces, size["rows"]), ["_column", "_row"])
-        return pairs.withColumn("distance_m", planar.distance_to_piece())
+        return pairs.where(planar.distance_to_piece() <= F.col("_limit"))
+
+
+def _straight_pieces(streets: DataFrame) -> DataFrame:
+    return (
+        streets.selectExpr("street_id", "posexplode(lines_m) AS (line_no, line)")
+        .selectExpr("street_id", "line_no", "line", "explode(sequence(1, size(line) - 1)) AS piece_no")
+        .selectExpr(
+            "street_id",
+            "line_no",
+            "piece_no",
+            "line[piece_no - 1][0] AS ax",
+            "line[piece_no - 1][1] AS ay",
+            "line[piece_no][0] AS bx",
+            "line[piece_no][1] AS by",
+        )
+    )
+
+
+def _closest_streets(pairs: DataFrame, point_columns: Sequence[str], snap: bool) -> DataFrame:
+    """Of each point's pieces keep the closest of every street that ties for the `_least` distance."""
+    by_street = Window.partitionBy(*point_columns).orderBy("street_id", "distance_m", "line_no", "piece_no")
+    all_pieces = by_street.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = [planar.closest_on_piece(axis).alias(f"snap_{axis}") for axis in "xy"] if snap else []
+    return (
+        pairs.withColumn("distance_m", planar.distance_to_piece())
+        .withColumns({"_least": F.min("distance_m").over(all_pieces), "_before": F.lag("street_id").over(by_street)})
+        .where(f"NOT _before <=> street_id AND distance_m <= _least + {sql_double(TIE_TOLERANCE_M)}")
+        .select(*point_columns, "street_id", "distance_m", *position, "_least")
+    )

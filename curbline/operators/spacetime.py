@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from curbline.functions import planar
 from curbline.functions.calendar import day_number, micros_into_day
 from curbline.functions.literals import sql_double
-from curbline.operators.nearest import SEARCH_SLACK_M
 from curbline.sources.scratch import materialize, materialize_measured
 
 _SITE_DAY = ["x", "y", "day"]
@@ -54,7 +53,7 @@ def _bundles(moments: DataFrame, cell_m: float) -> DataFrame:
 
 def _bundles_in_range(moments: DataFrame, radius_m: float, days: int) -> tuple[DataFrame, list[float]]:
     """Pair each site and day with bundles that hold every event in range exactly once; also the cell sizes used."""
-    cell_m, reach, period = 2 * radius_m, radius_m + SEARCH_SLACK_M, 2 * days
+    cell_m, reach, period = 2 * radius_m, radius_m + planar.SEARCH_SLACK_M, 2 * days
     candidates = (
         moments.select(_SITE_DAY)
         .distinct()

@@ -37,7 +37,7 @@ def incident_drop_funnel(spark: SparkSession, data_dir: str, settings: Settings
     return quality.drop_funnel(*read_tables(spark, data_dir, "incidents", "streets", "communities"), settings)
 
 
-def repeated_case_numbers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeated_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that the totals count more than once."""
     return quality.repeated_case_numbers(read_table(spark, data_dir, "incidents"))
 
@@ -52,6 +52,6 @@ def reporting_delay_profile(spark: SparkSession, data_dir: str, settings: Settin
     return quality.reporting_delay_profile(read_table(spark, data_dir, "incidents"), settings)
 
 
-def arrest_flag_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def arrest_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases whose arrest flag disagrees with the arrest records."""
     return arrests.arrest_flag_reconciliation(*read_tables(spark, data_dir, "incidents", "arrests"))

@@ -20,9 +20,7 @@ def _snapshot_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]
     return read_tables(spark, data_dir, "incidents", "incident_updates")
 
 
-def upsert_incident_updates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
-) -> DataFrame:
+def upsert_incident_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the updates into the stored incident table, which starts as a copy of the snapshot, and return it."""
     incidents, updates = _snapshot_and_updates(spark, data_dir)
     store = IncidentStore(spark, f"{output_folder(spark, output)}/incident_store")
@@ -31,9 +29,7 @@ def upsert_incident_updates(
     return store.current()
 
 
-def incident_version_history(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
-) -> DataFrame:
+def incident_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of every incident with its period of validity, and return the main columns."""
     incidents, updates = _snapshot_and_updates(spark, data_dir)
     history = IncidentHistory(spark, f"{output_folder(spark, output)}/incident_history")
@@ -45,7 +41,7 @@ def incident_version_history(
     )
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents added, removed or changed between the snapshot and the one that the updates make of it."""
     incidents, updates = _snapshot_and_updates(spark, data_dir)
     return changes.snapshot_changes(incidents, changes.updated_snapshot(incidents, updates))
