@@ -1,9 +1,11 @@
 """Builders for made-up rows, and comparisons of results."""
 
+import itertools
 import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -34,7 +36,7 @@ def moment(text):
 def incident(incident_id, date="2020-05-05T12:00", updated_on="2026-06-01T03:00", **fields):
     """A theft ten metres from the street of `street(1)`, in community area 1, unless `fields` say otherwise."""
     usual = {"case_number": f"C{incident_id}", "primary_type": "THEFT", "description": "RETAIL", "arrest": False}
-    usual |= {"block": "001XX N MAIN ST", "beat": 101, "district": 1, "community_area": 1, **at(50, 10)}
+    usual |= {"domestic": False, "block": "001XX N MAIN ST", "beat": 101, "district": 1, "community_area": 1, **at(50, 10)}
     return {"incident_id": incident_id, "date": moment(date), "updated_on": moment(updated_on), **usual, **fields}
 
 
@@ -158,3 +160,19 @@ def session_settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stopping(owner, name, after_calls=0):
+    """A context in which a function or method works so many times and then raises `Stop` instead of running."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def interrupted(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, name, interrupted)
