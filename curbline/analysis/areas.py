@@ -9,7 +9,7 @@ from curbline.analysis.facts import on_segments
 from curbline.analysis.locations import SITE_KEY, dated_incidents, locate, located_sites
 from curbline.analysis.offenses import classified_incidents
 from curbline.analysis.streets import street_positions
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.evaluation import with_columns_once
 from curbline.functions.geojson import with_polygons
 from curbline.functions.projection import planar_lines
@@ -100,7 +100,7 @@ def beat_summary(incidents: DataFrame, beats: DataFrame, settings: Settings = DE
     by_reported_beat = (
         covering_shapes(places.drop("x", "y"), beats, "beat_id")
         .groupBy("beat_id", "beat")
-        .agg(*sums({name: name for name in counts}))
+        .agg(*totals_of(counts))
     )
     totals = {name: f"coalesce({name}, 0)" for name in counts}
     return (

@@ -7,16 +7,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, locate
+from curbline.analysis.locations import SITE_KEY, locate, street_index
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.streets import street_network
-from curbline.analysis.summaries import sums
+from curbline.analysis.streets import usable_streets
 from curbline.functions import planar
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import seconds_between
 from curbline.functions.literals import sql_double
 from curbline.operators.density import density_clusters
 from curbline.operators.joins import distinct_keys, join_back
-from curbline.operators.nearest import StreetIndex
 from curbline.operators.spacetime import count_nearby_events
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize, materialize_measured
@@ -37,10 +36,9 @@ def street_buffer_counts(
         "gun_poss_count": "gun_possession",
         "arrest_count": "is_arrest",
     }
-    network = street_network(streets, settings)
     sites = locate(classified_incidents(incidents, settings).groupBy(*SITE_KEY).agg(*sums(counts)), settings)
-    nearby = StreetIndex(network).within(sites, radius_m).groupBy("street_id").agg(*sums({name: name for name in counts}))
-    return network.where("usable").select("street_id", "trans_id").join(nearby, "street_id", "left").fillna(0, list(counts))
+    nearby = street_index(streets, settings).within(sites, radius_m).groupBy("street_id").agg(*totals_of(counts))
+    return usable_streets(streets, settings).join(nearby, "street_id", "left").fillna(0, list(counts))
 
 
 def violent_density_surface(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.locations import SITE_KEY, located_sites, street_index
-from curbline.analysis.streets import street_network, street_positions
+from curbline.analysis.streets import street_network, street_positions, usable_streets
 from curbline.functions import planar
-from curbline.functions.geojson import with_lines
 from curbline.functions.offenses import classify
 from curbline.operators.graph import connected_components, hops_to_sources
 from curbline.operators.joins import distinct_keys, join_back
@@ -74,17 +73,13 @@ def _touching_counts(members: DataFrame, has_hubs: bool) -> DataFrame:
     return touches.groupBy("street_id").agg(F.expr("int(sum(streets)) AS touching_streets"))
 
 
-def _usable(streets: DataFrame, settings: Settings) -> DataFrame:
-    return with_lines(streets, settings.zone).where("lines IS NOT NULL")
-
-
 def network_components(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each usable street with the number of streets it touches, and the id and size of its connected piece."""
     members, size = materialize_measured(
         junction_members(streets, settings), hubs=f"count_if(degree > {MAX_PAIRED_STREETS})"
     )
     pieces = materialize(
-        _with_component(_usable(streets, settings).select("street_id"), members, "component_id")
+        _with_component(usable_streets(streets, settings).select("street_id"), members, "component_id")
         .join(_touching_counts(members, size["hubs"] > 0), "street_id", "left")
         .fillna(0, ["touching_streets"])
     )
@@ -124,4 +119,4 @@ def hops_to_homicide(incidents: DataFrame, streets: DataFrame, settings: Setting
     sources = materialize(street_index(streets, settings).nearest(sites).selectExpr("street_id AS member").distinct())
     memberships = junction_members(streets, settings).selectExpr("street_id AS member", "junction AS group", "place")
     reached = hops_to_sources(memberships, sources).toDF("street_id", "hops", "source_street_id")
-    return _usable(streets, settings).select("street_id", "trans_id").join(reached, "street_id", "left")
+    return usable_streets(streets, settings).join(reached, "street_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.analysis.locations import dated_incidents
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums
 from curbline.functions.offenses import OFFENSE_FLAGS, OffenseRules, classify, offense_flags
 from curbline.settings import DEFAULTS, Settings
 

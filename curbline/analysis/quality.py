@@ -9,7 +9,7 @@ from curbline.analysis.arrests import with_clean_case
 from curbline.analysis.facts import named_areas, on_segments
 from curbline.analysis.locations import SITE_KEY, is_real_location, located_sites, street_index
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import calendar_months_between, year_month
 from curbline.functions.offenses import classify
 from curbline.functions.projection import with_planar_point
@@ -99,7 +99,7 @@ def drop_funnel(
         .join(site_streets, list(SITE_KEY), "left")
         .join(area_numbers, "community_area", "left")
         .groupBy(F.expr("coalesce(year, 0) AS year"), outcome.alias("outcome"))
-        .agg(*sums({name: name for name in counts}))
+        .agg(*totals_of(counts))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.facts import on_segments
 from curbline.analysis.streets import network_segments, street_network
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums
 from curbline.functions.geojson import feature_text
 from curbline.operators.ordering import first_rows, with_running_total
 from curbline.settings import DEFAULTS, Settings

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.analysis.facts import on_segments
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import MONTH_NAMES, month_name, month_of
 from curbline.functions.rates import is_finite, percent_rate, quotient, round_scaled
 from curbline.settings import DEFAULTS, Settings
@@ -43,7 +43,7 @@ def monthly_totals(facts: DataFrame, settings: Settings = DEFAULTS, by: Sequence
 
 def yearly_totals(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`monthly_totals` added up by year, the unfinished last one included."""
-    return with_arrest_rates(monthly.groupBy(*by, "year").agg(*sums({name: name for name in TOTALS})))
+    return with_arrest_rates(monthly.groupBy(*by, "year").agg(*totals_of(TOTALS)))
 
 
 def numbered(series: DataFrame, period: str) -> DataFrame:

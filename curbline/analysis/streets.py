@@ -29,6 +29,11 @@ def street_network(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
+def usable_streets(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `street_id` and `trans_id` of the streets that `street_network` calls usable."""
+    return with_lines(streets, settings.zone).where("lines IS NOT NULL").select("street_id", "trans_id")
+
+
 def street_vertices(streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per vertex of each usable street, in metres, numbered in the order written."""
     return (

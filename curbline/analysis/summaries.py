@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.facts import FACT_KEY, on_segments
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.rates import community_rate, percent_rate, segment_rate
 from curbline.settings import DEFAULTS, Settings
 
@@ -35,11 +34,6 @@ _COVERAGE = {
 }
 
 
-def sums(measures: Mapping[str, str]) -> list[Column]:
-    """Aggregates from a mapping of result name to the SQL expression that it sums."""
-    return [F.expr(f"sum({term}) AS {name}") for name, term in measures.items()]
-
-
 def _first_attributes() -> list[Column]:
     """Each attribute's first non-null value in the order of the fact key, which no partitioning can change."""
     order = ", ".join(FACT_KEY)
@@ -140,7 +134,7 @@ def neighborhood_summary(facts: DataFrame, communities: DataFrame) -> DataFrame:
     Only its id travels through the aggregation; the geometry text is attached to the finished rows.
     """
     outlines = communities.where("geometry IS NOT NULL").selectExpr("area_id", "geometry AS comm_geom")
-    resummed = sums({name: name for name in _COMMUNITY_COUNTS})
+    resummed = totals_of(_COMMUNITY_COUNTS)
     by_segment = (
         on_segments(facts)
         .groupBy("community", "trans_id", "area_id")

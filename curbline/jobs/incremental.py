@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from curbline.analysis.changes import as_versions, incident_changes
 from curbline.analysis.facts import FactBuilder, on_segments
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.summaries import street_count_measures, sums
+from curbline.analysis.summaries import street_count_measures
+from curbline.functions.aggregates import sums
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize_measured
 from curbline.sources.versioned_table import VersionedTable

@@ -2,7 +2,7 @@
 
 Such graphs are thousands of hops wide, so passing messages one hop per Spark job is hopeless. Instead Spark cuts
 the edges into blocks of bounded size along `place`, a sort key that keeps neighbours together. Each task solves its
-block with NumPy, and only the nodes on the borders between blocks need further rounds. `place` affects the speed
+block with NumPy, and only the nodes on the borders between blocks need further passes. `place` affects the speed
 only: the results are exact for any cut.
 
 The task functions are nested so that they travel with the job and executors need not have this package installed.

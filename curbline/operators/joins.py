@@ -21,14 +21,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_KEY, "1000000"))
 
 
-def _fits_broadcast(frame: DataFrame, max_rows: float, text_bytes: int) -> bool:
+def _fits_in_memory(frame: DataFrame, max_rows: float, text_bytes: int, parts: int = 1) -> bool:
+    """Whether each of so many equal parts of the table is within the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(32 * 2**20)))
-    return max_rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + text_bytes <= limit
+    return max_rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + text_bytes <= limit * parts
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: float, text_bytes: int = 0) -> DataFrame:
     """Mark a join side for broadcast if a proven bound on its size allows it, and for a sort-merge join if not."""
-    return F.broadcast(frame) if _fits_broadcast(frame, max_rows, text_bytes) else frame.hint("merge")
+    return F.broadcast(frame) if _fits_in_memory(frame, max_rows, text_bytes) else frame.hint("merge")
 
 
 def text_bytes_sql(frame: DataFrame) -> str:
@@ -60,18 +61,23 @@ class Answers:
         Otherwise both sides are shuffled, and the rows of a key with more copies than one task should get are dealt
         out by `row_id` to as many salted keys as it takes.
         """
-        if _fits_broadcast(self._stored, self._size["rows"], self._size["text_bytes"]):
+        spark, size = rows.sparkSession, (self._size["rows"], self._size["text_bytes"])
+        if _fits_in_memory(self._stored, *size):
             return rows.join(F.broadcast(self._stored.drop("copies")), self._keys)
 
         # No more than MAX_HOT_KEYS keys can each exceed this share of all rows, which bounds the broadcast below.
-        share = max(rows_per_task(rows.sparkSession), self._size["copies"] // MAX_HOT_KEYS)
+        share = max(rows_per_task(spark), self._size["copies"] // MAX_HOT_KEYS)
         salts = f"ceil(copies / {share})"
         hot_keys = self._stored.where(f"copies > {share}").selectExpr(*self._keys, f"{salts} AS _salts").distinct()
-        salted_rows = rows.join(F.broadcast(hot_keys), self._keys, "left").withColumn(
-            "_salt", F.expr(f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
+        salted_rows = rows.join(F.broadcast(hot_keys), self._keys, "left").selectExpr(
+            "*", f"pmod(xxhash64({row_id}), coalesce(_salts, 1)) AS _salt"
         )
-        salted_answers = self._stored.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))")).drop("copies")
-        return salted_rows.join(salted_answers.hint("merge"), [*self._keys, "_salt"]).drop("_salts", "_salt")
+        salted_answers = self._stored.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt").drop("copies")
+
+        # Distinct keys spread evenly, so where a partition of them fits in memory the rows need no sorting.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if _fits_in_memory(self._stored, *size, partitions) else "merge"
+        return salted_rows.join(salted_answers.hint(strategy), [*self._keys, "_salt"]).drop("_salts", "_salt")
 
 
 def join_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

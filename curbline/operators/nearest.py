@@ -56,6 +56,8 @@ class StreetIndex:
 
         Adds `street_id` and `distance_m`, and with `snap` the street's closest spot as `snap_x` and `snap_y`.
         """
+        # Stated here, and not left for Catalyst to infer for one of the joins, so that both reuse one shuffle.
+        points = points.where("x IS NOT NULL AND y IS NOT NULL")
         with_ties_m = self.reach_m + SEARCH_SLACK_M
         by_cell = self._pieces_by_cell(with_ties_m)
         beside = self._join_within(points, by_cell, with_ties_m, "inner")

@@ -48,9 +48,11 @@ def with_position(rows: DataFrame, name: str, order: Sequence[str | Column], by:
 
 
 def first_rows(
-    rows: DataFrame, limit: int, name: str, order: Sequence[str | Column], by: Sequence[str] = ()
+    rows: DataFrame, limit: int | None, name: str, order: Sequence[str | Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The first `limit` rows of each `by` group, numbered from 1 as `name`."""
+    """The first `limit` rows of each `by` group, or without a limit all of them, numbered from 1 as `name`."""
+    if limit is None:
+        return with_position(rows, name, order, by)
     # Up to this limit Spark cuts every group short within each task, before the shuffle.
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

@@ -64,7 +64,7 @@ def sample_per_year(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output: str | None = None,
-    limit: int = subsets.TRIAL_ROWS,
+    limit: int | None = subsets.TRIAL_ROWS,
 ) -> DataFrame:
     """Store whole rows for a trial run, `limit` incidents and arrests per year and as many streets, and list them."""
     incidents, arrests, street_layer = read_tables(spark, data_dir, "incidents", "arrests", "streets")
@@ -77,7 +77,7 @@ def sample_per_year(
     incidents = subsets.subset_per_year(incidents, "date", "incident_id", settings.years, limit)
     arrests = subsets.subset_per_year(arrests, "arrest_date", "arrest_id", settings.years, limit)
     return (
-        stored("incidents", incidents, "year", "incident_id")
-        .union(stored("arrests", arrests, "year", "arrest_id"))
+        stored("incidents", incidents, "sample_year", "incident_id")
+        .union(stored("arrests", arrests, "sample_year", "arrest_id"))
         .union(stored("streets", subsets.subset(street_layer, "street_id", limit), "0", "street_id"))
     )

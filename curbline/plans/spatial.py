@@ -8,7 +8,6 @@ from curbline.analysis import areas, hotspots, network, segments
 from curbline.plans.inputs import community_areas, fact_rows, output_folder, police_beats
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.geojson_files import write_feature_collections
-from curbline.sources.scratch import materialize
 from curbline.sources.tables import read_table, read_tables
 
 
@@ -39,9 +38,8 @@ def segment_map_layer(
 ) -> DataFrame:
     """Write a GeoJSON layer of all segments, shaded by violent incidents per kilometre, and return its properties."""
     facts, streets = fact_rows(spark, data_dir, settings), read_table(spark, data_dir, "streets")
-    layer = materialize(segments.segment_map(facts, streets, settings))
-    write_feature_collections(layer, f"{output_folder(spark, output)}/segment_map")
-    return layer.drop("feature")
+    layer = segments.segment_map(facts, streets, settings)
+    return write_feature_collections(layer, f"{output_folder(spark, output)}/segment_map").drop("feature")
 
 
 def street_buffer_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

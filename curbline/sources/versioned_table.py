@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.functions.aggregates import totals_of
 from curbline.operators.joins import broadcast_if_small, text_bytes_sql
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.scratch import materialize_measured
@@ -103,7 +104,7 @@ class VersionedTable:
         rows, size = materialize_measured(deltas, partitions=f"collect_set({self._partition})")
         if self.exists():
             rows = self.read(size["partitions"]).unionByName(rows)
-        totals = rows.groupBy(self._key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in self._key))
+        totals = rows.groupBy(self._key).agg(*totals_of(rows.drop(*self._key).columns))
         self.overwrite(totals.where(f"{row_count} != 0"), size["partitions"], position)
 
     def _version_file(self, version: int) -> SharedPath:

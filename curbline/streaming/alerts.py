@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import day_number
 from curbline.functions.text import cleaned
 from curbline.settings import DEFAULTS, Settings
@@ -57,7 +57,7 @@ def joined_episodes(spans: DataFrame, max_gap_hours: int) -> DataFrame:
     joined = [
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        *sums({name: name for name in ("incident_count", "violent_count")}),
+        *totals_of(("incident_count", "violent_count")),
     ]
     in_order = Window.partitionBy("block").orderBy("first_date")
     starts_anew = F.expr(f"IF(first_date <= reached + INTERVAL {max_gap_hours} HOURS, 0, 1)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.facts import FACT_SCHEMA, FactBuilder, on_segments
 from curbline.analysis.series import total_measures, with_arrest_rates
-from curbline.analysis.summaries import sums
+from curbline.functions.aggregates import sums
 from curbline.sources.tables import read_stored, replace_partitions
 from curbline.sources.versioned_table import VersionedTable
 from curbline.streaming.job import StreamJob

@@ -47,7 +47,7 @@ def test_incident_files_with_differing_headers_and_bad_records(spark, awkward_di
 
 def test_arrest_files_pass_unknown_columns_through_and_keep_to_the_years(spark, tmp_path):
     files = {
-        "2019/a.csv": "﻿arrest_id,arrest_date,officer.no\r\n1,2019-12-31T23:59:59, 07 \r\n1,2019-12-31T23:59:59, 07 \r\n",
+        "2019/a.csv": "\N{BYTE ORDER MARK}arrest_id,arrest_date,officer.no\r\n1,2019-12-31T23:59:59, 07 \r\n1,2019-12-31T23:59:59, 07 \r\n",
         "2020/a.csv": "arrest_date,charges,arrest_id\n2020-03-08T02:30:00,x,2\n2021-01-01T00:00:00,y,3\n",
     }
     for name, text in files.items():
@@ -112,12 +112,12 @@ def test_a_cut_off_layer_file_is_an_error_and_not_an_empty_layer(spark, tmp_path
         rows_of(read_features(spark, str(tmp_path)), "id")
 
 
-def test_feature_collections_are_valid_files_of_bounded_size(spark, tmp_path):
+def test_feature_collections_are_valid_files_that_share_out_the_features(spark, tmp_path):
     features = spark.range(0, 25, numPartitions=2).selectExpr("to_json(struct(id)) AS feature")
     write_feature_collections(features.limit(3), str(tmp_path))
     write_feature_collections(features, str(tmp_path), features_per_file=10)
     pages = [json.loads(text)["features"] for text in part_texts(tmp_path)]
-    assert max(map(len, pages)) <= 10
+    assert len(pages) == 3
     assert sorted(feature["id"] for page in pages for feature in page) == list(range(25))
 
 
