@@ -45,8 +45,8 @@ def _with_outline(features: DataFrame) -> DataFrame:
 
 def community_areas(communities: DataFrame) -> DataFrame:
     """Every community area with its number as the integer `community_area`, its name and its outline."""
-    numbered = communities.select("area_id", whole_number("area_num_1").alias("community_area"), "community", "geometry")
-    return _with_outline(numbered)
+    area_number = whole_number("area_num_1").alias("community_area")
+    return _with_outline(communities.select("area_id", area_number, "community", "geometry"))
 
 
 def police_beats(features: DataFrame) -> DataFrame:
@@ -112,15 +112,18 @@ def beat_summary(incidents: DataFrame, beats: DataFrame, settings: Settings = DE
     )
 
 
-def network_coverage(facts: DataFrame, streets: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def network_coverage(
+    facts: DataFrame, streets: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per community name, the share of all its segments, quiet ones too, that saw violence or gun possession.
 
     A segment belongs to each of the `community_areas` that covers one of its vertices.
     """
     named = areas.where("community IS NOT NULL")
-    vertices = street_positions(streets.where("trans_id IS NOT NULL"), settings).select("trans_id", *SITE_KEY).distinct()
-    activity = on_segments(facts).groupBy("trans_id").agg(*sums({"violent": "is_violent", "gun_poss": "gun_possession"}))
-    members = covering_shapes(vertices, named, "area_id").select("area_id", "trans_id").distinct()
+    vertices = street_positions(streets.where("trans_id IS NOT NULL"), settings).select("trans_id", *SITE_KEY)
+    members = covering_shapes(vertices.distinct(), named, "area_id").select("area_id", "trans_id").distinct()
+    counts = sums({"violent": "is_violent", "gun_poss": "gun_possession"})
+    activity = on_segments(facts).groupBy("trans_id").agg(*counts)
     return (
         named.select("area_id", "community")
         .join(members, "area_id", "left")
@@ -150,7 +153,7 @@ def beat_community_crosswalk(
     def in_metres(layer: DataFrame, shape_id: str) -> DataFrame:
         reached = layer.where(f"forall(flatten(flatten(polygons)), p -> {settings.zone.reaches('p[0]', 'p[1]')})")
         projected = F.expr(f"transform(polygons, rings -> {planar_lines('rings', settings.zone)})")
-        return with_columns_once(reached, projected=projected).select(shape_id, "projected").toDF("shape_id", "polygons")
+        return with_columns_once(reached, metres=projected).selectExpr(f"{shape_id} AS shape_id", "metres AS polygons")
 
     return (
         overlap_areas(in_metres(beats, "beat_id"), in_metres(areas, "area_id"))

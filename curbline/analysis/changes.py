@@ -33,7 +33,8 @@ def incident_changes(known_versions: DataFrame, updates: DataFrame) -> DataFrame
 def updated_snapshot(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """The incidents after the updates. The snapshot is scanned but not shuffled unless the updates are many."""
     winners, size = materialize_measured(incident_changes(as_versions(incidents), updates).where("weight = 1"))
-    untouched = incidents.join(broadcast_if_small(winners.select("incident_id"), size["rows"]), "incident_id", "left_anti")
+    updated_ids = broadcast_if_small(winners.select("incident_id"), size["rows"])
+    untouched = incidents.join(updated_ids, "incident_id", "left_anti")
     return untouched.unionByName(winners.where("NOT withdrawn").select(incidents.columns))
 
 
@@ -84,10 +85,13 @@ def first_history(incidents: DataFrame) -> DataFrame:
 
 
 def version_history(versions: DataFrame) -> DataFrame:
-    """Number each incident's distinct versions. Each is valid from its `updated_on` until `valid_to`, the next one's."""
+    """Number each incident's distinct versions. Each holds from its `updated_on` until the next one's, `valid_to`."""
     distinct = versions.dropDuplicates(["incident_id", "update_id"])
     numbered = materialize(with_position(distinct, "version_no", VERSION_ORDER, by=["incident_id"]))
     endings = numbered.selectExpr("incident_id", "version_no - 1 AS version_no", "updated_on AS valid_to")
     return numbered.join(endings, ["incident_id", "version_no"], "left").selectExpr(
-        *versions.columns, "int(version_no) AS version_no", "valid_to", "valid_to IS NULL AND NOT withdrawn AS is_current"
+        *versions.columns,
+        "int(version_no) AS version_no",
+        "valid_to",
+        "valid_to IS NULL AND NOT withdrawn AS is_current",
     )

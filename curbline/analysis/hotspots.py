@@ -100,9 +100,8 @@ def near_repeat_counts(
 ) -> DataFrame:
     """For each located violent incident, the violent incidents within `radius_m` in the `days` after and before it."""
     moment = ["x", "y", "date"]
-    violent = materialize(
-        locate(classified_incidents(incidents, settings).where("is_violent = 1"), settings).select("incident_id", *moment)
-    )
+    located = locate(classified_incidents(incidents, settings).where("is_violent = 1"), settings)
+    violent = materialize(located.select("incident_id", *moment))
     counted = count_nearby_events(distinct_keys(violent, moment), radius_m, days)
     return join_back(violent, counted, moment, "incident_id").select(
         "incident_id", "followers", "forerunners", seconds_between("date", "next_date").alias("seconds_to_next")

@@ -53,6 +53,12 @@ def street_index(streets: DataFrame, settings: Settings = DEFAULTS) -> StreetInd
     return StreetIndex(street_network(streets, settings))
 
 
+def match_sites(sites: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS, snap: bool = False) -> DataFrame:
+    """The nearest streets of each site, as `StreetIndex.nearest` gives them, with their `trans_id`."""
+    matches = street_index(streets, settings).nearest(sites, snap)
+    return matches.join(streets.select("street_id", "trans_id"), "street_id")
+
+
 def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame:
     """Keep one match per point: the least `trans_id` as text, null last, then the least `street_id`.
 
@@ -71,17 +77,14 @@ def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame
 
 def nearest_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with `street_id`, `trans_id` and `distance_m` of every street that is nearest to it."""
-    matches = street_index(streets, settings).nearest(located_sites(incidents, settings))
-    named = matches.join(streets.select("street_id", "trans_id"), "street_id").drop("x", "y")
-    return join_back(dated_incidents(incidents, settings), named, SITE_KEY, "incident_id")
+    matches = match_sites(located_sites(incidents, settings), streets, settings).drop("x", "y")
+    return join_back(dated_incidents(incidents, settings), matches, SITE_KEY, "incident_id")
 
 
 def snap_to_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with exactly one nearest street and its closest spot, so that nothing counts twice."""
-    sites = located_sites(incidents, settings)
-    matches = street_index(streets, settings).nearest(sites, snap=True)
-    named = matches.join(streets.select("street_id", "trans_id"), "street_id").drop("x", "y", "distance_m")
-    chosen = first_of_tied(named, [*SITE_KEY, "copies"])
+    matches = match_sites(located_sites(incidents, settings), streets, settings, snap=True)
+    chosen = first_of_tied(matches.drop("x", "y", "distance_m"), [*SITE_KEY, "copies"])
     return join_back(dated_incidents(incidents, settings), chosen, SITE_KEY, "incident_id").select(
         "incident_id", "street_id", "trans_id", "tied_streets", "snap_x", "snap_y"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.analysis.locations import SITE_KEY, located_sites, street_index
 from curbline.analysis.streets import street_network, street_positions, usable_streets
 from curbline.functions import planar
+from curbline.functions.aggregates import totals_of
 from curbline.functions.offenses import classify
 from curbline.operators.graph import connected_components, hops_to_sources
 from curbline.operators.joins import distinct_keys, join_back
@@ -94,14 +95,13 @@ def hot_corridors(
 ) -> DataFrame:
     """Chains of touching streets that each have at least `min_incidents` violent incidents, with their totals."""
     violent = materialize(facts.where("is_violent = 1").select("street_id", "incident_id", "is_arrest", "community"))
-    busy = violent.groupBy("street_id").agg(F.count_distinct("incident_id").alias("incidents"))
-    hot = materialize(
-        streets.select("street_id", "geometry").join(busy.where(f"incidents >= {min_incidents}"), "street_id", "left_semi")
-    )
-    lengths = street_network(hot, settings).select("street_id", "length_m")
+    busy = distinct_keys(violent, ["street_id"], F.count_distinct("incident_id").alias("incidents"))
+    hot = materialize(streets.join(busy.where(f"incidents >= {min_incidents}"), "street_id"))
+    lengths = street_network(hot, settings).select("street_id", "length_m", "copies")
     corridors = materialize(_with_component(lengths, junction_members(hot, settings), "corridor_id"))
+    extents = corridors.groupBy("corridor_id").agg(F.count("*").alias("street_count"), *totals_of(["length_m"]))
     incidents = (
-        violent.join(corridors.drop("length_m"), "street_id")
+        join_back(violent, corridors.drop("length_m"), ["street_id"], "incident_id")
         .groupBy("corridor_id")
         .agg(
             F.count_distinct("incident_id").alias("violent_incidents"),
@@ -109,7 +109,6 @@ def hot_corridors(
             F.count_distinct("community").alias("community_count"),
         )
     )
-    extents = corridors.groupBy("corridor_id").agg(F.count("*").alias("street_count"), F.sum("length_m").alias("length_m"))
     return extents.join(incidents, "corridor_id")
 
 

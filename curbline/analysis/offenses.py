@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.analysis.locations import dated_incidents
-from curbline.functions.aggregates import sums
+from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.offenses import OFFENSE_FLAGS, OffenseRules, classify, offense_flags
 from curbline.settings import DEFAULTS, Settings
 
@@ -30,13 +30,13 @@ def _flag_sums(**terms: str) -> Column:
 
 
 def offense_flag_rollup(incidents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Yearly counts, arrests and shares of every offense flag for the city and each reported district, beat and ward."""
-    finest = {flag: flag for flag in OFFENSE_FLAGS} | {f"{flag}_arrested": f"{flag} * is_arrest" for flag in OFFENSE_FLAGS}
+    """Yearly counts, arrests and shares of every offense flag: citywide and by reported district, beat and ward."""
+    arrests = {f"{flag}_arrested": f"{flag} * is_arrest" for flag in OFFENSE_FLAGS}
     areas = ", ".join(f"'{level}', coalesce(string({level}), 'unknown')" for level in AREA_LEVELS)
     return (
         classified_incidents(incidents, settings)
         .groupBy("year", *AREA_LEVELS)
-        .agg(F.count("*").alias("incidents"), *sums(finest))
+        .agg(F.count("*").alias("incidents"), *totals_of(OFFENSE_FLAGS), *sums(arrests))
         .selectExpr("*", f"explode(map('city', 'all', {areas})) AS (area_level, area_code)")
         .groupBy("area_level", "area_code", "year")
         .agg(

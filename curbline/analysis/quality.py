@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import with_clean_case
 from curbline.analysis.facts import named_areas, on_segments
-from curbline.analysis.locations import SITE_KEY, is_real_location, located_sites, street_index
+from curbline.analysis.locations import SITE_KEY, is_real_location, located_sites, match_sites
 from curbline.analysis.offenses import classified_incidents
 from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import calendar_months_between, year_month
@@ -45,7 +45,7 @@ def tie_inflation(facts: DataFrame) -> DataFrame:
             F.max("row_count").alias("max_rows"),
             *sums({"violent_published": "is_violent * row_count", "violent_once": "is_violent"}),
         )
-        .withColumn("violent_inflation_pct", F.expr("try_divide(100 * (violent_published - violent_once), violent_once)"))
+        .selectExpr("*", "try_divide(100 * (violent_published - violent_once), violent_once) AS violent_inflation_pct")
     )
 
 
@@ -55,12 +55,13 @@ def incident_file_audit(download: Download, settings: Settings = DEFAULTS) -> Da
     file_year = "try_cast(regexp_extract(file_name, '(?<![0-9])[0-9]{4}(?![0-9])', 0) AS INT)"
     counts = (
         download.records.withColumn("fate", fate)
+        .withColumn("loaded_id", F.expr("IF(fate = 'loaded', incident_id, NULL)"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("record_count"),
             *(F.expr(f"count_if(fate = '{name}') AS {name}") for name in (*PROBLEMS, "out_of_range", "loaded")),
             F.expr(f"count_if(fate = 'loaded' AND year(date) != {file_year}) AS misfiled"),
-            F.expr("count_if(fate = 'loaded') - count(DISTINCT IF(fate = 'loaded', incident_id, NULL)) AS repeated_ids"),
+            F.expr("count(loaded_id) - count(DISTINCT loaded_id) AS repeated_ids"),
         )
     )
     return download.file_names.join(counts, "file_name", "left").fillna(0)
@@ -71,9 +72,7 @@ def drop_funnel(
 ) -> DataFrame:
     """Per year (0 without a date), how many incidents reach the published totals and where the others drop out."""
     site_streets = (
-        street_index(streets, settings)
-        .nearest(located_sites(incidents, settings))
-        .join(streets.select("street_id", "trans_id"), "street_id")
+        match_sites(located_sites(incidents, settings), streets, settings)
         .groupBy(*SITE_KEY)
         .agg(F.expr("bool_or(trans_id IS NOT NULL) AS on_segment"))
     )

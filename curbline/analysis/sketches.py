@@ -65,7 +65,9 @@ def match_distance_quantiles(incidents: DataFrame, streets: DataFrame, settings:
             F.percentile_approx("distance_m", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"),
             F.max("distance_m").alias("max_m"),
         )
-        .selectExpr("district", "incident_count", "over_100m", "q[0] AS p50_m", "q[1] AS p90_m", "q[2] AS p99_m", "max_m")
+        .selectExpr(
+            "district", "incident_count", "over_100m", "q[0] AS p50_m", "q[1] AS p90_m", "q[2] AS p99_m", "max_m"
+        )
     )
 
 

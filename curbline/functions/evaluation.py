@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however they are used later.
 
     Catalyst moves a filter below a projection by pasting in the definition of every column it mentions, which

@@ -72,10 +72,15 @@ def _spherical(offset: str, tangent: str) -> tuple[str, str]:
 
 def _metres(east: str, north: str) -> tuple[str, str]:
     """The spherical easting and northing corrected for the ellipsoid."""
-    east_terms = " + ".join(f"{sql_double(a)} * cos({k} * {north}) * sinh({k} * {east})" for k, a in _HARMONICS.items())
-    north_terms = " + ".join(f"{sql_double(a)} * sin({k} * {north}) * cosh({k} * {east})" for k, a in _HARMONICS.items())
-    scale = sql_double(_METRES_PER_RADIAN)
-    return f"{sql_double(FALSE_EASTING_M)} + {scale} * ({east} + ({east_terms}))", f"{scale} * ({north} + ({north_terms}))"
+
+    def corrected(angle: str, circular: str, hyperbolic: str) -> str:
+        terms = [
+            f"{sql_double(amplitude)} * {circular}({k} * {north}) * {hyperbolic}({k} * {east})"
+            for k, amplitude in _HARMONICS.items()
+        ]
+        return f"{sql_double(_METRES_PER_RADIAN)} * ({angle} + ({' + '.join(terms)}))"
+
+    return f"{sql_double(FALSE_EASTING_M)} + {corrected(east, 'cos', 'sinh')}", corrected(north, "sin", "cosh")
 
 
 def with_planar_point(frame: DataFrame, zone: UtmZone) -> DataFrame:

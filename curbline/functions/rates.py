@@ -25,7 +25,7 @@ def is_finite(value: Column) -> Column:
 
 def quotient(part: str, whole: str) -> Column:
     """`part / whole` of two counts: 0/0 is null and any other zero divisor gives Infinity."""
-    return F.expr(f"CASE WHEN {whole} != 0 THEN {part} / {whole} WHEN {whole} = 0 AND {part} > 0 THEN double('inf') END")
+    return F.expr(f"IF({whole} = 0 AND {part} > 0, double('inf'), try_divide({part}, {whole}))")
 
 
 def percent_rate(part: str, whole: str) -> Column:

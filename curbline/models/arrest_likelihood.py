@@ -24,19 +24,29 @@ _ERA_YEARS = 3
 # The precision of the normal prior on each weight, which keeps rare traits near zero.
 _PRIOR_PRECISION = 4.0
 
-_INPUTS = ["primary_type", "description", "location_description", "domestic", "part_of_day", "era"]
+_TEXT_INPUTS = ("primary_type", "description", "location_description")
+_INPUTS = (*_TEXT_INPUTS, "domestic", "part_of_day", "era")
+
+# Each value of each of these combinations of inputs is a trait, and so is each word of the description.
+_COMBINATIONS = (
+    "primary_type",
+    "primary_type, description",
+    "primary_type, era",
+    "location_description",
+    "domestic",
+    "part_of_day",
+)
 
 
 def _with_inputs(incidents: DataFrame, last_training_year: int) -> DataFrame:
     """Eras count back from the last training year, and later years are treated like the latest era."""
-    texts = {name: F.coalesce(cleaned(name), F.lit("")) for name in _INPUTS[:3]}
+    texts = {name: F.coalesce(cleaned(name), F.lit("")) for name in _TEXT_INPUTS}
     era = F.expr(f"greatest({last_training_year} - year(date), 0) DIV {_ERA_YEARS}")
     return incidents.withColumns({**texts, "part_of_day": F.expr("hour(date) DIV 6"), "era": era})
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:
-    combinations = ["primary_type", "primary_type, description", "primary_type, era", *_INPUTS[2:5]]
-    traits = ", ".join(f"concat_ws('|', '{columns}', {columns})" for columns in combinations)
+    traits = ", ".join(f"concat_ws('|', '{columns}', {columns})" for columns in _COMBINATIONS)
     words = r"split(description, '[^\\p{L}]+')"
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
     return hashing.transform(inputs.withColumn("traits", F.expr(f"array_union(array({traits}), {words})")))
@@ -57,11 +67,15 @@ def train(incidents: DataFrame, model_path: str, last_training_year: int) -> Non
 
 def score(incidents: DataFrame, model_path: str, last_training_year: int) -> DataFrame:
     """Each incident's `probability` of an arrest under the saved model, next to what happened."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(_with_inputs(incidents, last_training_year)))
-    return scored.select("incident_id", F.expr("arrest AS arrested"), vector_to_array("probability")[1].alias("probability"))
+    features = _with_features(_with_inputs(incidents, last_training_year))
+    scored = LogisticRegressionModel.load(model_path).transform(features)
+    probability = vector_to_array("probability")[1].alias("probability")
+    return scored.select("incident_id", F.col("arrest").alias("arrested"), probability)
 
 
-def arrest_likelihood(incidents: DataFrame, output: str, settings: Settings = DEFAULTS, held_out_years: int = 3) -> Fitted:
+def arrest_likelihood(
+    incidents: DataFrame, output: str, settings: Settings = DEFAULTS, held_out_years: int = 3
+) -> Fitted:
     """Learn from all but the last years of the range, save the model under `output`, and score those years with it."""
     last_training_year = settings.years.last - held_out_years
     known = dated_incidents(incidents, settings).where("arrest IS NOT NULL")

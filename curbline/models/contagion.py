@@ -4,135 +4,96 @@ The expected number of violent incidents on a street and day is
 
     background(street) * season(month) + sum over channels of strength(channel) * exposure(channel, street, day)
 
-A channel is a range of days since earlier incidents, either on the same street or on streets that touch it. Each
-incident gives off one unit of exposure per channel, so a strength reads as further incidents per incident. The
-strengths are fitted by Newton's method; in each pass the tasks first refit the background of their own streets.
-After Mohler et al., "Self-exciting point process modeling of crime", JASA 106, 2011.
+with the channels of `curbline.models.exposure`, so a strength reads as further incidents per incident. The strengths
+are fitted by Newton's method. Each pass is one scan, in which the tasks refit the background of their own streets,
+so nothing the size of the network is carried from pass to pass. After Mohler et al., "Self-exciting point process
+modeling of crime", JASA 106, 2011.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.network import junction_members
 from curbline.functions.calendar import day_number
+from curbline.models.backgrounds import FIT_SCHEMA, fit_backgrounds
+from curbline.models.exposure import CHANNELS, STREET_DAY, total_exposure_sql, with_exposure, with_season
 from curbline.models.report import Fitted, reported
 from curbline.operators.joins import distinct_keys, join_back
 from curbline.settings import DEFAULTS, Settings
-from curbline.sources.scratch import materialize, materialize_measured
+from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import write_table
 
-# The first and last day after an incident that each channel covers.
-LAGS = ((1, 3), (4, 10), (11, 28))
-CHANNELS = tuple(f"{where}_days_{first}_to_{last}" for where in ("same_street", "touching") for first, last in LAGS)
-
-# The background is drawn towards the network's mean as if the street had seen this many incidents at that rate.
+# The background is drawn towards the mean of all streets as if each had seen this many incidents at that rate.
 _PRIOR_INCIDENTS = 0.5
 _START_STRENGTH = 0.02
 _LEAST_STRENGTH = 1e-6
 _TOLERANCE = 1e-4
 _MAX_PASSES = 30
-_STREET_DAY = ["street_id", "day"]
-
-
-@dataclass(frozen=True)
-class _Sample:
-    """What the fit needs to know: `streets` has `quiet` incidents without exposure, and the other days as `exposed`."""
-
-    streets: DataFrame
-    days_at_risk: float
-    exposure_totals: np.ndarray
 
 
-def _recent(amount: str, by: str) -> list[Column]:
-    """Per lag range, the daily mean of `amount` in it. A partition holds at most one row per day."""
-    days = Window.partitionBy(by).orderBy("day")
-    return [
-        F.coalesce(F.sum(amount).over(days.rangeBetween(-last, -first)), F.lit(0)) / (last - first + 1)
-        for first, last in LAGS
-    ]
-
-
-def _with_exposure(street_days: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `exposure`, one value per channel, and `linked`, whether the street touches another.
+def attribute_violence(facts: DataFrame, streets: DataFrame, output: str, settings: Settings = DEFAULTS) -> Fitted:
+    """Split the rate at each violent incident into background and contagion, and name the likelier `origin`.
 
-    Exposure travels through junctions, so a busy one is never expanded into pairs of streets: it is split evenly
-    over the street's junctions, and at each over the other streets there.
+    An incident tied between streets is put on the one with the least id. Each street's daily background rate is
+    stored under `output/background`, and the fitted strengths are reported with the quality figures.
     """
-    own = materialize(street_days.withColumn("own", F.array(*_recent("copies", "street_id"))))
-    shares = members.selectExpr("street_id", "junction", "1 / (count(*) OVER (PARTITION BY street_id) * (degree - 1)) AS share")
-    at_junctions = own.join(shares, "street_id")
-    passing = (
-        at_junctions.groupBy("junction", "day")
-        .agg(F.expr("sum(copies * share) AS amount"))
-        .select("junction", "day", F.array(*_recent("amount", "junction")).alias("passing"))
+    incidents, span = materialize_measured(
+        facts.where("is_violent = 1")
+        .groupBy("incident_id", "date")
+        .agg(F.min("street_id").alias("street_id"), F.min_by("trans_id", "street_id").alias("trans_id"))
+        .withColumn("day", day_number("date")),
+        first="coalesce(min(day), 0)",
+        last="coalesce(max(day), 0)",
     )
-    from_others = ", ".join(f"round(sum(passing[{i}] - share * own[{i}]), 9)" for i in range(len(LAGS)))
-    touching = at_junctions.join(passing, ["junction", "day"]).groupBy(_STREET_DAY).agg(F.expr(f"array({from_others}) AS near"))
-    return own.join(touching, _STREET_DAY, "left").selectExpr(
-        *street_days.columns, "near IS NOT NULL AS linked", f"concat(own, coalesce(near, array_repeat(0D, {len(LAGS)}))) AS exposure"
+    in_season = with_season(distinct_keys(incidents, STREET_DAY), span["first"], span["last"], span["rows"])
+    street_days, given_off = materialize_measured(
+        with_exposure(in_season, junction_members(streets, settings)), exposure=total_exposure_sql(span["last"])
     )
+    histories, network = materialize_measured(_street_histories(street_days))
+    prior_share = _PRIOR_INCIDENTS * network["rows"] / max(span["rows"], 1)
+    days_at_risk = (span["last"] - span["first"] + 1) * (1 + prior_share)
 
+    strengths, passes = _fit_strengths(histories, days_at_risk, np.array(given_off["exposure"]))
+    backgrounds = _fitted_streets(histories, strengths, days_at_risk).select("street_id", "background")
+    rates = _split_rates(street_days, write_table(backgrounds, f"{output}/background"), strengths)
+    attributed, quality = materialize_measured(
+        join_back(incidents, rates, STREET_DAY, "incident_id").select(
+            *("incident_id", "street_id", "trans_id", "date"),
+            *("background_rate", "contagion_rate", "contagion_probability", "origin"),
+        ),
+        contagion_share="avg(contagion_probability)",
+    )
+    return reported(attributed, output, **quality, passes=passes, **dict(zip(CHANNELS, strengths.tolist())))
 
-def _with_season(street_days: DataFrame, first_day: int, last_day: int, incidents: int) -> DataFrame:
-    """Add `season`: the whole network's incidents per day in the month, relative to the mean over all days."""
-    days = f"least(unix_date(last_day(month)), {last_day}) - greatest(unix_date(month), {first_day}) + 1"
-    dated = street_days.withColumn("month", F.expr("trunc(date_from_unix_date(day), 'month')"))
-    season = F.expr(f"sum(copies) / ({days}) * {last_day - first_day + 1} / {incidents} AS season")
-    # There is one row per calendar month, which bounds the broadcast.
-    return dated.join(F.broadcast(dated.groupBy("month").agg(season)), "month").drop("month")
-
-
-def _fit_backgrounds(sample: _Sample, strengths: np.ndarray) -> DataFrame:
-    """Each street's best `background` under these strengths, and its share of the `slope` and `curvature` in them."""
-    days_at_risk, width = sample.days_at_risk, len(CHANNELS)
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for streets in batches:
-            days = np.concatenate([np.empty(0), *streets.exposed]).reshape(-1, 2 + width)
-            street = np.repeat(np.arange(len(streets)), streets.exposed.map(len) // (2 + width))
-            incidents, season, exposure = days[:, 0], days[:, 1], days[:, 2:]
-            certain = streets.quiet.to_numpy() + _PRIOR_INCIDENTS
-
-            def per_street(terms: np.ndarray) -> np.ndarray:
-                totals = np.zeros((len(certain), *terms.shape[1:]))
-                np.add.at(totals, street, terms)
-                return totals
 
-            background, previous = (certain + per_street(incidents)) / days_at_risk, 0.0
-            while not np.allclose(background, previous, rtol=1e-8, atol=0):
-                rate = background[street] * season + exposure @ strengths
-                background, previous = (certain + background * per_street(incidents * season / rate)) / days_at_risk, background
+def _street_histories(street_days: DataFrame) -> DataFrame:
+    """One row per street, as `fit_backgrounds` takes it. An incident without any exposure is background for certain."""
+    exposed = "array_max(exposure) > 0"
+    day = "concat(array(double(copies), season), exposure)"
+    return street_days.groupBy("street_id").agg(
+        F.expr(f"{_PRIOR_INCIDENTS}D + sum(IF({exposed}, 0, copies)) AS certain"),
+        F.expr(f"flatten(collect_list({day}) FILTER (WHERE {exposed})) AS exposed"),
+    )
 
-            # The background gives way as the strengths grow, which takes some of the curvature out.
-            bend = (incidents / rate**2)[:, None] * exposure
-            shared = per_street(bend * season[:, None])
-            stiffness = certain / background**2 + per_street(incidents * (season / rate) ** 2)
-            curvature = per_street(bend[:, :, None] * exposure[:, None, :])
-            curvature -= shared[:, :, None] * shared[:, None, :] / stiffness[:, None, None]
-            slope = per_street((incidents / rate)[:, None] * exposure)
-            yield streets[["street_id"]].assign(
-                background=background, slope=list(slope), curvature=list(curvature.reshape(len(certain), -1))
-            )
 
-    return sample.streets.mapInPandas(fit, "street_id long, background double, slope array<double>, curvature array<double>")
+def _fitted_streets(histories: DataFrame, strengths: np.ndarray, days_at_risk: float) -> DataFrame:
+    return histories.mapInPandas(partial(fit_backgrounds, strengths=strengths, days_at_risk=days_at_risk), FIT_SCHEMA)
 
 
-def _fit_strengths(sample: _Sample) -> tuple[np.ndarray, int]:
+def _fit_strengths(histories: DataFrame, days_at_risk: float, total_exposure: np.ndarray) -> tuple[np.ndarray, int]:
     """The strengths, none negative, that make the data most likely, and the number of passes that it took."""
     width = len(CHANNELS)
-    exposed = _Sample(sample.streets.where("size(exposed) > 0"), sample.days_at_risk, sample.exposure_totals)
+    terms = [f"slope[{i}]" for i in range(width)] + [f"curvature[{i}]" for i in range(width**2)]
     strengths = np.full(width, _START_STRENGTH)
     for passes in range(1, _MAX_PASSES + 1):
-        terms = [f"slope[{i}]" for i in range(width)] + [f"curvature[{i}]" for i in range(width**2)]
-        totals = np.array(_fit_backgrounds(exposed, strengths).selectExpr(*(f"coalesce(sum({t}), 0)" for t in terms)).first())
-        slope, curvature = totals[:width] - sample.exposure_totals, totals[width:].reshape(width, width)
+        fitted = _fitted_streets(histories.where("size(exposed) > 0"), strengths, days_at_risk)
+        totals = np.array(fitted.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first())
+        slope, curvature = totals[:width] - total_exposure, totals[width:].reshape(width, width)
 
         # A channel whose own Newton step would cross zero shrinks tenfold and stays out of the joint step.
         free = strengths * np.diag(curvature) + slope > 0
@@ -144,58 +105,12 @@ def _fit_strengths(sample: _Sample) -> tuple[np.ndarray, int]:
     return strengths, passes
 
 
-def attribute_violence(facts: DataFrame, streets: DataFrame, output: str, settings: Settings = DEFAULTS) -> Fitted:
-    """Split the rate at each violent incident into background and contagion, and name the likelier `origin`.
-
-    An incident tied between streets is put on the one with the least id. Each street's daily background rate is
-    stored under `output/background`, and the fitted strengths are reported with the quality figures.
-    """
-    incidents, span = materialize_measured(
-        facts.where("is_violent = 1")
-        .groupBy("incident_id", "date")
-        .agg(F.min("street_id").alias("street_id"), F.min_by("trans_id", "street_id").alias("trans_id"))
-        .withColumn("day", day_number("date")),
-        first="coalesce(min(day), 0)",
-        last="coalesce(max(day), 0)",
-    )
-    street_days = _with_season(distinct_keys(incidents, _STREET_DAY), span["first"], span["last"], span["rows"])
-    # An incident near the end of the data gives off only the exposure that falls before the end.
-    given_off = [
-        f"coalesce(sum({amount} * greatest(0, least({last}, {span['last']} - day) - {first} + 1)), 0) / {last - first + 1}"
-        for amount in ("copies", "IF(linked, copies, 0)")
-        for first, last in LAGS
-    ]
-    street_days, totals = materialize_measured(
-        _with_exposure(street_days, junction_members(streets, settings)), exposure=f"array({', '.join(given_off)})"
-    )
-    exposed_day = "IF(array_max(exposure) > 0, concat(array(double(copies), season), exposure), NULL)"
-    by_street, network = materialize_measured(
-        street_days.groupBy("street_id").agg(
-            F.expr("sum(IF(array_max(exposure) > 0, 0, copies)) AS quiet"),
-            F.expr(f"flatten(collect_list({exposed_day})) AS exposed"),
-        )
-    )
-    days_at_risk = (span["last"] - span["first"] + 1) * (1 + _PRIOR_INCIDENTS * network["rows"] / max(span["rows"], 1))
-    sample = _Sample(by_street, days_at_risk, np.array(totals["exposure"]))
-    strengths, passes = _fit_strengths(sample)
-
-    backgrounds = write_table(_fit_backgrounds(sample, strengths).select("street_id", "background"), f"{output}/background")
-    rates = (
+def _split_rates(street_days: DataFrame, backgrounds: DataFrame, strengths: np.ndarray) -> DataFrame:
+    contagion = sum(F.col("exposure")[i] * strength for i, strength in enumerate(strengths.tolist()))
+    return (
         street_days.join(backgrounds, "street_id")
-        .withColumn("strengths", F.lit(strengths.tolist()))
-        .selectExpr(
-            *_STREET_DAY,
-            "copies",
-            "background * season AS background_rate",
-            "aggregate(zip_with(exposure, strengths, (e, s) -> e * s), 0D, (total, v) -> total + v) AS contagion_rate",
-        )
+        .withColumns({"background_rate": F.expr("background * season"), "contagion_rate": contagion})
+        .select(*STREET_DAY, "copies", "background_rate", "contagion_rate")
         .withColumn("contagion_probability", F.expr("contagion_rate / (background_rate + contagion_rate)"))
         .withColumn("origin", F.expr("IF(contagion_probability > 0.5, 'contagion', 'background')"))
     )
-    attributed, quality = materialize_measured(
-        join_back(incidents, rates, _STREET_DAY, "incident_id").select(
-            "incident_id", "street_id", "trans_id", "date", *rates.columns[len(_STREET_DAY) + 1 :]
-        ),
-        contagion_share="avg(contagion_probability)",
-    )
-    return reported(attributed, output, **quality, passes=passes, **dict(zip(CHANNELS, strengths.tolist())))

@@ -6,6 +6,8 @@ weighted mean of the district's years, with the decay that would have predicted
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from curbline.analysis.offenses import classified_incidents
 from curbline.functions.literals import sql_double
 from curbline.models.report import Fitted, reported
 from curbline.settings import DEFAULTS, Settings
-from curbline.sources.scratch import materialize_measured
+from curbline.sources.scratch import materialize, materialize_measured
 
 # How much of its weight a year keeps with each year that passes.
 DECAYS = (1.0, 0.85, 0.7, 0.5, 0.3)
@@ -32,40 +34,51 @@ def _backtest_error(decay: float) -> Column:
     return F.expr(f"sum(CAST(aggregate({misses}, 0D, (total, miss) -> total + miss) AS DECIMAL(24, 4)))")
 
 
+def _season(months: DataFrame) -> list[float]:
+    """Each calendar month's share of the city's violence. One is added to every month, so that no share is 0."""
+    counts = dict(months.groupBy("month").agg(F.sum("violent")).collect())
+    padded = [counts.get(month, 0) + 1 for month in _MONTHS]
+    return [count / sum(padded) for count in padded]
+
+
+def _district_series(months: DataFrame, first_year: int, target: int) -> DataFrame:
+    """Per district seen before `target`: its yearly `history`, and by month the `actual` year and the `last_year`."""
+
+    def totals(conditions: Iterable[str]) -> Column:
+        return F.array(*(F.expr(f"sum(IF({condition}, violent, 0))") for condition in conditions))
+
+    return (
+        months.groupBy("district")
+        .agg(
+            F.min("year").alias("first_seen"),
+            totals(f"year = {year}" for year in range(first_year, target)).alias("history"),
+            totals(f"year = {target} AND month = {month}" for month in _MONTHS).alias("actual"),
+            totals(f"year = {target - 1} AND month = {month}" for month in _MONTHS).alias("last_year"),
+        )
+        .where(f"first_seen < {target}")
+    )
+
+
 def district_violence_forecast(incidents: DataFrame, output: str, settings: Settings = DEFAULTS) -> Fitted:
     """Forecast the last full year of the range from the years before it, and compare with what happened."""
     target = settings.years.last - 1
     if target <= settings.years.first:
         raise ValueError("a forecast needs a range of at least three years")
-    months, season = materialize_measured(
+    months = materialize(
         classified_incidents(incidents, settings)
         .where(f"district IS NOT NULL AND year <= {target}")
         .groupBy("district", "year", F.month("date").alias("month"))
-        .agg(F.sum("is_violent").alias("violent")),
-        counts=f"array({', '.join(f'1 + coalesce(sum(IF(month = {m} AND year < {target}, violent, 0)), 0)' for m in _MONTHS)})",
-    )
-
-    def totals(conditions: list[str]) -> Column:
-        return F.array(*(F.expr(f"sum(IF({condition}, violent, 0))") for condition in conditions))
-
-    districts = (
-        months.groupBy("district")
-        .agg(
-            F.min("year").alias("first_year"),
-            totals([f"year = {year}" for year in range(settings.years.first, target)]).alias("history"),
-            totals([f"year = {target} AND month = {month}" for month in _MONTHS]).alias("actual"),
-            totals([f"year = {target - 1} AND month = {month}" for month in _MONTHS]).alias("last_year"),
-        )
-        .where(f"first_year < {target}")
+        .agg(F.sum("is_violent").alias("violent"))
     )
-    errors = districts.agg(*(_backtest_error(decay) for decay in DECAYS)).first()
-    decay = min(zip(errors, DECAYS), key=lambda tried: tried[0] or 0)[1]
+    districts = _district_series(months, settings.years.first, target)
+    errors = dict(zip(DECAYS, districts.agg(*map(_backtest_error, DECAYS)).first()))
+    decay = min(DECAYS, key=lambda tried: errors[tried] or 0)
 
-    shares = [count / sum(season["counts"]) for count in season["counts"]]
+    shares = F.lit(_season(months.where(f"year < {target}")))
     forecasts, quality = materialize_measured(
-        districts.select("*", F.posexplode(F.lit(shares)).alias("i", "share")).selectExpr(
+        districts.select("*", F.posexplode(shares).alias("i", "share")).selectExpr(
             "district",
-            f"format_string('{target:04d}-%02d', i + 1) AS year_month",
+            f"concat('{target:04d}-', lpad(string(i + 1), 2, '0')) AS year_month",
             "actual[i] AS actual_count",
             "last_year[i] AS last_year_count",
             f"share * {_level('history', decay)} AS forecast",

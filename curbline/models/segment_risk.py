@@ -7,6 +7,8 @@ segments to rank them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -76,11 +78,12 @@ def segment_risk(yearly_counts: DataFrame, streets: DataFrame, output: str, sett
 
     risks = predicted.selectExpr("trans_id", f"round(prediction, {_PREDICTION_DIGITS}) AS expected_violent", "actual")
     segments = seen["rows"] // (target + 1 - first_target)
+    in_top_fifth = f"risk_rank <= {math.ceil(segments / 5)}"
     ranked, quality = materialize_measured(
         with_position(risks, "risk_rank", [F.desc("expected_violent"), F.asc("trans_id")]).selectExpr(
             "trans_id", "expected_violent", "risk_rank", "actual AS actual_violent"
         ),
-        share_on_top_fifth=f"try_divide(sum(IF(5 * (risk_rank - 1) < {segments}, actual_violent, 0)), sum(actual_violent))",
+        share_on_top_fifth=f"try_divide(sum(IF({in_top_fifth}, actual_violent, 0)), sum(actual_violent))",
         expected_total="sum(expected_violent)",
         actual_total="sum(actual_violent)",
     )

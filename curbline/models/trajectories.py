@@ -21,9 +21,10 @@ def _with_cluster(courses: DataFrame, course_count: int, groups: int) -> DataFra
     if course_count <= groups:
         return courses.withColumn("cluster", F.expr("row_number() OVER (ORDER BY counts)"))
     weighted = courses.withColumn("features", array_to_vector("course"))
+    kmeans = KMeans(k=groups, weightCol="copies", predictionCol="cluster", maxIter=60, tol=1e-3)
     for seed in _SEEDS:
-        model = KMeans(k=groups, weightCol="copies", predictionCol="cluster", maxIter=60, tol=1e-3, seed=seed).fit(weighted)
-        clustered, found = materialize_measured(model.transform(weighted).drop("features"), clusters="collect_set(cluster)")
+        assigned = kmeans.setSeed(seed).fit(weighted).transform(weighted).drop("features")
+        clustered, found = materialize_measured(assigned, clusters="collect_set(cluster)")
         if len(found["clusters"]) == groups:
             return clustered
     raise RuntimeError(f"k-means left a group empty from each of {len(_SEEDS)} starts")

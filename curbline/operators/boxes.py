@@ -28,9 +28,11 @@ def _at_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
     return rows.withColumn("_level", F.explode(F.lit(list(levels)).cast("array<int>")))
 
 
-def _in_cells(rows: DataFrame, box: str = "") -> DataFrame:
+def _in_cells(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """List each row under the cells of its `_level` that its box touches. `prefix` leads to the box's columns."""
     for name, axis in (("_column", "x"), ("_row", "y")):
-        rows = rows.withColumn(name, F.expr(f"explode(sequence({_cell(f'{box}{axis}_min')}, {_cell(f'{box}{axis}_max')}))"))
+        first, last = _cell(f"{prefix}{axis}_min"), _cell(f"{prefix}{axis}_max")
+        rows = rows.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
     return rows
 
 
@@ -49,13 +51,15 @@ def overlapping_boxes(first: DataFrame, second: DataFrame, levels: Sequence[int]
 
     A pair meets in the grid of its larger box, in the cell that holds the lower left corner of the overlap.
     """
+    sides = {"first": first, "second": second}
 
-    def meetings(host: str, hosts: DataFrame, guest: str, guests: DataFrame, smaller: str) -> DataFrame:
-        at_home = hosts.selectExpr(f"struct(*) AS {host}", "level AS _level")
-        visiting = _at_levels(guests.selectExpr(f"struct(*) AS {guest}"), levels).where(f"{guest}.level {smaller} _level")
+    def meetings(host: str, guest: str, admitted: str) -> DataFrame:
+        at_home = sides[host].selectExpr(f"struct(*) AS {host}", "level AS _level")
+        visiting = _at_levels(sides[guest].selectExpr(f"struct(*) AS {guest}"), levels).where(admitted)
         return _in_cells(at_home, f"{host}.").join(_in_cells(visiting, f"{guest}."), _CELL_KEY)
 
-    pairs = meetings("first", first, "second", second, "<=").unionByName(meetings("second", second, "first", first, "<"))
+    pairs = meetings("first", "second", "second.level <= _level")
+    pairs = pairs.unionByName(meetings("second", "first", "first.level < _level"))
     for cell, axis in (("_column", "x"), ("_row", "y")):
         start = f"greatest(first.{axis}_min, second.{axis}_min)"
         pairs = pairs.where(f"{start} <= least(first.{axis}_max, second.{axis}_max) AND {cell} = {_cell(start)}")

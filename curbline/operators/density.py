@@ -3,7 +3,7 @@
 The plane is cut into cells whose diagonal is just under the radius, so the sites of a cell are all neighbours
 (Gan and Tao, "DBSCAN revisited", SIGMOD 2015). Only sites in *thin* cells look for their neighbours, which bounds
 how often any site is met. The sites of a *crowded* cell are core without looking, and for two crowded cells it is
-enough to find one close pair, by halving their bounding boxes.
+enough to find one close pair, by quartering both until their bounding boxes settle the matter.
 """
 
 from __future__ import annotations
@@ -24,8 +24,49 @@ _MAX_THIN_SITES = 16
 _CELL = ["cell_x", "cell_y"]
 
 
+def density_clusters(sites: DataFrame, radius_m: float, min_weight: int) -> DataFrame:
+    """Cluster distinct points with a unique integer `site_id`, `x`, `y` and a `weight` of at least 1.
+
+    Adds `point_role` and `cluster_id`. A site is "core" if the sites within the radius, itself included, weigh at
+    least `min_weight`. Chains of core sites within the radius form a cluster, named by its least core `site_id`.
+    Any other site near a core site is "border" and takes the least cluster among those; the rest are "noise".
+    """
+    cell_m = radius_m / math.sqrt(2) * (1 - 1e-6)
+    placed, size = materialize_measured(_in_cells(sites, cell_m, min_weight), crowded="count_if(crowded)")
+    pairs = materialize(_close_pairs(placed, radius_m))
+    cores = materialize(_core_sites(placed, pairs, cell_m, min_weight))
+
+    nearby_nodes = pairs.join(cores.selectExpr("site_id AS other_id", "node"), "other_id").select("site_id", "node")
+    edges = nearby_nodes.toDF("site_id", "b").join(cores, "site_id").selectExpr("node AS a", "b", "place")
+    if size["crowded"]:
+        links = _crowded_links(placed.where("crowded"), radius_m, cell_m)
+        edges = edges.unionByName(links.join(cores.selectExpr("site_id AS a", "place"), "a"))
+    components = connected_components(edges.distinct())
+
+    # A core site is in the same cluster as all core sites near it, so one minimum serves for both roles.
+    clusters = (
+        nearby_nodes.withColumn("core", F.lit(False))
+        .unionByName(cores.selectExpr("site_id", "node", "true AS core"))
+        .join(components, "node", "left")
+        .groupBy("site_id")
+        .agg(
+            F.expr("IF(bool_or(core), 'core', 'border') AS point_role"),
+            F.expr("min(coalesce(component, node)) AS cluster_id"),
+        )
+    )
+    return placed.select(sites.columns).join(clusters, "site_id", "left").fillna("noise", ["point_role"])
+
+
+def _in_cells(sites: DataFrame, cell_m: float, min_weight: int) -> DataFrame:
+    """Add `cell_id`, the least `site_id` of the site's cell, and whether that cell is `crowded`."""
+    placed = materialize(sites.withColumns({f"cell_{axis}": planar.cell_number(axis, cell_m) for axis in "xy"}))
+    cells = distinct_keys(placed, _CELL, F.min("site_id").alias("cell_id"))
+    crowded = F.col("copies") > max(_MAX_THIN_SITES, min_weight)
+    return join_back(placed, cells.withColumn("crowded", crowded), _CELL, "site_id")
+
+
 def _close_pairs(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Each `site_id` in a thin cell with every `other_id` within the radius, itself included."""
+    """Each `site_id` in a thin cell with the `other_id` and `weight` of every site within the radius, itself too."""
     size, reach = 2 * radius_m, radius_m + planar.SEARCH_SLACK_M
     searching = (
         sites.where("NOT crowded")
@@ -44,20 +85,36 @@ def _close_pairs(sites: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def _core_sites(sites: DataFrame, pairs: DataFrame, cell_m: float, min_weight: int) -> DataFrame:
+    """The core sites. Those of one cell are a single `node` of the cluster graph, named after the least of them."""
+    nearby = pairs.groupBy("site_id").agg(F.sum("weight").alias("nearby"))
+    in_thin_cells = sites.join(nearby.where(f"nearby >= {min_weight}"), "site_id", "left_semi").selectExpr(
+        "site_id", "x", "y", "min(site_id) OVER (PARTITION BY cell_id) AS node"
+    )
+    in_crowded_cells = sites.where("crowded").selectExpr("site_id", "x", "y", "cell_id AS node")
+    place = planar.z_order("x", "y", cell_m).alias("place")
+    return in_thin_cells.unionByName(in_crowded_cells).select("site_id", "node", place)
+
+
 def _crowded_links(crowded: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
-    """The `cell_id`s `a` and `b` of crowded cells that hold a close pair of sites."""
+    """The `cell_id`s `a` and `b` of crowded cells that hold a close pair of sites.
+
+    A pair of squares is dropped if the boxes around their sites are too far apart, proves the link if one witness
+    site from each is close, and is otherwise split into the pairs of their quarters.
+    """
 
-    def quarter(depth: int) -> Column:
+    def square(depth: int) -> Column:
         return F.struct(*(planar.cell_number(axis, cell_m / 2**depth).alias(axis) for axis in "xy"))
 
-    def boxes(depth: int) -> DataFrame:
-        keys = [quarter(depth).alias("quarter"), quarter(max(depth - 1, 0)).alias("parent")]
-        witness = F.min(F.struct("x", "y")).alias("witness")
-        grouped = crowded.groupBy("cell_id", *keys).agg(*planar.enclosing_box("x", "y", "x", "y"), witness)
-        return grouped.selectExpr("parent", "struct(*) AS box")
+    def boxes_by_parent(depth: int) -> DataFrame:
+        return (
+            crowded.groupBy("cell_id", square(depth).alias("square"), square(max(depth - 1, 0)).alias("parent"))
+            .agg(*planar.enclosing_box("x", "y", "x", "y"), F.min(F.struct("x", "y")).alias("witness"))
+            .selectExpr("parent", "struct(*) AS box")
+        )
 
     undecided = (
-        crowded.select(quarter(0).alias("first"))
+        crowded.select(square(0).alias("first"))
         .distinct()
         .selectExpr("first", "explode(sequence(first.x, first.x + 2)) AS x")
         .selectExpr("*", "explode(sequence(first.y - 2, first.y + 2)) AS y")
@@ -66,57 +123,18 @@ def _crowded_links(crowded: DataFrame, radius_m: float, cell_m: float) -> DataFr
     )
     links = []
     for depth in itertools.count():
-        level = boxes(depth)
+        boxes = boxes_by_parent(depth)
         possible, size = materialize_measured(
-            undecided.join(level.toDF("first", "one"), "first")
-            .join(level.toDF("second", "other"), "second")
+            undecided.join(boxes.toDF("first", "one"), "first")
+            .join(boxes.toDF("second", "other"), "second")
             .where(planar.gap_between_boxes("one", "other") <= radius_m)
-            .select("one", "other", "one.witness.*")
+            .selectExpr("one", "other", "one.cell_id AS a", "other.cell_id AS b", "one.witness.*")
             .withColumn("close", planar.distance_to_point("other.witness.x", "other.witness.y") <= radius_m)
-            .selectExpr("one.cell_id AS a", "other.cell_id AS b", "one.quarter AS first", "other.quarter AS second", "close"),
+            .selectExpr("a", "b", "one.square AS first", "other.square AS second", "close"),
             unsure="count_if(NOT close)",
         )
         links.append(possible.where("close").select("a", "b").distinct())
         if not size["unsure"]:
-            return reduce(DataFrame.union, links)
+            break
         undecided = possible.join(links[-1], ["a", "b"], "left_anti").select("first", "second")
-
-
-def density_clusters(sites: DataFrame, radius_m: float, min_weight: int) -> DataFrame:
-    """Cluster distinct points with a unique integer `site_id`, `x`, `y` and a `weight` of at least 1.
-
-    Adds `point_role` and `cluster_id`. A site is "core" if the sites within the radius, itself included, weigh at
-    least `min_weight`. Chains of core sites within the radius form a cluster, named by its least core `site_id`.
-    Any other site near a core site is "border" and takes the least cluster among those; the rest are "noise".
-    """
-    cell_m = radius_m / math.sqrt(2) * (1 - 1e-6)
-    columns = sites.columns
-    sites = materialize(sites.withColumns({f"cell_{axis}": planar.cell_number(axis, cell_m) for axis in "xy"}))
-    cells = distinct_keys(sites, _CELL, F.min("site_id").alias("cell_id"))
-    cells = cells.withColumn("crowded", F.col("copies") > max(_MAX_THIN_SITES, min_weight))
-    sites, size = materialize_measured(join_back(sites, cells, _CELL, "site_id"), crowded="count_if(crowded)")
-
-    pairs = materialize(_close_pairs(sites, radius_m))
-    nearby = pairs.groupBy("site_id").agg(F.sum("weight").alias("nearby"))
-    # In the graph a crowded cell is a single node, which bears the id of its least site.
-    cores = materialize(
-        sites.join(nearby, "site_id", "left")
-        .where(f"crowded OR nearby >= {min_weight}")
-        .select("site_id", F.expr("IF(crowded, cell_id, site_id) AS node"), planar.z_order("x", "y", cell_m).alias("place"))
-    )
-    near_cores = pairs.join(cores.toDF("other_id", "node", "place"), "other_id").select("site_id", "node", "place")
-    edges = near_cores.join(cores, "site_id", "left_semi").toDF("a", "b", "place")
-    if size["crowded"]:
-        links = _crowded_links(sites.where("crowded"), radius_m, cell_m)
-        edges = edges.unionByName(links.join(cores.selectExpr("site_id AS a", "place"), "a"))
-    components = connected_components(edges.distinct())
-
-    # A core site is its own neighbour, and all the core sites near it are in its cluster.
-    clusters = (
-        near_cores.selectExpr("site_id", "node", "false AS core")
-        .union(cores.selectExpr("site_id", "node", "true"))
-        .join(components, "node", "left")
-        .groupBy("site_id")
-        .agg(F.expr("IF(bool_or(core), 'core', 'border') AS point_role"), F.expr("min(coalesce(component, node)) AS cluster_id"))
-    )
-    return sites.select(columns).join(clusters, "site_id", "left").fillna("noise", ["point_role"])
+    return reduce(DataFrame.union, links)

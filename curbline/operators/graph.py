@@ -4,67 +4,41 @@ Such graphs are thousands of hops wide, so passing messages one hop per Spark jo
 the edges into blocks of bounded size along `place`, a sort key that keeps neighbours together. Each task solves its
 block with NumPy, and only the nodes on the borders between blocks need further passes. `place` affects the speed
 only: the results are exact for any cut.
-
-The task functions are nested so that they travel with the job and executors need not have this package installed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.graph_blocks import UNREACHED, find_roots, spread_labels
 from curbline.operators.joins import rows_per_task
 from curbline.sources.scratch import materialize, materialize_measured
 
 # Below this many edges, a block is not worth a task of its own.
 _SMALLEST_BLOCK = 5_000
-_UNREACHED = np.iinfo(np.int64).max
-
-
-def _in_blocks(edges: DataFrame, *tie_breakers: str) -> tuple[DataFrame, int]:
-    """The edges with one block per partition, and the number of blocks."""
-    edges, size = materialize_measured(edges)
-    spark = edges.sparkSession
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, size["rows"] // _SMALLEST_BLOCK)
-    blocks = max(1, to_fill_cores, math.ceil(size["rows"] / rows_per_task(spark)))
-    return edges.repartitionByRange(blocks, "place", *tie_breakers), blocks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the integer nodes `a` and `b`, each `node` with its `component`: the least node linked to it."""
-
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (parts := list(batches)):
-            return
-        block = pd.concat(parts)
-        nodes, first_seen, ends = np.unique(np.concatenate([block.a, block.b]), return_index=True, return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (apart := root[a] != root[b]).any():
-            a, b = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root], "place": np.tile(block.place, 2)[first_seen]})
-
+    """For edges between the integer nodes `a` and `b`, each `node` with the least node linked to it as `component`."""
     blocks, block_count = _in_blocks(edges.where("a != b").select("a", "b", "place"), "a", "b")
-    roots = materialize(blocks.mapInPandas(contract, "node long, root long, place long"))
+    roots = materialize(blocks.mapInPandas(find_roots, "node long, root long, place long"))
     if block_count == 1:
         return roots.selectExpr("node", "root AS component")
 
     # A node that lies in several blocks links the roots it was given there: a far smaller graph of the same kind.
-    linked = roots.withColumn("least", F.min("root").over(Window.partitionBy("node")))
-    between_blocks = linked.where("root != least").groupBy(F.col("root").alias("a"), F.col("least").alias("b"))
-    merged = connected_components(between_blocks.agg(F.min("place").alias("place"))).withColumnRenamed("node", "root")
+    between_blocks = (
+        roots.selectExpr("root AS a", "min(root) OVER (PARTITION BY node) AS b", "place")
+        .groupBy("a", "b")
+        .agg(F.min("place").alias("place"))
+    )
+    merged_roots = connected_components(between_blocks).withColumnRenamed("node", "root")
     return (
         roots.groupBy("node")
         .agg(F.min("root").alias("root"))
-        .join(merged, "root", "left")
+        .join(merged_roots, "root", "left")
         .selectExpr("node", "coalesce(component, root) AS component")
     )
 
@@ -73,57 +47,39 @@ def hops_to_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `member` that can reach a source, with the fewest `hops` and the least `source` at that distance.
 
     `memberships` has the integers `member`, `group` and `place`; members that share a group are one hop apart.
-    Groups are searched as nodes of their own, so a large one costs its size and not its size squared.
-    `sources` has `member`.
+    Groups are searched as nodes of their own, two steps to a hop, so a large one costs its size and not its size
+    squared. `sources` has `member`.
     """
-
-    def spread(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        members, member_end = np.unique(block.member, return_inverse=True)
-        groups, group_end = np.unique(block.group, return_inverse=True)
-        nodes = pd.DataFrame({"block": block.block.iloc[0], "node": np.concatenate([members, groups])})
-        nodes["is_group"] = nodes.index >= len(members)
-        tails = np.concatenate([member_end, group_end + len(members)])
-        heads = np.roll(tails, len(block))[np.argsort(tails)]
-        degree = np.bincount(tails)
-        first_head = np.cumsum(degree) - degree
-
-        # A label is steps * len(origins) + the rank of the source, so the least label is the best on both counts.
-        origins, rank = np.unique(known.source, return_inverse=True)
-        label = np.full(len(nodes), _UNREACHED)
-        active = np.where(known.is_group, len(members) + groups.searchsorted(known.node), members.searchsorted(known.node))
-        label[active] = known.steps * len(origins) + rank
-        while active.size:
-            fans = degree[active]
-            reached = heads[np.repeat(first_head[active] - np.cumsum(fans) + fans, fans) + np.arange(fans.sum())]
-            offered = np.repeat(label[active], fans) + len(origins)
-            better = offered < label[reached]
-            np.minimum.at(label, reached[better], offered[better])
-            active = np.unique(reached[better])
-
-        steps, source = label.copy(), np.zeros_like(label)
-        found = label != _UNREACHED
-        steps[found], source[found] = label[found] // len(origins), origins[label[found] % len(origins)]
-        return nodes.assign(steps=steps, source=source)
-
     blocks, block_count = _in_blocks(memberships.select("member", "group", "place"), "group", "member")
     blocks = materialize(blocks.select("member", "group", F.spark_partition_id().alias("block")))
     labels = blocks.join(sources, "member", "left_semi").selectExpr(
         "block AS block", "member AS node", "false AS is_group", "0L AS steps", "member AS source"
     )
+
+    # Each block keeps its own label for each of its nodes, and is searched again whenever it learns a better one.
     best = F.min(F.struct("steps", "source")).over(Window.partitionBy("node", "is_group"))
-    behind = list(range(block_count))
-    while behind:
-        is_behind = F.expr(f"block IN ({', '.join(map(str, behind))})")
-        known = labels.where(is_behind).where(f"steps != {_UNREACHED}")
-        searched = blocks.where(is_behind).groupBy("block").cogroup(known.groupBy("block"))
-        exchanged = (
-            searched.applyInPandas(spread, labels.schema)
-            .unionByName(labels.where(~is_behind))
+    outdated = list(range(block_count))
+    while outdated:
+        is_outdated = F.expr(f"block IN ({', '.join(map(str, outdated))})")
+        known = labels.where(is_outdated).where(f"steps != {UNREACHED}")
+        searched = blocks.where(is_outdated).groupBy("block").cogroup(known.groupBy("block"))
+        exchanged, news = materialize_measured(
+            searched.applyInPandas(spread_labels, labels.schema)
+            .unionByName(labels.where(~is_outdated))
             .withColumn("best", best)
-            .selectExpr("block", "node", "is_group", "best.*", "best < struct(steps, source) AS learned")
+            .selectExpr("block", "node", "is_group", "best.*", "best < struct(steps, source) AS learned"),
+            blocks="collect_set(IF(learned, block, NULL))",
         )
-        labels, news = materialize_measured(exchanged, blocks="collect_set(IF(learned, block, NULL))")
-        labels, behind = labels.drop("learned"), news["blocks"]
+        labels, outdated = exchanged.drop("learned"), news["blocks"]
 
-    reached = labels.where(f"NOT is_group AND steps != {_UNREACHED}").selectExpr("node", "int(steps DIV 2)", "source")
+    reached = labels.where(f"NOT is_group AND steps != {UNREACHED}").selectExpr("node", "int(steps DIV 2)", "source")
     return sources.selectExpr("member", "0 AS hops", "member AS source").union(reached).distinct()
+
+
+def _in_blocks(edges: DataFrame, *tie_breakers: str) -> tuple[DataFrame, int]:
+    """The edges with one block per partition, and the number of blocks."""
+    edges, size = materialize_measured(edges)
+    spark = edges.sparkSession
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size["rows"] // _SMALLEST_BLOCK)
+    blocks = max(1, to_fill_cores, math.ceil(size["rows"] / rows_per_task(spark)))
+    return edges.repartitionByRange(blocks, "place", *tie_breakers), blocks

@@ -25,6 +25,7 @@ _ROUNDING_M = 1e-7
 
 
 def _height(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
+    """SQL for the y at `x` of the line through (`x0`, `y0`) and (`x1`, `y1`)."""
     return f"({y0} + ({y1} - {y0}) * (({x} - {x0}) / ({x1} - {x0})))"
 
 
@@ -48,7 +49,11 @@ def _edges_by_strip(shapes: DataFrame) -> DataFrame:
         .withColumn("end", F.coalesce(F.lead("start").over(around), F.first("start").over(around)))
         .where("start.strip != end.strip")
         .selectExpr(
-            *_RING, "edge_no", "IF(start < end, 1, -1) AS heading", "least(start, end) AS a", "greatest(start, end) AS b"
+            *_RING,
+            "edge_no",
+            "IF(start < end, 1, -1) AS heading",
+            "least(start, end) AS a",
+            "greatest(start, end) AS b",
         )
         .selectExpr("*", "explode(sequence(a.strip, b.strip - 1)) AS strip")
         .join(strips, _STRIP)
@@ -58,7 +63,11 @@ def _edges_by_strip(shapes: DataFrame) -> DataFrame:
 
 
 def _outline_fragments(shapes: DataFrame) -> DataFrame:
-    """Give each edge of each strip its `step`, 0 if it doesn't bound the shape, and the evidence of self-crossing."""
+    """Give each edge of each strip its `step`, 0 if it doesn't bound the shape, and the evidence of self-crossing.
+
+    Going up a strip, running sums track whether one is inside each ring, inside each polygon (in its outline and in
+    none of its holes), and inside any polygon. An edge bounds the shape where the last of these changes.
+    """
 
     def going_up(term: str, *within: str) -> Column:
         order = Window.partitionBy(*_STRIP, *within).orderBy("middle", "polygon_no", "ring_no", "edge_no")
@@ -118,10 +127,11 @@ def _by_slab(spans: DataFrame, width: str) -> DataFrame:
 def _cut_by_fragments(spans: DataFrame, side: str, fragments_by_slab: DataFrame) -> DataFrame:
     """Narrow each span (`x0` to `x1`) to every fragment of the shape `side` above it, added as `<side>_fragment`."""
     width, fragment = f"{side}.slab_width", f"{side}_fragment"
+    own_fragments = fragments_by_slab.where(f"layer = '{side}'").withColumnRenamed("fragment", fragment)
     return (
         _by_slab(spans, width)
         .withColumn("shape_id", F.col(f"{side}.shape_id"))
-        .join(fragments_by_slab.where(f"layer = '{side}'").withColumnRenamed("fragment", fragment), ["shape_id", "slab"])
+        .join(own_fragments, ["shape_id", "slab"])
         .withColumns(
             {
                 "x0": F.expr(f"greatest(x0, {fragment}.x0, slab * {width})"),
@@ -151,12 +161,15 @@ def overlap_areas(first: DataFrame, second: DataFrame) -> DataFrame:
     for side in ("first", "second"):
         spans = _cut_by_fragments(spans, side, by_slab)
 
-    def height(side: str, x: str) -> str:
-        return _height(x, *(f"{side}_fragment.{name}" for name in ("x0", "y0", "x1", "y1")))
+    def gap_at(x: str) -> Column:
+        ends = ("x0", "y0", "x1", "y1")
+        upper, lower = (_height(x, *(f"{side}_fragment.{end}" for end in ends)) for side in ("first", "second"))
+        return F.expr(f"{upper} - {lower}")
 
+    # Between two fragments lies a trapezium or, if they cross, a pair of triangles.
     mean_gap = "IF(gap0 * gap1 >= 0, abs(gap0 + gap1), (gap0 * gap0 + gap1 * gap1) / abs(gap0 - gap1)) / 2"
     return (
-        spans.selectExpr("*", *(f"{height('first', f'x{end}')} - {height('second', f'x{end}')} AS gap{end}" for end in "01"))
+        spans.withColumns({"gap0": gap_at("x0"), "gap1": gap_at("x1")})
         .groupBy(F.expr("first.shape_id AS first_id"), F.expr("second.shape_id AS second_id"))
         .agg(
             F.max("first.area").alias("first_area"),

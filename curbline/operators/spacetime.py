@@ -11,37 +11,67 @@ Three things keep a busy spot from costing the square of its events:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import planar
 from curbline.functions.calendar import day_number, micros_into_day
-from curbline.functions.literals import sql_double
 from curbline.sources.scratch import materialize, materialize_measured
 
 _SITE_DAY = ["x", "y", "day"]
 _BUNDLE = ["cell_m", "cell_x", "cell_y", "bundle_day"]
 
-# A bundle is split straight into single sites, which is written as cell size 0, once it has no more than this many.
+# Cut bundles are split straight into single sites, written as cell size 0, once none has more than a few.
 _FEW_SITES = 16
 _SINGLE_SITES = 0.0
 _SMALLEST_CELL_M = 1e-6
 
 
-def _cell_of(x: str, y: str, cell_m: float) -> str:
-    """SQL for the struct that names a position's cell."""
-    column, row = (f"double(floor({axis} / {sql_double(cell_m)}))" if cell_m else axis for axis in (x, y))
-    return f"struct({sql_double(cell_m)} AS cell_m, {column} AS cell_x, {row} AS cell_y)"
+def count_nearby_events(moments: DataFrame, radius_m: float, days: int) -> DataFrame:
+    """For distinct moments (`x`, `y`, `date`), each standing for `copies` events, count the events around them.
+
+    Adds `followers` and `forerunners`, the events at most `radius_m` away that are later or earlier by more than
+    nothing and at most `days` wall-clock days, and `next_date`, the time of the first follower or null.
+    """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
+    moments = materialize(moments.withColumns({"day": day_number("date"), "clock": micros_into_day("date")}))
+    in_range, cell_sizes = _bundles_in_range(moments, radius_m, days)
+    in_range = in_range.withColumn("lag", F.expr("bundle_day - day"))
+
+    is_cut = F.expr(f"abs(lag) IN (0, {days})")
+    on_cut_days = _count_on_cut_days(in_range.where(is_cut), moments, cell_sizes)
+    on_whole_days = (
+        in_range.where(~is_cut)
+        .groupBy(_SITE_DAY)
+        .agg(
+            F.expr("sum(IF(lag > 0, events, 0)) AS on_later_days"),
+            F.expr("sum(IF(lag < 0, events, 0)) AS on_earlier_days"),
+            F.expr("min(IF(lag > 0, first_date, NULL)) AS first_on_later_days"),
+        )
+    )
+    return on_cut_days.join(on_whole_days, _SITE_DAY, "left").selectExpr(
+        *("x", "y", "date", "copies"),
+        "followers + coalesce(on_later_days, 0) AS followers",
+        "forerunners + coalesce(on_earlier_days, 0) AS forerunners",
+        "least(next_date, first_on_later_days) AS next_date",
+    )
+
+
+def _cell(x: str, y: str, cell_m: float) -> list[Column]:
+    """The columns `cell_m`, `cell_x` and `cell_y`, which name the cell of a position."""
+    column, row = (planar.cell_number(axis, cell_m).cast("double") if cell_m else F.col(axis) for axis in (x, y))
+    return [F.lit(float(cell_m)).alias("cell_m"), column.alias("cell_x"), row.alias("cell_y")]
 
 
 def _bundles(moments: DataFrame, cell_m: float) -> DataFrame:
     return (
         moments.groupBy(_SITE_DAY)
         .agg(F.sum("copies").alias("events"), F.min("date").alias("first_date"))
-        .selectExpr("*", f"inline(array({_cell_of('x', 'y', cell_m)}))", "day AS bundle_day")
-        .groupBy(_BUNDLE)
+        .groupBy(*_cell("x", "y", cell_m), F.col("day").alias("bundle_day"))
         .agg(
             *planar.enclosing_box("x", "y", "x", "y"),
             F.count("*").alias("sites"),
@@ -54,17 +84,15 @@ def _bundles(moments: DataFrame, cell_m: float) -> DataFrame:
 def _bundles_in_range(moments: DataFrame, radius_m: float, days: int) -> tuple[DataFrame, list[float]]:
     """Pair each site and day with bundles that hold every event in range exactly once; also the cell sizes used."""
     cell_m, reach, period = 2 * radius_m, radius_m + planar.SEARCH_SLACK_M, 2 * days
+    coarsest = _bundles(moments, cell_m).withColumn("period", planar.cell_number("bundle_day", period))
     candidates = (
         moments.select(_SITE_DAY)
         .distinct()
         .withColumn("cell_x", planar.each_cell("x", "x", cell_m, reach))
         .withColumn("cell_y", planar.each_cell("y", "y", cell_m, reach))
         .withColumn("period", planar.each_cell("day", "day", period, days))
-        .withColumns({name: F.expr(f"double({name})") for name in ("cell_x", "cell_y")})
-        .join(
-            _bundles(moments, cell_m).withColumn("period", planar.cell_number("bundle_day", period)),
-            ["cell_x", "cell_y", "period"],
-        )
+        .withColumns({"cell_x": F.expr("double(cell_x)"), "cell_y": F.expr("double(cell_y)")})
+        .join(coarsest, ["cell_x", "cell_y", "period"])
         .where(f"abs(bundle_day - day) <= {days}")
     )
     in_range, cell_sizes = [], []
@@ -80,62 +108,41 @@ def _bundles_in_range(moments: DataFrame, radius_m: float, days: int) -> tuple[D
         if not cut["sites"]:
             return reduce(DataFrame.union, in_range), cell_sizes
 
-        parent = _cell_of("x_min", "y_min", cell_m)
+        parent = F.struct(*_cell("x_min", "y_min", cell_m), "bundle_day")
         cell_m = cell_m / 4 if cut["sites"] > _FEW_SITES and cell_m > _SMALLEST_CELL_M else _SINGLE_SITES
-        parts = _bundles(moments, cell_m).selectExpr("*", f"{parent}.cell_x AS parent_x", f"{parent}.cell_y AS parent_y")
-        to_split = touched.where("NOT whole").selectExpr(*_SITE_DAY, "bundle_day", "cell_x AS parent_x", "cell_y AS parent_y")
-        candidates = to_split.join(parts, ["parent_x", "parent_y", "bundle_day"])
+        to_split = touched.where("NOT whole").select(*_SITE_DAY, F.struct(*_BUNDLE).alias("parent"))
+        candidates = to_split.join(_bundles(moments, cell_m).withColumn("parent", parent), "parent")
 
 
-def count_nearby_events(moments: DataFrame, radius_m: float, days: int) -> DataFrame:
-    """For distinct moments (`x`, `y`, `date`), each standing for `copies` events, count the events around them.
+def _count_on_cut_days(in_range: DataFrame, moments: DataFrame, cell_sizes: Sequence[float]) -> DataFrame:
+    """Count, for each moment, the events of bundles on its own day and on the first and last day of its span.
 
-    Adds `followers` and `forerunners`, the events at most `radius_m` away that are later or earlier by more than
-    nothing and at most `days` wall-clock days, and `next_date`, the time of the first follower or null.
+    On all three days the dividing line is the moment's own time of day.
     """
-    if days < 1:
-        raise ValueError(f"days must be at least 1, not {days}")
-    moments = materialize(moments.withColumns({"day": day_number("date"), "clock": micros_into_day("date")}))
-    in_range, cell_sizes = _bundles_in_range(moments, radius_m, days)
-    in_range = in_range.withColumn("lag", F.expr("bundle_day - day"))
-
-    cut_day = f"abs(lag) IN (0, {days})"
-    whole_days = (
-        in_range.where(f"NOT {cut_day}")
-        .groupBy(_SITE_DAY)
-        .agg(
-            F.expr("sum(IF(lag > 0, events, 0)) AS on_later_days"),
-            F.expr("sum(IF(lag < 0, events, 0)) AS on_earlier_days"),
-            F.expr("min(IF(lag > 0, first_date, NULL)) AS first_on_later_days"),
-        )
+    cells = F.inline(F.array(*(F.struct(*_cell("x", "y", cell_m)) for cell_m in cell_sizes)))
+    events = moments.select("*", cells).selectExpr(
+        *("cell_m", "cell_x", "cell_y"), "day AS bundle_day", "clock", "copies AS weight", "date AS event_date"
     )
+    questions = in_range.join(moments, _SITE_DAY).withColumn("weight", F.lit(0))
 
-    cells = ", ".join(_cell_of("x", "y", cell_m) for cell_m in cell_sizes)
-    members = moments.selectExpr(f"inline(array({cells}))", "day AS bundle_day", "clock", "copies AS weight", "date AS time")
-    questions = in_range.where(cut_day).join(moments, _SITE_DAY)
     latest_first = Window.partitionBy(_BUNDLE).orderBy(F.desc("clock"))
     later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
-    cut_days = (
-        questions.withColumn("weight", F.lit(0))
-        .unionByName(members, allowMissingColumns=True)
-        .withColumns(
-            {
-                "not_earlier": F.sum("weight").over(latest_first),
-                "later": F.coalesce(F.sum("weight").over(later), F.lit(0)),
-                "first_later": F.min("time").over(later),
-            }
-        )
-        .where("lag IS NOT NULL")
+    running_sums = {
+        "not_earlier": F.sum("weight").over(latest_first),
+        "later": F.coalesce(F.sum("weight").over(later), F.lit(0)),
+        "first_later": F.min("event_date").over(later),
+    }
+    followers = "CASE WHEN lag = 0 THEN later WHEN lag > 0 THEN events - later ELSE 0 END"
+    forerunners = "CASE WHEN lag = 0 THEN events - not_earlier WHEN lag < 0 THEN not_earlier ELSE 0 END"
+    first_follower = "CASE WHEN lag = 0 THEN first_later WHEN lag > 0 AND events > later THEN first_date END"
+    return (
+        questions.unionByName(events, allowMissingColumns=True)
+        .withColumns(running_sums)
+        .where("weight = 0")
         .groupBy(*_SITE_DAY, "date", "copies")
         .agg(
-            F.expr("sum(CASE sign(lag) WHEN 0 THEN later WHEN 1 THEN events - later ELSE 0 END) AS followers"),
-            F.expr("sum(CASE sign(lag) WHEN 0 THEN events - not_earlier WHEN -1 THEN not_earlier ELSE 0 END) AS forerunners"),
-            F.expr("min(CASE WHEN lag = 0 THEN first_later WHEN lag > 0 AND events > later THEN first_date END) AS next_date"),
+            F.expr(f"sum({followers}) AS followers"),
+            F.expr(f"sum({forerunners}) AS forerunners"),
+            F.expr(f"min({first_follower}) AS next_date"),
         )
     )
-    return cut_days.join(whole_days, _SITE_DAY, "left").selectExpr(
-        *("x", "y", "date", "copies"),
-        "followers + coalesce(on_later_days, 0) AS followers",
-        "forerunners + coalesce(on_earlier_days, 0) AS forerunners",
-        "least(next_date, first_on_later_days) AS next_date",
-    )

@@ -1,5 +1,7 @@
 WITH segments AS (
-    SELECT community, year, trans_id, sum(is_violent) AS v, sum(gun_poss_arrests) AS g FROM {{segment_facts}} GROUP BY ALL
+    SELECT community, year, trans_id, sum(is_violent) AS v, sum(gun_poss_arrests) AS g
+    FROM {{segment_facts}}
+    GROUP BY ALL
 )
 SELECT community, year,
        count(*) FILTER (v > 0 AND g > 0) AS both_segments, count(*) FILTER (v > 0 AND g = 0) AS violent_only,

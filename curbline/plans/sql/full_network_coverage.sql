@@ -7,7 +7,8 @@ WITH points AS (
     FROM shapes LEFT JOIN {{covered_points}} USING (shape_id) LEFT JOIN points USING (longitude, latitude)
 )
 SELECT m.community, count(trans_id) AS network_segments, count(violent_count) AS active_segments,
-       count(*) FILTER (violent_count > 0) AS violent_segments, count(*) FILTER (gun_poss_count > 0) AS gun_poss_segments,
+       count(*) FILTER (violent_count > 0) AS violent_segments,
+       count(*) FILTER (gun_poss_count > 0) AS gun_poss_segments,
        100 * violent_segments / nullif(network_segments, 0) AS pct_violent,
        100 * gun_poss_segments / nullif(network_segments, 0) AS pct_gun_poss
 FROM members m LEFT JOIN {{segment_summary}} USING (trans_id)

@@ -9,6 +9,7 @@ WITH cells AS (
 )
 SELECT neighbourhoods.*,
        CASE WHEN s > 0 AND local_cells < n
-            THEN (local_violent - m * local_cells) / (s * sqrt(local_cells * (n - local_cells) / (n - 1))) END AS z_score,
+            THEN (local_violent - m * local_cells) / (s * sqrt(local_cells * (n - local_cells) / (n - 1)))
+       END AS z_score,
        CASE WHEN z_score >= 1.96 THEN 'hot' WHEN z_score <= -1.96 THEN 'cold' ELSE 'none' END AS spot
 FROM neighbourhoods, (SELECT count(*) AS n, avg(violent_count) AS m, stddev_pop(violent_count) AS s FROM cells)

@@ -1,7 +1,9 @@
 WITH guns AS (
     SELECT incident_id, x, y FROM {{classified_points}} WHERE is_gun = 1
 ), neighbours AS MATERIALIZED (
-    SELECT p.incident_id AS a, q.incident_id AS b FROM guns p, guns q WHERE sqrt((p.x - q.x) ^ 2 + (p.y - q.y) ^ 2) <= 50
+    SELECT p.incident_id AS a, q.incident_id AS b
+    FROM guns p, guns q
+    WHERE sqrt((p.x - q.x) ^ 2 + (p.y - q.y) ^ 2) <= 50
 ), nodes AS MATERIALIZED (
     SELECT a AS node FROM neighbours GROUP BY a HAVING count(*) >= 10
 ), links AS MATERIALIZED (

@@ -1,5 +1,7 @@
 WITH timed AS (
-    SELECT *, isodow(date) AS day_of_week, hour(date) AS hour_of_day FROM {{classified_incidents}} WHERE district IS NOT NULL
+    SELECT *, isodow(date) AS day_of_week, hour(date) AS hour_of_day
+    FROM {{classified_incidents}}
+    WHERE district IS NOT NULL
 ), hours AS (
     SELECT district, day_of_week::INTEGER AS day_of_week, hour_of_day::INTEGER AS hour_of_day,
            count(*) FILTER (is_violent = 1) AS violent_count,

@@ -1,4 +1,5 @@
-WITH RECURSIVE links AS MATERIALIZED {{touching_streets}}, routes(street_id, hops, source_street_id) USING KEY (street_id) AS (
+WITH RECURSIVE links AS MATERIALIZED {{touching_streets}},
+routes(street_id, hops, source_street_id) USING KEY (street_id) AS (
     SELECT DISTINCT street_id, 0, street_id
     FROM {{nearest_street}} JOIN incidents USING (incident_id)
     WHERE primary_type = 'HOMICIDE'

@@ -1,7 +1,7 @@
 WITH respelled AS (
     SELECT * REPLACE (
-        if(upper(trim(primary_type, ' ')) = 'CRIMINAL SEXUAL ASSAULT', 'CRIM SEXUAL ASSAULT', upper(trim(primary_type, ' ')))
-            AS primary_type
+        if(upper(trim(primary_type, ' ')) = 'CRIMINAL SEXUAL ASSAULT', 'CRIM SEXUAL ASSAULT',
+           upper(trim(primary_type, ' '))) AS primary_type
     )
     FROM incidents
 ), reclassified AS (

@@ -9,7 +9,8 @@ WITH lengths AS (
     FROM lengths LEFT JOIN {{segment_summary}} s USING (trans_id)
 )
 SELECT *,
-       if(violent_per_km > 0, 1 + 5 * (rank() OVER (peers ORDER BY violent_per_km) - 1) // count(*) OVER peers, 0)::INTEGER
-           AS shade
+       if(violent_per_km > 0,
+          1 + 5 * (rank() OVER (peers ORDER BY violent_per_km) - 1) // count(*) OVER peers,
+          0)::INTEGER AS shade
 FROM densities
 WINDOW peers AS (PARTITION BY violent_per_km > 0)

@@ -58,7 +58,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall in and leave the others alone."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=list(partition_by))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=list(partition_by))
 
 
 def replace_years(rows: DataFrame, path: str, years: Collection[int]) -> None:

@@ -63,10 +63,13 @@ class VersionedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None, position: int | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[int] | None = None, position: int | None = None
+    ) -> None:
         """Make `rows` the contents of the given partitions, or of the whole table."""
         data = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PARTITION, F.expr(self._partition)).write.parquet(f"{self._path}/{data}", partitionBy=_PARTITION)
+        labelled = rows.withColumn(_PARTITION, F.expr(self._partition))
+        labelled.write.parquet(f"{self._path}/{data}", partitionBy=_PARTITION)
         written = {
             int(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
             for name in SharedPath(self._spark, f"{self._path}/{data}").names()
@@ -107,5 +110,15 @@ class VersionedTable:
         totals = rows.groupBy(self._key).agg(*totals_of(rows.drop(*self._key).columns))
         self.overwrite(totals.where(f"{row_count} != 0"), size["partitions"], position)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that this version doesn't use, for a retention job to remove while no update is running."""
+        stored = (
+            f"data/{update}/{partition}"
+            for update in SharedPath(self._spark, f"{self._path}/data").names()
+            for partition in SharedPath(self._spark, f"{self._path}/data/{update}").names()
+        )
+        in_use = set(self._folders.values())
+        return [f"{self._path}/{folder}" for folder in stored if folder not in in_use]
+
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/versions/{version:010d}.json")

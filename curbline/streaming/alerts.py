@@ -88,7 +88,9 @@ class BlockEpisodeStream(StreamJob):
             classified_incidents(stream, self.settings)
             .withColumn("block", cleaned("block"))
             .where("is_gun = 1 AND block IS NOT NULL")
-            .selectExpr("block", "date AS first_date", "date AS last_date", "1 AS incident_count", "is_violent AS violent_count")
+            .selectExpr(
+                "block", "date AS first_date", "date AS last_date", "1 AS incident_count", "is_violent AS violent_count"
+            )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import PROMPT_ARREST_DAYS, prompt_arrest_pairs, with_clean_case
+from curbline.operators.joins import broadcast_if_small, text_bytes_sql
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.schemas import ID, INT, TEXT, TIME, schema_of
 from curbline.sources.scratch import materialize, materialize_measured
 from curbline.sources.tables import empty_table, read_stored, replace_partitions
 from curbline.streaming.job import StreamJob
 
+_RECORD_KEY = ["feed", "record_id"]
 _RECORDS = schema_of(feed=TEXT, record_id=ID, case_number=TEXT, time=TIME, year=INT, batch=ID)
 _PAIRS = schema_of(incident_id=ID, arrest_id=ID, case_number=TEXT, date=TIME, arrest_date=TIME, wait_seconds=ID)
 
@@ -26,11 +28,12 @@ def both_feeds(incidents: DataFrame, arrests: DataFrame) -> DataFrame:
     return reports.union(arrests.selectExpr("'arrest'", "arrest_id", "case_number", "arrest_date"))
 
 
-def _pairs(incident_records: DataFrame, arrest_records: DataFrame) -> DataFrame:
-    def side(records: DataFrame, feed: str, time: str) -> DataFrame:
-        return records.where(f"feed = '{feed}'").selectExpr(f"record_id AS {feed}_id", "case_number", f"time AS {time}")
+def _incidents(records: DataFrame) -> DataFrame:
+    return records.where("feed = 'incident'").selectExpr("record_id AS incident_id", "case_number", "time AS date")
 
-    return prompt_arrest_pairs(side(incident_records, "incident", "date"), side(arrest_records, "arrest", "arrest_date"))
+
+def _bookings(records: DataFrame) -> DataFrame:
+    return records.where("feed = 'arrest'").selectExpr("record_id AS arrest_id", "case_number", "time AS arrest_date")
 
 
 class ArrestMatchStream(StreamJob):
@@ -42,13 +45,19 @@ class ArrestMatchStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         span = f"INTERVAL {PROMPT_ARREST_DAYS} DAYS"
-        arrived, reach = materialize_measured(
-            batch.distinct().withColumns({"year": F.year("time"), "batch": F.lit(batch_id).cast("long")}),
-            years=f"array_union(collect_set(year), collect_set(year(IF(feed = 'arrest', time - {span}, time + {span}))))",
+        farthest_partner = f"IF(feed = 'arrest', time - {span}, time + {span})"
+        arrived, size = materialize_measured(
+            batch.distinct().selectExpr("*", "year(time) AS year", f"{batch_id}L AS batch"),
+            years=f"array_union(collect_set(year), collect_set(year({farthest_partner})))",
+            text_bytes=text_bytes_sql(batch.select(_RECORD_KEY)),
         )
-        earlier = self._records().where(F.col("year").isin(reach["years"])).where(f"batch < {batch_id}")
-        new = materialize(arrived.join(earlier, ["feed", "record_id"], "left_anti"))
-        pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
+        earlier = self._records().where(F.col("year").isin(size["years"])).where(f"batch < {batch_id}")
+        arrived_keys = broadcast_if_small(arrived.select(_RECORD_KEY), size["rows"], size["text_bytes"])
+        sent_before = earlier.join(arrived_keys, _RECORD_KEY, "left_semi")
+        new = materialize(arrived.join(sent_before, _RECORD_KEY, "left_anti"))
+
+        of_new_incidents = prompt_arrest_pairs(_incidents(new), _bookings(new.unionByName(earlier)))
+        pairs = of_new_incidents.union(prompt_arrest_pairs(_incidents(earlier), _bookings(new)))
         replace_partitions(pairs.withColumn("batch", F.lit(batch_id)), f"{self.path}/pairs", ["batch"])
         replace_partitions(new, f"{self.path}/records", ["year", "batch"])
 

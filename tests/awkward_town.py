@@ -48,6 +48,8 @@ BROKEN_LINES = [
     '{"type":"Point","coordinates":[-87.5,40]}',
 ]
 BAD_LOCATIONS = [(None, None), (None, 40.0), (math.nan, 40.0), (0.0, 0.0), (40.0, -87.5), (-91.686565684, 36.619446395)]
+BLOCKS = ["MAIN ST", " 001xx  n main st", "1XX N MAIN ST", "000XX N OLD MILL ST", "012XX N MAIN ST", "XX N MAIN ST"]
+CHARGES = [" | ", "Théft", "théft | THÉFT|  Fleeing\nofficer ", '| Fleeing\nofficer | a,"b"\\', "one\r\ntwo\r"]
 SPRING_FORWARD = datetime(2020, 3, 8, 2, 30)
 
 CSV_FILES = {
@@ -80,7 +82,8 @@ CSV_FILES = {
 
 def _streets(rng):
     corners = [(east, north) for east in range(0, 500, 100) for north in range(0, 400, 100)]
-    courses = [[(e, n), (e + 100, n)] for e, n in corners] + [[(e, n), (e + 7, n + 40), (e, n + 100)] for e, n in corners]
+    courses = [[(e, n), (e + 100, n)] for e, n in corners]
+    courses += [[(e, n), (e + 7, n + 40), (e, n + 100)] for e, n in corners]
     courses += [[(1000, 0), (1000 + 80 * math.cos(k / 3.2), 80 * math.sin(k / 3.2))] for k in range(20)]
     courses += 18 * [[(1000, 0), (1000, -300)]]
     courses += [[(700, 700), (700, 700)], [(-9000, 3000), (9000, 14000)], [(600, 500), (650, 500), (600, 500)]]
@@ -102,9 +105,10 @@ def _streets(rng):
 
 def _communities():
     outline = polygons_json([box(300, 0, 500, 400)[::-1]])["coordinates"][0]
+    single_polygon = json.dumps({"type": "Polygon", "coordinates": outline})
     return [
         community(1, [box(0, 0, 300, 400), box(100, 100, 200, 200)], [box(900, -100, 1100, 100)]),
-        community(2, area_num_1="2.0", community="O'HÉ, LOWER", geometry=json.dumps({"type": "Polygon", "coordinates": outline})),
+        community(2, area_num_1="2.0", community="O'HÉ, LOWER", geometry=single_polygon),
         community(3, [box(100, 100, 200, 200)], community=None),
         community(4, [box(250, 250, 450, 450)[:-1]], area_num_1="2"),
         community(5, community="AREA 1", geometry=None),
@@ -134,11 +138,11 @@ def _beats():
 
 
 def _date(rng):
-    near_gap = SPRING_FORWARD + timedelta(days=rng.choice([-14, -3, 0, 1, 3, 14, 30]), microseconds=rng.choice([-1, 0, 0, 1]))
+    offset = timedelta(days=rng.choice([-14, -3, 0, 1, 3, 14, 30]), microseconds=rng.choice([-1, 0, 0, 1]))
     year = rng.choice([2014, 2015, 2016, 2017, 2019, 2020, 2023])
     ordinary = datetime(year, rng.choice([1, 1, 3, 12]), rng.randint(1, 28), rng.randrange(24), rng.randrange(60))
     edge = rng.choice([None, datetime(2013, 12, 31, 23, 59, 59), datetime(2014, 1, 1), datetime(2027, 1, 1)])
-    return rng.choices([near_gap, ordinary, edge], [30, 64, 6])[0]
+    return rng.choices([SPRING_FORWARD + offset, ordinary, edge], [30, 64, 6])[0]
 
 
 def _location(rng):
@@ -161,9 +165,7 @@ def _fields(rng):
     return {
         "date": _date(rng),
         "case_number": _case_number(rng),
-        "block": rng.choice(
-            [None, "", "MAIN ST", " 001xx  n main st", "1XX N MAIN ST", "000XX N OLD MILL ST", "012XX N MAIN ST", "XX N MAIN ST"]
-        ),
+        "block": rng.choice([None, "", *BLOCKS]),
         **dict(zip(("primary_type", "description"), rng.choice(OFFENSES))),
         "arrest": rng.choice([True, True, False, False, None]),
         "domestic": rng.choice([True, False, None]),
@@ -178,9 +180,10 @@ def _fields(rng):
 
 def _updates(rng, incidents):
     times = ["2026-05-01T03:00", "2026-06-01T03:00", "2026-07-01T03:00", "2026-07-02T03:00"]
+    known_ids = [row["incident_id"] for row in incidents]
     updates = []
     for update_id in range(240):
-        incident_id = rng.choice([incidents[0]["incident_id"], rng.choice(incidents)["incident_id"], rng.randrange(5000, 5030)])
+        incident_id = rng.choice([known_ids[0], rng.choice(known_ids), rng.randrange(5000, 5030)])
         if rng.random() < 0.2:
             updates.append(withdrawal(update_id, incident_id, rng.choice(times)))
         else:
@@ -192,14 +195,13 @@ def _updates(rng, incidents):
 
 
 def _arrests(rng):
-    charges = [None, "", " | ", "Théft", "théft | THÉFT|  Fleeing\nofficer ", "| Fleeing\nofficer | a,\"b\"\\", "one\r\ntwo\r"]
     arrests = [
         {
             "arrest_id": arrest_id,
             "case_number": _case_number(rng),
             "arrest_date": _date(rng),
             "charge_type": rng.choice(["F", "f", "M", "", None]),
-            "charges": rng.choice(charges),
+            "charges": rng.choice([None, "", *CHARGES]),
         }
         for arrest_id in range(250)
     ]
@@ -222,7 +224,8 @@ def tables():
     rng = random.Random(7)
     streets = _streets(rng)
     published = ["2013-01-01T00:00", "2020-04-01T03:00", "2026-06-01T03:00"]
-    incidents = [incident(n, updated_on=rng.choice(published), **_fields(rng)) for n in rng.sample(range(-100, 4000), 900)]
+    ids = rng.sample(range(-100, 4000), 900)
+    incidents = [incident(n, updated_on=rng.choice(published), **_fields(rng)) for n in ids]
     records = [(name, number, text) for name, texts in CSV_FILES.items() for number, text in enumerate(texts)]
     return {
         "incidents": incidents,

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from curbline.sources.tables import TABLE_SCHEMAS
 
+THEFT = {"primary_type": "THEFT", "description": "RETAIL"}
 ROBBERY = {"primary_type": "ROBBERY", "description": "NO WEAPON"}
 ARMED_ROBBERY = {"primary_type": "ROBBERY", "description": "ARMED: HANDGUN"}
 GUN_POSSESSION = {"primary_type": "WEAPONS VIOLATION", "description": "UNLAWFUL POSS OF HANDGUN"}
@@ -35,8 +36,8 @@ def moment(text):
 
 def incident(incident_id, date="2020-05-05T12:00", updated_on="2026-06-01T03:00", **fields):
     """A theft ten metres from the street of `street(1)`, in community area 1, unless `fields` say otherwise."""
-    usual = {"case_number": f"C{incident_id}", "primary_type": "THEFT", "description": "RETAIL", "arrest": False}
-    usual |= {"domestic": False, "block": "001XX N MAIN ST", "beat": 101, "district": 1, "community_area": 1, **at(50, 10)}
+    usual = {"case_number": f"C{incident_id}", **THEFT, "arrest": False, "domestic": False}
+    usual |= {"block": "001XX N MAIN ST", "beat": 101, "district": 1, "community_area": 1, **at(50, 10)}
     return {"incident_id": incident_id, "date": moment(date), "updated_on": moment(updated_on), **usual, **fields}
 
 
@@ -68,7 +69,8 @@ def polygons_json(*polygons):
 
 def community(area_id, *polygons, **fields):
     geometry = json.dumps(polygons_json(*(polygons or [[box(0, 0, 100, 100)]])))
-    return {"area_id": area_id, "area_num_1": str(area_id), "community": f"AREA {area_id}", "geometry": geometry, **fields}
+    usual = {"area_num_1": str(area_id), "community": f"AREA {area_id}", "geometry": geometry}
+    return {"area_id": area_id, **usual, **fields}
 
 
 def _arrow(schema, rows):
@@ -115,7 +117,8 @@ def rows_of(result, *columns):
 
 def _same(actual, expected):
     if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-6) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-6)
     return actual == expected
 
 

@@ -15,7 +15,8 @@ def test_list_describes_every_query(capsys):
 
 def test_a_query_takes_the_settings_and_stores_its_result(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", incidents=[incident(1, "2010-01-01"), incident(2)])
-    assert main(["query", "located_incidents", tables, "--output", str(tmp_path), "--first-year=2009", "--last-year=2011"]) == 0
+    years = ["--first-year=2009", "--last-year=2011"]
+    assert main(["query", "located_incidents", tables, "--output", str(tmp_path), *years]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "results/located_incidents")), "incident_id") == [(1,)]
 
 

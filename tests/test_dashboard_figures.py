@@ -18,7 +18,8 @@ def facts_of(spark, incidents, streets, settings):
 def months(spark, totals):
     """A monthly series from violent incidents, possession incidents, violent arrests and gun arrests by month."""
     columns = "year_month string, year int, " + ", ".join(f"{name} long" for name in series.TOTALS)
-    return series.with_arrest_rates(frame(spark, columns, [(key, int(key[:4]), *counts) for key, counts in totals.items()]))
+    rows = [(key, int(key[:4]), *counts) for key, counts in totals.items()]
+    return series.with_arrest_rates(frame(spark, columns, rows))
 
 
 def test_an_armed_robbery_arrest_counts_as_a_possession_arrest_only_on_the_published_basis(spark):
@@ -37,13 +38,18 @@ def test_an_armed_robbery_arrest_counts_as_a_possession_arrest_only_on_the_publi
 
 @pytest.mark.parametrize(("ties", "street_ids"), [("all", [(1,), (2,), (3,)]), ("first", [(3,)])])
 def test_tie_policies(spark, ties, street_ids):
-    streets = [street(1, trans_id=None), street(2, (0, 0), (0, 90), trans_id="9"), street(3, (0, 0), (0, -9), trans_id="10")]
+    streets = [
+        street(1, trans_id=None),
+        street(2, (0, 0), (0, 90), trans_id="9"),
+        street(3, (0, 0), (0, -9), trans_id="10"),
+    ]
     assert rows_of(facts_of(spark, [incident(1, **at(0, 0))], streets, Settings(ties=ties)), "street_id") == street_ids
 
 
 def test_rolling_averages_count_rows_and_average_the_rounded_ratios(spark):
     arrests = {2014: (3, 1), 2015: (8, 1), 2019: (40, 23), 2020: (0, 5), 2023: (9, 9)}
-    averages = series.three_year_averages(months(spark, {f"{year}-01": (50, 50, *made) for year, made in arrests.items()}))
+    monthly = months(spark, {f"{year}-01": (50, 50, *made) for year, made in arrests.items()})
+    averages = series.three_year_averages(monthly)
     assert rows_of(averages) == [(2, 2019, 40, 23, 0.57, 17.0, 8.33, 0.34), (3, 2020, 0, 5, math.inf, 16.0, 9.67, None)]
 
 

@@ -55,12 +55,14 @@ def test_distance_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         values = np.array(exact[district])
         assert (n, over_100m, greatest) == (len(values), (values > 100).sum(), pytest.approx(values[-1]))
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert values[int((q - 0.005) * n) - 1] - 1e-3 <= estimate <= values[min(math.ceil((q + 0.005) * n), n - 1)] + 1e-3
+            low, high = values[int((q - 0.005) * n) - 1], values[min(math.ceil((q + 0.005) * n), n - 1)]
+            assert low - 1e-3 <= estimate <= high + 1e-3
 
 
 def test_busy_blocks_are_found_among_more_blocks_than_the_sketch_tracks(spark):
-    block = "CASE WHEN id % 3 = 0 THEN ' hot' WHEN id % 150 IN (1, 2, 4) THEN 'BUSY' WHEN id % 75 = 5 THEN 'CALM' ELSE string(id) END"
-    incidents = spark.range(150_000).selectExpr("7 AS district", "TIMESTAMP_NTZ '2020-01-01' AS date", f"{block} AS block")
+    block = """CASE WHEN id % 3 = 0 THEN ' hot' WHEN id % 150 IN (1, 2, 4) THEN 'BUSY' WHEN id % 75 = 5 THEN 'CALM'
+                    ELSE string(id) END AS block"""
+    incidents = spark.range(150_000).selectExpr("7 AS district", "TIMESTAMP_NTZ '2020-01-01' AS date", block)
     assert rows_of(sketches.busiest_blocks(incidents)) == [
         (7, "BUSY", pytest.approx(3_000, abs=375), 150_000),
         (7, "HOT", pytest.approx(50_000, abs=375), 150_000),
@@ -103,7 +105,8 @@ def test_the_arrest_model_beats_the_share_by_offense_type(spark, data_dir, tmp_p
 
 
 def test_the_arrest_model_scores_blank_and_unseen_inputs(spark, tmp_path):
-    rows = [incident(1), incident(2, "2025-01-01", primary_type=None, description=None), incident(3, "2026-01-01", arrest=None)]
+    blank = incident(2, "2025-01-01", primary_type=None, description=None)
+    rows = [incident(1), blank, incident(3, "2026-01-01", arrest=None)]
     ((incident_id, _, probability),) = rows_of(arrest_likelihood(frame(spark, "incidents", rows), str(tmp_path)).scores)
     assert incident_id == 2
     assert 0 < probability < 0.5
@@ -113,7 +116,8 @@ def test_the_forecast_beats_last_year_and_never_sees_the_future(spark, data_dir,
     incidents = read_table(spark, data_dir, "incidents")
     fitted = district_violence_forecast(incidents, str(tmp_path))
     assert fitted.quality["forecast_error"] < fitted.quality["last_year_error"]
-    statement = """SELECT district, '2025' || year_month[5:], count(*) FILTER (year = 2025), count(*) FILTER (year = 2024)
+    statement = """SELECT district, '2025' || year_month[5:],
+                          count(*) FILTER (year = 2025), count(*) FILTER (year = 2024)
                    FROM {{classified_incidents}} WHERE is_violent = 1 AND year IN (2024, 2025) AND district IS NOT NULL
                    GROUP BY ALL"""
     counted = fitted.scores.where("actual_count + last_year_count > 0").drop("forecast")
@@ -141,7 +145,8 @@ def test_the_riskiest_fifth_of_segments_holds_most_violence_and_never_sees_the_f
 
 def test_trajectory_groups_are_tight_and_numbered_by_their_centres(spark, yearly_counts, tmp_path):
     grouped = trajectory_groups(yearly_counts, str(tmp_path)).scores.toPandas().set_index("trans_id").sort_index()
-    counts = yearly_counts.where("year <= 2025").toPandas().pivot(index="trans_id", columns="year", values="yearly_total_crimes")
+    full_years = yearly_counts.where("year <= 2025").toPandas()
+    counts = full_years.pivot(index="trans_id", columns="year", values="yearly_total_crimes")
     courses = np.log1p(counts.fillna(0))
     assert list(grouped.total_crimes) == list(counts.sum(axis=1))
 

@@ -1,5 +1,6 @@
 """Column expressions against answers worked out by hand or by other means."""
 
+import itertools
 import math
 from dataclasses import replace
 from datetime import datetime
@@ -75,8 +76,9 @@ def test_rounding_agrees_with_numpy_for_columns_and_with_python_for_headlines(sp
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Chicago", "Asia/Kathmandu"])
 def test_calendar_keys_ignore_the_session_zone(spark, zone):
+    in_spring_gap, new_year = datetime(2020, 3, 8, 2, 30, 0, 7), datetime(2021, 1, 1)
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
-        times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2020, 3, 8, 2, 30, 0, 7), datetime(2021, 1, 1))])
+        times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(in_spring_gap, new_year)])
         keys = times.select(
             calendar.year_month("a"),
             calendar.day_number("a"),
@@ -119,7 +121,7 @@ def exact_transverse_mercator(degrees_east, latitude):
 
 
 def test_projection_is_right_to_a_micrometre_all_over_the_zone(spark):
-    positions = [(longitude, latitude) for longitude in (-97, -91.3, -87, -86.9, -77) for latitude in (0, 12.5, 41.9, 70, 84)]
+    positions = list(itertools.product((-97, -91.3, -87, -86.9, -77), (0, 12.5, 41.9, 70, 84)))
     for (longitude, latitude), point in zip(positions, projected(spark, positions)):
         assert point == pytest.approx(exact_transverse_mercator(longitude + 87, latitude), abs=1e-6, rel=0)
 
@@ -129,18 +131,21 @@ def test_the_origin_of_a_zone_is_exact(spark):
 
 
 def test_positions_beyond_the_zone_have_no_point(spark):
-    beyond = [(None, 40), (-87, None), (math.nan, 40), (-87, math.inf), (-97.01, 40), (-87, -0.01), (-87, 84.01), (0, 0)]
-    assert set(projected(spark, beyond)) == {(None, None)}
+    missing = [(None, 40), (-87, None), (math.nan, 40)]
+    beyond = [(-87, math.inf), (-97.01, 40), (-87, -0.01), (-87, 84.01), (0, 0)]
+    assert set(projected(spark, missing + beyond)) == {(None, None)}
 
 
 def test_a_vertex_and_a_point_at_the_same_position_get_the_same_bits(spark):
     corners = np.random.default_rng(1).uniform(-300_000, 300_000, (500, 2)).tolist()
     vertices = street_vertices(frame(spark, "streets", [street(1, *corners)]))
-    assert [row[1:] for row in rows_of(vertices, "vertex_no", "x", "y")] == projected(spark, [position(*c) for c in corners])
+    points = projected(spark, [position(*corner) for corner in corners])
+    assert [row[1:] for row in rows_of(vertices, "vertex_no", "x", "y")] == points
 
 
 def test_year_range_and_failed_geocodes_are_parameters(spark):
-    rows = [incident(1), incident(2, longitude=-91.686565684, latitude=36.619446395), incident(3, "2013-01-01", **at(9, 9))]
+    failed_geocode = incident(2, longitude=-91.686565684, latitude=36.619446395)
+    rows = [incident(1), failed_geocode, incident(3, "2013-01-01", **at(9, 9))]
     incidents = frame(spark, "incidents", rows)
     ((only_id, easting),) = rows_of(located_incidents(incidents), "incident_id", "x")
     assert only_id == 1
@@ -149,7 +154,8 @@ def test_year_range_and_failed_geocodes_are_parameters(spark):
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: Settings(ties="none"), lambda: Settings(gun_arrest_basis="x"), lambda: YearRange(5, 4), lambda: UtmZone(0)]
+    "make",
+    [lambda: Settings(ties="no"), lambda: Settings(gun_arrest_basis="x"), lambda: YearRange(5, 4), lambda: UtmZone(0)],
 )
 def test_senseless_settings_are_refused(make):
     with pytest.raises(ValueError):

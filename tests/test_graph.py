@@ -39,7 +39,8 @@ def test_components_of_a_chain_a_hub_and_scraps_across_many_blocks(spark, as_if_
 
 def test_hops_across_many_blocks(spark, as_if_large):
     rng = random.Random(2)
-    groups = [[n, n + 1] for n in range(90)] + [list(range(88, 180))] + [rng.sample(range(200, 230), 3) for _ in range(9)]
+    groups = [[n, n + 1] for n in range(90)] + [list(range(88, 180))]
+    groups += [rng.sample(range(200, 230), 3) for _ in range(9)]
     neighbours = defaultdict(set)
     for group in groups:
         for member in group:
@@ -52,5 +53,6 @@ def test_hops_across_many_blocks(spark, as_if_large):
 
 def test_empty_graphs_and_no_sources(spark):
     assert connected_components(frame(spark, EDGES, [])).count() == 0
-    assert hops_to_sources(frame(spark, MEMBERSHIPS, [(1, 1, 1), (2, 1, 1)]), frame(spark, "member long", [])).count() == 0
+    one_pair = frame(spark, MEMBERSHIPS, [(1, 1, 1), (2, 1, 1)])
+    assert hops_to_sources(one_pair, frame(spark, "member long", [])).count() == 0
     assert_rows(hops_to_sources(frame(spark, MEMBERSHIPS, []), frame(spark, "member long", [(5,)])), [(5, 0, 5)])

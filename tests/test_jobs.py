@@ -62,7 +62,8 @@ def downloads(tmp_path):
     source = tmp_path / "source"
     for year in FOUR_YEARS.years:
         rows = [incident(10 * year + n, f"{year}-02-03", arrest=n < 2, **ROBBERY) for n in range(3)]
-        write_csv(source / f"incidents/{year}.csv", [*rows, incident(year, f"{year}-02-09", arrest=True, **GUN_POSSESSION)])
+        rows.append(incident(year, f"{year}-02-09", arrest=True, **GUN_POSSESSION))
+        write_csv(source / f"incidents/{year}.csv", rows)
     write_csv(source / "arrests/2020.csv", [{"arrest_id": 1, "arrest_date": "2020-02-03T10:00:00"}])
     write_geojson(source / "streets/streets.geojson", [street(1)])
     write_geojson(source / "communities/areas.geojson", [community(1)])
@@ -145,14 +146,16 @@ def test_merges_in_any_order_and_after_a_stop_give_the_same_table(spark, awkward
 def test_the_history_takes_late_and_repeated_updates_and_reproduces_the_past(spark, tmp_path):
     history = IncidentHistory(spark, str(tmp_path))
     history.start_from(frame(spark, "incidents", [incident(1, updated_on="2024-01-01", ward=1)]))
-    history.record(frame(spark, "incident_updates", [withdrawal(8, 1, "2026-01-01")]))
-    history.record(frame(spark, "incident_updates", [update(9, 1, "2025-01-01", ward=2), withdrawal(8, 1, "2026-01-01")]))
+    latest = withdrawal(8, 1, "2026-01-01")
+    history.record(frame(spark, "incident_updates", [latest]))
+    history.record(frame(spark, "incident_updates", [update(9, 1, "2025-01-01", ward=2), latest]))
     assert rows_of(history.versions(), "version_no", "update_id", "valid_to", "is_current") == [
         (1, None, datetime(2025, 1, 1), False),
         (2, 9, datetime(2026, 1, 1), False),
         (3, 8, None, False),
     ]
-    assert [rows_of(history.as_of(datetime(year, 1, 1)), "ward") for year in range(2023, 2027)] == [[], [(1,)], [(2,)], []]
+    wards = [rows_of(history.as_of(datetime(year, 1, 1)), "ward") for year in range(2023, 2027)]
+    assert wards == [[], [(1,)], [(2,)], []]
 
 
 def test_counts_catch_up_with_changes_that_were_logged_before_a_stop(spark, tmp_path):

@@ -29,7 +29,8 @@ def random_map():
     rng = np.random.default_rng(3)
 
     def line(town):
-        return (town + 10.0 * (rng.integers(0, 90, 2) + rng.integers(-9, 10, (rng.integers(2, 5), 2)).cumsum(0))).tolist()
+        start, steps = rng.integers(0, 90, 2), rng.integers(-9, 10, (rng.integers(2, 5), 2))
+        return (town + 10.0 * (start + steps.cumsum(0))).tolist()
 
     streets = {n: [line(n % 2 * 30_000) for _ in range(rng.integers(1, 3))] for n in range(120)}
     streets[999] = [[[-20_000.0, 5_000.0], [25_000.0, 60_000.0]]]
@@ -71,7 +72,9 @@ def test_without_streets_nothing_matches(spark):
 def assert_nearest_is_brute_force(spark, **sizes):
     streets, points, distances = random_map()
     least = np.min(list(distances.values()), axis=0)
-    expected = [(int(n), street_id, d[n]) for street_id, d in distances.items() for n in np.flatnonzero(d <= least + 1e-6)]
+    expected = [
+        (int(n), street_id, d[n]) for street_id, d in distances.items() for n in np.flatnonzero(d <= least + 1e-6)
+    ]
     assert len(expected) > len(points)
     assert_rows(index_of(spark, streets, **sizes).nearest(points_of(spark, points)).drop("x", "y"), expected)
 

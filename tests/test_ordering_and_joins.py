@@ -39,7 +39,8 @@ def test_next_event_equals_a_search_through_all_events(spark):
     rng = random.Random(2)
 
     def timed(count, keys):
-        return [(rng.choice(keys), datetime(2020, 3, 1) + timedelta(hours=5 * rng.randrange(150))) for _ in range(count)]
+        start = datetime(2020, 3, 1)
+        return [(rng.choice(keys), start + timedelta(hours=5 * rng.randrange(150))) for _ in range(count)]
 
     rows, events = timed(300, "aaabc"), timed(60, "aaabd")
     expected = [(key, at, min((t for k, t in events if k == key and t >= at), default=None)) for key, at in rows]

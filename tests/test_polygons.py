@@ -17,7 +17,12 @@ SHAPES = "shape_id long, polygons array<array<array<array<double>>>>"
 
 def test_edges_holes_islands_and_notches(spark):
     notched = [(0, 0), (10, 0), (10, 10), (5, 5), (0, 10)]
-    shapes = {1: [[notched, box(1, 1, 4, 4)], [box(2, 2, 3, 3)]], 2: [[box(10, 0, 5000, 10)[::-1]]], 3: None, 4: [[], [[]]]}
+    shapes = {
+        1: [[notched, box(1, 1, 4, 4)], [box(2, 2, 3, 3)]],
+        2: [[box(10, 0, 5000, 10)[::-1]]],
+        3: None,
+        4: [[], [[]]],
+    }
     covered = {
         (7, 2): [1],
         (0, 0): [1],
@@ -38,7 +43,8 @@ def test_edges_holes_islands_and_notches(spark):
 
 
 def overlay(spark, first, second):
-    return overlap_areas(frame(spark, SHAPES, first.items()), frame(spark, SHAPES, second.items())).where("overlap > 1e-6")
+    layers = (frame(spark, SHAPES, shapes.items()) for shapes in (first, second))
+    return overlap_areas(*layers).where("overlap > 1e-6")
 
 
 def test_overlay_of_holes_nested_parts_shared_edges_and_self_crossings(spark):

@@ -26,7 +26,9 @@ def plans_of(spark, sample_data, capsys):
     return plans
 
 
-@pytest.mark.parametrize("name", ["headline_figures", "near_repeat_counts", "beat_community_crosswalk", "time_to_arrest"])
+@pytest.mark.parametrize(
+    "name", ["headline_figures", "near_repeat_counts", "beat_community_crosswalk", "time_to_arrest"]
+)
 def test_large_plans_have_only_equi_joins_and_no_python(plans_of, as_if_large, name):
     plans = plans_of(name)
     assert "SortMergeJoin" in plans

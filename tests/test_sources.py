@@ -5,7 +5,7 @@ import math
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from curbline import Settings, YearRange
 from curbline.analysis.quality import incident_file_audit
@@ -47,7 +47,7 @@ def test_incident_files_with_differing_headers_and_bad_records(spark, awkward_di
 
 def test_arrest_files_pass_unknown_columns_through_and_keep_to_the_years(spark, tmp_path):
     files = {
-        "2019/a.csv": "\N{BYTE ORDER MARK}arrest_id,arrest_date,officer.no\r\n1,2019-12-31T23:59:59, 07 \r\n1,2019-12-31T23:59:59, 07 \r\n",
+        "2019/a.csv": "\N{BYTE ORDER MARK}arrest_id,arrest_date,officer.no\r\n" + 2 * "1,2019-12-31T23:59:59, 07 \r\n",
         "2020/a.csv": "arrest_date,charges,arrest_id\n2020-03-08T02:30:00,x,2\n2021-01-01T00:00:00,y,3\n",
     }
     for name, text in files.items():
@@ -73,8 +73,9 @@ def test_missing_sources_and_columns_are_named(spark, tmp_path):
 
 @pytest.mark.parametrize("one_per_line", [False, True])
 def test_street_layer_in_which_bad_features_harm_no_others(spark, tmp_path, one_per_line):
+    line = json.loads(line_text((0, 0), (30, 40), (30, 40)))
     features = [
-        {"properties": {"street_id": 1, "trans_id": "007"}, "geometry": json.loads(line_text((0, 0), (30, 40), (30, 40)))},
+        {"properties": {"street_id": 1, "trans_id": "007"}, "geometry": line},
         {"id": 2, "properties": {"trans_id": 8}, "geometry": {"type": "LineString", "coordinates": "nonsense"}},
         {"id": 3, "properties": None, "geometry": None},
     ]
@@ -108,7 +109,7 @@ def test_boundaries_of_both_kinds(spark, tmp_path):
 
 def test_a_cut_off_layer_file_is_an_error_and_not_an_empty_layer(spark, tmp_path):
     (tmp_path / "layer.geojson").write_text('{"features":[{"id":1},{"id"')
-    with pytest.raises(Py4JJavaError, match="layer.geojson"):
+    with pytest.raises(PySparkException, match="layer.geojson is not a GeoJSON FeatureCollection"):
         rows_of(read_features(spark, str(tmp_path)), "id")
 
 

@@ -21,7 +21,8 @@ def cluster_session(settings):
 
 
 def test_on_a_cluster_scratch_space_is_the_shared_folder_or_an_error():
-    assert scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "x")
 
@@ -54,6 +55,7 @@ def test_a_merge_rewrites_only_its_partitions_and_leaves_old_readers_alone(spark
     assert rows_of(after.read()) == [("a", 1, 1), ("b", 2, 5), ("c", 2, 1), ("e", -4, 1)]
     assert after.read([1]).inputFiles() == before.read([1]).inputFiles()
     assert (before.position, after.position) == (-1, 7)
+    assert [Path(folder).name for folder in after.superseded_folders()] == ["part=2", "part=3"]
     assert rows_of(before.read([3])) == [("d", 3, 1)]
 
 

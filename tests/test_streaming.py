@@ -128,4 +128,5 @@ def test_either_side_of_an_arrest_match_may_come_first(spark, tmp_path):
     stream = deliver(2, [incident(2, "2019-12-31")], bookings)
     stop_after_storing(job, stream)
     job.catch_up(stream)
-    assert rows_of(job.result(), "incident_id", "arrest_id", "wait_seconds") == [(1, 1, 0), (1, 3, 86_400), (2, 2, 2_592_000)]
+    pairs = rows_of(job.result(), "incident_id", "arrest_id", "wait_seconds")
+    assert pairs == [(1, 1, 0), (1, 3, 86_400), (2, 2, 2_592_000)]
