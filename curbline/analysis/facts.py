@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, dated_incidents, first_of_tied, located_sites, street_index
+from curbline.analysis.locations import SITE_KEY, StreetMap, dated_incidents, first_of_tied, located_sites
 from curbline.functions.calendar import year_month
 from curbline.functions.offenses import OFFENSE_FLAGS, classify
 from curbline.functions.text import whole_number
@@ -53,8 +53,7 @@ class FactBuilder:
 
     def __init__(self, streets: DataFrame, communities: DataFrame, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self._index = street_index(streets, settings)
-        self._street_properties = streets.select("street_id", *STREET_PROPERTIES)
+        self._street_map = StreetMap(streets, settings, STREET_PROPERTIES)
         self._areas = named_areas(communities)
 
     def match_places(self, incidents: DataFrame) -> Answers:
@@ -63,7 +62,7 @@ class FactBuilder:
         Attaching both to the places means that the incidents themselves pass through a single join.
         """
         places = located_sites(incidents, self.settings, also_by=["community_area"])
-        matches = self._index.nearest(places).join(self._street_properties, "street_id")
+        matches = self._street_map.nearest(places)
         if self.settings.ties == "first":
             matches = first_of_tied(matches, places.columns).drop("tied_streets")
         return Answers(matches.join(self._areas, "community_area"), [*SITE_KEY, "community_area"])

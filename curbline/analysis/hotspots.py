@@ -7,9 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, locate, street_index
+from curbline.analysis.locations import SITE_KEY, StreetMap, locate
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.streets import usable_streets
 from curbline.functions import planar
 from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import seconds_between
@@ -37,8 +36,10 @@ def street_buffer_counts(
         "arrest_count": "is_arrest",
     }
     sites = locate(classified_incidents(incidents, settings).groupBy(*SITE_KEY).agg(*sums(counts)), settings)
-    nearby = street_index(streets, settings).within(sites, radius_m).groupBy("street_id").agg(*totals_of(counts))
-    return usable_streets(streets, settings).join(nearby, "street_id", "left").fillna(0, list(counts))
+    street_map = StreetMap(streets, settings)
+    nearby = street_map.index.within(sites, radius_m).groupBy("shape_id").agg(*totals_of(counts))
+    by_shape = street_map.index.shape_ids().join(nearby, "shape_id", "left").fillna(0, list(counts))
+    return street_map.streets.join(by_shape, "shape_id").drop("shape_id")
 
 
 def violent_density_surface(

@@ -15,7 +15,7 @@ from curbline.analysis.streets import street_network
 from curbline.functions.literals import sql_double
 from curbline.functions.projection import with_planar_point
 from curbline.operators.joins import distinct_keys, join_back
-from curbline.operators.nearest import StreetIndex
+from curbline.operators.nearest import LineIndex
 from curbline.settings import DEFAULTS, Settings
 
 SITE_KEY = ("longitude", "latitude")
@@ -49,14 +49,31 @@ def located_sites(incidents: DataFrame, settings: Settings = DEFAULTS, also_by:
     return locate(distinct_keys(dated_incidents(incidents, settings), [*SITE_KEY, *also_by]), settings)
 
 
-def street_index(streets: DataFrame, settings: Settings = DEFAULTS) -> StreetIndex:
-    return StreetIndex(street_network(streets, settings))
+def _shape_id() -> Column:
+    """A 128-bit digest of the geometry text, by which copies of a street find their shape without a shuffle."""
+    return F.expr("unhex(left(sha2(geometry, 256), 32)) AS shape_id")
 
 
-def match_sites(sites: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS, snap: bool = False) -> DataFrame:
-    """The nearest streets of each site, as `StreetIndex.nearest` gives them, with their `trans_id`."""
-    matches = street_index(streets, settings).nearest(sites, snap)
-    return matches.join(streets.select("street_id", "trans_id"), "street_id")
+class StreetMap:
+    """One edition of the street layer, indexed for distance searches.
+
+    Streets drawn alike are indexed as one shape, so that copies multiply only the matches and not the search.
+
+    Attributes:
+        index: The distinct shapes.
+        streets: `shape_id`, `street_id` and the given `properties` of every street.
+    """
+
+    def __init__(
+        self, streets: DataFrame, settings: Settings = DEFAULTS, properties: Sequence[str] = ("trans_id",)
+    ) -> None:
+        shapes = streets.select("geometry").distinct().select("geometry", _shape_id())
+        self.index = LineIndex(street_network(shapes, settings))
+        self.streets = streets.select(_shape_id(), "street_id", *properties)
+
+    def nearest(self, sites: DataFrame, snap: bool = False) -> DataFrame:
+        """`LineIndex.nearest` with each shape replaced by its streets."""
+        return self.index.nearest(sites, snap).join(self.streets, "shape_id").drop("shape_id")
 
 
 def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame:
@@ -77,13 +94,13 @@ def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame
 
 def nearest_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with `street_id`, `trans_id` and `distance_m` of every street that is nearest to it."""
-    matches = match_sites(located_sites(incidents, settings), streets, settings).drop("x", "y")
+    matches = StreetMap(streets, settings).nearest(located_sites(incidents, settings)).drop("x", "y")
     return join_back(dated_incidents(incidents, settings), matches, SITE_KEY, "incident_id")
 
 
 def snap_to_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with exactly one nearest street and its closest spot, so that nothing counts twice."""
-    matches = match_sites(located_sites(incidents, settings), streets, settings, snap=True)
+    matches = StreetMap(streets, settings).nearest(located_sites(incidents, settings), snap=True)
     chosen = first_of_tied(matches.drop("x", "y", "distance_m"), [*SITE_KEY, "copies"])
     return join_back(dated_incidents(incidents, settings), chosen, SITE_KEY, "incident_id").select(
         "incident_id", "street_id", "trans_id", "tied_streets", "snap_x", "snap_y"

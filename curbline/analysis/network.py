@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, located_sites, street_index
+from curbline.analysis.locations import SITE_KEY, StreetMap, located_sites
 from curbline.analysis.streets import street_network, street_positions, usable_streets
 from curbline.functions import planar
 from curbline.functions.aggregates import totals_of
@@ -115,7 +115,9 @@ def hot_corridors(
 def hops_to_homicide(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each usable street, how many streets away the nearest street with a homicide is; null if none is linked."""
     sites = located_sites(classify(incidents, settings.rules).where("is_homicide = 1"), settings)
-    sources = materialize(street_index(streets, settings).nearest(sites).selectExpr("street_id AS member").distinct())
+    street_map = StreetMap(streets, settings)
+    matched = street_map.index.nearest(sites).select("shape_id").distinct()
+    sources = materialize(street_map.streets.join(matched, "shape_id").selectExpr("street_id AS member"))
     memberships = junction_members(streets, settings).selectExpr("street_id AS member", "junction AS group", "place")
     reached = hops_to_sources(memberships, sources).toDF("street_id", "hops", "source_street_id")
     return usable_streets(streets, settings).join(reached, "street_id", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import with_clean_case
 from curbline.analysis.facts import named_areas, on_segments
-from curbline.analysis.locations import SITE_KEY, is_real_location, located_sites, match_sites
+from curbline.analysis.locations import SITE_KEY, StreetMap, is_real_location, located_sites
 from curbline.analysis.offenses import classified_incidents
 from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import calendar_months_between, year_month
@@ -72,7 +72,8 @@ def drop_funnel(
 ) -> DataFrame:
     """Per year (0 without a date), how many incidents reach the published totals and where the others drop out."""
     site_streets = (
-        match_sites(located_sites(incidents, settings), streets, settings)
+        StreetMap(streets, settings)
+        .nearest(located_sites(incidents, settings))
         .groupBy(*SITE_KEY)
         .agg(F.expr("bool_or(trans_id IS NOT NULL) AS on_segment"))
     )

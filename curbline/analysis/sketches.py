@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import with_clean_case
-from curbline.analysis.locations import SITE_KEY, dated_incidents, located_sites, street_index
+from curbline.analysis.locations import SITE_KEY, StreetMap, dated_incidents, located_sites
 from curbline.functions.text import cleaned
 from curbline.operators.joins import join_back
 from curbline.settings import DEFAULTS, Settings
@@ -51,8 +51,8 @@ def match_distance_quantiles(incidents: DataFrame, streets: DataFrame, settings:
     """Per district, how far incidents lie from their nearest street. A rise points to a geocoding problem."""
     incidents = dated_incidents(incidents, settings).where("district IS NOT NULL")
     distances = (
-        street_index(streets, settings)
-        .nearest(located_sites(incidents, settings))
+        StreetMap(streets, settings)
+        .index.nearest(located_sites(incidents, settings))
         .groupBy(*SITE_KEY, "copies")
         .agg(F.min("distance_m").alias("distance_m"))
     )

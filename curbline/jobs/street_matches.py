@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, dated_incidents, located_sites, match_sites, street_index
+from curbline.analysis.locations import SITE_KEY, StreetMap, dated_incidents, located_sites
 from curbline.functions.planar import SEARCH_SLACK_M
 from curbline.operators.joins import join_back
 from curbline.operators.versions import accepted_changes
@@ -35,7 +35,8 @@ class StreetMatches:
     def start_from(self, incidents: DataFrame, streets: DataFrame) -> None:
         """Store the first edition and a full match on it, unless that has been done."""
         if not self._layer.exists():
-            self._matches.overwrite(match_sites(located_sites(incidents, self._settings), streets, self._settings))
+            sites = located_sites(incidents, self._settings)
+            self._matches.overwrite(StreetMap(streets, self._settings).nearest(sites))
             self._layer.overwrite(streets.selectExpr("CAST(NULL AS BIGINT) AS edit_id", "false AS withdrawn", "*"))
 
     def streets(self) -> DataFrame:
@@ -58,14 +59,14 @@ class StreetMatches:
 
         sites = materialize(self._sites_at_stake(stored, changes, redrawn))
         before = materialize(stored.join(sites, list(SITE_KEY), "left_semi"))
-        after = materialize(match_sites(sites, new_edition, self._settings))
+        after = materialize(StreetMap(new_edition, self._settings).nearest(sites))
         self._matches.merge(after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1))))
         self._layer.merge(changes)
         return self._per_incident(incidents, _differences(before, after))
 
     def _sites_at_stake(self, stored: DataFrame, changes: DataFrame, redrawn: DataFrame) -> DataFrame:
         """Sites matched to an edited street, sites beside a redrawn one, and the few that are far from any."""
-        index = street_index(redrawn, self._settings)
+        index = StreetMap(redrawn, self._settings).index
         on_edited = stored.join(changes, "street_id", "left_semi")
         beside_redrawn = index.within(stored.select(_SITE), index.reach_m + SEARCH_SLACK_M)
         remote = stored.where(F.col("distance_m") > index.reach_m)

@@ -1 +1 @@
-"""Statistical models of arrests and violence, each with a way to judge its quality."""
+"""Statistical models of arrests and violence, each with a way to assess its quality."""

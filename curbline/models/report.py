@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fitted:
-    """The rows that a model scored, and the figures by which to judge it. A figure is None if the data is too thin."""
+    """The rows that a model scored, and the figures by which to assess it. A figure is None if the data is too thin."""
 
     scores: DataFrame
     quality: dict[str, float | None]

@@ -21,13 +21,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_KEY, "1000000"))
 
 
-def _fits_in_memory(frame: DataFrame, max_rows: float, text_bytes: int, parts: int = 1) -> bool:
+def _fits_in_memory(frame: DataFrame, max_rows: float, text_bytes: float, parts: int = 1) -> bool:
     """Whether each of so many equal parts of the table is within the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(32 * 2**20)))
     return max_rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + text_bytes <= limit * parts
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: float, text_bytes: int = 0) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_rows: float, text_bytes: float = 0) -> DataFrame:
     """Mark a join side for broadcast if a proven bound on its size allows it, and for a sort-merge join if not."""
     return F.broadcast(frame) if _fits_in_memory(frame, max_rows, text_bytes) else frame.hint("merge")
 

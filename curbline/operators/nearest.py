@@ -1,8 +1,8 @@
-"""Exact distance joins between points and streets, made of equi-joins on grid cells.
+"""Exact distance joins between points and lines, made of equi-joins on grid cells.
 
-Nearly every point lies beside a street, and meets only the few straight pieces that pass its grid cell. The other
+Nearly every point lies beside a line, and meets only the few straight pieces that pass its grid cell. The other
 points, which may be any distance away, walk down a pyramid of bounding boxes and discard at each level the boxes
-that cannot hold their nearest street. So a point's cost grows at most with the logarithm of the size of the map.
+that cannot hold their nearest line. So no point is ever compared with more than a small part of the map.
 """
 
 from __future__ import annotations
@@ -18,55 +18,63 @@ from curbline.functions.planar import SEARCH_SLACK_M
 from curbline.operators.joins import broadcast_if_small
 from curbline.sources.scratch import materialize_measured
 
-# Streets whose distances differ by no more than this are equally near.
+# Shapes whose distances differ by no more than this are equally near.
 TIE_TOLERANCE_M = 1e-6
 
 # A box of the pyramid covers up to 2^3 by 2^3 boxes of the level below.
 _LEVEL_BITS = 3
 
 
-class StreetIndex:
-    """The straight pieces of a street layer, stored once and searched any number of times.
+class LineIndex:
+    """The straight pieces of a layer of lines, stored once and searched any number of times.
 
     Args:
-        streets: A unique `street_id` and `lines_m`, its lines in metres. Streets without lines are never matched.
-        cell_m: Side of a grid cell; about one block works best.
-        reach_m: A point at most this far from a street is beside it. Neither value affects results.
+        shapes: A unique `shape_id` and `lines_m`, its lines in metres. Shapes without lines are never matched.
+        cell_m: Side of a grid cell; about one city block works best.
+        reach_m: A point at most this far from a line is beside it. Neither value affects results.
     """
 
-    def __init__(self, streets: DataFrame, cell_m: float = 100.0, reach_m: float = 40.0) -> None:
+    def __init__(self, shapes: DataFrame, cell_m: float = 100.0, reach_m: float = 40.0) -> None:
         self.cell_m = cell_m
         self.reach_m = reach_m
         self._pieces, self._size = materialize_measured(
-            _straight_pieces(streets),
+            _straight_pieces(shapes),
             x_min="min(least(ax, bx))",
             y_min="min(least(ay, by))",
             x_max="max(greatest(ax, bx))",
             y_max="max(greatest(ay, by))",
             span_m="coalesce(sum(abs(bx - ax) + abs(by - ay)), 0)",
+            id_bytes="coalesce(max(octet_length(shape_id)), 0)",
         )
 
+    def shape_ids(self) -> DataFrame:
+        """The `shape_id` of each shape that has lines."""
+        return self._pieces.where("line_no = 0 AND piece_no = 1").select("shape_id")
+
     def within(self, points: DataFrame, radius_m: float) -> DataFrame:
-        """Pair distinct points (`x`, `y` and any other columns) with each `street_id` at most `radius_m` away."""
+        """Pair distinct points (`x`, `y` and any other columns) with each `shape_id` at most `radius_m` away."""
         pairs = self._join_within(points, self._pieces_by_cell(radius_m), radius_m, "inner")
-        return pairs.select(*points.columns, "street_id").distinct()
+        return pairs.select(*points.columns, "shape_id").distinct()
 
     def nearest(self, points: DataFrame, snap: bool = False) -> DataFrame:
-        """Pair distinct points (`x`, `y` and any other columns) with their nearest streets, ties included.
+        """Pair distinct points (`x`, `y` and any other columns) with their nearest shapes, ties included.
 
-        Adds `street_id` and `distance_m`, and with `snap` the street's closest spot as `snap_x` and `snap_y`.
+        Adds `shape_id` and `distance_m`, and with `snap` the shape's closest spot as `snap_x` and `snap_y`.
         """
         # Stated here, and not left for Catalyst to infer for one of the joins, so that both reuse one shuffle.
         points = points.where("x IS NOT NULL AND y IS NOT NULL")
         with_ties_m = self.reach_m + SEARCH_SLACK_M
         by_cell = self._pieces_by_cell(with_ties_m)
         beside = self._join_within(points, by_cell, with_ties_m, "inner")
-        matches = _closest_streets(beside, points.columns, snap).where(F.col("_least") <= self.reach_m)
+        matches = _closest_shapes(beside, points.columns, snap).where(F.col("_least") <= self.reach_m)
         if self._size["rows"]:
             remote = self._join_within(points, by_cell, self.reach_m, "left_anti")
-            matches = matches.union(_closest_streets(self._descend(remote), points.columns, snap))
+            matches = matches.union(_closest_shapes(self._descend(remote), points.columns, snap))
         return matches.drop("_least")
 
+    def _as_join_side(self, pieces: DataFrame, max_rows: float) -> DataFrame:
+        return broadcast_if_small(pieces, max_rows, max_rows * self._size["id_bytes"])
+
     def _join_within(self, points: DataFrame, pieces_by_cell: DataFrame, radius_m: float, how: str) -> DataFrame:
         conditions = [
             planar.cell_number("x", self.cell_m) == F.col("_column"),
@@ -95,10 +103,14 @@ class StreetIndex:
         )
         cells_across = 2 + 2 * margin_m / cell_m
         max_rows = cells_across * (cells_across * self._size["rows"] + self._size["span_m"] / cell_m)
-        return broadcast_if_small(listed, max_rows)
+        return self._as_join_side(listed, max_rows)
 
     def _descend(self, points: DataFrame) -> DataFrame:
-        """Pair each point with those pieces that no box on the way down has ruled out."""
+        """Pair each point with those pieces that no box on the way down has ruled out.
+
+        A piece belongs to the leaf square that holds its middle, and a box is drawn tightly around the pieces of a
+        square. `_limit` is a distance within which the point is sure to find a piece; it shrinks level by level.
+        """
         size, leaf_m = self._size, 2 * self.cell_m
         last_column = int((size["x_max"] - size["x_min"]) / leaf_m)
         last_row = int((size["y_max"] - size["y_min"]) / leaf_m)
@@ -130,16 +142,16 @@ class StreetIndex:
                 .where(promising)
                 .selectExpr(*points.columns, "_box_column AS _column", "_box_row AS _row", "_limit")
             )
-        pairs = candidates.join(broadcast_if_small(pieces, size["rows"]), ["_column", "_row"])
+        pairs = candidates.join(self._as_join_side(pieces, size["rows"]), ["_column", "_row"])
         return pairs.where(planar.distance_to_piece() <= F.col("_limit"))
 
 
-def _straight_pieces(streets: DataFrame) -> DataFrame:
+def _straight_pieces(shapes: DataFrame) -> DataFrame:
     return (
-        streets.selectExpr("street_id", "posexplode(lines_m) AS (line_no, line)")
-        .selectExpr("street_id", "line_no", "line", "explode(sequence(1, size(line) - 1)) AS piece_no")
+        shapes.selectExpr("shape_id", "posexplode(lines_m) AS (line_no, line)")
+        .selectExpr("shape_id", "line_no", "line", "explode(sequence(1, size(line) - 1)) AS piece_no")
         .selectExpr(
-            "street_id",
+            "shape_id",
             "line_no",
             "piece_no",
             "line[piece_no - 1][0] AS ax",
@@ -150,14 +162,14 @@ def _straight_pieces(streets: DataFrame) -> DataFrame:
     )
 
 
-def _closest_streets(pairs: DataFrame, point_columns: Sequence[str], snap: bool) -> DataFrame:
-    """Of each point's pieces keep the closest of every street that ties for the `_least` distance."""
-    by_street = Window.partitionBy(*point_columns).orderBy("street_id", "distance_m", "line_no", "piece_no")
-    all_pieces = by_street.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _closest_shapes(pairs: DataFrame, point_columns: Sequence[str], snap: bool) -> DataFrame:
+    """Of each point's pieces keep the closest of every shape that ties for the `_least` distance."""
+    by_shape = Window.partitionBy(*point_columns).orderBy("shape_id", "distance_m", "line_no", "piece_no")
+    all_pieces = by_shape.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = [planar.closest_on_piece(axis).alias(f"snap_{axis}") for axis in "xy"] if snap else []
     return (
         pairs.withColumn("distance_m", planar.distance_to_piece())
-        .withColumns({"_least": F.min("distance_m").over(all_pieces), "_before": F.lag("street_id").over(by_street)})
-        .where(f"NOT _before <=> street_id AND distance_m <= _least + {sql_double(TIE_TOLERANCE_M)}")
-        .select(*point_columns, "street_id", "distance_m", *position, "_least")
+        .withColumns({"_least": F.min("distance_m").over(all_pieces), "_before": F.lag("shape_id").over(by_shape)})
+        .where(f"NOT _before <=> shape_id AND distance_m <= _least + {sql_double(TIE_TOLERANCE_M)}")
+        .select(*point_columns, "shape_id", "distance_m", *position, "_least")
     )

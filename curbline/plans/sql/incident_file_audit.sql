@@ -6,5 +6,5 @@ SELECT file_name, count(fate) AS record_count,
            fate = 'loaded' AND year != try_cast(regexp_extract(file_name, '(?:^|\D)(\d{4})(?:\D|$)', 1) AS INTEGER)
        ) AS misfiled,
        loaded - count(DISTINCT incident_id) FILTER (fate = 'loaded') AS repeated_ids
-FROM (SELECT DISTINCT file_name FROM incident_csv) LEFT JOIN {{judged_csv_records}} USING (file_name)
+FROM (SELECT DISTINCT file_name FROM incident_csv) LEFT JOIN {{checked_csv_records}} USING (file_name)
 GROUP BY file_name

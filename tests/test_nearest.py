@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from curbline.operators.nearest import StreetIndex
+from curbline.operators.nearest import LineIndex
 from tests.helpers import assert_rows, frame, rows_of
 
 
 def index_of(spark, streets, **sizes):
-    return StreetIndex(frame(spark, "street_id long, lines_m array<array<array<double>>>", streets.items()), **sizes)
+    return LineIndex(frame(spark, "shape_id long, lines_m array<array<array<double>>>", streets.items()), **sizes)
 
 
 def points_of(spark, points):
@@ -62,7 +62,7 @@ def test_ties_corners_bends_gaps_and_far_points(spark):
 def test_a_tie_across_the_edge_of_the_reach_is_kept(spark):
     streets = {n: [[[-9, y], [9, y]]] for n, y in enumerate([40, -40.0000005, 40.00001])}
     matches = index_of(spark, streets, reach_m=40).nearest(points_of(spark, [(0, 0), (0, -0.0000002)]))
-    assert rows_of(matches, "point", "street_id") == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert rows_of(matches, "point", "shape_id") == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
 def test_without_streets_nothing_matches(spark):

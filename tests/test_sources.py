@@ -31,7 +31,7 @@ def test_incident_files_with_differing_headers_and_bad_records(spark, awkward_di
         (source / name).write_bytes("\n".join(records).encode())
 
     loaded = loading.load_incident_files(spark, str(source), str(tmp_path / "out"))
-    good_records = expand("SELECT * EXCLUDE (fate) FROM {{judged_csv_records}} WHERE fate = 'loaded'")
+    good_records = expand("SELECT * EXCLUDE (fate) FROM {{checked_csv_records}} WHERE fate = 'loaded'")
     assert_matches_sql(loaded.rows, awkward_dir, good_records)
     assert (' padded, "quoted"\nsecond line \\',) in rows_of(loaded.rows, "description")
     assert {path.name for path in (tmp_path / "out/status=loaded").iterdir()} == {"year=2019", "year=2020", "year=2026"}
