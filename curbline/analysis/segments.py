@@ -98,14 +98,17 @@ def enforcement_violence_overlap(facts: DataFrame) -> DataFrame:
 def segment_year_panel(yearly_counts: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every segment of the network in every year of the range, with zeros for quiet years and measures of change."""
     counts = ("total_crimes", "violent_count", "gun_poss_count", "violent_arrests")
+    fields = ", ".join(f"yearly_{name}" for name in counts)
     years = F.expr(f"explode(sequence({settings.years.first}, {settings.years.last}))")
     in_order = Window.partitionBy("trans_id").orderBy("year")
     last_violent_year = F.max(F.expr("IF(violent_count > 0, year, NULL)")).over(in_order)
+    # The quiet years are filled in after the join, so that the full panel is never shuffled.
+    by_year = F.expr(f"map_from_entries(collect_list(struct(year, struct({fields})))) AS by_year")
     return (
         network_segments(streets)
+        .join(yearly_counts.groupBy("trans_id").agg(by_year), "trans_id", "left")
         .withColumn("year", years)
-        .join(yearly_counts, ["trans_id", "year"], "left")
-        .selectExpr("trans_id", "year", *(f"coalesce(yearly_{name}, 0) AS {name}" for name in counts))
+        .selectExpr("trans_id", "year", *(f"coalesce(by_year[year].yearly_{name}, 0) AS {name}" for name in counts))
         .withColumns(
             {
                 "violent_change": F.col("violent_count") - F.lag("violent_count").over(in_order),

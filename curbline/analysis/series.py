@@ -46,6 +46,18 @@ def yearly_totals(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_arrest_rates(monthly.groupBy(*by, "year").agg(*totals_of(TOTALS)))
 
 
+def year_to_date(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each year's citywide totals from January 1 `through` the day (`MM-dd`) that the data reaches in its last year."""
+    return with_arrest_rates(
+        on_segments(facts)
+        .groupBy("year", F.expr("right(string(CAST(date AS DATE)), 5) AS day"))
+        .agg(*sums(total_measures(settings)))
+        .withColumn("through", F.expr("max_by(day, struct(year, day)) OVER ()"))
+        .groupBy("year", "through")
+        .agg(*sums({name: f"IF(day <= through, {name}, 0)" for name in TOTALS}))
+    )
+
+
 def numbered(series: DataFrame, period: str) -> DataFrame:
     """Put an `ordinal` in front that counts the rows of a citywide series from 0."""
     return series.selectExpr(f"row_number() OVER (ORDER BY {period}) - 1L AS {ORDINAL}", "*")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from curbline.sources.scratch import materialize_measured
 
@@ -21,21 +21,29 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_KEY, "1000000"))
 
 
-def _fits_in_memory(frame: DataFrame, max_rows: float, text_bytes: float, parts: int = 1) -> bool:
+def _fits_in_memory(frame: DataFrame, max_rows: float, variable_bytes: float, parts: int = 1) -> bool:
     """Whether each of so many equal parts of the table is within the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(32 * 2**20)))
-    return max_rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + text_bytes <= limit * parts
+    return max_rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + variable_bytes <= limit * parts
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: float, text_bytes: float = 0) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_rows: float, variable_bytes: float = 0) -> DataFrame:
     """Mark a join side for broadcast if a proven bound on its size allows it, and for a sort-merge join if not."""
-    return F.broadcast(frame) if _fits_in_memory(frame, max_rows, text_bytes) else frame.hint("merge")
+    return F.broadcast(frame) if _fits_in_memory(frame, max_rows, variable_bytes) else frame.hint("merge")
 
 
-def text_bytes_sql(frame: DataFrame) -> str:
-    """SQL for the bytes in all string columns of a flat table, to be measured when it is materialized."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    return f"coalesce(sum(0L {''.join(f' + coalesce(octet_length({name}), 0)' for name in texts)}), 0)"
+def variable_bytes_sql(frame: DataFrame) -> str:
+    """SQL for the bytes in a table's texts and arrays of numbers, to be measured when it is materialized."""
+    sizes = ["0L"]
+    for field in frame.schema:
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes.append(f"{_BYTES_PER_FIELD} * coalesce(array_size({field.name}), 0)")
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"the size of {field.name}, a {kind.simpleString()}, cannot be measured")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -52,7 +60,7 @@ class Answers:
     def __init__(self, answers: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self._stored, self._size = materialize_measured(
-            answers, text_bytes=text_bytes_sql(answers), copies="coalesce(sum(copies), 0)"
+            answers, variable_bytes=variable_bytes_sql(answers), copies="coalesce(sum(copies), 0)"
         )
 
     def join_to(self, rows: DataFrame, row_id: str) -> DataFrame:
@@ -61,7 +69,7 @@ class Answers:
         Otherwise both sides are shuffled, and the rows of a key with more copies than one task should get are dealt
         out by `row_id` to as many salted keys as it takes.
         """
-        spark, size = rows.sparkSession, (self._size["rows"], self._size["text_bytes"])
+        spark, size = rows.sparkSession, (self._size["rows"], self._size["variable_bytes"])
         if _fits_in_memory(self._stored, *size):
             return rows.join(F.broadcast(self._stored.drop("copies")), self._keys)
 

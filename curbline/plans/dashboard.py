@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import headlines, series, summaries
@@ -86,6 +88,16 @@ def pivot_gun_possession(
     return publish("gp_co_pivot", monthly_series(spark, data_dir, settings), output_folder(spark, output))
 
 
+def strict_monthly_total(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The citywide monthly series with each incident on one street only, and only possession arrests as such."""
+    return monthly_series(spark, data_dir, replace(settings, ties="first", gun_arrest_basis="possession"))
+
+
+def year_to_date_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The unfinished last year beside the same stretch of every earlier year."""
+    return series.year_to_date(fact_rows(spark, data_dir, settings), settings)
+
+
 def month_yoy_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each citywide month against the same month a year earlier."""
     changes = series.year_over_year(monthly_series(spark, data_dir, settings))

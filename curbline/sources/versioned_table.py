@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.aggregates import totals_of
-from curbline.operators.joins import broadcast_if_small, text_bytes_sql
+from curbline.operators.joins import broadcast_if_small, variable_bytes_sql
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import SourceError, empty_table
@@ -93,11 +93,13 @@ class VersionedTable:
         Only partitions that `changes` mention are rewritten, and they are not shuffled unless the changes are many.
         """
         changes, size = materialize_measured(
-            changes, partitions=f"collect_set({self._partition})", key_text=text_bytes_sql(changes.select(self._key))
+            changes,
+            partitions=f"collect_set({self._partition})",
+            key_bytes=variable_bytes_sql(changes.select(self._key)),
         )
         rows = changes.where("weight > 0").drop("weight")
         if self.exists():
-            changed_keys = broadcast_if_small(changes.select(self._key), size["rows"], size["key_text"])
+            changed_keys = broadcast_if_small(changes.select(self._key), size["rows"], size["key_bytes"])
             untouched = self.read(size["partitions"]).join(changed_keys, self._key, "left_anti")
             rows = untouched.unionByName(rows).select(self._schema.names)
         self.overwrite(rows, size["partitions"], position)

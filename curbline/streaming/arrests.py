@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import PROMPT_ARREST_DAYS, prompt_arrest_pairs, with_clean_case
-from curbline.operators.joins import broadcast_if_small, text_bytes_sql
+from curbline.operators.joins import broadcast_if_small, variable_bytes_sql
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.schemas import ID, INT, TEXT, TIME, schema_of
 from curbline.sources.scratch import materialize, materialize_measured
@@ -49,10 +49,10 @@ class ArrestMatchStream(StreamJob):
         arrived, size = materialize_measured(
             batch.distinct().selectExpr("*", "year(time) AS year", f"{batch_id}L AS batch"),
             years=f"array_union(collect_set(year), collect_set(year({farthest_partner})))",
-            text_bytes=text_bytes_sql(batch.select(_RECORD_KEY)),
+            variable_bytes=variable_bytes_sql(batch.select(_RECORD_KEY)),
         )
         earlier = self._records().where(F.col("year").isin(size["years"])).where(f"batch < {batch_id}")
-        arrived_keys = broadcast_if_small(arrived.select(_RECORD_KEY), size["rows"], size["text_bytes"])
+        arrived_keys = broadcast_if_small(arrived.select(_RECORD_KEY), size["rows"], size["variable_bytes"])
         sent_before = earlier.join(arrived_keys, _RECORD_KEY, "left_semi")
         new = materialize(arrived.join(sent_before, _RECORD_KEY, "left_anti"))
 

@@ -12,8 +12,9 @@ from curbline.jobs import dashboard, fact_table
 from curbline.jobs.incident_store import IncidentHistory, IncidentStore
 from curbline.jobs.incremental import district_year_counts
 from curbline.jobs.street_matches import StreetMatches
+from curbline.plans import matching
 from curbline.plans.sql import definition
-from curbline.sources.tables import SourceError, read_tables
+from curbline.sources.tables import SourceError, read_table, read_tables
 from curbline.sources.versioned_table import VersionedTable
 from tests.helpers import (
     GUN_POSSESSION,
@@ -112,6 +113,19 @@ def test_a_refresh_replaces_and_clears_changed_years_only(spark, builder, tmp_pa
         fact_table.refresh_years(builder, new, str(tmp_path), [2031])
 
 
+def test_a_value_that_moves_to_a_null_neighbour_changes_its_year(spark):
+    old = frame(spark, "incidents", [incident(1, district=7, ward=None)])
+    new = frame(spark, "incidents", [incident(1, district=None, ward=7)])
+    assert fact_table.changed_years(old, new, FOUR_YEARS.years) == [2020]
+
+
+@pytest.mark.parametrize(("limit", "ids"), [(1, [(2, 1999)]), (None, [(2, 1999), (5, None)])])
+def test_a_trial_subset_holds_whole_unchanged_rows(spark, tmp_path, limit, ids):
+    tables = write_tables(tmp_path / "tables", incidents=[incident(5), incident(2, year=1999), incident(1, None)])
+    assert matching.sample_per_year(spark, tables, output=str(tmp_path), limit=limit).count() == len(ids)
+    assert rows_of(read_table(spark, str(tmp_path / "trial"), "incidents"), "incident_id", "year") == ids
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, builder, tmp_path):
     incidents = frame(spark, "incidents", [incident(year, f"{year}-06-06", **ROBBERY) for year in (2018, 2020, 2021)])
     backfill = fact_table.Backfill(spark, str(tmp_path))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import distinct_keys, join_back
+from curbline.operators.joins import BROADCAST_BYTES_KEY, distinct_keys, join_back
 from curbline.operators.ordering import first_rows, with_next_event, with_running_total
 from tests.helpers import assert_rows, frame, rows_of, session_settings
 
@@ -49,6 +49,23 @@ def test_next_event_equals_a_search_through_all_events(spark):
     assert_rows(answered, expected)
 
 
+@pytest.mark.parametrize(
+    ("answer", "strategy"),
+    [
+        ("'short'", "BroadcastHashJoin Inner"),
+        ("repeat('long', 100)", "ShuffledHashJoin Inner"),
+        ("sequence(1, 1000)", "SortMergeJoin Inner"),
+    ],
+)
+def test_the_measured_size_decides_how_answers_are_joined(spark, capsys, answer, strategy):
+    rows = spark.range(100)
+    with session_settings(spark, {BROADCAST_BYTES_KEY: "10000"}):
+        joined = join_back(rows, distinct_keys(rows, ["id"]).withColumn("answer", F.expr(answer)), ["id"], "id")
+    joined.explain("formatted")
+    assert strategy in capsys.readouterr().out
+    assert joined.count() == 100
+
+
 def test_a_hot_key_is_dealt_out_and_no_row_is_lost_or_doubled(spark, as_if_large):
     rows = spark.range(4000).selectExpr("id", "IF(id < 3000, 0, id) AS name")
     answers = distinct_keys(rows, ["name"]).withColumn("answer", F.expr("explode(array(name + 1, name + 2))"))
