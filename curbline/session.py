@@ -10,6 +10,8 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     # Split a skewed join even when the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spatial joins multiply their rows after the shuffle, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Alert windows never close, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
