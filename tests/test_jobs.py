@@ -30,6 +30,7 @@ from tests.helpers import (
     street,
     update,
     withdrawal,
+    write_tables,
 )
 
 FOUR_YEARS = Settings(years=YearRange(2018, 2021))
