@@ -76,7 +76,7 @@ CSV_FILES = {
         "2026-06-01T00:00:00,,14,unknown",
     ],
     "incidents_2021_0000.csv": ["incident_id,date"],
-    "keyless.csv": ["case_number,block", "C1,001XX N MAIN ST"],
+    "keyless.csv": ["case_number,block,Block,,_note", "C1,001XX N MAIN ST,,,"],
 }
 
 
