@@ -51,7 +51,7 @@ def located_sites(incidents: DataFrame, settings: Settings = DEFAULTS, also_by:
 
 def _shape_id() -> Column:
     """A 128-bit digest of the geometry text, by which copies of a street find their shape without a shuffle."""
-    return F.expr("unhex(left(sha2(geometry, 256), 32)) AS shape_id")
+    return F.expr("coalesce(unhex(left(sha2(geometry, 256), 32)), X'') AS shape_id")
 
 
 class StreetMap:

@@ -10,10 +10,9 @@ from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.rates import community_rate, percent_rate, segment_rate
 from curbline.settings import DEFAULTS, Settings
 
-ATTRIBUTES = (
-    *("x", "y", "ward", "beat", "district", "community"),
-    *("logiclf", "pre_dir", "street_nam", "street_typ", "case_number"),
-)
+# The attributes that a summary takes from its incidents, and those that it takes from their streets and areas.
+_INCIDENT_ATTRIBUTES = ("x", "y", "ward", "beat", "district")
+_MAP_ATTRIBUTES = ("community", "logiclf", "pre_dir", "street_nam", "street_typ")
 
 # Totals count the fact rows that have a case number, repeats included.
 _HAS_CASE = "IF(case_number IS NULL, 0, 1)"
@@ -35,9 +34,16 @@ _COVERAGE = {
 
 
 def _first_attributes() -> list[Column]:
-    """Each attribute's first non-null value in the order of the fact key, which no partitioning can change."""
-    order = ", ".join(FACT_KEY)
-    return [F.expr(f"min_by({name}, IF({name} IS NULL, NULL, struct({order}))) AS {name}") for name in ATTRIBUTES]
+    """Each attribute's first non-null value in the order of the fact key, which no partitioning can change.
+
+    All rows of an incident agree on its own attributes, so for those the incident's id is enough, and cheaper.
+    """
+    orders = {
+        **dict.fromkeys(_INCIDENT_ATTRIBUTES, "incident_id"),
+        **dict.fromkeys(_MAP_ATTRIBUTES, f"struct({', '.join(FACT_KEY)})"),
+        "case_number": "incident_id",
+    }
+    return [F.expr(f"min_by({name}, IF({name} IS NULL, NULL, {order})) AS {name}") for name, order in orders.items()]
 
 
 def _segment_rates(*names: str) -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import sketches
 from curbline.models import arrest_likelihood, contagion, forecast, intervals, segment_risk, trajectories
-from curbline.plans.inputs import fact_rows, output_folder, yearly_counts
+from curbline.plans.inputs import fact_rows, output_folder, street_layer, yearly_counts
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.tables import read_table, read_tables, write_table
 
@@ -54,7 +54,7 @@ def segment_risk_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """All segments ranked by the violence that their history predicts for the last full year."""
-    counts, streets = yearly_counts(spark, data_dir, settings), read_table(spark, data_dir, "streets")
+    counts, streets = yearly_counts(spark, data_dir, settings), street_layer(spark, data_dir)
     return segment_risk.segment_risk(counts, streets, f"{output_folder(spark, output)}/segment_risk", settings).scores
 
 
@@ -70,5 +70,5 @@ def self_exciting_risk_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Each violent incident attributed to its street's lasting risk or to contagion from recent incidents nearby."""
-    facts, streets = fact_rows(spark, data_dir, settings), read_table(spark, data_dir, "streets")
+    facts, streets = fact_rows(spark, data_dir, settings), street_layer(spark, data_dir)
     return contagion.attribute_violence(facts, streets, f"{output_folder(spark, output)}/contagion", settings).scores

@@ -34,6 +34,12 @@ def yearly_counts(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
     return summaries.yearly_street_counts(fact_rows(spark, data_dir, settings), settings)
 
 
+def street_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streets, for queries that parse all their geometry. A layer in a few files is first spread over the cores."""
+    streets = read_table(spark, data_dir, "streets")
+    return streets.hint("rebalance") if len(streets.inputFiles()) < spark.sparkContext.defaultParallelism else streets
+
+
 def community_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.community_areas(read_table(spark, data_dir, "communities"))
 

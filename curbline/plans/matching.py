@@ -8,7 +8,7 @@ from curbline.analysis import addresses, locations, streets, subsets
 from curbline.functions.offenses import OFFENSE_FLAGS, classify
 from curbline.functions.projection import with_planar_point
 from curbline.jobs.fact_table import store_facts
-from curbline.plans.inputs import fact_builder, output_folder
+from curbline.plans.inputs import fact_builder, output_folder, street_layer
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.tables import read_table, read_tables, write_table
 
@@ -26,7 +26,7 @@ def project_points(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def project_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every vertex of every usable street in metres, in the order written."""
-    return streets.street_vertices(read_table(spark, data_dir, "streets"), settings)
+    return streets.street_vertices(street_layer(spark, data_dir), settings)
 
 
 def located_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import areas, hotspots, network, segments
-from curbline.plans.inputs import community_areas, fact_rows, output_folder, police_beats
+from curbline.plans.inputs import community_areas, fact_rows, output_folder, police_beats, street_layer
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.geojson_files import write_feature_collections
 from curbline.sources.tables import read_table, read_tables
@@ -24,7 +24,7 @@ def beat_summary_by_polygon(spark: SparkSession, data_dir: str, settings: Settin
 
 def full_network_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of all of each community's segments, quiet ones too, that saw violence or gun possession."""
-    facts, streets = fact_rows(spark, data_dir, settings), read_table(spark, data_dir, "streets")
+    facts, streets = fact_rows(spark, data_dir, settings), street_layer(spark, data_dir)
     return areas.network_coverage(facts, streets, community_areas(spark, data_dir), settings)
 
 
@@ -37,7 +37,7 @@ def segment_map_layer(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write a GeoJSON layer of all segments, shaded by violent incidents per kilometre, and return its properties."""
-    facts, streets = fact_rows(spark, data_dir, settings), read_table(spark, data_dir, "streets")
+    facts, streets = fact_rows(spark, data_dir, settings), street_layer(spark, data_dir)
     layer = segments.segment_map(facts, streets, settings)
     return write_feature_collections(layer, f"{output_folder(spark, output)}/segment_map").drop("feature")
 
@@ -69,7 +69,7 @@ def gun_incident_clusters(spark: SparkSession, data_dir: str, settings: Settings
 
 def street_network_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The connected pieces and detached lanes of the street layer."""
-    return network.network_components(read_table(spark, data_dir, "streets"), settings)
+    return network.network_components(street_layer(spark, data_dir), settings)
 
 
 def hot_corridors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,4 +79,4 @@ def hot_corridors(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def network_distance_to_homicide(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many streets along the network each street is from the nearest homicide."""
-    return network.hops_to_homicide(*read_tables(spark, data_dir, "incidents", "streets"), settings)
+    return network.hops_to_homicide(read_table(spark, data_dir, "incidents"), street_layer(spark, data_dir), settings)
