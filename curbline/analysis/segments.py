@@ -144,7 +144,8 @@ def segment_map(facts: DataFrame, streets: DataFrame, settings: Settings = DEFAU
     """Each drawable segment with `MAP_PROPERTIES`, and as `feature` a GeoJSON Feature of them and all its lines.
 
     Segments without violence, or without length, get shade 0. The others are split by violent incidents per
-    kilometre into `shades` classes of equal size, in which equal values always share a shade.
+    kilometre into `shades` classes of equal size, in which equal values always share a shade. A feature is a
+    single value, so the lines of one segment have to fit in one row.
     """
     violence = on_segments(facts).groupBy("trans_id").agg(F.sum("is_violent").alias("violent_count"))
     # Sorted, so that neither the order of the lines nor the last bit of the summed length depends on the shuffle.

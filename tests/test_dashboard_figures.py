@@ -61,6 +61,19 @@ def test_year_over_year_needs_exactly_the_year_before(spark):
     )
 
 
+def test_figures_at_the_size_of_a_real_city(spark):
+    januaries = months(spark, {"2014-01": (1201, 144, 224, 248), "2015-01": (1262, 1, 1, 1)})
+    first, second = series.year_over_year(januaries).orderBy("year").collect()
+    assert (first.vi_ar, first.gp_ar) == (18.65, 172.22)
+    assert (second.violent_count_yoy_change, second.violent_count_yoy_pct) == (61, 5.07910074937552)
+
+    arrests = {2014: 3271, 2015: 3039, 2016: 2977, 2025: 2189, 2026: 1}
+    years = months(spark, {f"{year}-01": (16231, 1, violent, 5615) for year, violent in arrests.items()})
+    assert rows_of(series.three_year_averages(years), "year", "violent_arrests_3yr_avg")[0] == (2016, 3095.67)
+    figures = headlines.headline_figures(years).first()
+    assert (figures.arrest_gap, figures.arrest_ratio, figures.year_start_rate) == (3426, 2.6, 20.15)
+
+
 def test_the_matrix_tells_a_missing_month_from_a_quiet_one(spark):
     monthly = months(spark, {"2026-01": (5, 0, 0, 0), "2026-03": (0, 0, 0, 0)})
     assert rows_of(series.month_matrix(monthly, "total_violent_count")) == [(2026, 5, None, 0, *[None] * 9)]
