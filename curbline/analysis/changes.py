@@ -18,6 +18,7 @@ from curbline.sources.schemas import INCIDENTS
 from curbline.sources.scratch import materialize, materialize_measured
 
 VERSION_ORDER = ("updated_on", "update_id")
+VERSION_KEY = ("incident_id", *VERSION_ORDER)
 
 
 def as_versions(incidents: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def incident_changes(known_versions: DataFrame, updates: DataFrame) -> DataFrame
 
 def updated_snapshot(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """The incidents after the updates. The snapshot is scanned but not shuffled unless the updates are many."""
-    winners, size = materialize_measured(incident_changes(as_versions(incidents), updates).where("weight = 1"))
+    known = as_versions(incidents).select(*VERSION_KEY)
+    winners, size = materialize_measured(incident_changes(known, updates).where("weight = 1"))
     updated_ids = broadcast_if_small(winners.select("incident_id"), size["rows"])
     untouched = incidents.join(updated_ids, "incident_id", "left_anti")
     return untouched.unionByName(winners.where("NOT withdrawn").select(incidents.columns))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.analysis.changes import as_versions, first_history, incident_changes, version_history
+from curbline.analysis.changes import VERSION_KEY, as_versions, first_history, incident_changes, version_history
 from curbline.operators.joins import broadcast_if_small
 from curbline.sources.schemas import INCIDENT_UPDATES, INCIDENTS
 from curbline.sources.scratch import materialize, materialize_measured
@@ -30,7 +30,7 @@ class IncidentStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete incidents, all at once or not at all. Only the years concerned are rewritten."""
-        self._table.merge(incident_changes(self._table.read(), updates))
+        self._table.merge(incident_changes(self._table.read().select(*VERSION_KEY, "date"), updates))
 
     def current(self) -> DataFrame:
         return self._table.read().where("NOT withdrawn").select(INCIDENTS.names)

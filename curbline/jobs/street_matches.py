@@ -52,8 +52,8 @@ class StreetMatches:
         The matches are stored before the layer. A run that stops in between still finds the edits unapplied, and
         running again completes it.
         """
-        layer, stored = self._layer.read(), self._matches.read()
-        changes = materialize(accepted_changes(layer, edits, "street_id", ["edit_id"]))
+        applied, stored = self._layer.read().select("street_id", "edit_id"), self._matches.read()
+        changes = materialize(accepted_changes(applied, edits, "street_id", ["edit_id"]))
         redrawn = changes.where("weight = 1 AND NOT withdrawn").select(STREETS.names)
         new_edition = self.streets().join(changes, "street_id", "left_anti").unionByName(redrawn)
 

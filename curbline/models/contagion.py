@@ -12,6 +12,7 @@ modeling of crime", JASA 106, 2011.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,8 @@ from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 # The background is drawn towards the mean of all streets as if each had seen this many incidents at that rate.
 _PRIOR_INCIDENTS = 0.5
 _START_STRENGTH = 0.02
@@ -101,8 +104,9 @@ def _fit_strengths(histories: DataFrame, days_at_risk: float, total_exposure: np
         step[free] = np.linalg.lstsq(curvature[np.ix_(free, free)], slope[free], rcond=None)[0]
         strengths, previous = np.maximum(strengths + step, np.maximum(strengths / 10, _LEAST_STRENGTH)), strengths
         if np.abs(strengths - previous).max() < _TOLERANCE:
-            break
-    return strengths, passes
+            return strengths, passes
+    log.warning("the contagion strengths were still moving after %d passes", _MAX_PASSES)
+    return strengths, _MAX_PASSES
 
 
 def _split_rates(street_days: DataFrame, backgrounds: DataFrame, strengths: np.ndarray) -> DataFrame:

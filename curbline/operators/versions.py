@@ -20,12 +20,13 @@ def latest_versions(versions: DataFrame, key: str, order: Sequence[str]) -> Data
 def accepted_changes(known: DataFrame, offered: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """What the `offered` versions change: each new winner with `weight` 1, and the version it beats with -1.
 
-    `known` may hold several versions of an integer key. Stale and repeated offers give no rows, so the net effect
-    of a feed depends neither on its order nor on how it is cut into batches.
+    Stale and repeated offers give no rows, so the net effect of a feed depends neither on its order nor on how it is
+    cut into batches. `known` may hold several versions of an integer key. It needs no columns but the key and the
+    order; those that it lacks are not read, and are null in the beaten versions.
     """
-    offered, size = materialize_measured(latest_versions(offered.select(known.columns), key, order))
+    offered, size = materialize_measured(latest_versions(offered, key, order))
     contested = known.join(broadcast_if_small(offered.select(key), size["rows"]), key, "left_semi")
-    standing = latest_versions(contested.select(known.columns), key, order)
+    standing = latest_versions(contested, key, order).to(offered.schema)
 
     def rank(side: str) -> str:
         return f"struct({', '.join(f'{side}.{name}' for name in order)})"

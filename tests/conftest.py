@@ -1,3 +1,5 @@
+"""The session and the tables that all tests share."""
+
 import os
 from pathlib import Path
 
