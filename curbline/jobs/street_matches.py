@@ -57,7 +57,11 @@ class StreetMatches:
         redrawn = changes.where("weight = 1 AND NOT withdrawn").select(STREETS.names)
         new_edition = self.streets().join(changes, "street_id", "left_anti").unionByName(redrawn)
 
-        sites = materialize(self._sites_at_stake(stored, changes, redrawn))
+        # An edition without a usable street matches nothing, so the stored matches then don't know the sites.
+        if stored.isEmpty():
+            sites = materialize(located_sites(incidents, self._settings))
+        else:
+            sites = materialize(self._sites_at_stake(stored, changes, redrawn))
         before = materialize(stored.join(sites, list(SITE_KEY), "left_semi"))
         after = materialize(StreetMap(new_edition, self._settings).nearest(sites))
         self._matches.merge(after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1))))

@@ -11,8 +11,8 @@ WITH ellipsoid AS (
     FROM ellipsoid
 ), angles AS (
     SELECT *,
-           CASE WHEN longitude BETWEEN -97 AND -77 THEN radians(longitude + 87) END AS lam,
-           CASE WHEN latitude BETWEEN 0 AND 84 THEN radians(latitude) END AS phi
+           CASE WHEN isfinite(longitude) AND longitude BETWEEN -97 AND -77 THEN radians(longitude + 87) END AS lam,
+           CASE WHEN isfinite(latitude) AND latitude BETWEEN 0 AND 84 THEN radians(latitude) END AS phi
     FROM positions
 ), conformal AS (
     SELECT *, sinh(asinh(tan(phi)) - e * atanh(e * sin(phi))) AS tau FROM angles, series

@@ -187,10 +187,19 @@ def test_counts_catch_up_with_changes_that_were_logged_before_a_stop(spark, tmp_
     assert apply(update(4, 1, district=1), update(6, 2, district=3, **ROBBERY)) == [(3, 1, 1)]
 
 
-def test_stored_matches_follow_street_edits(spark, tmp_path):
-    def edit(edit_id, row, withdrawn=False):
-        return {"edit_id": edit_id, "withdrawn": withdrawn, **row}
+def edit(edit_id, row, withdrawn=False):
+    return {"edit_id": edit_id, "withdrawn": withdrawn, **row}
+
+
+def test_the_first_usable_street_gains_all_incidents(spark, tmp_path):
+    incidents = frame(spark, "incidents", [incident(1), incident(2, **at(5000, 0))])
+    matches = StreetMatches(spark, str(tmp_path))
+    matches.start_from(incidents, frame(spark, "streets", [street(1, geometry=None)]))
+    moved = matches.apply_edits(frame(spark, "street_edits", [edit(1, street(1))]), incidents)
+    assert rows_of(moved, "incident_id", "change_kind") == [(1, "gained"), (2, "gained")]
+
 
+def test_stored_matches_follow_street_edits(spark, tmp_path):
     spots = [(50, 10), (50, 505), (9000, 0), (50, -5)]
     incidents = frame(spark, "incidents", [incident(n, **at(*spot)) for n, spot in enumerate(spots)])
     matches = StreetMatches(spark, str(tmp_path))
