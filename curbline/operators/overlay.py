@@ -22,6 +22,7 @@ _SHAPE = ["layer", "shape_id"]
 _RING = [*_SHAPE, "polygon_no", "ring_no"]
 _STRIP = [*_SHAPE, "strip"]
 _ROUNDING_M = 1e-7
+_MAX_SLABS_PER_FRAGMENT = 16
 
 
 def _height(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
@@ -98,7 +99,10 @@ def _sound_shapes(fragments: DataFrame) -> DataFrame:
 
     Edges that cross inside a strip swap their order there. A ring that crosses itself exactly at a vertex gives
     itself away by winding both ways, or twice.
+
+    A slab is as wide as the average fragment, or wider where the shape's parts lie far apart.
     """
+    spread = f"(max(x_max) - min(x_min)) / {_MAX_SLABS_PER_FRAGMENT}"
     return (
         fragments.groupBy(_RING)
         .agg(
@@ -113,7 +117,7 @@ def _sound_shapes(fragments: DataFrame) -> DataFrame:
             *planar.enclosing_box(*planar.BOX_COLUMNS),
             F.sum("area").alias("area"),
             F.bool_or("crossed").alias("crossed"),
-            F.expr("greatest(sum(width) / sum(fragments), 0.001D) AS slab_width"),
+            F.expr(f"greatest(sum(width), {spread}) / sum(fragments) AS slab_width"),
         )
         .where("NOT crossed")
         .withColumn("level", box_level())

@@ -65,6 +65,13 @@ def test_a_tie_across_the_edge_of_the_reach_is_kept(spark):
     assert rows_of(matches, "point", "shape_id") == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
+def test_a_map_as_large_as_the_whole_zone(spark):
+    streets = {1: [[[-600_000, 0], [-599_900, 0]]], 2: [[[500_000, 9_300_000], [1_400_000, 8_100_000]]]}
+    points = points_of(spark, [(-599_950, 3), (-599_950, 4_000_000), (950_004, 8_700_003), (1_350_000, 9_000_000)])
+    matches = index_of(spark, streets).nearest(points).drop("x", "y")
+    assert_rows(matches, [(0, 1, 3.0), (1, 1, 4e6), (2, 2, 5.0), (3, 2, 5e5)])
+
+
 def test_without_streets_nothing_matches(spark):
     assert index_of(spark, {1: None}).nearest(points_of(spark, [(0, 0)])).count() == 0
 

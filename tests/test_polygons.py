@@ -62,6 +62,11 @@ def test_overlay_of_holes_nested_parts_shared_edges_and_self_crossings(spark):
     )
 
 
+def test_overlay_of_tiny_parts_that_lie_far_apart(spark):
+    specks = {1: [[box(0, 0, 0.01, 100)], [box(900_000, 0, 900_000.01, 100)]]}
+    assert_rows(overlay(spark, specks, {2: [[box(0, 0, 1_000_000, 50)]]}), [(1, 2, 2.0, 5e7, 1.0)])
+
+
 def cross(a, b):
     return a[0] * b[1] - a[1] * b[0]
 
