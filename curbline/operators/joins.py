@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
-from curbline.sources.scratch import materialize_measured
+from curbline.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_KEY = "spark.curbline.broadcastBytes"
 ROWS_PER_TASK_KEY = "spark.curbline.rowsPerTask"
@@ -32,6 +32,12 @@ def broadcast_if_small(frame: DataFrame, max_rows: float, variable_bytes: float
     return F.broadcast(frame) if _fits_in_memory(frame, max_rows, variable_bytes) else frame.hint("merge")
 
 
+def shuffled(frame: DataFrame, max_rows: float, variable_bytes: float = 0) -> DataFrame:
+    """Mark a join side with evenly spread keys for a shuffle, without sorting if a partition of it fits in memory."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.hint("shuffle_hash" if _fits_in_memory(frame, max_rows, variable_bytes, partitions) else "merge")
+
+
 def variable_bytes_sql(frame: DataFrame) -> str:
     """SQL for the bytes in a table's texts and arrays of numbers, to be measured when it is materialized."""
     sizes = ["0L"]
@@ -54,40 +60,62 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 class Answers:
     """Results that were worked out once per distinct key, stored and measured, to be handed back to the rows.
 
-    `answers` still has the `copies` of `distinct_keys` and may hold several rows per key.
+    `answers` still has the `copies` of `distinct_keys` and may hold several rows per key. They are `partial` if a key
+    with very many rows, such as the place where a geocoder parks its failures, may have none.
     """
 
-    def __init__(self, answers: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
+    def __init__(self, answers: DataFrame, keys: Sequence[str], partial: bool = False) -> None:
+        self._keys, self._partial = list(keys), partial
         self._stored, self._size = materialize_measured(
-            answers, variable_bytes=variable_bytes_sql(answers), copies="coalesce(sum(copies), 0)"
+            answers,
+            variable_bytes=variable_bytes_sql(answers),
+            copies="coalesce(sum(copies), 0)",
+            most_copies="coalesce(max(copies), 0)",
         )
 
+    @property
+    def are_broadcast(self) -> bool:
+        return _fits_in_memory(self._stored, self._size["rows"], self._size["variable_bytes"])
+
     def join_to(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """An inner join, by broadcast if the answers are small.
+        """An inner join, by broadcast if the answers are small and by `shuffle_to` if not."""
+        if self.are_broadcast:
+            return rows.join(F.broadcast(self._stored.drop("copies")), self._keys)
+        return self.shuffle_to(rows, row_id)
+
+    def shuffle_to(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """An inner join that shuffles both sides.
 
-        Otherwise both sides are shuffled, and the rows of a key with more copies than one task should get are dealt
-        out by `row_id` to as many salted keys as it takes.
+        The rows of a key with more copies than one task should get are dealt out by `row_id` to as many salted keys
+        as it takes. Such keys without an answer are dropped beforehand.
         """
         spark, size = rows.sparkSession, (self._size["rows"], self._size["variable_bytes"])
-        if _fits_in_memory(self._stored, *size):
-            return rows.join(F.broadcast(self._stored.drop("copies")), self._keys)
+        if self._partial:
+            crowded = distinct_keys(rows, self._keys).where(f"copies > {rows_per_task(spark)}")
+            hottest = crowded.orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
+            strays = hottest.join(self._stored, self._keys, "left_anti").select(F.struct(*self._keys).alias("_stray"))
+            rows = rows.join(F.broadcast(materialize(strays)), F.struct(*self._keys) == F.col("_stray"), "left_anti")
 
         # No more than MAX_HOT_KEYS keys can each exceed this share of all rows, which bounds the broadcast below.
         share = max(rows_per_task(spark), self._size["copies"] // MAX_HOT_KEYS)
+        if self._size["most_copies"] <= share:
+            return rows.join(shuffled(self._stored.drop("copies"), *size), self._keys)
         salts = f"ceil(copies / {share})"
         hot_keys = self._stored.where(f"copies > {share}").selectExpr(*self._keys, f"{salts} AS _salts").distinct()
         salted_rows = rows.join(F.broadcast(hot_keys), self._keys, "left").selectExpr(
             "*", f"pmod(xxhash64({row_id}), coalesce(_salts, 1)) AS _salt"
         )
         salted_answers = self._stored.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt").drop("copies")
-
-        # Distinct keys spread evenly, so where a partition of them fits in memory the rows need no sorting.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        strategy = "shuffle_hash" if _fits_in_memory(self._stored, *size, partitions) else "merge"
-        return salted_rows.join(salted_answers.hint(strategy), [*self._keys, "_salt"]).drop("_salts", "_salt")
+        return salted_rows.join(shuffled(salted_answers, *size), [*self._keys, "_salt"]).drop("_salts", "_salt")
 
 
-def join_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def join_back(
+    rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str, partial: bool = False
+) -> DataFrame:
     """Hand `Answers` that are needed only once to all rows with their key."""
-    return Answers(answers, keys).join_to(rows, row_id)
+    return Answers(answers, keys, partial).join_to(rows, row_id)
+
+
+def spread_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join for `rows` that may crowd on a few keys. Reads `rows` more than once."""
+    return join_back(rows, distinct_keys(rows, keys).join(side, list(keys)), keys, row_id, partial=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbline.sources.filesystem import OwnFolder
 
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _steps_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("steps_in_scope", default=None)
 
 
@@ -37,16 +38,39 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/curbline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the scratch space, which goes when the `temporary_steps` around it end."""
+    folder = OwnFolder(spark, scratch_folder(spark, "step"))
+    if (steps := _steps_in_scope.get()) is not None:
+        steps.append(folder)
+    return folder
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files when it is written, and not at some later garbage collection.
+
+    A session that has its own setting keeps it.
+    """
+    is_ours_to_set = spark.conf.get(_SHUFFLE_CLEANUP_KEY, None) is None
+    if is_ours_to_set:
+        spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if is_ours_to_set:
+            spark.conf.unset(_SHUFFLE_CLEANUP_KEY)
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, now, and return them as a table that later steps can read any number of times.
 
     The table belongs to the session `reader`, by default the frame's own.
     """
     spark = reader or frame.sparkSession
-    folder = OwnFolder(spark, scratch_folder(spark, "step"))
-    if (steps := _steps_in_scope.get()) is not None:
-        steps.append(folder)
-    frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
+    folder = step_folder(spark)
+    with _releasing_shuffle_files(frame.sparkSession):
+        frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 

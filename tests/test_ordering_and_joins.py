@@ -1,8 +1,10 @@
 """The skew-proof joins and orderings give the plain answers, and really do spread a hot key."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +75,14 @@ def test_a_hot_key_is_dealt_out_and_no_row_is_lost_or_doubled(spark, as_if_large
     assert_rows(joined.select("id", "answer"), [(n, (n >= 3000) * n + k) for n in range(4000) for k in (1, 2)])
     per_task = Counter(rows_of(joined, F.spark_partition_id()))
     assert max(per_task.values()) < 8000 / 3
+
+
+def test_hot_keys_without_an_answer_never_reach_the_shuffle(spark, as_if_large, capsys):
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id < 1500 THEN -1 WHEN id >= 3000 THEN id END AS name")
+    answers = distinct_keys(rows, ["name"]).where("name > 0")
+    with mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        joined = join_back(rows, answers, ["name"], "id", partial=True)
+    assert rows_of(broadcast.call_args.args[0], "_stray.name") == [(None,), (-1,)]
+    joined.explain()
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftAnti", capsys.readouterr().out)
+    assert rows_of(joined, "id") == [(n,) for n in range(3000, 4000)]
