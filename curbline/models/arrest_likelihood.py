@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.locations import dated_incidents
 from curbline.functions.text import cleaned
-from curbline.models.report import Fitted, reported
+from curbline.models.report import MAX_PASSES, Fitted, check_converged, reported
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize_measured
 
@@ -52,7 +52,7 @@ def _with_features(inputs: DataFrame) -> DataFrame:
     return hashing.transform(inputs.withColumn("traits", F.expr(f"array_union(array({traits}), {words})")))
 
 
-def train(incidents: DataFrame, model_path: str, last_training_year: int) -> None:
+def train(incidents: DataFrame, model_path: str, last_training_year: int, max_passes: int = MAX_PASSES) -> None:
     """Fit the model to incidents with a known `arrest` and save it. Equal inputs are fitted as one weighted row."""
     cases = _with_inputs(incidents, last_training_year).groupBy(*_INPUTS, "arrest").agg(F.count("*").alias("weight"))
     # One blank case of each outcome keeps the odds finite when the data is empty or all of one kind.
@@ -61,7 +61,8 @@ def train(incidents: DataFrame, model_path: str, last_training_year: int) -> Non
     regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_PRECISION / size["weight"], standardization=False, tol=1e-4
     )
-    model = regression.fit(_with_features(cases).withColumn("label", F.expr("double(arrest)")))
+    model = regression.setMaxIter(max_passes).fit(_with_features(cases).withColumn("label", F.expr("double(arrest)")))
+    check_converged("the arrest regression", model.summary.totalIterations, max_passes)
     model.write().overwrite().save(model_path)
 
 

@@ -12,8 +12,8 @@ modeling of crime", JASA 106, 2011.
 
 from __future__ import annotations
 
-import logging
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,23 +23,22 @@ from curbline.analysis.network import junction_members
 from curbline.functions.calendar import day_number
 from curbline.models.backgrounds import FIT_SCHEMA, fit_backgrounds
 from curbline.models.exposure import CHANNELS, STREET_DAY, total_exposure_sql, with_exposure, with_season
-from curbline.models.report import Fitted, reported
+from curbline.models.report import MAX_PASSES, Fitted, check_converged, reported
 from curbline.operators.joins import distinct_keys, join_back
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 # The background is drawn towards the mean of all streets as if each had seen this many incidents at that rate.
 _PRIOR_INCIDENTS = 0.5
 _START_STRENGTH = 0.02
 _LEAST_STRENGTH = 1e-6
 _TOLERANCE = 1e-4
-_MAX_PASSES = 30
 
 
-def attribute_violence(facts: DataFrame, streets: DataFrame, output: str, settings: Settings = DEFAULTS) -> Fitted:
+def attribute_violence(
+    facts: DataFrame, streets: DataFrame, output: str, settings: Settings = DEFAULTS, max_passes: int = MAX_PASSES
+) -> Fitted:
     """Split the rate at each violent incident into background and contagion, and name the likelier `origin`.
 
     An incident tied between streets is put on the one with the least id. Each street's daily background rate is
@@ -61,7 +60,7 @@ def attribute_violence(facts: DataFrame, streets: DataFrame, output: str, settin
     prior_share = _PRIOR_INCIDENTS * network["rows"] / max(span["rows"], 1)
     days_at_risk = (span["last"] - span["first"] + 1) * (1 + prior_share)
 
-    strengths, passes = _fit_strengths(histories, days_at_risk, np.array(given_off["exposure"]))
+    strengths, passes = _fit_strengths(histories, days_at_risk, np.array(given_off["exposure"]), max_passes)
     backgrounds = _fitted_streets(histories, strengths, days_at_risk).select("street_id", "background")
     rates = _split_rates(street_days, write_table(backgrounds, f"{output}/background"), strengths)
     attributed, quality = materialize_measured(
@@ -88,12 +87,14 @@ def _fitted_streets(histories: DataFrame, strengths: np.ndarray, days_at_risk: f
     return histories.mapInPandas(partial(fit_backgrounds, strengths=strengths, days_at_risk=days_at_risk), FIT_SCHEMA)
 
 
-def _fit_strengths(histories: DataFrame, days_at_risk: float, total_exposure: np.ndarray) -> tuple[np.ndarray, int]:
+def _fit_strengths(
+    histories: DataFrame, days_at_risk: float, total_exposure: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, int]:
     """The strengths, none negative, that make the data most likely, and the number of passes that it took."""
     width = len(CHANNELS)
     terms = [f"slope[{i}]" for i in range(width)] + [f"curvature[{i}]" for i in range(width**2)]
     strengths = np.full(width, _START_STRENGTH)
-    for passes in range(1, _MAX_PASSES + 1):
+    for passes in count(1):
         fitted = _fitted_streets(histories.where("size(exposed) > 0"), strengths, days_at_risk)
         totals = np.array(fitted.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first())
         slope, curvature = totals[:width] - total_exposure, totals[width:].reshape(width, width)
@@ -105,8 +106,7 @@ def _fit_strengths(histories: DataFrame, days_at_risk: float, total_exposure: np
         strengths, previous = np.maximum(strengths + step, np.maximum(strengths / 10, _LEAST_STRENGTH)), strengths
         if np.abs(strengths - previous).max() < _TOLERANCE:
             return strengths, passes
-    log.warning("the contagion strengths were still moving after %d passes", _MAX_PASSES)
-    return strengths, _MAX_PASSES
+        check_converged("the contagion fit", passes, max_passes)
 
 
 def _split_rates(street_days: DataFrame, backgrounds: DataFrame, strengths: np.ndarray) -> DataFrame:

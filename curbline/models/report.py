@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# A fit that needs this many passes over the data has gone astray.
+MAX_PASSES = 1000
+
+
+class NotConverged(RuntimeError):
+    """A fit was still moving at its last allowed pass. Nothing was saved or scored."""
+
+
+def check_converged(fit: str, passes: int, max_passes: int) -> None:
+    if passes >= max_passes:
+        raise NotConverged(f"{fit} had not settled after {max_passes} passes")
+
 
 @dataclass(frozen=True)
 class Fitted:

@@ -1,6 +1,6 @@
 """How much violence to expect on each street segment next year.
 
-A Poisson regression learns, from each of the last few years, how that year's violence followed from the segment's
+A Poisson regression learns, from each of the earlier years, how that year's violence followed from the segment's
 length and its history until then. Other crime is part of that history, since violence alone is too rare on most
 segments to rank them.
 """
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analysis.streets import street_network
-from curbline.models.report import Fitted, reported
+from curbline.models.report import MAX_PASSES, Fitted, check_converged, reported
 from curbline.operators.ordering import with_position
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize_measured
 
-TRAINING_YEARS = 3
 _DECAY = 0.85
 
 # Added to a yearly rate before its logarithm is taken, so that a spotless history isn't infinitely safe.
@@ -57,24 +56,34 @@ def _histories(yearly_counts: DataFrame, streets: DataFrame, targets: range, set
     )
 
 
-def segment_risk(yearly_counts: DataFrame, streets: DataFrame, output: str, settings: Settings = DEFAULTS) -> Fitted:
+def segment_risk(
+    yearly_counts: DataFrame,
+    streets: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    max_passes: int = MAX_PASSES,
+) -> Fitted:
     """Predict and rank the last full year of the range from the years before it, with a model saved under `output`."""
-    target = settings.years.last - 1
-    first_target = max(target - TRAINING_YEARS, settings.years.first + 1)
+    first_target, target = settings.years.first + 1, settings.years.last - 1
     if first_target >= target:
         raise ValueError("a risk model needs a range of at least four years")
     histories, seen = materialize_measured(
         _histories(yearly_counts, streets, range(first_target, target + 1), settings),
         violence=f"sum(IF(target < {target}, actual, 0))",
     )
-    histories = histories.withColumn("features", array_to_vector("traits"))
-    upcoming = histories.where(f"target = {target}")
-    if seen["violence"]:
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="actual", regParam=1e-3, tol=1e-4)
-        regression.fit(histories.where(f"target < {target}")).write().overwrite().save(f"{output}/model")
-        predicted = GeneralizedLinearRegressionModel.load(f"{output}/model").transform(upcoming)
-    else:
-        predicted = upcoming.withColumn("prediction", F.lit(0.0))
+    training = histories.where(f"target < {target}")
+    if not seen["violence"]:
+        # The likeliest rate is then zero, which has no logarithm. One blank row gives a model that is as good as that.
+        training = streets.sparkSession.range(1).selectExpr("array(0D, 0D, 0D, 0D) AS traits", "1e-9D AS actual")
+    features = {"features": array_to_vector("traits")}
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="actual", regParam=1e-3, tol=1e-4, maxIter=max_passes
+    )
+    model = regression.fit(training.withColumns(features))
+    check_converged("the risk regression", model.summary.numIterations, max_passes)
+    model.write().overwrite().save(f"{output}/model")
+    upcoming = histories.where(f"target = {target}").withColumns(features)
+    predicted = GeneralizedLinearRegressionModel.load(f"{output}/model").transform(upcoming)
 
     risks = predicted.selectExpr("trans_id", f"round(prediction, {_PREDICTION_DIGITS}) AS expected_violent", "actual")
     segments = seen["rows"] // (target + 1 - first_target)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.models.report import Fitted, reported
+from curbline.models.report import MAX_PASSES, Fitted, check_converged, reported
 from curbline.operators.joins import distinct_keys, join_back
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize, materialize_measured
@@ -16,21 +16,25 @@ from curbline.sources.tables import write_table
 _SEEDS = range(10)
 
 
-def _with_cluster(courses: DataFrame, course_count: int, groups: int) -> DataFrame:
+def _with_cluster(courses: DataFrame, course_count: int, groups: int, max_passes: int) -> DataFrame:
     """Give each distinct course a `cluster`, using as many clusters as `groups` and the number of courses allow."""
     if course_count <= groups:
         return courses.withColumn("cluster", F.expr("row_number() OVER (ORDER BY counts)"))
     weighted = courses.withColumn("features", array_to_vector("course"))
-    kmeans = KMeans(k=groups, weightCol="copies", predictionCol="cluster", maxIter=60, tol=1e-3)
+    kmeans = KMeans(k=groups, weightCol="copies", predictionCol="cluster", maxIter=max_passes, tol=1e-3)
     for seed in _SEEDS:
-        assigned = kmeans.setSeed(seed).fit(weighted).transform(weighted).drop("features")
+        model = kmeans.setSeed(seed).fit(weighted)
+        check_converged("k-means", model.summary.numIter, max_passes)
+        assigned = model.transform(weighted).drop("features")
         clustered, found = materialize_measured(assigned, clusters="collect_set(cluster)")
         if len(found["clusters"]) == groups:
             return clustered
     raise RuntimeError(f"k-means left a group empty from each of {len(_SEEDS)} starts")
 
 
-def trajectory_groups(yearly_counts: DataFrame, output: str, settings: Settings = DEFAULTS, groups: int = 5) -> Fitted:
+def trajectory_groups(
+    yearly_counts: DataFrame, output: str, settings: Settings = DEFAULTS, groups: int = 5, max_passes: int = MAX_PASSES
+) -> Fitted:
     """Group the segments by their course, ln(1 + crimes) in each full year, and store each group's centre and size.
 
     Groups are numbered from the quietest to the busiest. Equal courses are clustered as one weighted point.
@@ -47,7 +51,7 @@ def trajectory_groups(yearly_counts: DataFrame, output: str, settings: Settings
     courses, size = materialize_measured(
         distinct_keys(segments, ["counts"]).withColumn("course", F.expr("transform(counts, n -> ln(1 + n))"))
     )
-    clustered = _with_cluster(courses, size["rows"], groups)
+    clustered = _with_cluster(courses, size["rows"], groups, max_passes)
 
     centre = F.array(*(F.expr(f"sum(copies * course[{i}]) / sum(copies)") for i in range(len(years))))
     centres = write_table(

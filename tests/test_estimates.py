@@ -3,22 +3,24 @@
 import json
 import math
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 
 from curbline.analysis import sketches
-from curbline.models.arrest_likelihood import arrest_likelihood
+from curbline.models.arrest_likelihood import arrest_likelihood, train
 from curbline.models.contagion import CHANNELS, attribute_violence
 from curbline.models.forecast import district_violence_forecast
 from curbline.models.intervals import arrest_rate_intervals
+from curbline.models.report import NotConverged
 from curbline.models.segment_risk import segment_risk
 from curbline.models.trajectories import trajectory_groups
 from curbline.plans import estimates, inputs
 from curbline.plans.sql import expand
 from curbline.settings import DEFAULTS
 from curbline.sources.scratch import materialize
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_table, read_tables
 from tests.helpers import frame, incident, rows_of, sql_rows, street
 
 
@@ -168,6 +170,41 @@ def test_fewer_distinct_courses_than_groups(spark, tmp_path):
     assert rows_of(trajectory_groups(counts, str(tmp_path)).scores) == [("a", 9, 2, 0), ("b", 1, 1, 0), ("c", 1, 1, 0)]
 
 
+def test_the_risk_model_learns_from_the_earliest_years_and_is_always_saved(spark, tmp_path):
+    def expected(violent_in_2015):
+        columns = "yearly_violent_count long, yearly_total_crimes long, yearly_gun_poss_count long"
+        counts = frame(spark, f"trans_id string, year int, {columns}", [("1", 2015, violent_in_2015, 9, 0)])
+        output = tmp_path / str(violent_in_2015)
+        fitted = segment_risk(counts, frame(spark, "streets", [street(1), street(2)]), str(output))
+        assert (output / "model/metadata").exists()
+        return fitted.quality["expected_total"]
+
+    assert expected(0) == 0 and expected(9) > 0.1
+
+
+def test_a_fit_that_has_not_converged_raises_and_saves_nothing(spark, data_dir, yearly_counts, tmp_path):
+    incidents, streets = read_tables(spark, data_dir, "incidents", "streets")
+    facts, output = inputs.fact_rows(spark, data_dir, DEFAULTS), str(tmp_path)
+    fits = [
+        partial(attribute_violence, facts, streets, output),
+        partial(segment_risk, yearly_counts, streets, output),
+        partial(trajectory_groups, yearly_counts, output),
+        partial(train, incidents.where("arrest IS NOT NULL"), f"{output}/model", 2023),
+    ]
+    for fit in fits:
+        with pytest.raises(NotConverged):
+            fit(max_passes=2)
+    assert not list(tmp_path.iterdir())
+
+
+def test_planted_contagion_is_found_in_the_sample_feed(spark, data_dir, tmp_path):
+    facts = inputs.fact_builder(spark, data_dir, DEFAULTS).build(
+        spark.read.parquet(f"{data_dir}/contagion_incidents.parquet")
+    )
+    fitted = attribute_violence(facts, read_table(spark, data_dir, "streets"), str(tmp_path))
+    assert fitted.quality["contagion_share"] == pytest.approx(0.4, abs=0.12)
+
+
 def simulated_violence(same_street, touching, streets=60, days=2000):
     """Incidents on a row of streets as (street, day, was it triggered), with so many offspring per incident."""
     rng = np.random.default_rng(4)
