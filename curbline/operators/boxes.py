@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import spread_join
+
 _CELL_KEY = ["_level", "_column", "_row"]
 _SMALLEST_SIDE = 1e-6
 
@@ -40,7 +42,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, levels: Sequence[int])
     """Pair each point (`x`, `y`) with the boxes that hold it, edges included. `levels` are those of the boxes."""
     placed = _at_levels(points, levels).withColumns({"_column": F.expr(_cell("x")), "_row": F.expr(_cell("y"))})
     return (
-        placed.join(_in_cells(boxes.withColumnRenamed("level", "_level")), _CELL_KEY)
+        spread_join(placed, _in_cells(boxes.withColumnRenamed("level", "_level")), _CELL_KEY, "x, y")
         .where("x BETWEEN x_min AND x_max AND y BETWEEN y_min AND y_max")
         .drop(*_CELL_KEY)
     )

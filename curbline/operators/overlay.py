@@ -11,17 +11,14 @@ which makes shared edges and corners ordinary cases, and it is a plain join and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import planar
 from curbline.operators.boxes import box_level, overlapping_boxes
+from curbline.operators.outlines import SHAPE, outline_fragments
 from curbline.sources.scratch import materialize, materialize_measured
 
-_SHAPE = ["layer", "shape_id"]
-_RING = [*_SHAPE, "polygon_no", "ring_no"]
-_STRIP = [*_SHAPE, "strip"]
-_ROUNDING_M = 1e-7
 _MAX_SLABS_PER_FRAGMENT = 16
 
 
@@ -30,96 +27,22 @@ def _height(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
     return f"({y0} + ({y1} - {y0}) * (({x} - {x0}) / ({x1} - {x0})))"
 
 
-def _edges_by_strip(shapes: DataFrame) -> DataFrame:
-    """Cut each shape's edges at every x at which the shape has a vertex. Within a strip they lie above each other."""
-    vertices = (
-        shapes.selectExpr(*_SHAPE, "posexplode(polygons) AS (polygon_no, rings)")
-        .selectExpr(*_SHAPE, "polygon_no", "posexplode(rings) AS (ring_no, ring)")
-        .selectExpr(*_RING, "posexplode(ring) AS (edge_no, position)")
-        .selectExpr(*_RING, "edge_no", "position[0] AS x", "position[1] AS y")
-        .withColumn("strip", F.dense_rank().over(Window.partitionBy(_SHAPE).orderBy("x")))
-    )
-    strips = (
-        vertices.selectExpr(*_STRIP, "x AS x0")
-        .distinct()
-        .withColumn("x1", F.lead("x0").over(Window.partitionBy(_SHAPE).orderBy("strip")))
-    )
-    around = Window.partitionBy(_RING).orderBy("edge_no")
-    return (
-        vertices.withColumn("start", F.struct("strip", "x", "y"))
-        .withColumn("end", F.coalesce(F.lead("start").over(around), F.first("start").over(around)))
-        .where("start.strip != end.strip")
-        .selectExpr(
-            *_RING,
-            "edge_no",
-            "IF(start < end, 1, -1) AS heading",
-            "least(start, end) AS a",
-            "greatest(start, end) AS b",
-        )
-        .selectExpr("*", "explode(sequence(a.strip, b.strip - 1)) AS strip")
-        .join(strips, _STRIP)
-        .selectExpr("*", *(f"{_height(f'x{end}', 'a.x', 'a.y', 'b.x', 'b.y')} AS y{end}" for end in "01"))
-        .drop("a", "b")
-    )
-
-
-def _outline_fragments(shapes: DataFrame) -> DataFrame:
-    """Give each edge of each strip its `step`, 0 if it doesn't bound the shape, and the evidence of self-crossing.
-
-    Going up a strip, running sums track whether one is inside each ring, inside each polygon (in its outline and in
-    none of its holes), and inside any polygon. An edge bounds the shape where the last of these changes.
-    """
-
-    def going_up(term: str, *within: str) -> Column:
-        order = Window.partitionBy(*_STRIP, *within).orderBy("middle", "polygon_no", "ring_no", "edge_no")
-        return F.sum(F.expr(term)).over(order)
-
-    upwards = Window.partitionBy(_STRIP).orderBy("middle")
-    below = {f"below{end}": F.lag(f"y{end}").over(upwards) for end in "01"}
-    ring_upwards = Window.partitionBy(*_STRIP, "polygon_no", "ring_no").orderBy("middle")
-    return (
-        _edges_by_strip(shapes)
-        .withColumn("middle", F.expr("y0 + y1"))
-        .withColumns({"winding": F.sum("heading").over(ring_upwards), "passed": going_up("1", "polygon_no", "ring_no")})
-        .withColumn("ring_step", F.expr("IF(passed % 2 = 1, 1, -1) * IF(ring_no = 0, 1, -1)"))
-        .withColumn("depth", going_up("ring_step", "polygon_no"))
-        .withColumn("polygon_step", F.expr("int(depth = 1) - int(depth - ring_step = 1)"))
-        .withColumns({"polygons": going_up("polygon_step"), **below})
-        .selectExpr(
-            *_RING,
-            *("x0", "y0", "x1", "y1", "winding"),
-            "int(polygons > 0) - int(polygons - polygon_step > 0) AS step",
-            f"coalesce(greatest(below0 - y0, below1 - y1) > {_ROUNDING_M}D, false) AS crosses",
-        )
-    )
-
-
 def _sound_shapes(fragments: DataFrame) -> DataFrame:
     """Area, box and slab width of the shapes that don't cross themselves.
 
-    Edges that cross inside a strip swap their order there. A ring that crosses itself exactly at a vertex gives
-    itself away by winding both ways, or twice.
-
-    A slab is as wide as the average fragment, or wider where the shape's parts lie far apart.
+    A slab is as wide as the average fragment, or wider where the shape's parts lie far apart. The area is measured
+    from the shape's own foot, so that rounding is not multiplied by its distance from the equator.
     """
-    spread = f"(max(x_max) - min(x_min)) / {_MAX_SLABS_PER_FRAGMENT}"
+    spread = f"(max(x1) - min(x0)) / {_MAX_SLABS_PER_FRAGMENT}"
     return (
-        fragments.groupBy(_RING)
+        fragments.groupBy(SHAPE)
         .agg(
             *planar.enclosing_box("x0", "least(y0, y1)", "x1", "greatest(y0, y1)"),
-            F.expr("-sum(step * (x1 - x0) * (y0 + y1)) / 2 AS area"),
-            F.expr("bool_or(crosses) OR max(winding) - min(winding) > 1 AS crossed"),
-            F.expr("sum(x1 - x0) AS width"),
-            F.count("*").alias("fragments"),
-        )
-        .groupBy(_SHAPE)
-        .agg(
-            *planar.enclosing_box(*planar.BOX_COLUMNS),
-            F.sum("area").alias("area"),
+            F.expr("min(y0) * sum(step * (x1 - x0)) - sum(step * (x1 - x0) * (y0 + y1)) / 2 AS area"),
             F.bool_or("crossed").alias("crossed"),
-            F.expr(f"greatest(sum(width), {spread}) / sum(fragments) AS slab_width"),
+            F.expr(f"greatest(sum(x1 - x0), {spread}) / count(*) AS slab_width"),
         )
-        .where("NOT crossed")
+        .where("NOT crossed AND slab_width > 0")
         .withColumn("level", box_level())
     )
 
@@ -143,22 +66,22 @@ def _cut_by_fragments(spans: DataFrame, side: str, fragments_by_slab: DataFrame)
             }
         )
         .where("x0 < x1")
-        .drop(*_SHAPE, "slab")
+        .drop(*SHAPE, "slab")
     )
 
 
 def overlap_areas(first: DataFrame, second: DataFrame) -> DataFrame:
     """Overlay two layers, each with a unique `shape_id` and `polygons` in metres.
 
-    A shape is the union of its polygons without their holes, whatever their winding; shapes that cross themselves
-    are left out. Returns `first_id`, `second_id`, `first_area`, `second_area` and `overlap` for the pairs whose
-    boxes overlap, so `overlap` may be 0 give or take rounding.
+    A shape is the union of its polygons without their holes, whatever their winding. They may overlap, but a shape
+    is left out if edges within one of them cross. Returns `first_id`, `second_id`, `first_area`, `second_area` and
+    `overlap` for the pairs whose boxes overlap, so `overlap` may be 0 give or take rounding.
     """
     layers = first.withColumn("layer", F.lit("first")).unionByName(second.withColumn("layer", F.lit("second")))
-    fragments = materialize(_outline_fragments(layers))
+    fragments = materialize(outline_fragments(layers))
     shapes, measured = materialize_measured(_sound_shapes(fragments), levels="collect_set(level)")
-    outlines = fragments.where("step != 0").join(shapes.select(*_SHAPE, "slab_width"), _SHAPE)
-    by_slab = _by_slab(outlines, "slab_width").selectExpr(*_SHAPE, "slab", "struct(x0, y0, x1, y1, step) AS fragment")
+    outlines = fragments.where("step != 0").join(shapes.select(*SHAPE, "slab_width"), SHAPE)
+    by_slab = _by_slab(outlines, "slab_width").selectExpr(*SHAPE, "slab", "struct(x0, y0, x1, y1, step) AS fragment")
 
     spans = overlapping_boxes(shapes.where("layer = 'first'"), shapes.where("layer = 'second'"), measured["levels"])
     spans = spans.selectExpr("*", "greatest(first.x_min, second.x_min) AS x0", "least(first.x_max, second.x_max) AS x1")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from curbline.functions import planar
 from curbline.operators.boxes import box_level, points_in_boxes
-from curbline.sources.scratch import materialize_measured
+from curbline.operators.joins import spread_join
+from curbline.sources.scratch import materialize, materialize_measured
 
 # The position after position `i`; it closes rings that were left open.
 _NEXT = "ring[(i + 1) % size(ring)]"
@@ -65,12 +66,13 @@ def covering_shapes(points: DataFrame, shapes: DataFrame, shape_id: str) -> Data
     or on the edge of one of its polygons and not strictly inside a hole of that polygon. Winding doesn't matter.
     """
     polygons, measured = materialize_measured(_single_polygons(shapes, shape_id), levels="collect_set(level)")
-    in_plane = points.selectExpr("struct(*) AS point", "longitude AS x", "latitude AS y")
+    in_plane = materialize(points.selectExpr("struct(*) AS point", "longitude AS x", "latitude AS y"))
+    in_slabs = points_in_boxes(in_plane, polygons.drop("rings"), measured["levels"]).selectExpr(
+        "point", "x", "y", shape_id, "polygon_no", f"{_slab('y')} AS slab"
+    )
     straddles = "(ay <= y) != (by <= y)"
     return (
-        points_in_boxes(in_plane, polygons.drop("rings"), measured["levels"])
-        .selectExpr("point", "x", "y", shape_id, "polygon_no", f"{_slab('y')} AS slab")
-        .join(_edges_by_slab(polygons, shape_id), [shape_id, "polygon_no", "slab"])
+        spread_join(in_slabs, _edges_by_slab(polygons, shape_id), [shape_id, "polygon_no", "slab"], "x, y")
         .where("y BETWEEN least(ay, by) AND greatest(ay, by) AND x <= greatest(ax, bx)")
         .withColumn("side", planar.side_of_piece())
         .groupBy("point", shape_id, "polygon_no", "ring_no")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from curbline.analysis.areas import beat_community_crosswalk, community_areas, police_beats
+from curbline.operators.outlines import outline_fragments
 from curbline.operators.overlay import overlap_areas
 from curbline.operators.polygons import covering_shapes
 from curbline.plans import spatial
@@ -42,12 +43,19 @@ def test_edges_holes_islands_and_notches(spark):
     assert set(rows_of(result)) == {(*point, shape_id) for point, ids in covered.items() for shape_id in ids}
 
 
-def overlay(spark, first, second):
-    layers = (frame(spark, SHAPES, shapes.items()) for shapes in (first, second))
+def overlay(spark, first, second, degrees=0):
+    """Both layers are first turned together by so many degrees."""
+    cosine, sine = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
+
+    def turned(polygons):
+        return [[(np.array(ring) @ [[cosine, sine], [-sine, cosine]]).tolist() for ring in rings] for rings in polygons]
+
+    layers = (frame(spark, SHAPES, [(n, turned(shape)) for n, shape in shapes.items()]) for shapes in (first, second))
     return overlap_areas(*layers).where("overlap > 1e-6")
 
 
-def test_overlay_of_holes_nested_parts_shared_edges_and_self_crossings(spark):
+@pytest.mark.parametrize("degrees", [0, 1, 45, 90])
+def test_overlay_of_holes_overlapping_parts_shared_edges_and_self_crossings(spark, degrees):
     first = {
         1: [[box(0, 0, 10, 10), box(4, 4, 6, 6)]],
         2: [[box(0, 0, 10, 10)[::-1]], [box(6, 1, 8, 3)]],
@@ -55,11 +63,44 @@ def test_overlay_of_holes_nested_parts_shared_edges_and_self_crossings(spark):
         4: [[[(5, 0), (7, 2), (9, 0), (9, 4), (7, 2), (5, 4)]]],
         5: [[[(5, 0), (9, 4), (9, 0), (5, 4)]]],
         6: [[[(5, 0), (7, 2), (9, 4), (9, 0), (7, 2), (5, 4)]]],
+        8: [[box(0, 0, 10, 10)], [box(5, 5, 15, 15)]],
+        9: [[box(0, 0, 10, 10)], [box(10, 2, 12, 4)], [box(0, 0, 10, 10)[::-1]], [box(8, 0, 14, 1)]],
+        10: [[box(0, 0, 10, 10), box(8, 4, 12, 6)]],
+        11: [[box(0, 0, 10, 10), [(8, 5), (10, 4), (12, 5), (10, 6)]]],
+        12: [[box(0, 0, 10, 10), [(10, 5), (8, 4), (8, 6)], box(1, 1, 4, 4)], [box(2, 2, 6, 3)]],
     }
-    assert_rows(
-        overlay(spark, first, {7: [[box(5, 0, 25, 10)]]}),
-        [(1, 7, 96.0, 200.0, 48.0), (2, 7, 100.0, 200.0, 50.0), (4, 7, 8.0, 200.0, 8.0)],
-    )
+    areas = {1: (96, 48), 2: (100, 50), 4: (8, 8), 8: (175, 75), 9: (108, 58), 12: (91, 48)}
+    expected = [(n, 7, float(own), 200.0, float(shared)) for n, (own, shared) in areas.items()]
+    assert_rows(overlay(spark, first, {7: [[box(5, 0, 25, 10)]]}, degrees), expected)
+
+
+@pytest.mark.parametrize("degrees", [0, 33])
+def test_overlay_of_random_unions_of_boxes_equals_counting_their_squares(spark, degrees):
+    rng = np.random.default_rng(6)
+
+    def union_of_boxes():
+        covered, polygons = np.zeros((12, 12), bool), []
+        for west, south, width, height in rng.integers([0, 0, 1, 1], 7, (5, 4)):
+            covered[west : west + width, south : south + height] = True
+            polygons.append([box(west, south, west + width, south + height)])
+        return covered, polygons
+
+    first, second = ([union_of_boxes() for _ in range(count)] for count in (30, 3))
+    expected = [
+        (i, j, float(one.sum()), float(other.sum()), float((one & other).sum()))
+        for i, (one, _) in enumerate(first)
+        for j, (other, _) in enumerate(second)
+    ]
+    layers = ({n: polygons for n, (_, polygons) in enumerate(shapes)} for shapes in (first, second))
+    assert_rows(overlay(spark, *layers, degrees), [pair for pair in expected if pair[-1]])
+
+
+@pytest.mark.parametrize("vertices", [1000, 4000])
+def test_the_edges_of_a_jagged_ring_stay_whole(spark, vertices):
+    angles, radii = np.arange(vertices) * 2 * np.pi / vertices, np.random.default_rng(7).uniform(900, 1000, vertices)
+    ring = np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]).tolist()
+    fragments = outline_fragments(frame(spark, f"layer string, {SHAPES}", [("first", 1, [[ring]])]))
+    assert rows_of(fragments.selectExpr("count(*)", "bool_or(crossed)")) == [(vertices, False)]
 
 
 def test_overlay_of_tiny_parts_that_lie_far_apart(spark):
