@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbline.analysis.locations import dated_incidents
 from curbline.functions.calendar import SECONDS_PER_DAY, seconds_between, year_month
 from curbline.functions.text import cleaned
+from curbline.operators.joins import spread_join
 from curbline.operators.ordering import with_next_event, with_running_total
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize
@@ -95,9 +96,12 @@ def prompt_arrest_pairs(incidents: DataFrame, bookings: DataFrame, days: int = P
     """
     period = f"floor(unix_date(CAST({{}} AS DATE)) / {days})"
     opened = period.format("date")
+    waiting = incidents.select("incident_id", "case_number", "date").selectExpr(
+        "*", f"explode(array({opened}, {opened} + 1)) AS period"
+    )
+    booked = bookings.withColumn("period", F.expr(period.format("arrest_date")))
     return (
-        incidents.selectExpr("incident_id", "case_number", "date", f"explode(array({opened}, {opened} + 1)) AS period")
-        .join(bookings.withColumn("period", F.expr(period.format("arrest_date"))), ["case_number", "period"])
+        spread_join(waiting, booked, ["case_number", "period"], "incident_id")
         .where(f"arrest_date BETWEEN date AND date + INTERVAL {days} DAYS")
         .select(
             "incident_id",

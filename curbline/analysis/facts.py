@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.locations import SITE_KEY, StreetMap, dated_incidents, first_of_tied, located_sites
+from curbline.analysis.locations import (
+    SITE_KEY,
+    StoredStreetMap,
+    StreetMap,
+    dated_incidents,
+    first_of_tied,
+    located_sites,
+)
 from curbline.functions.calendar import year_month
 from curbline.functions.offenses import OFFENSE_FLAGS, classify
 from curbline.functions.text import whole_number
@@ -49,12 +57,25 @@ def named_areas(communities: DataFrame) -> DataFrame:
 
 
 class FactBuilder:
-    """Turns incidents into fact rows against one edition of the map, which is indexed once for all calls."""
+    """Turns incidents into fact rows against one edition of the map, which is indexed once for all calls.
+
+    With `map_path`, the index is a `StoredStreetMap` there, which suits many small batches.
+    """
 
-    def __init__(self, streets: DataFrame, communities: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, streets: DataFrame, communities: DataFrame, settings: Settings = DEFAULTS, map_path: str | None = None
+    ) -> None:
         self.settings = settings
-        self._street_map = StreetMap(streets, settings, STREET_PROPERTIES)
-        self._areas = named_areas(communities)
+        self._streets, self._communities, self._map_path = streets, communities, map_path
+
+    def with_map_at(self, path: str) -> FactBuilder:
+        return FactBuilder(self._streets, self._communities, self.settings, path)
+
+    @cached_property
+    def _street_map(self) -> StreetMap | StoredStreetMap:
+        if self._map_path:
+            return StoredStreetMap(self._map_path, self._streets, self.settings, STREET_PROPERTIES)
+        return StreetMap(self._streets, self.settings, STREET_PROPERTIES)
 
     def match_places(self, incidents: DataFrame) -> Answers:
         """Find the streets and areas of each distinct pair of site and reported area number.
@@ -65,7 +86,8 @@ class FactBuilder:
         matches = self._street_map.nearest(places)
         if self.settings.ties == "first":
             matches = first_of_tied(matches, places.columns).drop("tied_streets")
-        return Answers(matches.join(self._areas, "community_area"), [*SITE_KEY, "community_area"])
+        in_areas = matches.join(named_areas(self._communities), "community_area")
+        return Answers(in_areas, [*SITE_KEY, "community_area"], partial=True)
 
     def build(self, incidents: DataFrame, keep: Sequence[str] = (), places: Answers | None = None) -> DataFrame:
         """One row per located incident, nearest street and named area with the number that the incident reports.

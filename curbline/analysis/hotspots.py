@@ -117,4 +117,5 @@ def gun_incident_clusters(
     sites = locate(distinct_keys(guns, SITE_KEY, F.min("incident_id").alias("site_id")), settings)
     clustered = density_clusters(sites.withColumn("weight", F.col("copies")), radius_m, min_incidents)
     roles = clustered.select(*SITE_KEY, "copies", "point_role", "cluster_id")
-    return join_back(guns, roles, SITE_KEY, "incident_id").select("incident_id", "point_role", "cluster_id")
+    placed = join_back(guns, roles, SITE_KEY, "incident_id", partial=True)
+    return placed.select("incident_id", "point_role", "cluster_id")

@@ -16,6 +16,7 @@ from curbline.functions.literals import sql_double
 from curbline.functions.projection import with_planar_point
 from curbline.operators.joins import distinct_keys, join_back
 from curbline.operators.nearest import LineIndex
+from curbline.operators.nearest_tiles import TiledLineIndex
 from curbline.settings import DEFAULTS, Settings
 
 SITE_KEY = ("longitude", "latitude")
@@ -76,6 +77,22 @@ class StreetMap:
         return self.index.nearest(sites, snap).join(self.streets, "shape_id").drop("shape_id")
 
 
+class StoredStreetMap:
+    """A `StreetMap` that is kept at `path` by tile, so that a few sites cost only the tiles around them.
+
+    `streets` are read only if nothing is stored there yet, so a new edition needs a new path.
+    """
+
+    def __init__(self, path: str, streets: DataFrame, settings: Settings, properties: Sequence[str]) -> None:
+        if not TiledLineIndex.is_stored(streets.sparkSession, path):
+            whole = StreetMap(streets, settings, properties)
+            TiledLineIndex.store(whole.index, whole.streets, path)
+        self._index = TiledLineIndex(streets.sparkSession, path)
+
+    def nearest(self, sites: DataFrame, snap: bool = False) -> DataFrame:
+        return self._index.nearest_owners(sites, snap)
+
+
 def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame:
     """Keep one match per point: the least `trans_id` as text, null last, then the least `street_id`.
 
@@ -95,13 +112,13 @@ def first_of_tied(matches: DataFrame, point_columns: Sequence[str]) -> DataFrame
 def nearest_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with `street_id`, `trans_id` and `distance_m` of every street that is nearest to it."""
     matches = StreetMap(streets, settings).nearest(located_sites(incidents, settings)).drop("x", "y")
-    return join_back(dated_incidents(incidents, settings), matches, SITE_KEY, "incident_id")
+    return join_back(dated_incidents(incidents, settings), matches, SITE_KEY, "incident_id", partial=True)
 
 
 def snap_to_streets(incidents: DataFrame, streets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each located incident with exactly one nearest street and its closest spot, so that nothing counts twice."""
     matches = StreetMap(streets, settings).nearest(located_sites(incidents, settings), snap=True)
     chosen = first_of_tied(matches.drop("x", "y", "distance_m"), [*SITE_KEY, "copies"])
-    return join_back(dated_incidents(incidents, settings), chosen, SITE_KEY, "incident_id").select(
+    return join_back(dated_incidents(incidents, settings), chosen, SITE_KEY, "incident_id", partial=True).select(
         "incident_id", "street_id", "trans_id", "tied_streets", "snap_x", "snap_y"
     )

@@ -57,7 +57,7 @@ def match_distance_quantiles(incidents: DataFrame, streets: DataFrame, settings:
         .agg(F.min("distance_m").alias("distance_m"))
     )
     return (
-        join_back(incidents, distances, SITE_KEY, "incident_id")
+        join_back(incidents, distances, SITE_KEY, "incident_id", partial=True)
         .groupBy("district")
         .agg(
             F.count("*").alias("incident_count"),

@@ -6,8 +6,10 @@ shift it around daylight-saving changes. The expressions here give the same answ
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +44,11 @@ class YearRange:
         )
 
 
+def in_years(timestamp: str, years: Iterable[int]) -> Column:
+    """Whether the timestamp lies in any of the years, in a form that scans can use."""
+    return reduce(or_, (YearRange(year, year).holds(timestamp) for year in years), F.lit(False))
+
+
 def year_month(timestamp: str) -> Column:
     """The month as `yyyy-MM`."""
     return F.expr(f"concat(lpad(string(year({timestamp})), 4, '0'), '-', lpad(string(month({timestamp})), 2, '0'))")

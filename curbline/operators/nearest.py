@@ -7,7 +7,8 @@ that cannot hold their nearest line. So no point is ever compared with more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,67 @@ from curbline.sources.scratch import materialize_measured
 TIE_TOLERANCE_M = 1e-6
 
 # A box of the pyramid covers up to 2^3 by 2^3 boxes of the level below.
-_LEVEL_BITS = 3
+LEVEL_BITS = 3
 
 
-class LineIndex:
+class LineSearch:
+    """The steps of a search, whichever way the tables of the index are kept.
+
+    A piece belongs to the leaf square that holds its middle, and a box is drawn tightly around the pieces of a square.
+    On the way down, `_limit` is a distance within which a point is sure to find a piece.
+    """
+
+    def __init__(self, cell_m: float, reach_m: float, size: Mapping[str, float]) -> None:
+        self.cell_m, self.reach_m, self.size = cell_m, reach_m, size
+        self._leaf_m = 2 * cell_m
+        extents = (size[f"{axis}_max"] - size[f"{axis}_min"] if size["rows"] else 0 for axis in "xy")
+        self._last_column, self._last_row = (int(extent / self._leaf_m) for extent in extents)
+        self._top = max(0, max(self._last_column, self._last_row).bit_length() - 1) // LEVEL_BITS * LEVEL_BITS
+
+    def shifts(self) -> range:
+        """For each level of the pyramid, from the top, the bits by which a leaf's numbers exceed its box's."""
+        return range(self._top, -1, -LEVEL_BITS)
+
+    def _join_within(self, points: DataFrame, pieces_by_cell: DataFrame, radius_m: float, how: str) -> DataFrame:
+        conditions = [
+            planar.cell_number("x", self.cell_m) == F.col("_column"),
+            planar.cell_number("y", self.cell_m) == F.col("_row"),
+            planar.distance_to_piece() <= radius_m,
+        ]
+        return points.join(pieces_by_cell, conditions, how)
+
+    def _match_beside(self, points: DataFrame, by_cell: DataFrame, snap: bool) -> DataFrame:
+        beside = self._join_within(points, by_cell, self.reach_m + SEARCH_SLACK_M, "inner")
+        return _closest_shapes(beside, points.columns, snap).where(F.col("_least") <= self.reach_m).drop("_least")
+
+    def _remote(self, points: DataFrame, by_cell: DataFrame) -> DataFrame:
+        return self._join_within(points, by_cell, self.reach_m, "left_anti")
+
+    def _at_top(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"explode(sequence(0L, {self._last_column >> self._top})) AS _column").selectExpr(
+            "*", f"explode(sequence(0L, {self._last_row >> self._top})) AS _row", "double('inf') AS _limit"
+        )
+
+    def _step_down(self, candidates: DataFrame, boxes: DataFrame, point_columns: Sequence[str]) -> DataFrame:
+        """Move each point on to those boxes of the next level that can hold its nearest piece."""
+        assured = F.min(planar.distance_assured_by_box()).over(Window.partitionBy(*point_columns))
+        promising = planar.distance_to_box() <= F.col("_limit")
+        return (
+            candidates.join(boxes, ["_column", "_row"])
+            .where(promising)
+            .withColumn("_limit", F.least("_limit", assured + SEARCH_SLACK_M))
+            .where(promising)
+            .selectExpr(*point_columns, "_box_column AS _column", "_box_row AS _row", "_limit")
+        )
+
+    def _match_in_leaves(
+        self, candidates: DataFrame, pieces: DataFrame, point_columns: Sequence[str], snap: bool
+    ) -> DataFrame:
+        pairs = candidates.join(pieces, ["_column", "_row"]).where(planar.distance_to_piece() <= F.col("_limit"))
+        return _closest_shapes(pairs, point_columns, snap).drop("_least")
+
+
+class LineIndex(LineSearch):
     """The straight pieces of a layer of lines, stored once and searched any number of times.
 
     Args:
@@ -35,9 +93,7 @@ class LineIndex:
     """
 
     def __init__(self, shapes: DataFrame, cell_m: float = 100.0, reach_m: float = 40.0) -> None:
-        self.cell_m = cell_m
-        self.reach_m = reach_m
-        self._pieces, self._size = materialize_measured(
+        self._pieces, size = materialize_measured(
             _straight_pieces(shapes),
             x_min="min(least(ax, bx))",
             y_min="min(least(ay, by))",
@@ -46,6 +102,7 @@ class LineIndex:
             span_m="coalesce(sum(abs(bx - ax) + abs(by - ay)), 0)",
             id_bytes="coalesce(max(octet_length(shape_id)), 0)",
         )
+        super().__init__(cell_m, reach_m, size)
 
     def shape_ids(self) -> DataFrame:
         """The `shape_id` of each shape that has lines."""
@@ -53,7 +110,7 @@ class LineIndex:
 
     def within(self, points: DataFrame, radius_m: float) -> DataFrame:
         """Pair distinct points (`x`, `y` and any other columns) with each `shape_id` at most `radius_m` away."""
-        pairs = self._join_within(points, self._pieces_by_cell(radius_m), radius_m, "inner")
+        pairs = self._join_within(points, self._cells_as_join_side(radius_m), radius_m, "inner")
         return pairs.select(*points.columns, "shape_id").distinct()
 
     def nearest(self, points: DataFrame, snap: bool = False) -> DataFrame:
@@ -63,25 +120,47 @@ class LineIndex:
         """
         # Stated here, and not left for Catalyst to infer for one of the joins, so that both reuse one shuffle.
         points = points.where("x IS NOT NULL AND y IS NOT NULL")
-        with_ties_m = self.reach_m + SEARCH_SLACK_M
-        by_cell = self._pieces_by_cell(with_ties_m)
-        beside = self._join_within(points, by_cell, with_ties_m, "inner")
-        matches = _closest_shapes(beside, points.columns, snap).where(F.col("_least") <= self.reach_m)
-        if self._size["rows"]:
-            remote = self._join_within(points, by_cell, self.reach_m, "left_anti")
-            matches = matches.union(_closest_shapes(self._descend(remote), points.columns, snap))
-        return matches.drop("_least")
+        by_cell = self._cells_as_join_side(self.reach_m + SEARCH_SLACK_M)
+        matches = self._match_beside(points, by_cell, snap)
+        if not self.size["rows"]:
+            return matches
+
+        candidates = self._at_top(self._remote(points, by_cell))
+        for shift in self.shifts():
+            max_boxes = min(self.size["rows"], ((self._last_column >> shift) + 1) * ((self._last_row >> shift) + 1))
+            boxes = broadcast_if_small(self.box_list(shift), max_boxes)
+            candidates = self._step_down(candidates, boxes, points.columns)
+        leaves = self._as_join_side(self.leaf_list, self.size["rows"])
+        return matches.union(self._match_in_leaves(candidates, leaves, points.columns, snap))
+
+    def cell_list(self) -> DataFrame:
+        """Each piece under every grid cell from which it may be a nearest one within reach."""
+        return self._pieces_by_cell(self.reach_m + SEARCH_SLACK_M)
+
+    @cached_property
+    def leaf_list(self) -> DataFrame:
+        """Each piece under its leaf of the pyramid."""
+        x_min, y_min = (sql_double(self.size[corner] or 0) for corner in ("x_min", "y_min"))
+        middles = {"_column": f"(ax + bx) / 2 - {x_min}", "_row": f"(ay + by) / 2 - {y_min}"}
+        return self._pieces.withColumns({name: planar.cell_number(at, self._leaf_m) for name, at in middles.items()})
+
+    def box_list(self, shift: int) -> DataFrame:
+        """The boxes of one level, each under the box above it."""
+        to_parent = min(LEVEL_BITS, self._top - shift)
+        square = F.expr(f"_column >> {shift} AS _box_column"), F.expr(f"_row >> {shift} AS _box_row")
+        return (
+            self.leaf_list.groupBy(*square)
+            .agg(*planar.enclosing_box("least(ax, bx)", "least(ay, by)", "greatest(ax, bx)", "greatest(ay, by)"))
+            .selectExpr("*", f"_box_column >> {to_parent} AS _column", f"_box_row >> {to_parent} AS _row")
+        )
 
     def _as_join_side(self, pieces: DataFrame, max_rows: float) -> DataFrame:
-        return broadcast_if_small(pieces, max_rows, max_rows * self._size["id_bytes"])
+        return broadcast_if_small(pieces, max_rows, max_rows * self.size["id_bytes"])
 
-    def _join_within(self, points: DataFrame, pieces_by_cell: DataFrame, radius_m: float, how: str) -> DataFrame:
-        conditions = [
-            planar.cell_number("x", self.cell_m) == F.col("_column"),
-            planar.cell_number("y", self.cell_m) == F.col("_row"),
-            planar.distance_to_piece() <= radius_m,
-        ]
-        return points.join(pieces_by_cell, conditions, how)
+    def _cells_as_join_side(self, radius_m: float) -> DataFrame:
+        cells_across = 2 + 2 * (radius_m + SEARCH_SLACK_M) / self.cell_m
+        max_rows = cells_across * (cells_across * self.size["rows"] + self.size["span_m"] / self.cell_m)
+        return self._as_join_side(self._pieces_by_cell(radius_m), max_rows)
 
     def _pieces_by_cell(self, radius_m: float) -> DataFrame:
         """List each piece under the cells within `radius_m` of it.
@@ -95,55 +174,12 @@ class LineIndex:
             x = f"_column * {sql_double(cell_m)} + {sql_double(offset_m)}"
             return f"IF(ax = bx, {if_upright}, ay + (by - ay) * greatest(0D, least(1D, ({x} - ax) / (bx - ax))))"
 
-        listed = (
+        return (
             self._pieces.withColumn("_column", planar.each_cell("least(ax, bx)", "greatest(ax, bx)", cell_m, margin_m))
             .selectExpr("*", f"{y_at(-margin_m, 'ay')} AS _entry", f"{y_at(cell_m + margin_m, 'by')} AS _exit")
             .withColumn("_row", planar.each_cell("least(_entry, _exit)", "greatest(_entry, _exit)", cell_m, margin_m))
             .drop("_entry", "_exit")
         )
-        cells_across = 2 + 2 * margin_m / cell_m
-        max_rows = cells_across * (cells_across * self._size["rows"] + self._size["span_m"] / cell_m)
-        return self._as_join_side(listed, max_rows)
-
-    def _descend(self, points: DataFrame) -> DataFrame:
-        """Pair each point with those pieces that no box on the way down has ruled out.
-
-        A piece belongs to the leaf square that holds its middle, and a box is drawn tightly around the pieces of a
-        square. `_limit` is a distance within which the point is sure to find a piece; it shrinks level by level.
-        """
-        size, leaf_m = self._size, 2 * self.cell_m
-        last_column = int((size["x_max"] - size["x_min"]) / leaf_m)
-        last_row = int((size["y_max"] - size["y_min"]) / leaf_m)
-        pieces = self._pieces.withColumns(
-            {
-                "_column": planar.cell_number(f"(ax + bx) / 2 - {sql_double(size['x_min'])}", leaf_m),
-                "_row": planar.cell_number(f"(ay + by) / 2 - {sql_double(size['y_min'])}", leaf_m),
-            }
-        )
-
-        top = max(0, max(last_column, last_row).bit_length() - 1) // _LEVEL_BITS * _LEVEL_BITS
-        candidates = points.selectExpr("*", f"explode(sequence(0L, {last_column >> top})) AS _column").selectExpr(
-            "*", f"explode(sequence(0L, {last_row >> top})) AS _row", "double('inf') AS _limit"
-        )
-        assured = F.min(planar.distance_assured_by_box()).over(Window.partitionBy(*points.columns))
-        promising = planar.distance_to_box() <= F.col("_limit")
-        for shift in range(top, -1, -_LEVEL_BITS):
-            to_parent = min(_LEVEL_BITS, top - shift)
-            boxes = (
-                pieces.groupBy(F.expr(f"_column >> {shift} AS _box_column"), F.expr(f"_row >> {shift} AS _box_row"))
-                .agg(*planar.enclosing_box("least(ax, bx)", "least(ay, by)", "greatest(ax, bx)", "greatest(ay, by)"))
-                .selectExpr("*", f"_box_column >> {to_parent} AS _column", f"_box_row >> {to_parent} AS _row")
-            )
-            max_boxes = min(size["rows"], ((last_column >> shift) + 1) * ((last_row >> shift) + 1))
-            candidates = (
-                candidates.join(broadcast_if_small(boxes, max_boxes), ["_column", "_row"])
-                .where(promising)
-                .withColumn("_limit", F.least("_limit", assured + SEARCH_SLACK_M))
-                .where(promising)
-                .selectExpr(*points.columns, "_box_column AS _column", "_box_row AS _row", "_limit")
-            )
-        pairs = candidates.join(self._as_join_side(pieces, size["rows"]), ["_column", "_row"])
-        return pairs.where(planar.distance_to_piece() <= F.col("_limit"))
 
 
 def _straight_pieces(shapes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from curbline.operators.nearest import LineIndex
+from curbline.operators.nearest_tiles import TiledLineIndex
 from tests.helpers import assert_rows, frame, rows_of
 
 
@@ -99,3 +100,11 @@ def test_within_equals_brute_force(spark):
     streets, points, distances = random_map()
     expected = [(int(n), street_id) for street_id, d in distances.items() for n in np.flatnonzero(d <= 123.4)]
     assert_rows(index_of(spark, streets).within(points_of(spark, points), 123.4).drop("x", "y"), expected)
+
+
+def test_the_stored_tiles_give_the_same_matches_as_the_whole_index(spark, tmp_path):
+    streets, points, _ = random_map()
+    index, points = index_of(spark, streets), points_of(spark, points.tolist())
+    TiledLineIndex.store(index, index.shape_ids().selectExpr("shape_id", "shape_id AS street"), str(tmp_path))
+    tiled = TiledLineIndex(spark, str(tmp_path)).nearest_owners(points)
+    assert_rows(tiled, index.nearest(points).withColumnRenamed("shape_id", "street"))
