@@ -1,11 +1,16 @@
-"""Counts, attributes and arrest rates by street segment and by community. Tied fact rows each count."""
+"""Counts, attributes and arrest rates by street segment and by community. Tied fact rows each count.
+
+All summaries take fact rows or their `tally`, so one scan of the fact table can serve them all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.facts import FACT_KEY, on_segments
+from curbline.analysis.facts import ARREST_FLAGS, FACT_KEY, on_segments
 from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.rates import community_rate, percent_rate, segment_rate
 from curbline.settings import DEFAULTS, Settings
@@ -14,8 +19,13 @@ from curbline.settings import DEFAULTS, Settings
 _INCIDENT_ATTRIBUTES = ("x", "y", "ward", "beat", "district")
 _MAP_ATTRIBUTES = ("community", "logiclf", "pre_dir", "street_nam", "street_typ")
 
-# Totals count the fact rows that have a case number, repeats included.
-_HAS_CASE = "IF(case_number IS NULL, 0, 1)"
+_HAS_CASE = "has_case"
+_TALLIED = (
+    *("is_gun", "gun_possession", "is_robbery", "is_violent", "is_homicide", "is_agg_assault", "is_theft"),
+    *("violent_gun", "is_arrest", _HAS_CASE, *ARREST_FLAGS),
+)
+# So many bytes of a text fit in one integer, behind a leading 1 that keeps their count.
+_PACKED_BYTES = 7
 
 _COMMUNITY_COUNTS = {
     "total_incidents": _HAS_CASE,
@@ -33,17 +43,49 @@ _COVERAGE = {
 }
 
 
-def _first_attributes() -> list[Column]:
-    """Each attribute's first non-null value in the order of the fact key, which no partitioning can change.
+def counted_rows(facts: DataFrame) -> DataFrame:
+    """The rows `on_segments`, with `has_case`: totals count the fact rows that have a case number, repeats included."""
+    if _HAS_CASE in facts.columns:
+        return facts
+    return on_segments(facts).withColumn(_HAS_CASE, F.expr("int(case_number IS NOT NULL)"))
+
+
+def tally(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The fact rows added up by street, area and the `by` columns, with what it takes to find the first attributes.
 
-    All rows of an incident agree on its own attributes, so for those the incident's id is enough, and cheaper.
+    A text among the aggregates would make Spark sort all rows. So texts are grouping keys, except for case numbers of
+    ordinary length, which are packed into two integers on their way through.
     """
+    if _HAS_CASE in facts.columns:
+        return facts
+
+    def packed(half: int) -> str:
+        part = f"substring(binary(case_number), {half * _PACKED_BYTES + 1}, {_PACKED_BYTES})"
+        return f"bigint(conv(concat('1', hex({part})), 16, 10)) AS case_{half}"
+
+    known_for = {name: f"IF({name} IS NULL, NULL, incident_id)" for name in (*_INCIDENT_ATTRIBUTES, "case_number")}
+    firsts = [f"min_by({name}, {known_for[name]}) AS {name}" for name in _INCIDENT_ATTRIBUTES]
+    firsts += [f"min_by(case_{half}, {known_for['case_number']}) AS case_{half}" for half in (0, 1)]
+    firsts += ["min(incident_id) AS incident_id", *(f"min({ids}) AS {name}_from" for name, ids in known_for.items())]
+    long_case = f"IF(octet_length(case_number) > {2 * _PACKED_BYTES}, case_number, NULL) AS long_case"
+    unpacked = "string(unhex(concat(substring(hex(case_0), 2), substring(hex(case_1), 2))))"
+    return (
+        counted_rows(facts)
+        .selectExpr("*", packed(0), packed(1), long_case)
+        .groupBy("trans_id", *by, "street_id", "area_id", *_MAP_ATTRIBUTES, "long_case")
+        .agg(*totals_of(_TALLIED), *map(F.expr, firsts))
+        .selectExpr("* EXCEPT (long_case, case_0, case_1)", f"coalesce(long_case, {unpacked}) AS case_number")
+    )
+
+
+def _first_attributes() -> list[Column]:
+    """From a `tally`, each attribute's first non-null value in the order of the fact key."""
     orders = {
-        **dict.fromkeys(_INCIDENT_ATTRIBUTES, "incident_id"),
-        **dict.fromkeys(_MAP_ATTRIBUTES, f"struct({', '.join(FACT_KEY)})"),
-        "case_number": "incident_id",
+        **{name: f"{name}_from" for name in _INCIDENT_ATTRIBUTES},
+        **{name: f"IF({name} IS NULL, NULL, struct({', '.join(FACT_KEY)}))" for name in _MAP_ATTRIBUTES},
+        "case_number": "case_number_from",
     }
-    return [F.expr(f"min_by({name}, IF({name} IS NULL, NULL, {order})) AS {name}") for name, order in orders.items()]
+    return [F.expr(f"min_by({name}, {order}) AS {name}") for name, order in orders.items()]
 
 
 def _segment_rates(*names: str) -> dict[str, Column]:
@@ -76,7 +118,7 @@ def segment_summary(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "theft_arrests": "theft_arrests",
         "total_arrests": "is_arrest",
     }
-    totals = on_segments(facts).groupBy("trans_id").agg(*sums(measures), *_first_attributes())
+    totals = tally(facts).groupBy("trans_id").agg(*sums(measures), *_first_attributes())
     return totals.withColumns(_segment_rates("gp_ar", "vi_ar", "total_ar"))
 
 
@@ -90,7 +132,8 @@ def segment_month_summary(facts: DataFrame, settings: Settings = DEFAULTS) -> Da
         "violent_arrests": "violent_arrests",
         "total_arrests": "is_arrest",
     }
-    totals = on_segments(facts).groupBy("trans_id", "year_month", "year").agg(*sums(measures), *_first_attributes())
+    month = ["year_month", "year"]
+    totals = tally(facts, month).groupBy("trans_id", *month).agg(*sums(measures), *_first_attributes())
     return totals.withColumns(_segment_rates("total_ar", "vi_ar", "gp_ar"))
 
 
@@ -107,20 +150,20 @@ def street_count_measures(prefix: str, settings: Settings = DEFAULTS) -> dict[st
 
 
 def monthly_street_counts(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts of `segment_month_summary` alone, which keeps the aggregation hash-based."""
+    """The counts of `segment_month_summary` alone."""
     measures = street_count_measures("monthly", settings)
-    return on_segments(facts).groupBy("trans_id", "year_month", "year").agg(*sums(measures))
+    return counted_rows(facts).groupBy("trans_id", "year_month", "year").agg(*sums(measures))
 
 
 def yearly_street_counts(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The same counts per segment and year."""
-    return on_segments(facts).groupBy("trans_id", "year").agg(*sums(street_count_measures("yearly", settings)))
+    return counted_rows(facts).groupBy("trans_id", "year").agg(*sums(street_count_measures("yearly", settings)))
 
 
 def community_street_summary(facts: DataFrame) -> DataFrame:
     """Counts and unrounded rates per community name and segment. Here gun arrests are always for possession only."""
     return (
-        on_segments(facts)
+        counted_rows(facts)
         .groupBy("community", "trans_id")
         .agg(*sums(_COMMUNITY_COUNTS))
         .withColumns(
@@ -142,7 +185,7 @@ def neighborhood_summary(facts: DataFrame, communities: DataFrame) -> DataFrame:
     outlines = communities.where("geometry IS NOT NULL").selectExpr("area_id", "geometry AS comm_geom")
     resummed = totals_of(_COMMUNITY_COUNTS)
     by_segment = (
-        on_segments(facts)
+        counted_rows(facts)
         .groupBy("community", "trans_id", "area_id")
         .agg(*sums(_COMMUNITY_COUNTS), F.min("incident_id").alias("first_incident"))
         .join(outlines.selectExpr("area_id", "true AS outlined"), "area_id", "left")

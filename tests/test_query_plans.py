@@ -6,7 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from curbline.analysis.summaries import tally
 from curbline.cli import QUERIES
+from curbline.plans.inputs import fact_rows
+from curbline.settings import DEFAULTS
+from curbline.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -18,9 +22,9 @@ def plans_of(spark, sample_data, capsys):
         writer._df.explain("formatted")
         write(writer, *args, **kwargs)
 
-    def plans(name):
+    def plans(name, **options):
         with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
-            QUERIES[name](spark, str(sample_data / "sf0.001")).explain("formatted")
+            QUERIES[name](spark, str(sample_data / "sf0.001"), **options).explain("formatted")
         return capsys.readouterr().out
 
     return plans
@@ -42,5 +46,16 @@ def test_the_street_match_reads_few_columns_pushes_the_years_down_and_projects_o
     assert not re.search(r"Condition : .*(sinh|from_json)", plans, re.IGNORECASE)
 
 
+def test_a_refresh_pushes_the_bounds_of_its_years_down(plans_of):
+    pushed = [line for line in plans_of("refresh_years", years=[2019]).splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(date,2019-01-01" in line and "LessThan(date,2020-01-01" in line for line in pushed)
+
+
+def test_fact_rows_are_tallied_without_being_sorted(spark, sample_data, capsys):
+    tally(materialize(fact_rows(spark, str(sample_data / "sf0.001"), DEFAULTS))).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_top_rows_are_cut_short_before_the_shuffle(plans_of):
     assert re.search(r"row_number\(\), 200, Partial", plans_of("sample_per_year"))
