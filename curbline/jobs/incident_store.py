@@ -1,64 +1,107 @@
-"""Stored incidents that absorb corrections, late reports and withdrawals: the current table and its full history."""
+"""Stored incidents that absorb corrections, late reports and withdrawals: the current table and its full history.
+
+Both are laid out by ranges of ids. A batch of updates reads only the ranges that it hits and writes only the versions
+that it changes, however many years those are spread over.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.analysis.changes import VERSION_KEY, as_versions, first_history, incident_changes, version_history
-from curbline.operators.joins import broadcast_if_small
+from curbline.operators.joins import rows_per_task
 from curbline.sources.schemas import INCIDENT_UPDATES, INCIDENTS
-from curbline.sources.scratch import materialize, materialize_measured
+from curbline.sources.scratch import materialize
 from curbline.sources.versioned_table import VersionedTable
 
 
-class IncidentStore:
-    """The winning version of every incident, by year of date.
+class _ByIdRange:
+    """A table of incident versions, made from a snapshot."""
+
+    _key: Sequence[str]
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self.table = VersionedTable(spark, path, self._key, partition="0")
+
+    def compact(self) -> None:
+        """Fold all updates so far into the stored ranges. It changes no answer and can run at any quiet time."""
+        self.table.compact()
+
+    def _start_from(self, versions: DataFrame) -> None:
+        if self.table.exists():
+            return
+        spark = versions.sparkSession
+        rows, least, greatest = versions.selectExpr("count(*)", "min(incident_id)", "max(incident_id)").first()
+        ranges = max(math.ceil(rows / rows_per_task(spark)), 1)
+        width = min(max(((greatest or 0) - (least or 0)) // ranges + 1, rows_per_task(spark)), 2**62)
+        # Later ids get ranges of their own. Wrapping around bounds their number whatever ids come.
+        self.table = VersionedTable(spark, self._path, self._key, f"pmod(incident_id DIV {width}L, {64 * ranges})")
+        self.table.overwrite(versions)
+
+
+class IncidentStore(_ByIdRange):
+    """The winning version of every incident, with all its `columns` or only those that a job needs.
 
     A withdrawal is kept as a marker, so that an older update that arrives after it cannot bring the incident back.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, key=["incident_id"], partition="coalesce(year(date), 0)")
+    _key = ("incident_id",)
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = INCIDENTS.names) -> None:
+        super().__init__(spark, path)
+        self._columns = list(columns)
+        self._stored_columns = list(dict.fromkeys([*VERSION_KEY, "withdrawn", *columns]))
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store the snapshot, unless the store already has contents."""
-        if not self._table.exists():
-            self._table.overwrite(as_versions(snapshot))
+        self._start_from(as_versions(snapshot).select(self._stored_columns))
+
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """The versions that would start (`weight` 1) and stop (-1) being current if the updates were merged."""
+        return incident_changes(self.table.lookup(updates, self._key), updates.select(self._stored_columns))
 
     def merge(self, updates: DataFrame) -> None:
-        """Insert, replace and delete incidents, all at once or not at all. Only the years concerned are rewritten."""
-        self._table.merge(incident_changes(self._table.read().select(*VERSION_KEY, "date"), updates))
+        """Insert, replace and delete incidents, all at once or not at all."""
+        self.table.merge(self.changes(updates).where("weight = 1"))
 
     def current(self) -> DataFrame:
-        return self._table.read().where("NOT withdrawn").select(INCIDENTS.names)
+        return self.table.read().where("NOT withdrawn").select(self._columns)
 
 
-class IncidentHistory:
+class IncidentHistory(_ByIdRange):
     """Every version of every incident with its period of validity, so that past figures can be reproduced."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, key=["incident_id", "version_no"], partition="year(updated_on)")
+    _key = ("incident_id", "version_no")
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store the snapshot's rows as first versions, unless the history already has contents."""
-        if not self._table.exists():
-            self._table.overwrite(first_history(snapshot))
+        self._start_from(first_history(snapshot))
 
     def record(self, updates: DataFrame) -> None:
         """Add the updates not yet recorded, stale ones too, and renumber the versions of the incidents concerned."""
-        ids, size = materialize_measured(updates.select("incident_id").distinct())
-        before = materialize(self._table.read().join(broadcast_if_small(ids, size["rows"]), "incident_id", "left_semi"))
+        before = materialize(self.table.lookup(updates, ["incident_id"]))
         after = version_history(before.select(INCIDENT_UPDATES.names).unionByName(updates))
-        self._table.merge(after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1))))
+        self.table.merge(after.subtract(before.select(after.columns)).withColumn("weight", F.lit(1)))
 
     def versions(self) -> DataFrame:
-        return self._table.read().withColumn("valid_from", F.col("updated_on"))
+        return self.table.read().withColumn("valid_from", F.col("updated_on"))
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The snapshot as it stood at a wall-clock moment."""
         then = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
         valid = f"updated_on <= {then} AND (valid_to IS NULL OR valid_to > {then})"
-        return self._table.read().where(f"{valid} AND NOT withdrawn").select(INCIDENTS.names)
+        return self.table.read().where(f"{valid} AND NOT withdrawn").select(INCIDENTS.names)
+
+    def at_end_of(self, days: Collection[date]) -> DataFrame:
+        """Each version that stood at the midnight ending any of the days, once, with those days as `as_of_days`."""
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
+        stands = "CAST(updated_on AS DATE) <= day AND (valid_to IS NULL OR CAST(valid_to AS DATE) > day)"
+        stood = f"filter(CAST(array({listed}) AS ARRAY<DATE>), day -> {stands}) AS as_of_days"
+        versions = self.table.read().where("NOT withdrawn")
+        return versions.selectExpr(*INCIDENTS.names, stood).where("size(as_of_days) > 0")

@@ -7,29 +7,32 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analysis.changes import as_versions, incident_changes
-from curbline.analysis.facts import FactBuilder, on_segments
+from curbline.analysis.facts import FactBuilder
 from curbline.analysis.offenses import classified_incidents
-from curbline.analysis.summaries import street_count_measures
+from curbline.analysis.summaries import counted_rows, street_count_measures
 from curbline.functions.aggregates import sums
+from curbline.jobs.incident_store import IncidentStore
 from curbline.settings import DEFAULTS, Settings
-from curbline.sources.scratch import materialize_measured
-from curbline.sources.versioned_table import VersionedTable
+from curbline.sources.schemas import INCIDENTS
+from curbline.sources.versioned_table import CountTable, VersionedTable
 
 _ROW_COUNT = "counted_rows"
+_CLASSIFIED_BY = ("date", "primary_type", "description", "arrest", "domestic")
 
 
 class MaintainedCounts:
     """Sums by group over a snapshot and all updates applied to it since.
 
-    Applying updates has two steps. First the versions that start or stop being current are logged as a numbered
-    change set. Then the counts take in the change sets that they haven't seen. Each step is all-or-nothing and a
-    repeated update makes no change set, so a stop at any moment neither loses nor doubles anything.
+    The versions that start or stop being current are first stored as a numbered change set. Then the table of current
+    versions and the counts each take it in. Every step is all-or-nothing and a repeated update makes no change, so a
+    stop at any moment neither loses nor doubles anything. No step reads the counts or rewrites a stored row.
 
     Args:
-        snapshot: The starting incidents; the same ones whenever `path` is opened. They are read, never copied.
+        snapshot: The starting incidents. They are read only when `path` is first opened.
+        columns: The incident columns that the counts depend on. No others are stored.
         to_rows: Turns incidents into the rows that are counted, keeping their `weight` column.
-        key: The grouping columns, among them `year`.
+        key: The grouping columns.
+        partition: SQL for the integer period of a group.
         measures: Each count's name and the SQL for what a row adds to it.
     """
 
@@ -37,38 +40,45 @@ class MaintainedCounts:
         self,
         path: str,
         snapshot: DataFrame,
+        columns: Sequence[str],
         to_rows: Callable[[DataFrame], DataFrame],
         key: Sequence[str],
+        partition: str,
         measures: Mapping[str, str],
     ) -> None:
         spark = snapshot.sparkSession
-        self._snapshot, self._to_rows, self._key, self._measures = snapshot, to_rows, key, measures
-        self._log = VersionedTable(spark, f"{path}/changes", ["change_set", "incident_id", "weight"], "change_set")
-        self._counts = VersionedTable(spark, f"{path}/counts", key, "year")
+        self._to_rows, self._key, self._measures = to_rows, key, measures
+        self._latest_changes = VersionedTable(spark, f"{path}/changes", ["incident_id", "weight"], "0")
+        self._store = IncidentStore(spark, f"{path}/incidents", columns)
+        self._counts = CountTable(spark, f"{path}/counts", key, partition, _ROW_COUNT)
+        self._store.start_from(snapshot)
         if not self._counts.exists():
             self._counts.overwrite(self._count(snapshot.withColumn("weight", F.lit(1))))
 
     def apply(self, updates: DataFrame) -> None:
-        self._log_changes(updates)
-        if unseen := range(self._counts.position + 1, self._log.position + 1):
-            self._counts.add(self._count(self._log.read(unseen).where("NOT withdrawn")), _ROW_COUNT, self._log.position)
+        self._take_in_changes()
+        self._latest_changes.overwrite(self._store.changes(updates), self._latest_changes.position + 1)
+        self._take_in_changes()
 
     def read(self) -> DataFrame:
         """The groups that have at least one row, even if all their counts are 0."""
         return self._counts.read().drop(_ROW_COUNT)
 
-    def _log_changes(self, updates: DataFrame) -> None:
-        known = as_versions(self._snapshot)
-        if self._log.exists():
-            known = known.unionByName(self._log.read().where("weight = 1").select(known.columns))
-        changes, size = materialize_measured(incident_changes(known, updates))
-        if size["rows"]:
-            change_set = self._log.position + 1
-            self._log.overwrite(changes.withColumn("change_set", F.lit(change_set)), [change_set], change_set)
+    def compact(self, min_patches: int = 1) -> None:
+        self._store.table.compact(min_patches)
+        self._counts.compact(min_patches)
 
-    def _count(self, signed_incidents: DataFrame) -> DataFrame:
+    def _take_in_changes(self) -> None:
+        change_set = self._latest_changes.position
+        if self._store.table.position < change_set:
+            self._store.table.merge(self._latest_changes.read().where("weight = 1"), change_set)
+        if self._counts.position < change_set:
+            self._counts.add(self._count(self._latest_changes.read().where("NOT withdrawn")), change_set)
+
+    def _count(self, signed: DataFrame) -> DataFrame:
+        unstored = {each.name: F.lit(None).cast(each.dataType) for each in INCIDENTS if each.name not in signed.columns}
         weighted = {name: f"weight * ({term})" for name, term in {**self._measures, _ROW_COUNT: "1"}.items()}
-        return self._to_rows(signed_incidents).groupBy(*self._key).agg(*sums(weighted))
+        return self._to_rows(signed.withColumns(unstored)).groupBy(*self._key).agg(*sums(weighted))
 
 
 def street_month_counts(path: str, snapshot: DataFrame, builder: FactBuilder) -> MaintainedCounts:
@@ -76,8 +86,10 @@ def street_month_counts(path: str, snapshot: DataFrame, builder: FactBuilder) ->
     return MaintainedCounts(
         path,
         snapshot,
-        to_rows=lambda incidents: on_segments(builder.build(incidents, keep=["weight"])),
+        columns=[*_CLASSIFIED_BY, "case_number", "community_area", "longitude", "latitude"],
+        to_rows=lambda incidents: counted_rows(builder.build(incidents, keep=["weight"])),
         key=["trans_id", "year_month", "year"],
+        partition="int(replace(year_month, '-'))",
         measures=street_count_measures("monthly", builder.settings),
     )
 
@@ -87,8 +99,10 @@ def district_year_counts(path: str, snapshot: DataFrame, settings: Settings = DE
     return MaintainedCounts(
         path,
         snapshot,
+        columns=[*_CLASSIFIED_BY, "district"],
         to_rows=lambda incidents: classified_incidents(incidents, settings).where("district IS NOT NULL"),
         key=["district", "year"],
+        partition="year",
         measures={
             "incident_count": "1",
             "violent_count": "is_violent",

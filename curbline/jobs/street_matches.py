@@ -17,7 +17,7 @@ from curbline.sources.versioned_table import VersionedTable
 _SITE = [*SITE_KEY, "x", "y", "copies"]
 _MATCH_KEY = [*SITE_KEY, "street_id"]
 
-# Matches are stored by squares of 50 km, so that local roadworks rewrite local files.
+# Matches are stored by squares of 50 km, so that local roadworks patch only local ones.
 _MAP_SHEET = "int(1000 * floor(y / 50000) + floor(x / 50000))"
 
 
@@ -78,7 +78,7 @@ class StreetMatches:
 
     def _per_incident(self, incidents: DataFrame, per_site: DataFrame) -> DataFrame:
         sited = dated_incidents(incidents, self._settings).select("incident_id", *SITE_KEY)
-        return join_back(sited, per_site, SITE_KEY, "incident_id").drop(*SITE_KEY)
+        return join_back(sited, per_site, SITE_KEY, "incident_id", partial=True).drop(*SITE_KEY)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

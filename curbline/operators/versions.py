@@ -11,7 +11,7 @@ from curbline.operators.joins import broadcast_if_small
 from curbline.sources.scratch import materialize_measured
 
 
-def latest_versions(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_versions(versions: DataFrame, key: str | list[str], order: Sequence[str]) -> DataFrame:
     """The last version of each key by the `order` columns, in which null comes first."""
     latest = F.max_by(F.struct(*versions.columns), F.struct(*order))
     return versions.groupBy(key).agg(latest.alias("latest")).select("latest.*")

@@ -1,23 +1,27 @@
-"""Parquet tables that are updated from their own contents.
+"""Parquet tables that are updated from their own contents, at a cost that follows the update and not the table.
 
-Overwriting such a table in place would lose data if the job stopped halfway. Here an update writes the partitions
-it changes to a new folder, and then takes effect all at once through a small numbered file that says which folder
-holds each partition. Nothing is ever deleted, so running readers keep a consistent view.
+An update writes only the rows that it changes, as a patch in a new folder, and then takes effect all at once through a
+small numbered file that lists the folders in use. Reading applies the patches, and `compact` folds them in. Nothing is
+ever deleted, so running readers keep a consistent view.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.aggregates import totals_of
 from curbline.operators.joins import broadcast_if_small, variable_bytes_sql
+from curbline.operators.versions import latest_versions
 from curbline.sources.filesystem import SharedPath
+from curbline.sources.schemas import INT, schema_of
 from curbline.sources.scratch import materialize_measured
 from curbline.sources.tables import SourceError, empty_table
 
@@ -31,96 +35,129 @@ class VersionedTable:
 
     Args:
         key: Columns that identify a row. They must not be null.
-        partition: SQL for the integer, never null, that names a row's partition.
-
-    Attributes:
-        position: How far into its feed (a batch id, a change-set number) the table is; -1 at first. It is stored
-            with each update, which lets a restarted job tell what has already been applied.
+        partition: SQL for the integer, never null, that names a row's partition. It must be the same for all rows that
+            ever have one key. A table that exists keeps the one it was made with.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition: str) -> None:
-        self._spark, self._path, self._key, self._partition = spark, path, list(key), partition
+        self._spark, self._path, self._key = spark, path, list(key)
         versions = SharedPath(spark, f"{path}/versions").names()
         self._version = int(versions[-1].removesuffix(".json")) if versions else -1
-        state = json.loads(self._version_file(self._version).read_text()) if versions else {}
-        self._schema = StructType.fromJson(state["schema"]) if state else None
-        self._folders = {int(partition): folder for partition, folder in state.get("folders", {}).items()}
-        self.position: int = state.get("position", -1)
+        self._state: dict[str, Any] = {"partition": partition, "position": -1, "base": [], "patches": []}
+        if versions:
+            self._state = json.loads(self._version_file(self._version).read_text())
+
+    @property
+    def position(self) -> int:
+        """How far into its feed (a batch id, a change-set number) the table is; -1 at first.
+
+        It is stored with each update, which lets a restarted job tell what has already been applied.
+        """
+        return self._state["position"]
 
     def exists(self) -> bool:
-        return self._schema is not None
+        return self._version >= 0
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or only the given partitions."""
-        if self._schema is None:
+    def read(self, partitions: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The whole table or the given partitions, and of those all rows or the ones that match a row of `keys`."""
+        if not self.exists():
             raise SourceError(f"no table has been stored at {self._path}")
-        folders = [
-            f"{self._path}/{folder}"
-            for partition, folder in sorted(self._folders.items())
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def overwrite(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, position: int | None = None
-    ) -> None:
-        """Make `rows` the contents of the given partitions, or of the whole table."""
-        data = f"data/{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PARTITION, F.expr(self._partition))
-        labelled.write.parquet(f"{self._path}/{data}", partitionBy=_PARTITION)
-        written = {
-            int(name.removeprefix(f"{_PARTITION}=")): f"{data}/{name}"
-            for name in SharedPath(self._spark, f"{self._path}/{data}").names()
-        }
-        kept = {} if partitions is None else {p: folder for p, folder in self._folders.items() if p not in partitions}
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows fall in partitions {strays}, which were not to be overwritten")
-
-        state = {
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | written,
-            "position": self.position if position is None else position,
-        }
-        self._version_file(self._version + 1).create_text(json.dumps(state))
-        self._version += 1
-        self._schema, self._folders, self.position = rows.schema, state["folders"], state["position"]
+        schema = StructType.fromJson(self._state["schema"])
+        base = self._scan(_narrowed(self._state["base"], partitions), schema, keys)
+        if not (patches := _narrowed(self._state["patches"], partitions)):
+            return base
+        changes = self._scan(patches, StructType([*schema, *schema_of(weight=INT, version=INT)]), keys)
+        size = (sum(patch[measure] for patch in patches) for measure in ("rows", "key_bytes"))
+        return self._patched(base, changes, broadcast_if_small(changes.select(self._key), *size)).select(schema.names)
+
+    def lookup(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that agree with a probe in the key columns `on`, read only from the partitions of the probes."""
+        wanted, seen = materialize_measured(
+            probes.selectExpr(*on, f"{self._state['partition']} AS {_PARTITION}").distinct(),
+            partitions=f"collect_set({_PARTITION})",
+            key_bytes=variable_bytes_sql(probes.select(*on)),
+        )
+        return self.read(seen["partitions"], broadcast_if_small(wanted.select(*on), seen["rows"], seen["key_bytes"]))
 
-    def merge(self, changes: DataFrame, position: int | None = None) -> None:
-        """Delete the stored rows that come with `weight` -1, and insert or replace those that come with 1.
+    def overwrite(self, rows: DataFrame, position: int | None = None) -> None:
+        """Make `rows` the contents of the table."""
+        self._commit(position, schema=rows.schema.jsonValue(), base=[self._write(rows)], patches=[])
 
-        Only partitions that `changes` mention are rewritten, and they are not shuffled unless the changes are many.
-        """
-        changes, size = materialize_measured(
-            changes,
-            partitions=f"collect_set({self._partition})",
-            key_bytes=variable_bytes_sql(changes.select(self._key)),
-        )
-        rows = changes.where("weight > 0").drop("weight")
-        if self.exists():
-            changed_keys = broadcast_if_small(changes.select(self._key), size["rows"], size["key_bytes"])
-            untouched = self.read(size["partitions"]).join(changed_keys, self._key, "left_anti")
-            rows = untouched.unionByName(rows).select(self._schema.names)
-        self.overwrite(rows, size["partitions"], position)
-
-    def add(self, deltas: DataFrame, row_count: str, position: int) -> None:
-        """Add `deltas` to a table of counts, dropping the groups whose `row_count` column comes to 0."""
-        rows, size = materialize_measured(deltas, partitions=f"collect_set({self._partition})")
-        if self.exists():
-            rows = self.read(size["partitions"]).unionByName(rows)
-        totals = rows.groupBy(self._key).agg(*totals_of(rows.drop(*self._key).columns))
-        self.overwrite(totals.where(f"{row_count} != 0"), size["partitions"], position)
+    def merge(self, changes: DataFrame, position: int | None = None) -> None:
+        """Delete the stored rows that come with `weight` -1 only, and insert or replace those that come with 1."""
+        schema = self._state.get("schema") or changes.drop("weight").schema.jsonValue()
+        patch = self._write(changes.withColumn("version", F.lit(self._version + 1)))
+        self._commit(position, schema=schema, patches=_narrowed([*self._state["patches"], patch], None))
+
+    def compact(self, min_patches: int = 1) -> None:
+        """Rewrite the partitions that have at least so many patches, which makes them cheaper to read."""
+        patched = Counter(partition for patch in self._state["patches"] for partition in patch["partitions"])
+        if due := {partition for partition, patches in patched.items() if patches >= min_patches}:
+            others = patched.keys() | {partition for files in self._state["base"] for partition in files["partitions"]}
+            base, patches = (_narrowed(self._state[layer], others - due) for layer in ("base", "patches"))
+            self._commit(None, base=[*base, self._write(self.read(due))], patches=patches)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version doesn't use, for a retention job to remove while no update is running."""
         stored = (
-            f"data/{update}/{partition}"
+            f"{self._path}/data/{update}/{partition}"
             for update in SharedPath(self._spark, f"{self._path}/data").names()
             for partition in SharedPath(self._spark, f"{self._path}/data/{update}").names()
         )
-        in_use = set(self._folders.values())
-        return [f"{self._path}/{folder}" for folder in stored if folder not in in_use]
+        in_use = set(self._folders([*self._state["base"], *self._state["patches"]]))
+        return [folder for folder in stored if folder not in in_use]
+
+    def _patched(self, base: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        standing = latest_versions(changes, self._key, ["version", "weight"]).where("weight > 0")
+        return base.join(changed_keys, self._key, "left_anti").unionByName(standing.select(base.columns))
+
+    def _folders(self, writes: Sequence[dict]) -> list[str]:
+        return [f"{self._path}/{each['folder']}/{_PARTITION}={part}" for each in writes for part in each["partitions"]]
+
+    def _scan(self, writes: Sequence[dict], schema: StructType, keys: DataFrame | None) -> DataFrame:
+        if not writes:
+            return empty_table(self._spark, schema)
+        rows = self._spark.read.schema(schema).parquet(*self._folders(writes))
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(schema.names)
+
+    def _write(self, rows: DataFrame) -> dict[str, Any]:
+        folder, size = f"data/{uuid.uuid4().hex}", Observation()
+        measures = F.count("*").alias("rows"), F.expr(variable_bytes_sql(rows.select(self._key))).alias("key_bytes")
+        labelled = rows.withColumn(_PARTITION, F.expr(self._state["partition"])).hint("rebalance", _PARTITION)
+        labelled.observe(size, *measures).write.parquet(f"{self._path}/{folder}", partitionBy=_PARTITION)
+        names = SharedPath(self._spark, f"{self._path}/{folder}").names()
+        return {"folder": folder, "partitions": [int(name.partition("=")[2]) for name in names], **size.get}
+
+    def _commit(self, position: int | None, **changes: Any) -> None:
+        state = {**self._state, **changes, "position": self.position if position is None else position}
+        self._version_file(self._version + 1).create_text(json.dumps(state))
+        self._version, self._state = self._version + 1, state
 
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/versions/{version:010d}.json")
+
+
+class CountTable(VersionedTable):
+    """A table whose other columns are counts, and whose patches add to them. Adding reads nothing.
+
+    A group disappears when its `row_count` column comes to 0.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition: str, row_count: str) -> None:
+        super().__init__(spark, path, key, partition)
+        self._row_count = row_count
+
+    def add(self, deltas: DataFrame, position: int) -> None:
+        self.merge(deltas.withColumn("weight", F.lit(1)), position)
+
+    def _patched(self, base: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        parts = base.join(changed_keys, self._key, "left_semi").unionByName(changes.select(base.columns))
+        totals = parts.groupBy(self._key).agg(*totals_of(base.drop(*self._key).columns))
+        return base.join(changed_keys, self._key, "left_anti").unionByName(totals.where(f"{self._row_count} != 0"))
+
+
+def _narrowed(writes: Sequence[dict], partitions: Collection[int] | None) -> list[dict]:
+    """Each write with only the given partitions, or all, leaving out the writes that then have none."""
+    wanted = None if partitions is None else set(partitions)
+    kept = ({**each, "partitions": [p for p in each["partitions"] if wanted is None or p in wanted]} for each in writes)
+    return [each for each in kept if each["partitions"]]

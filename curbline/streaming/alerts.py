@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,44 +12,60 @@ from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import day_number
 from curbline.functions.text import cleaned
 from curbline.settings import DEFAULTS, Settings
-from curbline.sources.versioned_table import VersionedTable
-from curbline.streaming.job import StreamJob
+from curbline.sources.scratch import materialize
+from curbline.sources.versioned_table import CountTable, VersionedTable
+from curbline.streaming.job import MAX_PATCHES, StreamJob, by_period_and_bucket
+
+_PERIOD_DAYS = 91
+_BEAT_COUNTS = {"violent_count": "1", "gun_count": "is_gun", "arrest_count": "is_arrest"}
 
 
 class BeatAlertStream(StreamJob):
     """Keeps a row for every beat and span of `days` calendar days with at least `min_incidents` violent incidents.
 
-    A span starts on every day. The counts live in Spark's state store, which reports only those that a batch raised.
+    A span starts on every day. Only one count per beat and day is stored, and a batch adds up the spans it falls in.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, days: int = 7, min_incidents: int = 3
     ) -> None:
         super().__init__(spark, path, settings)
         self._days, self._min_incidents = days, min_incidents
-        self._alerts = VersionedTable(spark, f"{path}/alerts", key=["beat", "first_day"], partition="year(first_day)")
+        by_day, by_first_day = (by_period_and_bucket(spark, day, "beat", _PERIOD_DAYS) for day in ("day", "first_day"))
+        self._daily = CountTable(spark, f"{path}/days", ["beat", "day"], by_day, row_count="violent_count")
+        self._alerts = VersionedTable(spark, f"{path}/alerts", ["beat", "first_day"], by_first_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            classified_incidents(stream, self.settings)
-            .where("is_violent = 1 AND beat IS NOT NULL")
-            .selectExpr("*", f"explode(sequence(0, {self._days - 1})) AS days_back")
-            .groupBy("beat", F.expr("date_sub(CAST(date AS DATE), days_back) AS first_day"))
-            .agg(*sums({"violent_count": "1", "gun_count": "is_gun", "arrest_count": "is_arrest"}))
-            .where(f"violent_count >= {self._min_incidents}")
-        )
+        violent = classified_incidents(stream, self.settings).where("is_violent = 1 AND beat IS NOT NULL")
+        return violent.selectExpr("beat", "CAST(date AS DATE) AS day", "is_gun", "is_arrest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._alerts.merge(batch.withColumn("weight", F.lit(1)), batch_id)
+        if batch_id > self._daily.position:
+            self._daily.add(batch.groupBy("beat", "day").agg(*sums(_BEAT_COUNTS)), batch_id)
+        if batch_id > self._alerts.position:
+            self._alerts.merge(self._raised(batch.select("beat", "day").distinct()), batch_id)
+        self._daily.compact(MAX_PATCHES)
+        self._alerts.compact(MAX_PATCHES)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _raised(self, beat_days: DataFrame) -> DataFrame:
+        reach = self._days - 1
+        in_spans = f"explode(sequence(date_sub(day, {reach}), day)) AS first_day"
+        nearby = f"explode(sequence(date_sub(day, {reach}), date_add(day, {reach}))) AS day"
+        return (
+            self._daily.lookup(beat_days.selectExpr("beat", nearby), ["beat", "day"])
+            .selectExpr("*", in_spans)
+            .groupBy("beat", "first_day")
+            .agg(*totals_of(_BEAT_COUNTS), F.lit(1).alias("weight"))
+            .where(f"violent_count >= {self._min_incidents}")
+            .join(beat_days.selectExpr("beat", in_spans), ["beat", "first_day"], "left_semi")
+        )
+
 
-def joined_episodes(spans: DataFrame, max_gap_hours: int) -> DataFrame:
-    """Join each block's spans (`first_date` to `last_date`, with counts) that are at most the gap apart.
+def joined_episodes(spans: DataFrame, max_gap_hours: int, by: Sequence[str] = ("block",)) -> DataFrame:
+    """Join each group's spans (`first_date` to `last_date`, with counts) that are at most the gap apart.
 
     Spans that start on the same day are joined first, so even the busiest block brings at most one row per day to
     the window. The gap must therefore be a day or more.
@@ -59,14 +77,14 @@ def joined_episodes(spans: DataFrame, max_gap_hours: int) -> DataFrame:
         F.max("last_date").alias("last_date"),
         *totals_of(("incident_count", "violent_count")),
     ]
-    in_order = Window.partitionBy("block").orderBy("first_date")
+    in_order = Window.partitionBy(*by).orderBy("first_date")
     starts_anew = F.expr(f"IF(first_date <= reached + INTERVAL {max_gap_hours} HOURS, 0, 1)")
     return (
-        spans.groupBy("block", day_number("first_date"))
+        spans.groupBy(*by, day_number("first_date"))
         .agg(*joined)
         .withColumn("reached", F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("episode", F.sum(starts_anew).over(in_order))
-        .groupBy("block", "episode")
+        .groupBy(*by, "episode")
         .agg(*joined)
         .drop("episode")
     )
@@ -76,12 +94,14 @@ class BlockEpisodeStream(StreamJob):
     """Keeps the runs of gun incidents on one block with at most `max_gap_hours` between one and the next.
 
     Lone incidents are stored as well, because a late record may turn them into an episode or bridge two episodes.
+    An episode is stored as one piece per period, so that a batch needs no period but those of its own incidents.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, max_gap_hours: int = 72) -> None:
         super().__init__(spark, path, settings)
         self._max_gap_hours = max_gap_hours
-        self._episodes = VersionedTable(spark, f"{path}/episodes", ["block", "first_date"], "year(first_date)")
+        partition = by_period_and_bucket(spark, "first_date", "block", _PERIOD_DAYS)
+        self._episodes = VersionedTable(spark, f"{path}/episodes", ["block", "period", "first_date"], partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -91,19 +111,22 @@ class BlockEpisodeStream(StreamJob):
             .selectExpr(
                 "block", "date AS first_date", "date AS last_date", "1 AS incident_count", "is_violent AS violent_count"
             )
+            .withColumn("period", F.floor(day_number("first_date") / _PERIOD_DAYS))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._episodes.position:
             return
+        piece = ["block", "period"]
         if not self._episodes.exists():
-            self._episodes.overwrite(joined_episodes(batch, self._max_gap_hours), position=batch_id)
+            self._episodes.overwrite(joined_episodes(batch, self._max_gap_hours, piece), position=batch_id)
             return
-        before = self._episodes.read().join(batch.select("block").distinct(), "block", "left_semi")
-        after = joined_episodes(before.unionByName(batch), self._max_gap_hours)
+        before = materialize(self._episodes.lookup(batch, piece))
+        after = joined_episodes(before.unionByName(batch), self._max_gap_hours, piece)
         signed = after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1)))
         changed = signed.groupBy(after.columns).agg(F.sum("weight").alias("weight")).where("weight != 0")
         self._episodes.merge(changed, batch_id)
+        self._episodes.compact(MAX_PATCHES)
 
     def result(self) -> DataFrame:
-        return self._episodes.read().where("incident_count > 1")
+        return joined_episodes(self._episodes.read(), self._max_gap_hours).where("incident_count > 1")

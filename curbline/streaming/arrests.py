@@ -1,24 +1,23 @@
 """Linking bookings to incidents as both feeds arrive.
 
 Either side may come any time after the other, so Spark's stream-stream join would have to keep both feeds in its
-state store for ever. Here they are kept as Parquet by year instead, and a batch reads only the years it can match.
+state store for ever. Here they are kept as Parquet by period instead, and a batch reads only the periods it can match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.analysis.arrests import PROMPT_ARREST_DAYS, prompt_arrest_pairs, with_clean_case
-from curbline.operators.joins import broadcast_if_small, variable_bytes_sql
-from curbline.sources.filesystem import SharedPath
-from curbline.sources.schemas import ID, INT, TEXT, TIME, schema_of
-from curbline.sources.scratch import materialize, materialize_measured
-from curbline.sources.tables import empty_table, read_stored, replace_partitions
-from curbline.streaming.job import StreamJob
-
-_RECORD_KEY = ["feed", "record_id"]
-_RECORDS = schema_of(feed=TEXT, record_id=ID, case_number=TEXT, time=TIME, year=INT, batch=ID)
+from curbline.settings import DEFAULTS, Settings
+from curbline.sources.schemas import ID, TEXT, TIME, schema_of
+from curbline.sources.scratch import materialize
+from curbline.sources.tables import read_stored, replace_partitions
+from curbline.sources.versioned_table import VersionedTable
+from curbline.streaming.job import MAX_PATCHES, StreamJob, by_period_and_bucket
+
+_RECORD_KEY = ["case_number", "feed", "record_id"]
 _PAIRS = schema_of(incident_id=ID, arrest_id=ID, case_number=TEXT, date=TIME, arrest_date=TIME, wait_seconds=ID)
 
 
@@ -39,32 +38,34 @@ def _bookings(records: DataFrame) -> DataFrame:
 class ArrestMatchStream(StreamJob):
     """Stores each pair of `prompt_arrest_pairs` once, in the batch that brings the later of its two records."""
 
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, path, settings)
+        partition = by_period_and_bucket(spark, "time", "case_number", PROMPT_ARREST_DAYS)
+        self._records = VersionedTable(spark, f"{path}/records", _RECORD_KEY, partition)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = with_clean_case(stream).where("time IS NOT NULL")
         return usable.where(F.expr("feed = 'arrest'") | self.settings.years.holds("time"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        span = f"INTERVAL {PROMPT_ARREST_DAYS} DAYS"
-        farthest_partner = f"IF(feed = 'arrest', time - {span}, time + {span})"
-        arrived, size = materialize_measured(
-            batch.distinct().selectExpr("*", "year(time) AS year", f"{batch_id}L AS batch"),
-            years=f"array_union(collect_set(year), collect_set(year({farthest_partner})))",
-            variable_bytes=variable_bytes_sql(batch.select(_RECORD_KEY)),
-        )
-        earlier = self._records().where(F.col("year").isin(size["years"])).where(f"batch < {batch_id}")
-        arrived_keys = broadcast_if_small(arrived.select(_RECORD_KEY), size["rows"], size["variable_bytes"])
-        sent_before = earlier.join(arrived_keys, _RECORD_KEY, "left_semi")
-        new = materialize(arrived.join(sent_before, _RECORD_KEY, "left_anti"))
+        if batch_id <= self._records.position:
+            return
+        earlier = materialize(self._within_reach(batch))
+        new = materialize(batch.distinct().join(earlier, _RECORD_KEY, "left_anti"))
 
         of_new_incidents = prompt_arrest_pairs(_incidents(new), _bookings(new.unionByName(earlier)))
         pairs = of_new_incidents.union(prompt_arrest_pairs(_incidents(earlier), _bookings(new)))
         replace_partitions(pairs.withColumn("batch", F.lit(batch_id)), f"{self.path}/pairs", ["batch"])
-        replace_partitions(new, f"{self.path}/records", ["year", "batch"])
+        self._records.merge(new.withColumn("weight", F.lit(1)), batch_id)
+        self._records.compact(MAX_PATCHES)
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, f"{self.path}/pairs", _PAIRS)
 
-    def _records(self) -> DataFrame:
-        path = f"{self.path}/records"
-        stored = SharedPath(self.spark, path).exists()
-        return read_stored(self.spark, path, _RECORDS) if stored else empty_table(self.spark, _RECORDS)
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored records of the batch's cases, from the periods that can hold a partner or an earlier copy."""
+        if not self._records.exists():
+            return batch.limit(0)
+        span = f"INTERVAL {PROMPT_ARREST_DAYS} DAYS"
+        both_ends = f"explode(array(time, IF(feed = 'arrest', time - {span}, time + {span}))) AS time"
+        return self._records.lookup(batch.selectExpr("case_number", both_ends), ["case_number"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs.incremental import district_year_counts
 from curbline.settings import DEFAULTS, Settings
-from curbline.streaming.job import StreamJob
+from curbline.streaming.job import MAX_PATCHES, StreamJob
 
 
 class CorrectedTotalStream(StreamJob):
@@ -18,6 +18,7 @@ class CorrectedTotalStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.apply(batch)
+        self._counts.compact(MAX_PATCHES)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -1,4 +1,7 @@
-"""The fact table and the citywide monthly series, fed by a stream of incidents against a map that stands still."""
+"""The fact table and the citywide monthly series, fed by a stream of incidents against a map that stands still.
+
+The street index is stored once beside the checkpoint, and each batch reads only the tiles around its incidents.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from curbline.analysis.facts import FACT_SCHEMA, FactBuilder, on_segments
 from curbline.analysis.series import total_measures, with_arrest_rates
 from curbline.functions.aggregates import sums
 from curbline.sources.tables import read_stored, replace_partitions
-from curbline.sources.versioned_table import VersionedTable
-from curbline.streaming.job import StreamJob
+from curbline.sources.versioned_table import CountTable
+from curbline.streaming.job import MAX_PATCHES, StreamJob
 
 
 class FactStream(StreamJob):
@@ -18,7 +21,7 @@ class FactStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, builder: FactBuilder) -> None:
         super().__init__(spark, path, builder.settings)
-        self._builder = builder
+        self._builder = builder.with_map_at(f"{path}/map")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         facts = self._builder.build(batch).withColumn("batch", F.lit(batch_id))
@@ -33,14 +36,15 @@ class MonthlyTotalStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, builder: FactBuilder) -> None:
         super().__init__(spark, path, builder.settings)
-        self._builder = builder
-        self._totals = VersionedTable(spark, f"{path}/totals", key=["year_month", "year"], partition="0")
+        self._builder = builder.with_map_at(f"{path}/map")
+        self._totals = CountTable(spark, f"{path}/totals", ["year_month", "year"], "0", row_count="fact_rows")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self._totals.position:
             measures = sums({**total_measures(self.settings), "fact_rows": "1"})
             added = on_segments(self._builder.build(batch)).groupBy("year_month", "year").agg(*measures)
-            self._totals.add(added, "fact_rows", batch_id)
+            self._totals.add(added, batch_id)
+            self._totals.compact(MAX_PATCHES)
 
     def result(self) -> DataFrame:
         return with_arrest_rates(self._totals.read().drop("fact_rows"))

@@ -11,6 +11,16 @@ from pyspark.sql.types import StructType
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize, temporary_steps
 
+# A stream folds the patches of a partition in once it has so many, which bounds the files that a batch reads.
+MAX_PATCHES = 32
+_CORES_PER_BUCKET = 8
+
+
+def by_period_and_bucket(spark: SparkSession, day: str, key: str, period_days: int) -> str:
+    """SQL for a partition of stored state: a span of days and, on a larger cluster, one of many shares of the keys."""
+    buckets = max(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, 1)
+    return f"floor(unix_date(CAST({day} AS DATE)) / {period_days}) * {buckets} + pmod(xxhash64({key}), {buckets})"
+
 
 def arriving(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that are put into `folder`, as a stream."""
@@ -25,8 +35,6 @@ class StreamJob(ABC):
     overwrites what that batch wrote before or recognises the id and does nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.path = path
@@ -49,8 +57,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from curbline.sources.scratch import materialize, scratch_folder, temporary_steps
 from curbline.sources.tables import SourceError
-from curbline.sources.versioned_table import VersionedTable
+from curbline.sources.versioned_table import CountTable, VersionedTable
 from tests.helpers import frame, rows_of
 
 ROWS = "name string, year int, n long"
@@ -48,32 +48,38 @@ def reopen(spark, tmp_path):
     return open_table
 
 
-def test_a_merge_rewrites_only_its_partitions_and_leaves_old_readers_alone(spark, reopen):
+def test_a_merge_and_its_compaction_leave_other_partitions_and_old_readers_alone(spark, reopen):
     before = reopen()
     reopen().merge(frame(spark, f"{ROWS}, weight int", [("b", 2, 5, 1), ("d", 3, 1, -1), ("e", -4, 1, 1)]), position=7)
+    expected = [("a", 1, 1), ("b", 2, 5), ("c", 2, 1), ("e", -4, 1)]
+    assert rows_of(reopen().read()) == expected and not reopen().superseded_folders()
+
+    reopen().compact()
     after = reopen()
-    assert rows_of(after.read()) == [("a", 1, 1), ("b", 2, 5), ("c", 2, 1), ("e", -4, 1)]
+    assert rows_of(after.read()) == expected
     assert after.read([1]).inputFiles() == before.read([1]).inputFiles()
     assert (before.position, after.position) == (-1, 7)
-    assert [Path(folder).name for folder in after.superseded_folders()] == ["part=2", "part=3"]
+    assert {Path(folder).name for folder in after.superseded_folders()} == {"part=-4", "part=2", "part=3"}
     assert rows_of(before.read([3])) == [("d", 3, 1)]
 
 
-def test_adding_counts_drops_groups_that_come_to_nothing(spark, reopen):
-    reopen().add(frame(spark, ROWS, [("a", 1, -1), ("b", 2, 2), ("z", 2, 1)]), "n", position=0)
-    assert rows_of(reopen().read()) == [("b", 2, 3), ("c", 2, 1), ("d", 3, 1), ("z", 2, 1)]
+def test_adding_counts_drops_groups_that_come_to_nothing(spark, reopen, tmp_path):
+    counts = CountTable(spark, str(tmp_path), ["name", "year"], "year", row_count="n")
+    counts.add(frame(spark, ROWS, [("a", 1, -1), ("b", 2, 1)]), position=0)
+    counts.add(frame(spark, ROWS, [("b", 2, 1), ("z", 2, 1)]), position=1)
+    for min_patches in (3, 2, 1):
+        counts.compact(min_patches)
+        assert rows_of(counts.read()) == [("b", 2, 3), ("c", 2, 1), ("d", 3, 1), ("z", 2, 1)]
 
 
-def test_failed_stray_and_overtaken_updates_change_nothing(spark, reopen):
+def test_failed_and_overtaken_updates_change_nothing(spark, reopen):
     stale = reopen()
-    reopen().overwrite(frame(spark, ROWS, []), [3])
+    reopen().merge(frame(spark, f"{ROWS}, weight int", [("d", 3, 1, -1)]))
     expected = rows_of(reopen().read())
     with pytest.raises(FileExistsError):
         stale.overwrite(frame(spark, ROWS, []))
     with pytest.raises(PySparkException):
         reopen().overwrite(reopen().read().selectExpr("name", "year", "IF(year = 2, raise_error('lost'), n) AS n"))
-    with pytest.raises(ValueError, match="partitions"):
-        reopen().overwrite(frame(spark, ROWS, [("x", 2, 1)]), [1])
     assert rows_of(reopen().read()) == expected
 
 
