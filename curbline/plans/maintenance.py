@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analysis import changes
+from curbline.analysis import changes, series
 from curbline.jobs import fact_table
 from curbline.jobs.incident_store import IncidentHistory, IncidentStore
 from curbline.jobs.incremental import street_month_counts
@@ -15,6 +16,8 @@ from curbline.plans.inputs import fact_builder, output_folder
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.tables import read_tables
 
+AS_OF_DAYS = (date(2021, 3, 15), date(2026, 7, 1), date(2026, 7, 15))
+
 
 def _snapshot_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "incidents", "incident_updates")
@@ -29,18 +32,36 @@ def upsert_incident_updates(spark: SparkSession, data_dir: str, output: str | No
     return store.current()
 
 
-def incident_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every version of every incident with its period of validity, and return the main columns."""
+def _stored_history(spark: SparkSession, data_dir: str, output: str | None) -> IncidentHistory:
     incidents, updates = _snapshot_and_updates(spark, data_dir)
     history = IncidentHistory(spark, f"{output_folder(spark, output)}/incident_history")
     history.start_from(incidents)
     history.record(updates)
+    return history
+
+
+def incident_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every incident with its period of validity, and return the main columns."""
+    history = _stored_history(spark, data_dir, output)
     return history.versions().select(
         *("incident_id", "version_no", "update_id", "withdrawn", "valid_from", "valid_to", "is_current"),
         *("date", "primary_type", "description", "arrest", "community_area"),
     )
 
 
+def monthly_total_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    days: Collection[date] = AS_OF_DAYS,
+) -> DataFrame:
+    """Store the version history, and from it alone give the monthly series as it stood at the end of each day."""
+    standing = _stored_history(spark, data_dir, output).at_end_of(days)
+    facts = fact_builder(spark, data_dir, settings).build(standing, keep=["as_of_days"])
+    return series.monthly_totals(facts.selectExpr("*", "explode(as_of_days) AS as_of"), settings, by=["as_of"])
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents added, removed or changed between the snapshot and the one that the updates make of it."""
     incidents, updates = _snapshot_and_updates(spark, data_dir)

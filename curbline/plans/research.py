@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analysis import arrests, offenses, segments, summaries
+from curbline.analysis import arrests, effects, offenses, segments, summaries
 from curbline.plans.inputs import fact_rows, yearly_counts
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize
@@ -56,3 +56,13 @@ def time_to_arrest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def monthly_arrest_charges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly bookings by charge."""
     return arrests.monthly_arrest_charges(read_table(spark, data_dir, "arrests"), settings)
+
+
+def arrest_rate_decomposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of the change in the violent arrest rate is a changed mix of places and offenses, and how much not."""
+    return effects.arrest_rate_decomposition(fact_rows(spark, data_dir, settings), settings)
+
+
+def violence_after_gun_arrests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Violence on a segment after a gun-possession arrest, against equally violent segments that had none."""
+    return effects.violence_after_gun_arrests(fact_rows(spark, data_dir, settings))
