@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +45,11 @@ def _with_outline(features: DataFrame) -> DataFrame:
     )
 
 
-def community_areas(communities: DataFrame) -> DataFrame:
-    """Every community area with its number as the integer `community_area`, its name and its outline."""
-    area_number = whole_number("area_num_1").alias("community_area")
-    return _with_outline(communities.select("area_id", area_number, "community", "geometry"))
+def community_areas(communities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every area with its number as the integer `community_area`, its name, its outline and the columns to `keep`."""
+    area_number, kept = whole_number("area_num_1").alias("community_area"), F.struct(*keep).alias("kept")
+    outlined = _with_outline(communities.select("area_id", area_number, "community", "geometry", kept))
+    return outlined.select("*", "kept.*").drop("kept")
 
 
 def police_beats(features: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def community_by_polygon(incidents: DataFrame, areas: DataFrame, settings: Setti
         "CASE WHEN areas IS NULL THEN 'outside' WHEN reported = '' THEN 'unreported'"
         " WHEN best.differs THEN 'differs' ELSE 'agrees' END AS verdict",
     )
-    return join_back(incidents, verdicts, [*SITE_KEY, "reported"], "incident_id").drop(*SITE_KEY, "reported", "date")
+    judged = join_back(incidents, verdicts, [*SITE_KEY, "reported"], "incident_id", partial=True)
+    return judged.drop(*SITE_KEY, "reported", "date")
 
 
 def beat_summary(incidents: DataFrame, beats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ from curbline.analysis.arrests import with_clean_case
 from curbline.analysis.facts import named_areas, on_segments
 from curbline.analysis.locations import SITE_KEY, StreetMap, is_real_location, located_sites
 from curbline.analysis.offenses import classified_incidents
+from curbline.analysis.series import total_measures
 from curbline.functions.aggregates import sums, totals_of
 from curbline.functions.calendar import calendar_months_between, year_month
 from curbline.functions.offenses import classify
@@ -49,6 +50,16 @@ def tie_inflation(facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_coverage(facts: DataFrame, arrests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each month's published totals, how many incidents, streets and areas lie behind them, and its arrest records."""
+    behind = (F.count_distinct(f"{kind}_id").alias(f"{kind}_count") for kind in ("incident", "street", "area"))
+    months = on_segments(facts).groupBy("year_month").agg(*sums(total_measures(settings)), *behind)
+    booked = arrests.groupBy(year_month("arrest_date").alias("year_month")).agg(
+        F.count_distinct("arrest_id").alias("arrest_records")
+    )
+    return months.join(booked, "year_month", "left").fillna(0, ["arrest_records"])
+
+
 def incident_file_audit(download: Download, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every record of every incident file: bad, out of range or loaded, and then misfiled or repeated."""
     fate = F.coalesce("problem", F.when(settings.years.holds("date"), "loaded"), F.lit("out_of_range"))

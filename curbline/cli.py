@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from curbline.functions.calendar import YearRange
 from curbline.functions.projection import UtmZone
 from curbline.jobs import dashboard as daily
 from curbline.jobs import fact_table, loading
+from curbline.jobs.incident_store import IncidentHistory, IncidentStore
 from curbline.plans import audits, dashboard, estimates, maintenance, matching, research, spatial
 from curbline.plans.inputs import fact_builder
 from curbline.session import build_session
@@ -33,24 +35,37 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
-LOADABLE = ("incidents", "arrests", "streets", *loading.BOUNDARY_KINDS)
+STORES = {"incident_store": IncidentStore, "incident_history": IncidentHistory}
+LOADABLE = ("all", "incidents", "arrests", "streets", *loading.BOUNDARY_KINDS)
 STREAMS_WITH_TABLES = ("facts", "monthly_total", "corrected_totals")
 STREAMS = (*STREAMS_WITH_TABLES, "arrest_matches", "beat_alerts", "block_episodes")
 
 
+def _source_format(args: argparse.Namespace) -> loading.SourceFormat:
+    return loading.SourceFormat(dict(args.rename), args.derive_ids, args.one_per_line)
+
+
 def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    daily.run_daily(spark, args.source, args.output, settings, args.trial_rows)
+    limits = {"max_bad_share": args.max_bad_share, "trial_rows": args.trial_rows}
+    daily.run_daily(spark, args.source, args.output, settings, _source_format(args), args.run_day, **limits)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    if args.kind in loading.BOUNDARY_KINDS:
-        loading.load_boundaries(spark, args.source, args.output, args.kind, args.one_per_line)
+    source_format = _source_format(args)
+    if args.kind == "all":
+        sources = loading.read_sources(spark, args.source, source_format)
+        print(loading.store_sources(sources, args.output, settings.years))
+    elif args.kind in loading.BOUNDARY_KINDS:
+        loading.load_boundaries(spark, args.source, args.output, args.kind, source_format)
     elif args.kind == "streets":
-        loading.load_street_network(spark, args.source, args.output, settings, args.one_per_line)
+        loading.load_street_network(spark, args.source, args.output, settings, source_format)
     else:
         load = loading.load_incident_files if args.kind == "incidents" else loading.load_arrest_files
-        loaded = load(spark, args.source, args.output, settings)
-        print(f"{loaded.rows.count()} records loaded, {loaded.quarantine.count()} quarantined")
+        print(load(spark, args.source, args.output, settings, source_format).counts)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    STORES[args.kind](spark, args.store).compact()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -68,7 +83,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     query = QUERIES[args.name]
-    offered = {"settings": settings, "output": args.output}
+    offered = {"settings": settings, "output": args.output, "days": args.as_of or maintenance.AS_OF_DAYS}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.tables, **{name: value for name, value in offered.items() if name in accepted})
     if args.output:
@@ -100,7 +115,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 def _shared_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--first-year", type=int, default=DEFAULTS.years.first)
-    options.add_argument("--last-year", type=int, default=DEFAULTS.years.last)
+    options.add_argument("--last-year", type=int, help="by default the year of the run day")
+    options.add_argument("--run-day", type=date.fromisoformat, default=date.today(), help="by default today")
     options.add_argument("--utm-zone", type=int, default=DEFAULTS.zone.number)
     options.add_argument("--ties", choices=TIE_POLICIES, default=DEFAULTS.ties)
     options.add_argument("--gun-arrest-basis", choices=GUN_ARREST_BASES, default=DEFAULTS.gun_arrest_basis)
@@ -108,6 +124,18 @@ def _shared_options() -> argparse.ArgumentParser:
     return options
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    in_files, declared = text.rsplit("=", 1)
+    return in_files, declared
+
+
+def _add_format_options(command: argparse.ArgumentParser) -> None:
+    renaming = {"type": _renaming, "action": "append", "default": [], "metavar": "THEIRS=OURS"}
+    command.add_argument("--rename", help="a column that the files call otherwise, such as id=incident_id", **renaming)
+    command.add_argument("--derive-ids", action="store_true", help="the files have no ids; make them from the records")
+    command.add_argument("--one-per-line", action="store_true", help="the GeoJSON files hold one feature per line")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbline", description="Street-level analytics of police incident records.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,13 +150,19 @@ def _parser() -> argparse.ArgumentParser:
     run_daily = command("daily", _run_daily, "go from downloaded files to the fact table and the published CSV files")
     run_daily.add_argument("source", help="folder holding incidents/, arrests/, streets/ and communities/")
     run_daily.add_argument("output")
-    run_daily.add_argument("--trial-rows", type=int, help="use only so many incidents per year and so many streets")
+    run_daily.add_argument("--trial-rows", type=int, help="use only so many records per year and so many streets")
+    run_daily.add_argument("--max-bad-share", type=float, help="publish nothing if more of the records are bad")
+    _add_format_options(run_daily)
 
-    load = command("load", _load, "turn CSV or GeoJSON downloads into one Parquet table")
+    load = command("load", _load, "turn CSV or GeoJSON downloads into Parquet tables that all other commands can read")
     load.add_argument("kind", choices=LOADABLE)
     load.add_argument("source")
     load.add_argument("output")
-    load.add_argument("--one-per-line", action="store_true", help="the GeoJSON files hold one feature per line")
+    _add_format_options(load)
+
+    compact = command("compact", _compact, "fold the updates of a stored incident table or history into its files")
+    compact.add_argument("kind", choices=STORES)
+    compact.add_argument("store", help="its folder")
 
     backfill = command("backfill", _backfill, "build the fact table year by year, carrying on after a stop")
     backfill.add_argument("tables", help=tables_help)
@@ -145,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help=tables_help)
     query.add_argument("--output", help="folder for the result and for whatever the query stores")
+    query.add_argument("--as-of", type=date.fromisoformat, nargs="+", help="the days of monthly_total_as_of")
 
     stream = command("stream", _stream, "follow arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)
@@ -164,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "stream" and args.name in STREAMS_WITH_TABLES and not args.tables:
         parser.error(f"the stream {args.name} needs --tables")
     try:
-        years, zone = YearRange(args.first_year, args.last_year), UtmZone(args.utm_zone)
+        years, zone = YearRange(args.first_year, args.last_year or args.run_day.year), UtmZone(args.utm_zone)
     except ValueError as error:
         parser.error(str(error))
     settings = Settings(years=years, zone=zone, ties=args.ties, gun_arrest_basis=args.gun_arrest_basis)

@@ -4,10 +4,11 @@ WITH split AS (
            list_transform(
                regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
                lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
-           ) AS fields
+           ) AS fields,
+           regexp_full_match(csv_text, '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|),)*"([^"]|"")*') AS unclosed
     FROM incident_csv
 ), texts AS (
-    SELECT file_name, len(r.fields) != len(h.fields) AS misshapen,
+    SELECT file_name, r.unclosed OR len(r.fields) != len(h.fields) AS misshapen,
            r.fields[list_position(h.fields, 'incident_id')] AS incident_id,
            r.fields[list_position(h.fields, 'case_number')] AS case_number,
            r.fields[list_position(h.fields, 'date')] AS date,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from curbline.functions.calendar import YearRange
 from curbline.functions.offenses import OffenseRules
@@ -41,6 +41,10 @@ class Settings:
             known = tuple(GUN_ARREST_BASES)
             raise ValueError(f"gun_arrest_basis must be one of {known}, not {self.gun_arrest_basis!r}")
 
+    def through(self, last_year: int) -> Settings:
+        """The same settings with another last year."""
+        return replace(self, years=YearRange(self.years.first, last_year))
+
     @property
     def gun_arrest_column(self) -> str:
         return GUN_ARREST_BASES[self.gun_arrest_basis]

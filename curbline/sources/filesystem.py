@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,15 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -26,6 +32,18 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files_matching(self, pattern: str) -> list[SharedPath]:
+        """The files in and below this folder whose name fits a glob pattern, be they hidden or not."""
+        found, level = [], re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        while self._files.globStatus(self._new_path(f"{level}/*")):
+            found += [each for each in self._files.globStatus(self._new_path(f"{level}/{pattern}")) if each.isFile()]
+            level += "/*"
+        return [SharedPath(self._spark, each.getPath().toString()) for each in found]
+
+    def copy_to(self, path: str) -> None:
+        target, copy = SharedPath(self._spark, path), self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -55,5 +73,13 @@ class OwnFolder(SharedPath):
             raise FileExistsError(f"{path} already exists")
         self._files.mkdirs(self._path)
 
+    def hand_over(self, name: str, path: str) -> None:
+        """Make a file of this folder the new edition of the file at `path`, in one step where the store can."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._new_path(self._path, name), self._new_path(path), options)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

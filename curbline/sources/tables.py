@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.sources import schemas
+from curbline.sources.filesystem import SharedPath
 
 TABLE_SCHEMAS = {
     "incidents": schemas.INCIDENTS,
@@ -31,8 +33,27 @@ class SourceError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the source tables, which lie side by side in `data_dir` as `<name>.parquet` files or folders."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the source tables, which lie side by side in `data_dir` as `<name>.parquet` or as a loader stored them.
+
+    Raises `SourceError` if the table is missing or lacks a declared column.
+    """
+    schema = TABLE_SCHEMAS[name]
+    paths = [path for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}") if SharedPath(spark, path).exists()]
+    if not paths:
+        raise SourceError(f"{data_dir} has no table {name}")
+    try:
+        present = {column.lower() for column in spark.read.parquet(paths[0]).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A partitioned table without rows has no files, only the mark of a finished write.
+        if not SharedPath(spark, f"{paths[0]}/_SUCCESS").exists():
+            raise SourceError(f"{paths[0]} holds no Parquet files") from error
+        return empty_table(spark, schema)
+    if missing := [column for column in schema.names if column not in present]:
+        raise SourceError(f"{paths[0]} lacks the columns {', '.join(missing)}")
+    table = spark.read.schema(schema).parquet(paths[0])
+    return table.where("status = 'loaded'").select(schema.names) if "status" in table.columns else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,9 +1,57 @@
 """The command line, run in this process on the tests' session."""
 
+from datetime import date
+
 import pytest
 
 from curbline.cli import main
-from tests.helpers import GUN_POSSESSION, community, incident, rows_of, street, write_rows, write_tables
+from tests.helpers import (
+    GUN_POSSESSION,
+    ROBBERY,
+    community,
+    incident,
+    rows_of,
+    street,
+    write_csv,
+    write_geojson,
+    write_rows,
+    write_tables,
+)
+
+THIS_YEAR = date.today().year
+AS_THEY_COME = ["--derive-ids", "--rename=occurred_at=date"]
+
+
+@pytest.fixture
+def unkeyed(tmp_path):
+    """Downloads without ids: this January, three robberies of which two are identical, and one gun arrest."""
+
+    def without_id(row):
+        return {"occurred_at" if name == "date" else name: value for name, value in list(row.items())[1:]}
+
+    day = f"{THIS_YEAR}-01-03"
+    incidents = 2 * [incident(1, day, **ROBBERY)]
+    incidents += [incident(2, day, arrest=True, **ROBBERY), incident(3, day, arrest=True, **GUN_POSSESSION)]
+    write_csv(tmp_path / "source/incidents/a.csv", list(map(without_id, incidents)))
+    write_csv(tmp_path / "source/arrests/a.csv", [{"arrest_date": f"{day}T10:00:00"}])
+    write_geojson(tmp_path / "source/streets/a.geojson", [without_id(street(1))])
+    write_geojson(tmp_path / "source/communities/a.geojson", [without_id(community(1))])
+    return tmp_path / "source"
+
+
+def test_files_without_ids_go_through_load_to_a_query(spark, unkeyed, tmp_path, capsys):
+    for kind, table in (("incidents", "incidents"), ("streets", "streets"), ("community_area", "communities")):
+        assert main(["load", kind, str(unkeyed / table), str(tmp_path / "tables" / table), *AS_THEY_COME]) == 0
+    assert "4 records loaded, 0 quarantined, 0 out of range" in capsys.readouterr().out
+    assert main(["query", "monthly_total", str(tmp_path / "tables"), "--output", str(tmp_path)]) == 0
+    expected = (0, f"{THIS_YEAR}-01", THIS_YEAR, 3, 1, 1, 1, 33.33, 100.0)
+    assert rows_of(spark.read.parquet(str(tmp_path / "results/monthly_total"))) == [expected]
+
+
+def test_the_daily_run_reaches_the_current_year_by_default(spark, unkeyed, tmp_path):
+    assert main(["daily", str(unkeyed), str(tmp_path / "out"), *AS_THEY_COME]) == 0
+    published = (tmp_path / "out/published/yearly_total.csv").read_text()
+    assert published.splitlines()[1:] == [f"0,{THIS_YEAR},3,1,1,1,33.33,100.0"]
 
 
 def test_list_describes_every_query(capsys):

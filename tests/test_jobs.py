@@ -1,8 +1,6 @@
 """Batch jobs: what they store, what they leave alone, and how they recover from a stop."""
 
-import csv
-import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -14,8 +12,9 @@ from curbline.jobs.incremental import district_year_counts
 from curbline.jobs.street_matches import StreetMatches
 from curbline.plans import matching
 from curbline.plans.sql import definition
+from curbline.sources.filesystem import SharedPath
 from curbline.sources.tables import SourceError, read_table, read_tables
-from curbline.sources.versioned_table import VersionedTable
+from curbline.sources.versioned_table import CountTable
 from tests.helpers import (
     GUN_POSSESSION,
     ROBBERY,
@@ -30,6 +29,8 @@ from tests.helpers import (
     street,
     update,
     withdrawal,
+    write_csv,
+    write_geojson,
     write_tables,
 )
 
@@ -45,20 +46,6 @@ def files_of(folder):
     return {path.name for path in folder.glob("*.parquet")}
 
 
-def write_csv(path, rows):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="") as file:
-        writer = csv.DictWriter(file, list(rows[0]))
-        writer.writeheader()
-        writer.writerows(rows)
-
-
-def write_geojson(path, rows):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    features = [{"geometry": json.loads(row.pop("geometry")), "properties": row} for row in rows]
-    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}))
-
-
 @pytest.fixture
 def downloads(tmp_path):
     source = tmp_path / "source"
@@ -66,7 +53,7 @@ def downloads(tmp_path):
         rows = [incident(10 * year + n, f"{year}-02-03", arrest=n < 2, **ROBBERY) for n in range(3)]
         rows.append(incident(year, f"{year}-02-09", arrest=True, **GUN_POSSESSION))
         write_csv(source / f"incidents/{year}.csv", rows)
-    write_csv(source / "arrests/2020.csv", [{"arrest_id": 1, "arrest_date": "2020-02-03T10:00:00"}])
+    write_csv(source / "arrests/2020.csv", [{"arrest_id": n, "arrest_date": "2020-02-03T10:00:00"} for n in (2, 1)])
     write_geojson(source / "streets/streets.geojson", [street(1)])
     write_geojson(source / "communities/areas.geojson", [community(1)])
     return source
@@ -77,11 +64,10 @@ def test_the_daily_run_repairs_a_stopped_one(spark, downloads, tmp_path):
     with stopping(dashboard, "export_series", after_calls=2), pytest.raises(Stop):
         dashboard.run_daily(spark, str(downloads), str(output), FOUR_YEARS, trial_rows=1)
     assert fact_table.read_facts(spark, str(output / "facts")).count() == 4
+    assert rows_of(read_table(spark, str(output / "trial"), "arrests"), "arrest_id") == [(1,)]
 
     dashboard.run_daily(spark, str(downloads), str(output), FOUR_YEARS)
-    published = {name: list((output / "published" / name).glob("*.csv")) for name in dashboard.PUBLISHED_TABLES}
-    assert {name: len(files) for name, files in published.items()} == dict.fromkeys(published, 1)
-    assert {name: files[0].read_text().splitlines()[1] for name, files in published.items()} == {
+    assert {file.stem: file.read_text().splitlines()[1] for file in (output / "published").glob("[!.]*")} == {
         "monthly_total": "0,2018-02,2018,3,1,2,1,66.67,100.0",
         "yearly_total": "0,2018,3,1,2,1,66.67,100.0",
         "three_yr_avgs": "2,2020,2,1,0.5,2.0,1.0,0.5",
@@ -89,6 +75,44 @@ def test_the_daily_run_repairs_a_stopped_one(spark, downloads, tmp_path):
         "gp_co_pivot": "2018,,1,,,,,,,,,,",
     }
     assert rows_of(spark.read.parquet(str(output / "summaries/neighborhoods")), "total_incidents") == [(16,)]
+    assert rows_of(dashboard.published_extent(spark, str(output))) == [(4, 12, 4)]
+
+
+def test_an_unusable_download_is_refused_and_leaves_the_outputs_alone(spark, downloads, tmp_path):
+    output = tmp_path / "output"
+
+    def run(**options):
+        dashboard.run_daily(spark, str(downloads), str(output), run_day=date(2020, 12, 31), **options)
+
+    def outputs():
+        files = (file for name in ("facts", "summaries", "published") for file in (output / name).rglob("*"))
+        return {file: file.read_bytes() for file in files if file.is_file()}
+
+    run()
+    published = outputs()
+    write_csv(downloads / "incidents/2018.csv", [incident(1, community_area="8.0")])
+    with pytest.raises(dashboard.RunRefused, match="1 quarantined"):
+        run(max_bad_share=0.05)
+    for year in FOUR_YEARS.years:
+        write_csv(downloads / f"incidents/{year}.csv", [incident(1, community_area="8.0")])
+    with pytest.raises(dashboard.RunRefused, match="0 records loaded"):
+        run()
+
+    assert outputs() == published
+    assert spark.read.parquet(str(output / "incidents/status=quarantined")).count() == 4
+    assert rows_of(dashboard.run_history(spark, str(output)).drop("run_day")) == [
+        (1, 2020, 16, 0, 4, 12, "published"),
+        (2, 2020, 13, 1, 4, 8, "refused"),
+        (3, 2020, 4, 4, 0, 0, "refused"),
+    ]
+
+
+def test_a_download_that_is_honestly_empty_is_published(spark, downloads, tmp_path):
+    for file in (downloads / "incidents").iterdir():
+        file.write_text(file.read_text().splitlines()[0])
+    write_geojson(downloads / "streets/streets.geojson", [])
+    assert dashboard.run_daily(spark, str(downloads), str(tmp_path / "output"))["monthly_total"].count() == 0
+    assert (tmp_path / "output/published/vi_co_pivot.csv").read_text().startswith("year,Jan,")
 
 
 def test_the_daily_run_writes_nothing_if_a_source_is_deficient(spark, downloads, tmp_path):
@@ -149,7 +173,7 @@ def test_a_backfill_resumes_where_it_stopped(spark, builder, tmp_path):
 def test_merges_in_any_order_and_after_a_stop_give_the_same_table(spark, awkward_dir, tmp_path):
     incidents, updates = read_tables(spark, awkward_dir, "incidents", "incident_updates")
     IncidentStore(spark, str(tmp_path)).start_from(incidents)
-    with stopping(VersionedTable, "overwrite"), pytest.raises(Stop):
+    with stopping(SharedPath, "create_text"), pytest.raises(Stop):
         IncidentStore(spark, str(tmp_path)).merge(updates)
     for batch in ("withdrawn OR update_id > 150", "update_id < 200", "true"):
         store = IncidentStore(spark, str(tmp_path))
@@ -181,7 +205,7 @@ def test_counts_catch_up_with_changes_that_were_logged_before_a_stop(spark, tmp_
         counts.apply(frame(spark, "incident_updates", updates))
         return rows_of(counts.read(), "district", "incident_count", "violent_count")
 
-    with stopping(VersionedTable, "add"), pytest.raises(Stop):
+    with stopping(CountTable, "add"), pytest.raises(Stop):
         apply(withdrawal(5, 1))
     assert apply(update(6, 2, district=3, **ROBBERY)) == [(3, 1, 1)]
     assert apply(update(4, 1, district=1), update(6, 2, district=3, **ROBBERY)) == [(3, 1, 1)]

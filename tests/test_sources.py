@@ -1,10 +1,14 @@
 """Reading downloads and writing exports, through real files. All file contents are made up for the tests."""
 
+import csv
+import io
 import json
 import math
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from curbline import Settings, YearRange
@@ -12,12 +16,22 @@ from curbline.analysis.quality import incident_file_audit
 from curbline.jobs import loading
 from curbline.plans import spatial
 from curbline.plans.sql import definition, expand
-from curbline.sources.csv_feed import INCIDENT_FEED, read_csv_files
+from curbline.sources.csv_feed import INCIDENT_FEED, read_csv_files, read_csv_records
+from curbline.sources.csv_records import join_lines
 from curbline.sources.exports import export_series, export_table
 from curbline.sources.geojson_files import read_features, write_feature_collections
-from curbline.sources.tables import SourceError
+from curbline.sources.tables import SourceError, read_table
 from tests import awkward_town
-from tests.helpers import assert_matches_sql, assert_rows, box, frame, line_text, polygons_json, rows_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    box,
+    frame,
+    line_text,
+    polygons_json,
+    rows_of,
+    session_settings,
+)
 
 
 def part_texts(folder):
@@ -39,12 +53,90 @@ def test_incident_files_with_differing_headers_and_bad_records(spark, awkward_di
     quarantine = rows_of(loaded.quarantine)
     assert len(quarantine) == 11
     assert ("incidents_2019_0000.csv", "bad_shape", "11,2019-02-01T00:00:00.000,one field short,,,") in quarantine
-    assert any(problem == "bad_value" and '"arrest":"yes"' in text for _, problem, text in quarantine)
+    assert any(problem == "bad_value" and ",yes," in text for _, problem, text in quarantine)
 
     audit = incident_file_audit(read_csv_files(spark, str(source), INCIDENT_FEED))
     assert_matches_sql(audit, awkward_dir, definition("incident_file_audit"))
 
 
+def load_files(spark, folder, files, **options):
+    (folder / "source").mkdir(parents=True)
+    for name, records in files.items():
+        (folder / "source" / name).write_bytes("\n".join(records).encode())
+    source_format = loading.SourceFormat(**options)
+    return loading.load_incident_files(spark, str(folder / "source"), str(folder / "out"), source_format=source_format)
+
+
+def test_the_loader_and_the_audit_agree_and_lose_no_good_record(spark, tmp_path):
+    records = [f"{n},2020-01-01T00:00:00,fine" for n in range(1000)]
+    records[1] = '1,2020-01-01T00:00:00,"cut off'
+    files = {
+        "unclosed.csv": ["incident_id,date,description", *records],
+        "header.csv": ['incident_id,"desk\ncode",date', "1,x,2020-01-01T00:00:00"],
+        "_underscore.csv": ["incident_id,date", "1,2020-01-01T00:00:00"],
+    }
+    loaded = load_files(spark, tmp_path, files)
+    expected = [("_underscore.csv", 1), ("header.csv", 1), ("unclosed.csv", 999)]
+    assert rows_of(loaded.rows.groupBy("file_name").count()) == expected
+    assert rows_of(loaded.quarantine) == [("unclosed.csv", "bad_shape", records[1])]
+    assert loaded.counts == loading.RecordCounts(records_read=1002, quarantined=1, out_of_range=0, loaded=1001)
+
+    archived = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]
+    archive = frame(spark, "incident_csv", [(record_id, *record) for record_id, record in enumerate(archived)])
+    assert rows_of(incident_file_audit(read_csv_records(archive, INCIDENT_FEED)), "file_name", "loaded") == expected
+
+
+def test_records_that_straddle_the_splits_of_a_large_file(spark, tmp_path):
+    # Each description spans several lines, and those look like records of their own.
+    descriptions = {n: "\n".join([f"{n},2021-01-01T00:00:00,inner"] * (1 + n % 7 + 60 * (n == 90))) for n in range(200)}
+    records = [f'{n},2020-01-01T00:00:00,"{text}"' for n, text in descriptions.items()]
+    records.insert(50, '999,2020-01-01T00:00:00,"cut off')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = load_files(spark, tmp_path, {"a.csv": ["incident_id,date,description", *records, '7,"cut\n']})
+    assert rows_of(loaded.rows, "incident_id", "description") == list(descriptions.items())
+    assert loaded.counts.quarantined == 2
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text('a,"\n', max_size=5), min_size=2, max_size=4), min_size=1, max_size=6))
+def test_well_formed_records_are_cut_where_their_writer_ended_them(rows):
+    def written(row):
+        csv.writer(text := io.StringIO()).writerow(row)
+        return text.getvalue().removesuffix("\r\n")
+
+    records = list(map(written, rows))
+    assert list(join_lines("\n".join(records).split("\n"))) == [(record, False) for record in records]
+
+
+def test_derived_ids_keep_equal_records_and_ignore_order_and_files(spark, tmp_path):
+    records = [*3 * ["2020-01-01T00:00:00,same"], "2020-01-01T00:00:00.000001,same", "2020-01-01T00:00:00,"]
+    options = {"renamed": {"when": "date"}, "derive_ids": True}
+    whole = load_files(spark, tmp_path / "whole", {"a.csv": ["when,block", *records]}, **options)
+    swapped = [",".join(record.split(",")[::-1]) for record in records[:1:-1]]
+    files = {"b.csv": ["block,when", *swapped], "c.csv": ["when,block", *records[:2]]}
+    split = load_files(spark, tmp_path / "split", files, **options)
+    assert rows_of(split.rows.drop("file_name")) == rows_of(whole.rows.drop("file_name"))
+    assert len(set(rows_of(whole.rows, "incident_id"))) == 5
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
+    frame(spark, "streets", []).drop("geometry").write.parquet(str(tmp_path / "streets.parquet"))
+    with pytest.raises(SourceError, match="lacks the columns geometry"):
+        read_table(spark, str(tmp_path), "streets")
+    with pytest.raises(SourceError, match="no table incidents"):
+        read_table(spark, str(tmp_path), "incidents")
+
+
+def test_a_layer_without_ids_is_refused_unless_they_are_derived(spark, tmp_path):
+    source, output = tmp_path / "streets.geojson", str(tmp_path / "out")
+    source.write_text(json.dumps({"features": 2 * [{"properties": {"segment": "7"}}]}))
+    with pytest.raises(SourceError, match="lack street_id, trans_id"):
+        loading.load_street_network(spark, str(source), output)
+    as_it_is = loading.SourceFormat({"segment": "trans_id"}, derive_ids=True)
+    streets = loading.load_street_network(spark, str(source), output, source_format=as_it_is)
+    assert list(dict(rows_of(streets, "street_id", "trans_id")).values()) == ["7", "7"]
+
+
 def test_arrest_files_pass_unknown_columns_through_and_keep_to_the_years(spark, tmp_path):
     files = {
         "2019/a.csv": "\N{BYTE ORDER MARK}arrest_id,arrest_date,officer.no\r\n" + 2 * "1,2019-12-31T23:59:59, 07 \r\n",
@@ -53,8 +145,8 @@ def test_arrest_files_pass_unknown_columns_through_and_keep_to_the_years(spark,
     for name, text in files.items():
         (tmp_path / "source" / name).parent.mkdir(parents=True)
         (tmp_path / "source" / name).write_bytes(text.encode())
-    settings = Settings(years=YearRange(2019, 2020))
-    loaded = loading.load_arrest_files(spark, str(tmp_path / "source"), str(tmp_path / "out"), settings)
+    two_years = Settings(years=YearRange(2019, 2020))
+    loaded = loading.load_arrest_files(spark, str(tmp_path / "source"), str(tmp_path / "out"), two_years)
     assert rows_of(loaded.rows, "arrest_id", "arrest_date", "charges", "`officer.no`", "year") == [
         *2 * [(1, datetime(2019, 12, 31, 23, 59, 59), None, " 07 ", 2019)],
         (2, datetime(2020, 3, 8, 2, 30), "x", None, 2020),
@@ -81,9 +173,8 @@ def test_street_layer_in_which_bad_features_harm_no_others(spark, tmp_path, one_
     ]
     text = "\n".join(map(json.dumps, features)) if one_per_line else json.dumps({"features": features}, indent=2)
     (tmp_path / "streets.geojson").write_text(text)
-    network = loading.load_street_network(
-        spark, str(tmp_path / "streets.geojson"), str(tmp_path / "out"), one_per_line=one_per_line
-    )
+    source, source_format = str(tmp_path / "streets.geojson"), loading.SourceFormat(one_per_line=one_per_line)
+    network = loading.load_street_network(spark, source, str(tmp_path / "out"), source_format=source_format)
     assert rows_of(network, "street_id", "trans_id", "usable", "line_count", "vertex_count", "length_m") == [
         (1, "007", True, 1, 3, pytest.approx(50, abs=0.1)),
         (2, "8", False, None, None, None),
@@ -133,8 +224,10 @@ def test_the_map_layer_has_one_feature_per_row(spark, awkward_dir, tmp_path):
 def test_a_series_is_one_file_in_period_order_with_an_unnamed_ordinal(spark, tmp_path):
     rows = [(2, 2016, math.inf), (0, 2014, 18.65), (1, 2015, None)]
     series = frame(spark, "ordinal long, year int, vi_ar double", rows).repartition(3)
-    assert_rows(export_series(series, str(tmp_path), "year"), rows)
-    assert part_texts(tmp_path) == [",year,vi_ar\n0,2014,18.65\n1,2015,\n2,2016,Infinity\n"]
+    export_series(series.limit(0), str(tmp_path / "rates.csv"), "year")
+    assert_rows(export_series(series, str(tmp_path / "rates.csv"), "year"), rows)
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["rates.csv"]
+    assert (tmp_path / "rates.csv").read_text() == ",year,vi_ar\n0,2014,18.65\n1,2015,\n2,2016,Infinity\n"
 
 
 def test_an_export_keeps_text_exactly(spark, tmp_path):
