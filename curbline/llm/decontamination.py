@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.literals import sql_double
-from curbline.llm.rows import attach, keyed_texts, spare_name, stored_for_join
+from curbline.llm.rows import attach, keyed_texts, screened, spare_name, stored_for_join, with_texts, without
 from curbline.sources.scratch import materialize_measured
 
 _BITS = 64
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-# The bit set that screens shingles has at most this many 64-bit words, which bounds its broadcast.
-_SCREEN_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -71,7 +69,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows in which `mark_contamination` finds no item."""
-    return attach(docs, _leaks(docs, benchmark, search).select("doc"), spare_name(docs, "found"), "left_anti")
+    return without(docs, _leaks(docs, benchmark, search))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -151,16 +149,11 @@ def _windows(docs: DataFrame, item_shingles: DataFrame, widths: Sequence[int], s
         .groupBy("shingle", "n_words", "weight")
         .agg(F.min("needed").alias("needed"))
     )
-    # However large the benchmark is, this bit set keeps nearly all other shingles of the corpus out of the join.
-    slot, bit = f"shiftright(shingle, 6) & {_SCREEN_WORDS - 1} AS slot", "shiftleft(1L, int(shingle & 63))"
-    screen = item_shingles.selectExpr(slot, "shingle").groupBy("slot").agg(F.expr(f"bit_or({bit}) AS bits"))
-
     texts = keyed_texts(docs).selectExpr("doc", f"{_WORDS} AS words")
+    shingles = reduce(DataFrame.unionByName, (_shingles(texts, ["doc"], width) for width in widths))
+    # Even if the benchmark is too large to broadcast, the screen keeps nearly all other shingles out of the shuffle.
     hits = (
-        reduce(DataFrame.unionByName, (_shingles(texts, ["doc"], width) for width in widths))
-        .selectExpr("*", slot)
-        .join(F.broadcast(screen), "slot")
-        .where(f"bits & {bit} != 0")
+        screened(shingles, item_shingles, "shingle")
         .join(known, "shingle")
         .select("doc", "n_words", "at", "weight", "needed")
         .distinct()
@@ -177,9 +170,7 @@ def _windows(docs: DataFrame, item_shingles: DataFrame, widths: Sequence[int], s
         .agg(F.expr("collect_list(struct(first_word, n_words)) AS spans"))
     )
     return (
-        attach(docs.select("doc_id", "text"), starts, "wanted", "inner", "32 * size(spans)")
-        .select("wanted.*", "text")
-        .dropDuplicates(["doc"])
+        with_texts(starts, docs)
         .selectExpr("doc", "spans", f"{_WORDS} AS words")
         .selectExpr("doc", "words", "inline(spans)")
         .where("first_word + n_words <= size(words)")

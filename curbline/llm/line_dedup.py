@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.rows import LAST_ID, attach, keyed_texts, spare_name
-from curbline.operators.joins import distinct_keys, join_back
+from curbline.llm.rows import LAST_ID, attach, hand_back, keyed_texts, spare_name, with_texts
+from curbline.operators.joins import distinct_keys
 from curbline.sources.scratch import materialize
 
 _SEPARATORS = {"word": " ", "character": ""}
@@ -86,7 +86,7 @@ def _as_earlier(lines: DataFrame, *others: str) -> DataFrame:
 def _exact_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     repeated = _as_earlier(firsts.where("copies > 1"), "digest", "copies")
     return (
-        join_back(lines.select("digest", "place"), repeated, ["digest"], "place")
+        hand_back(lines.select("digest", "place"), repeated, ["digest"], "place")
         .where("place.doc.id != earlier_id OR place.doc.hash != earlier_hash OR place.line_no != earlier_line_no")
         .selectExpr("place", "earlier_id", "earlier_line_no", "0 AS edits")
     )
@@ -96,15 +96,14 @@ def _lines_sharing_a_piece(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The distinct lines that can share a variant at all, with their `content` and a number `line` in their order."""
     pieces = firsts.selectExpr("place", "explode(pieces) AS piece")
     shared = distinct_keys(pieces, ["piece"]).where("copies > 1")
-    places = join_back(pieces, shared, ["piece"], "place").select("place").distinct()
+    places = hand_back(pieces, shared, ["piece"], "place").select("place").distinct()
     numbered = materialize(places.orderBy("place").withColumn("line", F.monotonically_increasing_id()))
     wanted = numbered.groupBy("place.doc").agg(F.expr("collect_list(struct(line, place)) AS lines"))
     return materialize(
-        attach(docs.select("doc_id", "text"), wanted, "wanted", "inner", "80 * size(lines)")
-        .selectExpr("wanted.lines", r"split(text, '\n') AS texts")
+        with_texts(wanted, docs)
+        .selectExpr("lines", r"split(text, '\n') AS texts")
         .selectExpr("texts", "inline(lines)")
         .selectExpr("line", "place", f"{_content('texts[place.line_no]')} AS content")
-        .distinct()
     )
 
 
@@ -148,14 +147,14 @@ def _near_repeats(lines: DataFrame, separator: str, max_edits: int) -> DataFrame
     variants = materialize(_variants(lines, separator, max_edits))
     shared = distinct_keys(variants, ["variant"], F.min("line").alias("earlier")).where("copies > 1")
     pairs = materialize(
-        join_back(variants, shared, ["variant"], "line").where("earlier < line").select("line", "earlier").distinct()
+        hand_back(variants, shared, ["variant"], "line").where("earlier < line").select("line", "earlier").distinct()
     )
     earlier_lines = distinct_keys(pairs, ["earlier"]).join(
         _as_earlier(lines, "line AS earlier", "content AS earlier_content"), "earlier"
     )
     distance = _edit_distance(f"split(content, '{separator}')", f"split(earlier_content, '{separator}')", max_edits)
     return (
-        join_back(pairs.join(lines, "line"), earlier_lines, ["earlier"], "line")
+        hand_back(pairs.join(lines, "line"), earlier_lines, ["earlier"], "line")
         .selectExpr("place", f"struct(earlier, earlier_id, earlier_line_no, {distance} AS edits) AS match")
         .groupBy("place")
         .agg(F.expr("min(IF(match.edits IS NULL, NULL, match)) AS match"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from curbline.functions.literals import sql_double
 from curbline.llm.prefix_sums import with_offsets
-from curbline.llm.rows import attach_once, row_key, spare_name
-from curbline.operators.joins import distinct_keys, join_back
+from curbline.llm.rows import attach_once, hand_back, row_key, spare_name
+from curbline.operators.joins import distinct_keys
 from curbline.sources.scratch import materialize, materialize_measured
 
 # Never null, so that the rows without a source form one of their own.
@@ -69,7 +69,7 @@ def plan_mix(
     placed = with_offsets(sized, {"before": "size * copies"}, ["draw", "doc"], by=["source_key"])
     full_epochs = "(budget DIV source_size) * size * copies"
     last_epoch = "least(greatest(budget % source_size - before, 0), size * copies)"
-    return join_back(placed, targets, ["source_key"], "doc").selectExpr(
+    return hand_back(placed, targets, ["source_key"], "doc").selectExpr(
         *narrow.columns, "copies", "source_size", "target", f"IF(size > 0, {full_epochs} + {last_epoch}, 0) AS taken"
     )
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.minmax_hashing import MinMaxHashing
-from curbline.llm.rows import attach, attach_once, row_key, spare_name
+from curbline.llm.rows import attach, attach_once, hand_back, row_key, spare_name, with_texts
 from curbline.operators.graph import connected_components
-from curbline.operators.joins import distinct_keys, join_back, rows_per_task
+from curbline.operators.joins import distinct_keys, rows_per_task
 from curbline.sources.scratch import materialize
 
 # A tile is budgeted in shingles, and each of its members counts as this many besides its own.
@@ -62,8 +62,8 @@ def _verdicts(docs: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     heads = distinct_keys(
         members, ["component"], F.expr("min(doc_id) AS component_id"), F.expr("min(doc).hash AS head_hash")
     )
-    by_class = join_back(members, heads, ["component"], "node").select("digest", "copies", "component_id", "head_hash")
-    grouped = join_back(with_words.drop("buckets"), by_class, ["digest"], "doc").selectExpr(
+    by_class = hand_back(members, heads, ["component"], "node").select("digest", "copies", "component_id", "head_hash")
+    grouped = hand_back(with_words.drop("buckets"), by_class, ["digest"], "doc").selectExpr(
         "doc", "n_shingles", "component_id", "doc_id <=> component_id AND doc.hash = head_hash AS kept"
     )
     alone = sketches.where("n_shingles = 0").selectExpr("doc", "n_shingles", "doc_id AS component_id", "true AS kept")
@@ -79,14 +79,14 @@ def _pivots(classes: DataFrame) -> DataFrame:
     memberships = classes.selectExpr("node", "explode(buckets) AS bucket")
     crowded = distinct_keys(memberships, ["bucket"]).where("copies > 1").withColumn("crowd", F.col("copies"))
     shared = materialize(
-        join_back(memberships, crowded, ["bucket"], "node").selectExpr(
+        hand_back(memberships, crowded, ["bucket"], "node").selectExpr(
             "node", "bucket", "struct(sum(crowd) OVER (PARTITION BY node) AS centrality, node AS pivot) AS offer"
         )
     )
 
     def with_best_offer(offers: DataFrame) -> DataFrame:
         best = distinct_keys(offers, ["bucket"], F.max("offer").alias("offer")).select("bucket", "copies", "offer.*")
-        return join_back(shared.drop("offer"), best, ["bucket"], "node")
+        return hand_back(shared.drop("offer"), best, ["bucket"], "node")
 
     passed_on = with_best_offer(shared).selectExpr(
         "bucket", "max(struct(centrality, pivot)) OVER (PARTITION BY node) AS offer"
@@ -97,17 +97,12 @@ def _pivots(classes: DataFrame) -> DataFrame:
 def _differences(docs: DataFrame, classes: DataFrame, pivots: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """For each `node` and other `pivot`: the node's `size`, the shingles in just one of them, and whether `linked`."""
     wanted = classes.join(pivots, "node", "left_semi").select("doc", "node")
-    sets = materialize(
-        attach(docs.select("doc_id", "text"), wanted, "wanted", "inner")
-        .select("wanted.node", "text")
-        .dropDuplicates(["node"])
-        .select("node", hashing.shingles(F.col("text")).alias("own"))
-    )
+    sets = materialize(with_texts(wanted, docs).select("node", hashing.shingles(F.col("text")).alias("own")))
     pairs = pivots.where("node != pivot")
     pivot_sets = distinct_keys(pairs, ["pivot"]).join(sets.toDF("pivot", "theirs"), "pivot")
     per_difference, per_size = hashing.link_factors
     return materialize(
-        join_back(pairs.join(sets, "node"), pivot_sets, ["pivot"], "node")
+        hand_back(pairs.join(sets, "node"), pivot_sets, ["pivot"], "node")
         .withColumn("difference", F.expr("concat(array_except(own, theirs), array_except(theirs, own))"))
         .selectExpr(
             "pivot",
@@ -136,7 +131,7 @@ def _links_around_pivots(differences: DataFrame, hashing: MinMaxHashing) -> Data
     own_column = "sequence(own_column, height * width - 1, width)"
     own_row = "IF(linked, array(), sequence(own_row * width, own_row * width + width - 1))"
     tiles = (
-        join_back(differences, grids, ["pivot"], "node")
+        hand_back(differences, grids, ["pivot"], "node")
         .selectExpr("*", "pmod(xxhash64(node), height) AS own_row", "pmod(xxhash64(node, 1), width) AS own_column")
         .selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
         .selectExpr(

@@ -1,4 +1,7 @@
-"""Naming rows, and handing results that were worked out on narrow tables back to the rows with their texts."""
+"""Naming rows, and handing results that were worked out on narrow tables back to the rows with their texts.
+
+Whatever grows with the corpus is shuffled and never broadcast, so a trial on a sample runs the same plan as the whole.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import broadcast_if_small
-from curbline.sources.scratch import materialize_measured
+from curbline.operators.joins import Answers, broadcast_if_small, shuffled
+from curbline.sources.scratch import materialize, materialize_measured
 
 # Stands for a missing id, so that rows without one come after all others.
 LAST_ID = 2**63 - 1
 _KEY_BYTES = 32
+# The bit set that screens keys has at most this many 64-bit words, which bounds its broadcast.
+_SCREEN_WORDS = 2**20
 
 
 def row_key(columns: Sequence[str] = ("doc_id", "text")) -> Column:
@@ -43,7 +48,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def stored_for_join(rows: DataFrame, nested_bytes: str = "0") -> DataFrame:
-    """Store a join side, and mark it for broadcast if it measures small enough.
+    """Store a join side that doesn't grow with the corpus, and mark it for broadcast if it measures small enough.
 
     `nested_bytes` is SQL for what one row holds beyond eight bytes a column.
     """
@@ -51,10 +56,43 @@ def stored_for_join(rows: DataFrame, nested_bytes: str = "0") -> DataFrame:
     return broadcast_if_small(stored, size["rows"], size["nested"])
 
 
-def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left", nested_bytes: str = "0") -> DataFrame:
-    """Add the struct `name`: the one row of `results` whose `doc` is the `row_key` of this row."""
-    side = stored_for_join(results, f"{_KEY_BYTES} + {nested_bytes}").select(F.struct("*").alias(name))
-    return docs.join(side, row_key() == F.col(f"{name}.doc"), how)
+def hand_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Join the rows to what was worked out once per distinct key, salting the hot keys. See `Answers`."""
+    return Answers(answers, keys).shuffle_to(rows, row_id)
+
+
+def screened(rows: DataFrame, known: DataFrame, key_hash: str, passing: bool = True) -> DataFrame:
+    """The rows whose key may be among the `known` ones, or else all the others, told without a shuffle by a bit set.
+
+    `key_hash` is SQL that applies to both tables. Few unknown keys pass until there are tens of millions of known ones.
+    """
+    slot, bit = f"shiftright({key_hash}, 6) & {_SCREEN_WORDS - 1}", f"shiftleft(1L, int({key_hash} & 63))"
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    screen = known.groupBy(F.expr(f"{slot} AS {word}")).agg(F.expr(f"bit_or({bit}) AS {bits}"))
+    tested = rows.join(F.broadcast(screen), F.expr(f"({slot}) = {word}"), "inner" if passing else "left")
+    return tested.where(f"(coalesce({bits}, 0) & {bit}) {'!=' if passing else '='} 0").drop(word, bits)
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` to each row of `wanted`, which names few of the documents by their `row_key` as `doc`."""
+    wanted = materialize(wanted)
+    return screened(keyed_texts(docs), wanted, "doc.hash").dropDuplicates(["doc"]).join(wanted.hint("merge"), "doc")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """All rows but the few whose `row_key` is a `doc` of `unwanted`. Most of the others are not shuffled."""
+    key = spare_name(docs, "doc")
+    keyed, unwanted = docs.withColumn(key, row_key()), materialize(unwanted.selectExpr(f"doc AS {key}"))
+    cleared = screened(keyed, unwanted, f"{key}.hash").join(unwanted.hint("merge"), key, "left_anti")
+    return screened(keyed, unwanted, f"{key}.hash", passing=False).unionByName(cleared).drop(key)
+
+
+def attach(docs: DataFrame, results: DataFrame, name: str, nested_bytes: str = "0") -> DataFrame:
+    """Add the struct `name`: the one row of `results` whose `doc` is the `row_key` of this row, or null."""
+    stored, size = materialize_measured(results, nested=f"coalesce(sum({_KEY_BYTES} + {nested_bytes}), 0)")
+    side = shuffled(stored, size["rows"], size["nested"]).select(F.struct("*").alias(name))
+    key = spare_name(docs, f"{name}_key")
+    return docs.withColumn(key, row_key()).join(side, F.col(key) == F.col(f"{name}.doc"), "left").drop(key)
 
 
 def attach_once(docs: DataFrame, results: DataFrame, name: str, key: Column) -> DataFrame:
@@ -63,7 +101,7 @@ def attach_once(docs: DataFrame, results: DataFrame, name: str, key: Column) ->
     `results` has the value of `key` as `doc`, and the number of rows that share it as `copies`.
     """
     stored, size = materialize_measured(results, repeated="count_if(copies > 1)")
-    side = broadcast_if_small(stored, size["rows"], _KEY_BYTES * size["rows"]).select(F.struct("*").alias(name))
+    side = shuffled(stored, size["rows"], _KEY_BYTES * size["rows"]).select(F.struct("*").alias(name))
     key_name = spare_name(docs, f"{name}_key")
     keyed = docs.withColumn(key_name, key)
     if size["repeated"]:
