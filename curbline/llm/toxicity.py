@@ -45,7 +45,7 @@ _DISGUISES = dict(zip(b"013457@$", b"oieastas"))
 _PLAIN_SPELLING = bytes(_DISGUISES.get(byte, byte if byte > 127 or chr(byte).isalnum() else 32) for byte in range(256))
 _WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 _INSULT, _PRONOUN = 1, 2
-_FIXED_WORDS = {word.encode(): kind for kind, words in ((_INSULT, INSULTS), (_PRONOUN, SECOND_PERSON)) for word in words}
+_FIXED_WORDS = {word.encode(): _INSULT for word in INSULTS} | {word.encode(): _PRONOUN for word in SECOND_PERSON}
 _stem = itemgetter(slice(_STEM_BYTES))
 
 _LEXICONS = ["insult", *(f"{kind}_grade_{grade}" for kind in ("word", "stem") for grade in (1, 2, 3))]

@@ -59,7 +59,8 @@ def test_endless_nesting_loses_no_text(opening):
 
 
 _TAGS = "p div li ul ol table tr td th tbody tfoot caption pre b a h1 dl dd br select option".split()
-_PIECES = [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")] + ["<td colspan=3 rowspan=x>", " ", "\n", *"X" * 9]
+_PIECES = [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")]
+_PIECES += ["<td colspan=3 rowspan=x>", " ", "\n", *"X" * 9]
 
 
 @settings(max_examples=300, deadline=None, database=None)
