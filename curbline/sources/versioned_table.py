@@ -66,7 +66,7 @@ class VersionedTable:
         base = self._scan(_narrowed(self._state["base"], partitions), schema, keys)
         if not (patches := _narrowed(self._state["patches"], partitions)):
             return base
-        changes = self._scan(patches, StructType([*schema, *schema_of(weight=INT, version=INT)]), keys)
+        changes = self._scan(patches, _patch_schema(self._state["schema"]), keys)
         size = (sum(patch[measure] for patch in patches) for measure in ("rows", "key_bytes"))
         return self._patched(base, changes, broadcast_if_small(changes.select(self._key), *size)).select(schema.names)
 
@@ -86,7 +86,8 @@ class VersionedTable:
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
         """Delete the stored rows that come with `weight` -1 only, and insert or replace those that come with 1."""
         schema = self._state.get("schema") or changes.drop("weight").schema.jsonValue()
-        patch = self._write(changes.withColumn("version", F.lit(self._version + 1)))
+        typed = (F.col(column.name).cast(column.dataType) for column in _patch_schema(schema))
+        patch = self._write(changes.withColumn("version", F.lit(self._version + 1)).select(*typed))
         self._commit(position, schema=schema, patches=_narrowed([*self._state["patches"], patch], None))
 
     def compact(self, min_patches: int = 1) -> None:
@@ -156,6 +157,10 @@ class CountTable(VersionedTable):
         return base.join(changed_keys, self._key, "left_anti").unionByName(totals.where(f"{self._row_count} != 0"))
 
 
+def _patch_schema(schema: dict) -> StructType:
+    return StructType([*StructType.fromJson(schema), *schema_of(weight=INT, version=INT)])
+
+
 def _narrowed(writes: Sequence[dict], partitions: Collection[int] | None) -> list[dict]:
     """Each write with only the given partitions, or all, leaving out the writes that then have none."""
     wanted = None if partitions is None else set(partitions)
