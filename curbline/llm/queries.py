@@ -110,6 +110,36 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents")).select("doc_id", "licenses", "findings")
 
 
+# What `near_duplicate_groups` must return, as brute-force DuckDB SQL.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 2] FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), in_common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY one, other
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM in_common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share at least 85% of their three-word shingles."""
     marked = mark_near_duplicates(read(spark, data_dir, "documents"), MinMaxHashing(shingle_words=3, threshold=0.85))

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -58,7 +59,10 @@ def test_equals_brute_force_when_families_span_many_tiles(spark, as_if_large):
 def test_query_on_sample_documents(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     documents = rows_of(queries.read(spark, data_dir, "documents"), "doc_id", "text")
-    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == brute_force(documents, 3, 85)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        by_sql = sorted(database.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).fetchall())
+    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == brute_force(documents, 3, 85) == by_sql
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
