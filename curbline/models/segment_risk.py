@@ -2,7 +2,7 @@
 
 A Poisson regression learns, from each of the earlier years, how that year's violence followed from the segment's
 length and its history until then. Other crime is part of that history, since violence alone is too rare on most
-segments to rank them.
+segments to rank them. Each year also has a level of its own, and the prediction takes that of the latest.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ def _histories(yearly_counts: DataFrame, streets: DataFrame, targets: range, set
         weights = f"(1 - pow({_DECAY}D, target - {settings.years.first})) / (1 - {_DECAY}D)"
         return f"ln({_RATE_FLOOR}D + {weighted} / ({weights}))"
 
+    levels = [f"double(target = {year})" for year in targets[:-2]]
     counts = ("y.yearly_violent_count", "y.yearly_total_crimes", "y.yearly_gun_poss_count")
     return (
         lengths.agg(F.expr("coalesce(sum(bigint(length_m)), 0) AS metres"))
@@ -50,7 +51,7 @@ def _histories(yearly_counts: DataFrame, streets: DataFrame, targets: range, set
         .selectExpr(
             "trans_id",
             "target",
-            f"array({', '.join(map(log_rate, counts))}, ln(1 + metres)) AS traits",
+            f"array({', '.join([*map(log_rate, counts), 'ln(1 + metres)', *levels])}) AS traits",
             f"bigint({over_years('IF(y.year = target, y.yearly_violent_count, 0)')}) AS actual",
         )
     )
@@ -70,11 +71,13 @@ def segment_risk(
     histories, seen = materialize_measured(
         _histories(yearly_counts, streets, range(first_target, target + 1), settings),
         violence=f"sum(IF(target < {target}, actual, 0))",
+        traits="coalesce(max(size(traits)), 1)",
     )
     training = histories.where(f"target < {target}")
     if not seen["violence"]:
         # The likeliest rate is then zero, which has no logarithm. One blank row gives a model that is as good as that.
-        training = streets.sparkSession.range(1).selectExpr("array(0D, 0D, 0D, 0D) AS traits", "1e-9D AS actual")
+        blank = f"array_repeat(0D, {seen['traits']}) AS traits"
+        training = streets.sparkSession.range(1).selectExpr(blank, "1e-9D AS actual")
     features = {"features": array_to_vector("traits")}
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual", regParam=1e-3, tol=1e-4, maxIter=max_passes

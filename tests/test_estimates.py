@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from curbline.analysis import sketches
 from curbline.models.arrest_likelihood import arrest_likelihood, train
@@ -176,10 +177,12 @@ def test_the_risk_model_learns_from_the_earliest_years_and_is_always_saved(spark
         counts = frame(spark, f"trans_id string, year int, {columns}", [("1", 2015, violent_in_2015, 9, 0)])
         output = tmp_path / str(violent_in_2015)
         fitted = segment_risk(counts, frame(spark, "streets", [street(1), street(2)]), str(output))
-        assert (output / "model/metadata").exists()
-        return fitted.quality["expected_total"]
+        *_, level_of_2015 = GeneralizedLinearRegressionModel.load(str(output / "model")).coefficients[:5]
+        return fitted.quality["expected_total"], level_of_2015
 
-    assert expected(0) == 0 and expected(9) > 0.1
+    assert expected(0) == (0, 0)
+    total, level_of_2015 = expected(9)
+    assert total > 0 and level_of_2015 > 1
 
 
 def test_a_fit_that_has_not_converged_raises_and_saves_nothing(spark, data_dir, yearly_counts, tmp_path):
