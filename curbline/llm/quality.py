@@ -44,6 +44,9 @@ FEATURES = (
     "shortness",
 )
 _SCORE_BINS = 1000
+_LEAST_GAIN = 1e-4
+# Means are rounded, so that the order in which tasks add up their shares cannot move the model.
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -100,14 +103,17 @@ def describe(text: str) -> list[float]:
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 50_000) -> QualityModel:
     """Learn from two tables with `doc_id` and `features`. The trusted texts may be among the unlabelled ones.
 
-    The weights are fitted on uniform samples of at most `max_rows` of each; the prior is estimated from all their
-    rows. Repeated rows each count. If either table is empty there is nothing to learn, and all texts score one half.
+    The prior and the risk are taken over all their rows. Uniform samples of at most `max_rows` of each only bring the
+    weights near the optimum, so that few passes over the tables are left. Repeated rows each count. If either table is
+    empty there is nothing to learn, and all texts score one half.
     """
     positives, web = (_sample(rows, max_rows) for rows in (trusted, unlabelled))
     if not (len(positives) and len(web)):
         return QualityModel((0.0,) * len(FEATURES), 0.0, 0.5)
+    moments = (f"{moment}(features[{at}])" for moment in ("avg", "stddev_pop") for at in range(len(FEATURES)))
+    centre, deviation = np.round(unlabelled.selectExpr(*moments).first(), _DIGITS).reshape(2, -1)
     # The floor keeps a feature that hardly varies from being blown up into noise.
-    centre, spread = web.mean(axis=0), web.std(axis=0) + 0.05
+    spread = deviation + 0.05
 
     def design(rows: np.ndarray) -> np.ndarray:
         return np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
@@ -120,7 +126,17 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 50_00
     for_ranking = F.expr("pmod(xxhash64(features), 2) = 0")
     ranking = _fit_ranking(design(_sample(trusted.where(for_ranking), max_rows)), design(web))
     prior = _estimate_prior(model(ranking, math.nan), trusted.where(~for_ranking), unlabelled)
-    return model(minimise_risk(design(positives), design(web), prior, ranking), prior)
+    ridge, samples = 0.1 / len(positives), (design(positives), design(web))
+
+    def on_samples(coefficients: np.ndarray) -> np.ndarray:
+        return non_negative_risk(*(_mean_score(rows, coefficients) for rows in samples), prior)[1:]
+
+    def on_tables(coefficients: np.ndarray) -> np.ndarray:
+        means = (_table_mean_score(rows, model(coefficients, prior)) for rows in (trusted, unlabelled))
+        risk, *slopes, intercept_slope = non_negative_risk(*means, prior)
+        return np.array([risk, *(slopes - centre * intercept_slope) / spread, intercept_slope])
+
+    return model(_refine(on_tables, _descend(on_samples, ranking, ridge, steps=600), ridge), prior)
 
 
 def _sample(rows: DataFrame, max_rows: int) -> np.ndarray:
@@ -159,20 +175,42 @@ def _estimate_prior(ranking: QualityModel, trusted: DataFrame, unlabelled: DataF
     return float(np.clip(web_share[best] / good_share[best], 0.01, 0.99))
 
 
-def minimise_risk(positives: np.ndarray, web: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
-    """The linear model with the least non-negative risk under the sigmoid loss."""
+def non_negative_risk(on_positives: np.ndarray, on_web: np.ndarray, prior: float) -> np.ndarray:
+    """The risk under the sigmoid loss, followed by its gradient, from the two mean scores followed by theirs.
 
-    def mean_score(rows: np.ndarray, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ coefficients)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+    Where the estimated loss on bad text is negative the model has overfitted, and the gradient leads back to zero.
+    """
+    on_good, on_bad = -prior * on_positives, on_web - prior * on_positives
+    on_good[0] += prior
+    return on_good + on_bad if on_bad[0] >= 0 else np.append(on_good[0], -on_bad[1:])
 
-    def gradient(coefficients: np.ndarray) -> np.ndarray:
-        on_positives, positives_slope = mean_score(positives, coefficients)
-        on_web, web_slope = mean_score(web, coefficients)
-        negative_risk, negative_slope = on_web - prior * on_positives, web_slope - prior * positives_slope
-        return -negative_slope if negative_risk < 0 else negative_slope - prior * positives_slope
 
-    return _descend(gradient, start, ridge=0.1 / len(positives), steps=600)
+def _mean_score(rows: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    scores = sigmoid(rows @ coefficients)
+    return np.append(scores.mean(), (scores * (1 - scores)) @ rows / len(rows))
+
+
+def _table_mean_score(rows: DataFrame, model: QualityModel) -> np.ndarray:
+    inputs = [*(f"features[{at}]" for at in range(len(FEATURES))), "1"]
+    means = ["avg(score)", *(f"avg(score * (1 - score) * {term})" for term in inputs)]
+    return np.round(rows.select("features", model.score().alias("score")).selectExpr(*means).first(), _DIGITS)
+
+
+def _refine(risk_of: Callable[[np.ndarray], np.ndarray], start: np.ndarray, ridge: float) -> np.ndarray:
+    """Steepest descent until not even a short step lowers the risk by `_LEAST_GAIN`."""
+
+    def penalised(coefficients: np.ndarray) -> np.ndarray:
+        shrunk = np.append(coefficients[:-1], 0)
+        return risk_of(coefficients) + ridge * np.append(shrunk @ shrunk / 2, shrunk)
+
+    best, at_best, step = start, penalised(start), 1.0
+    while step > 0.1:
+        trial = best - step * at_best[1:] / (np.linalg.norm(at_best[1:]) + 1e-12)
+        if (at_trial := penalised(trial))[0] < at_best[0] - _LEAST_GAIN:
+            best, at_best = trial, at_trial
+        else:
+            step /= 3
+    return best
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, ridge: float, steps: int) -> np.ndarray:

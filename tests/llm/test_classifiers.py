@@ -1,14 +1,15 @@
 """The quality and toxicity classifiers, judged on labels that they never saw."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.llm import queries, toxicity
+from curbline.llm import quality, queries, toxicity
 from curbline.llm.boosting import fit_isotonic, fit_trees
-from curbline.llm.quality import fit_quality, score_quality, text_features
+from curbline.llm.quality import FEATURES, fit_quality, non_negative_risk, score_quality, text_features
 from curbline.sources.scratch import materialize
 from tests.helpers import frame, rows_of
 from tests.llm.made_up import by_id, prose, texts, words
@@ -60,6 +61,25 @@ def test_the_class_prior_and_bad_text_are_found_without_bad_examples(spark):
     assert set(by_id(score_quality(docs, fit_quality(described.limit(0), described)), "score").values()) == {0.5}
 
 
+def test_bad_text_that_the_sample_lacks_is_learned_from_the_whole_table(spark):
+    def features(doc_id):
+        return [float(doc_id % 4 == 0), *(0.0 for _ in FEATURES[1:])]
+
+    described = frame(spark, "doc_id long, features array<double>", [(n, features(n)) for n in range(400)])
+    all_good = np.array([features(1)] * 1000)
+    with mock.patch.multiple(quality, _sample=lambda *_: all_good, _estimate_prior=lambda *_: 0.75):
+        with mock.patch.object(quality, "_descend", lambda gradient, start, ridge, steps: start):
+            model = fit_quality(described.where("doc_id % 4 = 1"), described)
+    scores = by_id(described.withColumn("score", model.score()), "score")
+    assert scores[0] < 0.05 and scores[1] > 0.95
+
+
+def test_the_loss_on_bad_text_is_never_negative():
+    on_positives = np.array([0.9, 1.0])
+    assert non_negative_risk(on_positives, np.array([0.6, 2.0]), 0.5) == pytest.approx([0.05 + 0.15, -0.5 + 1.5])
+    assert non_negative_risk(on_positives, np.array([0.4, 2.0]), 0.5) == pytest.approx([0.05, -1.5])
+
+
 def test_insults_count_when_aimed_at_the_reader_and_when_disguised(spark):
     rng = random.Random(2)
     # Made-up remarks: the first is labelled toxic, and the others use the same words harmlessly.
