@@ -1,6 +1,8 @@
 """From raw documents to training shards: drop toxic texts, near copies and benchmark leaks, then mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the source tables.
+Every stage reads whole texts, passes columns that it doesn't know through unchanged, and turns an empty table into an
+empty one.
 """
 
 from __future__ import annotations
@@ -18,29 +20,44 @@ from curbline.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a classifier that is trained on the folder's labelled documents."""
+    """Drop the documents rejected by a classifier that is trained on the folder's labelled documents.
+
+    Each row is judged by its text alone, null as empty, so repeated rows stay or go together.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXICITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by 80% of their five-word shingles."""
+    """Keep the first document of each group that is linked by 80% of their five-word shingles.
+
+    Rows without an id come last, rows that agree in id and text become one, and other rows without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its text alone. Null and empty texts stay, and so do all repeats of a clean row.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id."""
+    """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id.
+
+    Rows without a source form one of their own, repeated rows each count, and rows without words are left out.
+    """
     weights = queries.rotating_weights(docs)
     mixed = mix_sources(docs, weights, queries.MIX_TOTAL_RATIO, queries.MIX_MAX_EPOCHS, epoch_column=None)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its `size`, `shard` and `slot`."""
+    """Give every row its `size`, `shard` and `slot`, in place of any columns of those names.
+
+    Equal texts share a shard, as do null ones, and repeated rows each get a slot.
+    """
     return assign_shards(docs, queries.SHARDS)
 
 
