@@ -153,7 +153,7 @@ def join_lines(lines: Iterable[str], more_follows: bool = False) -> Iterator[tup
         return again.popleft() if again else next(source, None)
 
     while (first := next_line()) is not None:
-        if not first.count('"') % 2 or not _OPENS(first):
+        if '"' not in first or not _OPENS(first):
             yield first, False
             continue
         rest, length = [], len(first)

@@ -19,9 +19,17 @@ from pyspark.sql import functions as F
 from curbline.sources.filesystem import OwnFolder
 
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_local_roots: list[tempfile.TemporaryDirectory] = []
 _steps_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("steps_in_scope", default=None)
 
 
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Scratch space for a local session that names none. It goes when the process ends."""
+    if not _local_roots:
+        _local_roots.append(tempfile.TemporaryDirectory(prefix="curbline-", ignore_cleanup_errors=True))
+    return _local_roots[0]
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -29,8 +37,7 @@ def _shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
