@@ -1,7 +1,9 @@
 """Cutting CSV files of any size into records, so that a quote that is never closed harms no other record.
 
-Spark's own multi-line reader gives each file to one task and lets such a quote swallow what follows. Here files are
-read as splittable lines, and the few lines that belong together are joined again.
+Spark's own multi-line reader gives each file to one task and lets such a quote swallow what follows. Here a line
+that opens a quote takes the next ones with it only if they close it as CSV demands. Otherwise it is a broken record of
+its own, and they are read afresh. A small file is cut by one pattern that says so; a large one is read as splittable
+lines, and the few that belong together are joined again.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import re
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.functions.literals import sql_text
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.scratch import materialize, materialize_measured, step_folder
 
@@ -26,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A quote that is still open after so many characters counts as never closed.
 LONGEST_RECORD = 2**24
+WHOLE_FILE_BYTES_KEY = "spark.curbline.wholeFileBytes"
 
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 # Matches a text that ends inside a quoted field, in the syntax that Python and Java share.
@@ -35,6 +40,8 @@ _OPENS = re.compile(UNCLOSED_QUOTE).fullmatch
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _STAYS_OPEN = re.compile(f'{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+"{_QUOTED_TEXT})?').fullmatch
 _CLOSES = re.compile(rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?').fullmatch
+_WITHIN_LINE = UNCLOSED_QUOTE.replace("[^", r"[^\n")
+_WHOLE_RECORD = rf'{_WITHIN_LINE}\n{_QUOTED_TEXT}"(?:,(?:"{_QUOTED_TEXT}"|[^",\n]*+))*+\r?(?=\n|\z)|[^\n]++'
 
 _SPLIT = ("file_path", "file_name", "split_start", "split_end", "file_size")
 _RECORDS = (
@@ -52,38 +59,50 @@ def read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]
     read again together with the next. Files in a folder `file_name=NAME`, as Spark writes them, go by that name.
     """
     measures = {"unfinished": "count_if(is_unfinished)", "headers": "collect_set(IF(is_header, csv_text, NULL))"}
-    records, seen = materialize_measured(_lines(spark, folder).mapInArrow(_records_of_splits, _RECORDS), **measures)
+    records, seen = materialize_measured(_first_reading(spark, folder), **measures)
     while seen["unfinished"]:
         records, seen = materialize_measured(_reread_across_splits(records), **measures)
     texts = records.withColumn("csv_text", F.expr(r"rtrim('\r', csv_text)")).where("trim(csv_text) != ''")
     return texts, sorted({header.rstrip("\r") for header in seen["headers"]})
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def _first_reading(spark: SparkSession, folder: str) -> DataFrame:
+    is_small = F.col("_metadata.file_size") <= int(spark.conf.get(WHOLE_FILE_BYTES_KEY, str(LONGEST_RECORD)))
+
     def decoded(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
     def scan(path: str, file_name: str) -> DataFrame:
-        return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        read = partial(spark.read.text, path, recursiveFileLookup=True)
+        split = (
             "_metadata.file_path",
             f"{file_name} AS file_name",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_block_start + _metadata.file_block_length AS split_end",
             "_metadata.file_size",
-            "value AS csv_text",
         )
+        cut = f"regexp_extract_all(value, {sql_text(_WHOLE_RECORD)}, 0)"
+        of_small_files = (
+            read(wholetext=True)
+            .where(is_small)
+            .selectExpr(*split, "value")
+            .selectExpr(*_SPLIT, rf"posexplode(filter({cut}, text -> btrim(text, ' \r') != '')) AS (place, csv_text)")
+            .selectExpr("*", "place = 0 AS is_header", "false AS is_unfinished")
+        )
+        lines = read(wholetext=False, lineSep="\n").where(~is_small).selectExpr(*split, "value AS csv_text")
+        return lines.mapInArrow(_records_of_splits, _RECORDS).unionByName(of_small_files)
 
     own_name = decoded("_metadata.file_name")
     folder_name = decoded(decoded("regexp_extract(_metadata.file_path, '/file_name=([^/]*)/', 1)"))
-    lines = scan(folder, f"IF(contains(_metadata.file_path, '/file_name='), {folder_name}, {own_name})")
+    records = scan(folder, f"IF(contains(_metadata.file_path, '/file_name='), {folder_name}, {own_name})")
 
     # Spark will not read a file whose name begins with an underscore, so those are read from copies.
     if hidden := SharedPath(spark, folder).files_matching("_*.[cC][sS][vV]"):
         copies = step_folder(spark).path
         for number, file in enumerate(hidden):
             file.copy_to(f"{copies}/{number}/{_COPY_PREFIX}{file.name}")
-        lines = lines.union(scan(copies, f"substring({own_name}, {len(_COPY_PREFIX) + 1})"))
-    return lines
+        records = records.union(scan(copies, f"substring({own_name}, {len(_COPY_PREFIX) + 1})"))
+    return records
 
 
 def _reread_across_splits(records: DataFrame) -> DataFrame:
@@ -124,7 +143,7 @@ def _records_of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         while some := list(islice(records, _RECORDS_PER_BATCH)):
             texts, unfinished = map(list, zip(*some))
             is_header = [False] * len(texts)
-            if header_is_due and (first := next((at for at, text in enumerate(texts) if text.strip()), -1)) >= 0:
+            if header_is_due and (first := next((at for at, text in enumerate(texts) if text.strip(" \r")), -1)) >= 0:
                 is_header[first], header_is_due = True, False
             columns = {name: pa.repeat(value, len(texts)) for name, value in split.items()}
             columns |= {"place": range(place, place + len(texts)), "csv_text": texts}
@@ -142,11 +161,7 @@ def _pieces_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict,
 
 
 def join_lines(lines: Iterable[str], more_follows: bool = False) -> Iterator[tuple[str, bool]]:
-    """Each record, and whether it is still unfinished because the lines end inside its quote and `more_follows`.
-
-    A line that opens a quote takes the next ones with it only if they close it as CSV demands. Otherwise it is a
-    broken record of its own, and they are read afresh.
-    """
+    """Each record, and whether it is still unfinished because the lines end inside its quote and `more_follows`."""
     source, again = iter(lines), deque()
 
     def next_line() -> str | None:

@@ -44,6 +44,17 @@ class SharedPath:
         target, copy = SharedPath(self._spark, path), self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
 
+    def parquet_columns(self) -> list[str]:
+        """The names in the footer of this Parquet file."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

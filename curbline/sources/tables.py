@@ -7,8 +7,8 @@ by running it again.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,21 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Raises `SourceError` if the table is missing or lacks a declared column.
     """
     schema = TABLE_SCHEMAS[name]
-    paths = [path for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}") if SharedPath(spark, path).exists()]
-    if not paths:
+    candidates = (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}")
+    if not (path := next((path for path in candidates if SharedPath(spark, path).exists()), None)):
         raise SourceError(f"{data_dir} has no table {name}")
-    try:
-        present = {column.lower() for column in spark.read.parquet(paths[0]).columns}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # A partitioned table without rows has no files, only the mark of a finished write.
-        if not SharedPath(spark, f"{paths[0]}/_SUCCESS").exists():
-            raise SourceError(f"{paths[0]} holds no Parquet files") from error
-        return empty_table(spark, schema)
-    if missing := [column for column in schema.names if column not in present]:
-        raise SourceError(f"{paths[0]} lacks the columns {', '.join(missing)}")
-    table = spark.read.schema(schema).parquet(paths[0])
+    table = spark.read.schema(schema).parquet(path)
+    if files := table._jdf.inputFiles():
+        first = unquote(files[0])
+        present = {column.lower() for column in SharedPath(spark, first).parquet_columns()}
+        if missing := [column for column in schema.names if column not in present and f"/{column}=" not in first]:
+            raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+    # A partitioned table without rows has no files, only the mark of a finished write.
+    elif not SharedPath(spark, f"{path}/_SUCCESS").exists():
+        raise SourceError(f"{path} holds no Parquet files")
     return table.where("status = 'loaded'").select(schema.names) if "status" in table.columns else table
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from curbline.operators.joins import BROADCAST_BYTES_KEY, ROWS_PER_TASK_KEY
 from curbline.session import build_session
+from curbline.sources.csv_records import WHOLE_FILE_BYTES_KEY
 from tests import awkward_town
 from tests.helpers import session_settings, write_tables
 
@@ -42,7 +43,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small test tables take the paths meant for large ones: no broadcasts, salted keys, many graph blocks."""
+    """Makes small test tables take the paths meant for large ones: no broadcasts, salted keys, split files."""
     limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_KEY: "0", ROWS_PER_TASK_KEY: "60"}
-    with session_settings(spark, limits):
+    with session_settings(spark, limits | {WHOLE_FILE_BYTES_KEY: "0"}):
         yield

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -17,7 +18,7 @@ from curbline.jobs import loading
 from curbline.plans import spatial
 from curbline.plans.sql import definition, expand
 from curbline.sources.csv_feed import INCIDENT_FEED, read_csv_files, read_csv_records
-from curbline.sources.csv_records import join_lines
+from curbline.sources.csv_records import WHOLE_FILE_BYTES_KEY, join_lines, read_records
 from curbline.sources.exports import export_series, export_table
 from curbline.sources.geojson_files import read_features, write_feature_collections
 from curbline.sources.tables import SourceError, read_table
@@ -67,7 +68,8 @@ def load_files(spark, folder, files, **options):
     return loading.load_incident_files(spark, str(folder / "source"), str(folder / "out"), source_format=source_format)
 
 
-def test_the_loader_and_the_audit_agree_and_lose_no_good_record(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", ["0", "1000000"])
+def test_the_loader_and_the_audit_agree_and_lose_no_good_record(spark, tmp_path, whole_file_bytes):
     records = [f"{n},2020-01-01T00:00:00,fine" for n in range(1000)]
     records[1] = '1,2020-01-01T00:00:00,"cut off'
     files = {
@@ -75,7 +77,8 @@ def test_the_loader_and_the_audit_agree_and_lose_no_good_record(spark, tmp_path)
         "header.csv": ['incident_id,"desk\ncode",date', "1,x,2020-01-01T00:00:00"],
         "_underscore.csv": ["incident_id,date", "1,2020-01-01T00:00:00"],
     }
-    loaded = load_files(spark, tmp_path, files)
+    with session_settings(spark, {WHOLE_FILE_BYTES_KEY: whole_file_bytes}):
+        loaded = load_files(spark, tmp_path, files)
     expected = [("_underscore.csv", 1), ("header.csv", 1), ("unclosed.csv", 999)]
     assert rows_of(loaded.rows.groupBy("file_name").count()) == expected
     assert rows_of(loaded.quarantine) == [("unclosed.csv", "bad_shape", records[1])]
@@ -86,7 +89,7 @@ def test_the_loader_and_the_audit_agree_and_lose_no_good_record(spark, tmp_path)
     assert rows_of(incident_file_audit(read_csv_records(archive, INCIDENT_FEED)), "file_name", "loaded") == expected
 
 
-def test_records_that_straddle_the_splits_of_a_large_file(spark, tmp_path):
+def test_records_that_straddle_the_splits_of_a_large_file(spark, as_if_large, tmp_path):
     # Each description spans several lines, and those look like records of their own.
     descriptions = {n: "\n".join([f"{n},2021-01-01T00:00:00,inner"] * (1 + n % 7 + 60 * (n == 90))) for n in range(200)}
     records = [f'{n},2020-01-01T00:00:00,"{text}"' for n, text in descriptions.items()]
@@ -97,6 +100,21 @@ def test_records_that_straddle_the_splits_of_a_large_file(spark, tmp_path):
     assert loaded.counts.quarantined == 2
 
 
+def test_any_jumble_is_cut_alike_whether_files_are_read_whole_or_in_splits(spark, tmp_path):
+    rng = random.Random(1)
+    for number in range(20):
+        jumble = rng.choices(["a", "b ", ",", '"', '""', "\n", "\r\n", ',"', '",'], k=300)
+        (tmp_path / f"{number}.csv").write_bytes("".join(jumble).encode())
+
+    def records():
+        return rows_of(read_records(spark, str(tmp_path))[0], "file_name", "csv_text", "is_header")
+
+    whole = records()
+    with session_settings(spark, {WHOLE_FILE_BYTES_KEY: "0", "spark.sql.files.maxPartitionBytes": "250"}):
+        assert records() == whole
+    assert sum("\n" in text for _, text, _ in whole) > 50
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a,"\n', max_size=5), min_size=2, max_size=4), min_size=1, max_size=6))
 def test_well_formed_records_are_cut_where_their_writer_ended_them(rows):
