@@ -96,13 +96,15 @@ def _pivots(classes: DataFrame) -> DataFrame:
 
 def _differences(docs: DataFrame, classes: DataFrame, pivots: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """For each `node` and other `pivot`: the node's `size`, the shingles in just one of them, and whether `linked`."""
-    wanted = classes.join(pivots, "node", "left_semi").select("doc", "node")
-    sets = materialize(with_texts(wanted, docs).select("node", hashing.shingles(F.col("text")).alias("own")))
-    pairs = pivots.where("node != pivot")
-    pivot_sets = distinct_keys(pairs, ["pivot"]).join(sets.toDF("pivot", "theirs"), "pivot")
+    # What each set is needed for is settled first, so that the sets themselves pass through a single shuffle.
+    own_pivots = pivots.groupBy("node").agg(F.expr("collect_list(nullif(pivot, node)) AS pivots"))
+    followers = distinct_keys(pivots.where("node != pivot").selectExpr("pivot AS node"), ["node"])
+    wanted = classes.select("doc", "node").join(own_pivots, "node").join(followers, "node", "left")
+    sets = materialize(with_texts(wanted, docs).withColumn("own", hashing.shingles(F.col("text"))).drop("doc", "text"))
+    pivot_sets = sets.where("copies > 0").selectExpr("node AS pivot", "copies", "own AS theirs")
     per_difference, per_size = hashing.link_factors
     return materialize(
-        hand_back(pairs.join(sets, "node"), pivot_sets, ["pivot"], "node")
+        hand_back(sets.selectExpr("node", "own", "explode(pivots) AS pivot"), pivot_sets, ["pivot"], "node")
         .withColumn("difference", F.expr("concat(array_except(own, theirs), array_except(theirs, own))"))
         .selectExpr(
             "pivot",
@@ -143,6 +145,8 @@ def _links_around_pivots(differences: DataFrame, hashing: MinMaxHashing) -> Data
             "NOT linked AND tile DIV width = own_row AS seeks",
             "tile % width = own_column AS offered",
         )
+        # Left to itself, Spark would keep the join's partitioning, and with it all tiles of a pivot in one task.
+        .repartition("pivot", "tile")
     )
     factors = hashing.link_factors
     return tiles.groupBy("pivot", "tile").applyInArrow(
