@@ -31,8 +31,8 @@ def assign_shards(docs: DataFrame, shards: int, group_by: str = "text", row_over
 
     Rows that are equal in `group_by` form a group, and groups are ordered by their hash, which also shuffles the
     corpus. Each shard is a contiguous run of whole groups, and no other such partition has a smaller largest shard.
-    Within that capacity each cut goes as near as it can to an even share of what is left. A shard is empty only if
-    too few groups are left for it.
+    Within that capacity each cut goes as near as it can to an even share of what is left. Shards are empty only if
+    there are fewer groups than shards.
 
     A null text has no bytes, and null values form one group. Within a group rows go by `doc_id`, nulls last, and
     repeated rows each get a slot of their own.
@@ -157,10 +157,11 @@ class _Outline:
         return bisect_left(range(self._total + 1), True, key=suffices)
 
     def even_cuts(self, shards: int, capacity: int) -> list[int]:
-        # Filling greedily from the back tells how far each cut must get for the rest still to fit.
-        earliest = [self._total]
+        # From the back: how far each cut must get for the rest to fit, and may get to leave a group for every shard.
+        earliest, latest = [self._total], [self._total]
         for _ in range(shards - 1):
             earliest.append(self._at_or_after(earliest[-1] - capacity))
+            latest.append(self._at_or_before(max(latest[-1] - 1, 0)))
 
         groups = [(after.first - before.last, after.first) for before, after in pairwise(self._cells)]
         groups += [(cell.last - cell.first, cell.last) for cell in self._cells if cell.ends == 2]
@@ -169,7 +170,7 @@ class _Outline:
         cuts, reached = [], 0
         for left in range(shards, 0, -1):
             low = max(earliest[left - 1], self._at_or_after(min(reached + 1, self._total)))
-            high = self._at_or_before(reached + capacity)
+            high = min(self._at_or_before(reached + capacity), max(latest[left - 1], low))
             # Groups larger than a shard's share get one each, and the other shards share the rest.
             ahead = [size for size, end in outsize if end > reached]
             share = (self._total - reached - sum(ahead)) // max(left - len(ahead), 1)

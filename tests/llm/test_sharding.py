@@ -47,6 +47,8 @@ def test_a_huge_group_leaves_no_shard_empty(spark):
     assert shard_sizes(spark, [1000] + [10] * 30, 4) == [1000, 100, 100, 100]
     assert shard_sizes(spark, [10] * 30 + [1000], 4) == [100, 100, 100, 1000]
     assert shard_sizes(spark, [10] * 20 + [1000] + [10] * 10, 4) == [100, 100, 1000, 100]
+    assert shard_sizes(spark, [1, 1, 1, 9, 9], 5) == [1, 1, 1, 9, 9]
+    assert shard_sizes(spark, [1, 1, 4, 4, 9], 5) == [1, 1, 4, 4, 9]
     assert shard_sizes(spark, [5, 7], 4) == [5, 7, 0, 0]
 
 
