@@ -32,14 +32,18 @@ class SourceError(ValueError):
     """A source is missing or lacks something that a job needs."""
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    candidates = (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}")
+    return next((path for path in candidates if SharedPath(spark, path).exists()), None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the source tables, which lie side by side in `data_dir` as `<name>.parquet` or as a loader stored them.
 
     Raises `SourceError` if the table is missing or lacks a declared column.
     """
     schema = TABLE_SCHEMAS[name]
-    candidates = (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}")
-    if not (path := next((path for path in candidates if SharedPath(spark, path).exists()), None)):
+    if not (path := table_path(spark, data_dir, name)):
         raise SourceError(f"{data_dir} has no table {name}")
     table = spark.read.schema(schema).parquet(path)
     if files := table._jdf.inputFiles():
