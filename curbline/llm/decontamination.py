@@ -92,7 +92,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         return shingles.join(holders, "shingle", "left").withColumn("weight", F.expr(rarity))
 
     item_prints = stored_for_join(_fingerprints(weighted(item_shingles), item_keys), "16 * size(masses)")
-    windows = _windows(docs, weighted(item_shingles), widths, search)
+    # Dealt out while they are still one row each, so that their shingles are summed where they are made.
+    windows = _windows(docs, weighted(item_shingles), widths, search).repartition(*window_keys)
     window_prints = _fingerprints(weighted(_shingles(windows, window_keys, search.shingle_words)), window_keys)
 
     shared = "map_values(map_zip_with(masses, item_masses, (shingle, x, y) -> least(coalesce(x, 0), coalesce(y, 0))))"
