@@ -12,13 +12,14 @@ depends on the data: few if near neighbours stand out from the rest, nearly all
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.kd_tree import KdCells, KdTree
@@ -85,22 +86,32 @@ def nearest_neighbours(index: ProjectionIndex, queries: DataFrame, k: int = 10,
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be at least 1, and confidence between 0 and 1")
-    search = _Search(index.projection, index.cells, index.parts, k, confidence)
+    search = _Search(index.projection, index.cells, k, confidence)
     asked = materialize(
         queries.selectExpr("bigint(vec_id) AS vec_id", "embedding")
         .where(_USABLE)
         .where(F.size("embedding") == len(index.projection))
     )
-    parts = index.vectors.sparkSession.createDataFrame(list(enumerate(index.parts.tolist())), "cell long, parts long")
-    blocks = index.vectors.join(F.broadcast(parts), "cell").selectExpr(
-        "cell", "pmod(xxhash64(vec_id), parts) AS part", "vec_id", "embedding", "double(NULL) AS bound"
+    spark = asked.sparkSession
+    # There are no more cells than a fraction of the sample, which bounds this broadcast.
+    layout = {"cell": range(index.cells.count), "parts": index.parts, "first_block": index.parts.cumsum() - index.parts}
+    parts = F.broadcast(spark.createDataFrame(pa.table(layout)))
+    blocks = index.vectors.join(parts, "cell").selectExpr(
+        "cell", "pmod(xxhash64(vec_id), parts) AS part", "first_block", "vec_id", "embedding", "double(NULL) AS bound"
     )
+    tasks = int(np.clip(index.parts.sum(), 1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def searched(bounded_queries: DataFrame, at_home: bool) -> DataFrame:
-        visits = bounded_queries.withColumn("visits", search.visits(at_home)("vec_id", "embedding", "bound"))
+        cells = F.posexplode_outer(search.cells_to_visit(at_home)("embedding", "bound")).alias("order", "cell")
+        visits = (
+            bounded_queries.select("*", cells)
+            .join(parts.where("parts > 0"), "cell")
+            .selectExpr("*", "IF(`order` = 0, pmod(xxhash64(vec_id), parts), -1) AS own")
+            .withColumn("part", F.expr("own" if at_home else "explode(array_remove(sequence(0L, parts - 1), own))"))
+        )
         return (
-            blocks.unionByName(visits.selectExpr("inline(visits)", "vec_id", "embedding", "bound"))
-            .repartition(max(int(index.parts.sum()), 1), "cell", "part")
+            blocks.unionByName(visits.select(blocks.columns))
+            .repartitionById(tasks, F.expr(f"int((first_block + part) % {tasks})"))
             .sortWithinPartitions("cell", "part", F.col("bound").isNotNull())
             .mapInPandas(search.in_blocks, "query_id long, vec_id long, score double")
         )
@@ -139,33 +150,30 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 class _Search:
     """The part of a search that runs in tasks. A query's `bound` is the distance of its k-th best so far."""
 
-    def __init__(self, projection: np.ndarray, cells: KdCells, parts: np.ndarray, k: int, confidence: float) -> None:
-        self._projection, self._cells, self._parts, self._k = projection, cells, parts, k
+    def __init__(self, projection: np.ndarray, cells: KdCells, k: int, confidence: float) -> None:
+        self._projection, self._cells, self._k = projection, cells, k
         self._quantile = chi_square_quantile(confidence, projection.shape[1])
 
     def _reach(self, point: np.ndarray, bound: float) -> float:
         """The projected squared distance beyond which the stopping test holds, with room for rounding."""
         return self._quantile * bound * bound + 1e-20 * (point @ point)
 
-    def visits(self, at_home: bool):
-        """A function of the query columns that lists either its own block or all others within reach."""
+    def cells_to_visit(self, at_home: bool) -> Callable[..., Column]:
+        """A function of a query's vector and bound that lists its own cell and, away from home, all others in reach."""
 
-        def blocks_of(query_id: int, point: np.ndarray, home: int, bound: float) -> list[dict[str, int]]:
-            own = {"cell": int(home), "part": int(query_id % max(self._parts[home], 1))}
+        def cells_of(point: np.ndarray, home: int, bound: float) -> np.ndarray:
             if at_home:
-                return [own]
-            cells = np.flatnonzero(self._cells.squared_distances(point) <= self._reach(point, bound))
-            blocks = ({"cell": cell, "part": part} for cell in cells.tolist() for part in range(self._parts[cell]))
-            return [block for block in blocks if block != own]
-
-        @F.pandas_udf("array<struct<cell: long, part: long>>")
-        def blocks_to_visit(ids: pd.Series, vectors: pd.Series, bounds: pd.Series) -> pd.Series:
-            # Row by row, so that rounding puts a query in the same home block whatever batch it comes in.
+                return np.int32([home])
+            others = np.flatnonzero(self._cells.squared_distances(point) <= self._reach(point, bound))
+            return np.append(home, others[others != home]).astype(np.int32)
+
+        @F.pandas_udf("array<int>")
+        def cells(vectors: pd.Series, bounds: pd.Series) -> pd.Series:
+            # Row by row, so that rounding puts a query in the same home cell whatever batch it comes in.
             points = np.array([vector @ self._projection for vector in _matrix(vectors)])
-            return pd.Series(map(blocks_of, ids, points, self._cells.locate(points), bounds), dtype=object)
+            return pd.Series(map(cells_of, points, self._cells.locate(points), bounds), dtype=object)
 
-        # Marked so that the optimizer doesn't call it a second time to filter out the empty lists.
-        return blocks_to_visit.asNondeterministic()
+        return cells
 
     def in_blocks(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each block's vectors arrive first and are held; its queries, however many, then stream past."""
