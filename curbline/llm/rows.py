@@ -81,9 +81,12 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """All rows but the few whose `row_key` is a `doc` of `unwanted`. Most of the others are not shuffled."""
-    key = spare_name(docs, "doc")
+    key, match = spare_name(docs, "doc"), spare_name(docs, "match")
     keyed, unwanted = docs.withColumn(key, row_key()), materialize(unwanted.selectExpr(f"doc AS {key}"))
-    cleared = screened(keyed, unwanted, f"{key}.hash").join(unwanted.hint("merge"), key, "left_anti")
+    # Not an anti join, which the optimizer would move below the screen and so shuffle every row after all.
+    suspects = screened(keyed, unwanted, f"{key}.hash")
+    looked_up = suspects.join(unwanted.toDF(match).hint("merge"), F.col(key) == F.col(match), "left")
+    cleared = looked_up.where(F.isnull(match)).drop(match)
     return screened(keyed, unwanted, f"{key}.hash", passing=False).unionByName(cleared).drop(key)
 
 
