@@ -11,7 +11,7 @@ from curbline.functions import planar
 from curbline.functions.aggregates import totals_of
 from curbline.functions.offenses import classify
 from curbline.operators.graph import connected_components, hops_to_sources
-from curbline.operators.joins import distinct_keys, join_back
+from curbline.operators.joins import distinct_keys, join_back, spread_join
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize, materialize_measured
 
@@ -44,32 +44,46 @@ def _with_component(streets: DataFrame, members: DataFrame, name: str) -> DataFr
     return linked.withColumn(name, F.coalesce(name, "street_id"))
 
 
+def _met_at_hubs(hubs: DataFrame) -> DataFrame:
+    """For each street and each of its `hubs`, busiest first, the other `streets` that it meets there and no earlier.
+
+    Streets that reach a hub by way of the same busier hubs count as one party. So the busiest hub has a single party
+    and the next at most two, however many streets meet there and wherever else they lead.
+    """
+    party = ["junction", "busier"]
+    arrivals = hubs.selectExpr("*", "posexplode(hubs) AS (rank, junction)").selectExpr(
+        "street_id", "junction", "slice(hubs, 1, rank) AS busier"
+    )
+    parties = materialize(distinct_keys(arrivals, party))
+    others = parties.toDF("junction", "other_busier", "others")
+    newly_met = (
+        spread_join(parties.withColumnRenamed("copies", "size"), others, ["junction"], "busier")
+        .groupBy(*party, F.col("size").alias("copies"))
+        .agg(F.expr("sum(IF(arrays_overlap(busier, other_busier), 0, others)) AS met"))
+    )
+    # At its first hub a street also meets itself.
+    return join_back(arrivals, newly_met, party, "street_id").selectExpr(
+        "street_id", "met - int(size(busier) = 0) AS streets"
+    )
+
+
 def _touching_counts(members: DataFrame, has_hubs: bool) -> DataFrame:
     """The number of distinct streets that each street touches, for those that touch any."""
     small = members.where(f"degree <= {MAX_PAIRED_STREETS}").select("junction", "street_id")
     pairs = small.join(small.toDF("junction", "other_id"), "junction").where("street_id != other_id")
     touches = pairs.selectExpr("street_id", "other_id", "1L AS streets").distinct()
     if has_hubs:
-        # Streets with the same set of hubs touch the same streets through them, so such sets are paired instead.
-        hubs = (
+        hubs = materialize(
             members.where(f"degree > {MAX_PAIRED_STREETS}")
             .groupBy("street_id")
-            .agg(F.expr("sort_array(collect_list(junction)) AS hubs"))
-        )
-        hub_sets = distinct_keys(hubs, ["hubs"]).selectExpr("explode(hubs) AS junction", "hubs", "copies")
-        via_hubs = (
-            hub_sets.drop("copies")
-            .join(hub_sets.withColumnRenamed("hubs", "other_hubs"), "junction")
-            .dropDuplicates(["hubs", "other_hubs"])
-            .groupBy("hubs")
-            .agg(F.expr("sum(copies) - 1 AS streets"))
+            .agg(F.expr("sort_array(collect_list(struct(degree, junction)), false).junction AS hubs"))
         )
         touches = (
             touches.join(hubs, "street_id", "left")
             .join(hubs.toDF("other_id", "other_hubs"), "other_id", "left")
             .where("arrays_overlap(hubs, other_hubs) IS NOT TRUE")
             .select("street_id", "streets")
-            .union(hubs.join(via_hubs, "hubs").select("street_id", "streets"))
+            .union(_met_at_hubs(hubs))
         )
     return touches.groupBy("street_id").agg(F.expr("int(sum(streets)) AS touching_streets"))
 
