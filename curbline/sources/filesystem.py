@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Looked up once and by its full name, since each step along a dotted path searches the whole class path."""
+    return getattr(jvm, name)
+
+
 class SharedPath:
     """A path on the Hadoop file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -41,14 +49,17 @@ class SharedPath:
         return [SharedPath(self._spark, each.getPath().toString()) for each in found]
 
     def copy_to(self, path: str) -> None:
-        target, copy = SharedPath(self._spark, path), self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        target = SharedPath(self._spark, path)
+        copy = _java_class(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
 
     def parquet_columns(self) -> list[str]:
         """The names in the footer of this Parquet file."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
-        reader = parquet.ParquetFileReader.open(file)
+        jvm, conf = self._spark._jvm, self._files.getConf()
+        file = _java_class(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, conf)
+        # Without options, the reader would parse Hadoop's configuration files anew.
+        options = _java_class(jvm, "org.apache.parquet.HadoopReadOptions").builder(conf).build()
+        reader = _java_class(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
         try:
             schema = reader.getFileMetaData().getSchema()
             return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
@@ -86,10 +97,11 @@ class OwnFolder(SharedPath):
 
     def hand_over(self, name: str, path: str) -> None:
         """Make a file of this folder the new edition of the file at `path`, in one step where the store can."""
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        rename = _java_class(self._spark._jvm, "org.apache.hadoop.fs.Options").Rename
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = _java_class(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._new_path(self._path, name), self._new_path(path), options)
 
     def remove(self) -> None:
