@@ -73,7 +73,10 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size, its source's size and target, and how many of its words the mixed corpus holds."""
+    """Each document's size, its source's size and target, and how many of its words the mixed corpus holds.
+
+    Rows that agree in id and source are added up as one document.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     plan = materialize(mixing.plan_mix(docs, rotating_weights(docs), MIX_TOTAL_RATIO, MIX_MAX_EPOCHS))
     taken = mixing.apply_mix(docs, plan).select("doc_id", "source", mixing.token_count().alias("taken"))
