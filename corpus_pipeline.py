@@ -7,14 +7,19 @@ empty one.
 
 from __future__ import annotations
 
+import argparse
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import queries
+from curbline.llm.cli import run_job
 from curbline.llm.decontamination import drop_contaminated
 from curbline.llm.mixing import mix_sources
 from curbline.llm.near_dedup import drop_near_duplicates
-from curbline.llm.sharding import assign_shards
+from curbline.llm.sharding import assign_shards, write_shards
 from curbline.llm.toxicity import drop_toxic
 from curbline.sources.scratch import materialize
 
@@ -76,3 +81,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training shards, one folder each.")
+    return run_job(parser, argv, lambda spark, args: write_shards(run(spark, args.tables), args.output))
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from curbline.llm import queries
 from curbline.session import build_session
@@ -28,27 +30,32 @@ QUERIES = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="curbline.llm",
-        description="Run one corpus operator over a folder of Parquet tables.",
-        epilog="\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    parser.add_argument("tables", help="folder with documents.parquet and whatever other tables the query reads")
+def run_job(
+    parser: argparse.ArgumentParser, argv: Sequence[str] | None, job: Callable[[SparkSession, argparse.Namespace], None]
+) -> int:
+    """Run a job that reads the folder `tables` and writes the folder `output`, and return the exit code.
+
+    An `output` that exists is refused before any work is done. Intermediate tables are removed at the end.
+    """
+    parser.add_argument("tables", help="folder with documents.parquet and whatever other tables are read")
     parser.add_argument("output", help="new folder for the result, as Parquet")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """An `output` that exists is refused before any work is done. Intermediate tables are removed at the end."""
-    args = _parser().parse_args(argv)
+    args = parser.parse_args(argv)
     spark = build_session(args.master)
     if SharedPath(spark, args.output).exists():
-        print(f"curbline.llm: {args.output} already exists", file=sys.stderr)
+        print(f"{parser.prog}: {args.output} already exists", file=sys.stderr)
         return 1
     with temporary_steps():
-        QUERIES[args.name](spark, args.tables).write.parquet(args.output)
+        job(spark, args)
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(
+        prog="curbline.llm",
+        description="Run one corpus operator over a folder of Parquet tables.",
+        epilog="\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    return run_job(parser, argv, lambda spark, args: QUERIES[args.name](spark, args.tables).write.parquet(args.output))

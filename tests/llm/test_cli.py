@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from curbline.llm import cli, queries
 from tests.helpers import rows_of
 
@@ -19,3 +20,12 @@ def test_result_is_stored_and_never_replaced(spark, sample_data, tmp_path, capsy
     assert cli.main(["page_texts", tables, output]) == 1
     assert "already exists" in capsys.readouterr().err
     assert rows_of(spark.read.parquet(output)) == rows_of(queries.shard_assignment(spark, tables))
+
+
+def test_pipeline_stores_one_folder_per_shard(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    tables, output = str(sample_data / "sf0.001"), tmp_path / "shards"
+    assert corpus_pipeline.main([tables, str(output)]) == 0
+    assert len(list(output.glob("shard=*"))) == queries.SHARDS
+    stored, documents = spark.read.parquet(str(output)), queries.read(spark, tables, "documents")
+    assert rows_of(stored, *documents.columns) == rows_of(documents)
