@@ -1,19 +1,24 @@
 """How often and how wide the large jobs shuffle and store their rows. All records are made up for the tests."""
 
+import gzip
 import hashlib
 import re
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from curbline import Settings, YearRange
+from curbline.analysis import summaries
 from curbline.analysis.facts import FactBuilder
 from curbline.jobs import fact_table
 from curbline.operators import identifiers, joins
-from tests.helpers import at, community, frame, incident, rows_of, session_settings, street
+from curbline.sources import csv_records
+from curbline.sources.scratch import materialize
+from tests.helpers import assert_rows, at, community, frame, incident, rows_of, session_settings, street
 
 
 @pytest.fixture
@@ -67,3 +72,44 @@ def test_finished_fact_rows_are_not_shuffled_again(spark, as_if_large, builder,
         facts = fact_table.store_facts(builder, incidents, str(tmp_path))
     assert ["longitude" in shuffle for shuffle in shuffles_of(frames[-1], capsys)] == [True, True]
     assert rows_of(facts, "incident_id", "street_id", "year") == [(n, 1, 2019 + n % 2) for n in range(6)]
+
+
+def test_stored_tallies_take_one_shuffle_and_give_the_same_summaries(spark, capsys):
+    streets = [street(1), street(2, (0, 500), (100, 500), trans_id="1"), street(3, (0, 900), (100, 900))]
+    rows = [incident(n, f"2020-{1 + n % 4:02d}-05", ward=n or None) for n in range(12)]
+    rows += [incident(20, "2020-01-09", **at(50, 505)), incident(21, "2020-02-09", case_number="A RATHER LONG NUMBER")]
+    rows += [incident(22, case_number=None, **at(50, 905))]
+    builder = FactBuilder(frame(spark, "streets", streets), frame(spark, "communities", [community(1)]))
+    facts = materialize(builder.build(frame(spark, "incidents", rows)))
+    with session_settings(spark, {joins.ROWS_PER_TASK_KEY: "5"}):
+        tallies = summaries.tally_by_segment(facts)
+    shuffles = shuffles_of(tallies, capsys)
+    assert sum("_share" in each for each in shuffles) == 1 and not any("year_month" in each for each in shuffles)
+
+    tallies = materialize(tallies)
+    finished = rows_of(tallies.where("is_whole_month"), "trans_id", "year_month")
+    assert finished == [("1", "2020-03"), ("1", "2020-04"), ("3", "2020-05")]
+    for summarise in (summaries.segment_month_summary, summaries.segment_summary):
+        assert summarise(tallies).dtypes == summarise(facts).dtypes
+        assert_rows(summarise(tallies), summarise(facts))
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_facts_are_packed_tightly_unless_the_session_says_otherwise(spark, builder, incidents, tmp_path, chosen, codec):
+    key = "spark.sql.parquet.compression.codec"
+    with session_settings(spark, {key: chosen} if chosen else {}):
+        fact_table.store_facts(builder, incidents, str(tmp_path))
+        assert spark.conf.get(key, None) == chosen
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
+
+
+def test_a_small_file_that_unpacks_to_a_large_one_is_read_by_lines(spark, tmp_path):
+    records = ["id,text", *(f'{n},"two\nlines"' for n in range(1000))]
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
+    with (
+        session_settings(spark, {csv_records.WHOLE_FILE_BYTES_KEY: "10000"}),
+        mock.patch.object(csv_records, "_WHOLE_RECORD", "a file that is read whole gives no records"),
+    ):
+        read, _ = csv_records.read_records(spark, str(tmp_path))
+    assert rows_of(read, "place", "csv_text") == list(enumerate(records))
