@@ -113,3 +113,12 @@ def test_a_small_file_that_unpacks_to_a_large_one_is_read_by_lines(spark, tmp_pa
     ):
         read, _ = csv_records.read_records(spark, str(tmp_path))
     assert rows_of(read, "place", "csv_text") == list(enumerate(records))
+
+
+def test_each_year_of_a_backfill_shuffles_only_its_own_places(spark, as_if_large, builder, incidents, tmp_path):
+    in_both_years = frame(spark, "incidents", [incident(n, f"{2019 + n % 2}-01-01", **at(50, 505)) for n in (6, 7)])
+    with mock.patch.object(joins, "shuffled", wraps=joins.shuffled) as shuffled:
+        fact_table.Backfill(spark, str(tmp_path)).run(builder, incidents.union(in_both_years))
+    assert [(call.args[0].count(), call.args[1]) for call in shuffled.call_args_list] == [(4, 4), (4, 4)]
+    stored = rows_of(fact_table.read_facts(spark, str(tmp_path)), "incident_id", "street_id", "year")
+    assert stored == [(n, 1 + n // 6, 2019 + n % 2) for n in range(8)]
