@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.facts import FactBuilder, on_segments
 from curbline.analysis.series import total_measures
-from curbline.operators.joins import broadcast_if_small
+from curbline.operators.joins import without_keys
 from curbline.operators.ordering import with_position
 from curbline.operators.versions import accepted_changes
 from curbline.sources.schemas import INCIDENTS
@@ -32,11 +32,10 @@ def incident_changes(known_versions: DataFrame, updates: DataFrame) -> DataFrame
 
 
 def updated_snapshot(incidents: DataFrame, updates: DataFrame) -> DataFrame:
-    """The incidents after the updates. The snapshot is scanned but not shuffled unless the updates are many."""
+    """The incidents after the updates. The snapshot is scanned, and only rows that they may replace are shuffled."""
     known = as_versions(incidents).select(*VERSION_KEY)
     winners, size = materialize_measured(incident_changes(known, updates).where("weight = 1"))
-    updated_ids = broadcast_if_small(winners.select("incident_id"), size["rows"])
-    untouched = incidents.join(updated_ids, "incident_id", "left_anti")
+    untouched = without_keys(incidents, winners.select("incident_id"), size["rows"])
     return untouched.unionByName(winners.where("NOT withdrawn").select(incidents.columns))
 
 

@@ -16,6 +16,7 @@ from curbline.analysis import summaries
 from curbline.analysis.facts import FactBuilder
 from curbline.jobs import fact_table
 from curbline.operators import identifiers, joins
+from curbline.operators.nearest import LineIndex
 from curbline.sources import csv_records
 from curbline.sources.scratch import materialize
 from tests.helpers import assert_rows, at, community, frame, incident, rows_of, session_settings, street
@@ -122,3 +123,20 @@ def test_each_year_of_a_backfill_shuffles_only_its_own_places(spark, as_if_large
     assert [(call.args[0].count(), call.args[1]) for call in shuffled.call_args_list] == [(4, 4), (4, 4)]
     stored = rows_of(fact_table.read_facts(spark, str(tmp_path)), "incident_id", "street_id", "year")
     assert stored == [(n, 1 + n // 6, 2019 + n % 2) for n in range(8)]
+
+
+def test_a_search_shuffles_the_cells_once_and_ranks_pieces_where_they_were_joined(spark, as_if_large, capsys):
+    shapes = frame(spark, "shape_id long, lines_m array<array<array<double>>>", [(1, [[[0, 0], [100, 0]]])])
+    points = materialize(frame(spark, "point int, x double, y double", [(1, 50, 10), (2, 50, 900)]))
+    matches = LineIndex(shapes).nearest(points)
+    assert sorted((row.point, row.distance_m) for row in matches.collect()) == [(1, 10), (2, 900)]
+    keys = [re.search(r"partitioning\((\w+)", shuffle)[1] for shuffle in shuffles_of(matches, capsys)]
+    # The remote point takes two joins, with two sides each, and is ranked after either.
+    assert (keys.count("FLOOR"), keys.count("_column"), keys.count("point")) == (1, 1 + 4, 2)
+
+
+def test_a_refresh_stores_planar_points_only_in_the_facts(spark, builder, incidents, tmp_path):
+    with written_frames() as frames:
+        fact_table.refresh_years(builder, incidents, str(tmp_path), [2019, 2020])
+    assert not any("x" in step.columns for step in frames[:-1])
+    assert rows_of(fact_table.read_facts(spark, str(tmp_path))) == rows_of(builder.build(incidents))

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import BROADCAST_BYTES_KEY, distinct_keys, join_back
+from curbline.operators.joins import BROADCAST_BYTES_KEY, distinct_keys, join_back, without_keys
 from curbline.operators.ordering import first_rows, with_next_event, with_running_total
 from tests.helpers import assert_rows, frame, rows_of, session_settings
 
@@ -86,3 +86,12 @@ def test_hot_keys_without_an_answer_never_reach_the_shuffle(spark, as_if_large,
     joined.explain()
     assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftAnti", capsys.readouterr().out)
     assert rows_of(joined, "id") == [(n,) for n in range(3000, 4000)]
+
+
+def test_keys_too_many_to_broadcast_are_screened_before_the_shuffle(spark, capsys):
+    rows, keys = spark.range(3000).selectExpr("nullif(id, 1) AS id"), spark.range(0, 3000, 10)
+    with session_settings(spark, {BROADCAST_BYTES_KEY: "1000"}):
+        rest = without_keys(rows, keys, 300)
+    rest.explain()
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin [^\n]*_word", capsys.readouterr().out)
+    assert rows_of(rest) == [(None,), *((n,) for n in range(2, 3000) if n % 10)]
