@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.functions import planar
+from curbline.functions.literals import sql_double
+from curbline.operators.joins import fits_in_memory
 from curbline.operators.nearest import LEVEL_BITS, LineIndex, LineSearch
 from curbline.sources.filesystem import SharedPath
 from curbline.sources.scratch import materialize_measured
@@ -40,16 +41,18 @@ class TiledLineIndex(LineSearch):
         """Store an index, and the `owners` that go with each `shape_id`. A stopped attempt leaves nothing stored."""
         spark, tables = owners.sparkSession, {}
 
-        def stored(name: str, rows: DataFrame, tile: str) -> DataFrame:
-            tiled = rows.withColumn("tile", F.expr(tile)).hint("rebalance", "tile")
+        def stored(name: str, rows: DataFrame, tile: str, *order: str) -> DataFrame:
+            tiled = rows.withColumn("tile", F.expr(tile)).hint("rebalance", "tile").sortWithinPartitions("tile", *order)
             table = write_table(tiled, f"{path}/{name}", partition_by=["tile"])
             tiles = [int(folder.removeprefix("tile=")) for folder in SharedPath(spark, f"{path}/{name}").names()]
             tables[name] = {"schema": table.drop("tile").schema.jsonValue(), "tiles": tiles}
             return table
 
-        for name, pieces in (("cells", index.cell_list()), ("leaves", index.leaf_list)):
-            homes = stored(name, pieces, _tile()).select("shape_id", "tile").distinct()
-            stored(f"owners_by_{name}", owners.join(homes, "shape_id"), "tile")
+        # The pieces of a cell share shapes and corners, so side by side they compress well in each search's shuffle.
+        cells = stored("cells", index.cell_list(), _tile(), "_column", "_row", "shape_id", "line_no", "piece_no")
+        homes = cells.select("shape_id", "tile").distinct()
+        stored("owners_by_cells", owners.join(homes, "shape_id").distinct(), "tile")
+        stored("leaves", index.leaf_list, _tile())
         for shift in index.shifts():
             tile = _tile("_box_column", "_box_row", _TILE_BITS - shift) if shift < _TILE_BITS else "0L"
             stored(f"boxes_{shift}", index.box_list(shift), tile)
@@ -58,36 +61,50 @@ class TiledLineIndex(LineSearch):
 
     def nearest_owners(self, points: DataFrame, snap: bool = False) -> DataFrame:
         """As `LineIndex.nearest`, with each shape replaced by its owners."""
-        cell = {name: planar.cell_number(axis, self.cell_m) for name, axis in (("_column", "x"), ("_row", "y"))}
-        points, tiles = _with_tiles(points.where("x IS NOT NULL AND y IS NOT NULL").withColumns(cell), _tile())
-        points, by_cell = points.drop(*cell), self._read("cells", tiles)
-        beside = self._look_beside(points, by_cell, snap)
-        matches = beside.where("NOT _remote").drop("_remote").join(self._owners("cells", tiles), "shape_id")
-        if not self.size["rows"]:
-            return matches.drop("shape_id")
-
+        points, tiles = _with_tiles(points.where("x IS NOT NULL AND y IS NOT NULL"), self._tile_at("x", "y"))
+        beside, seen = materialize_measured(
+            self._look_beside(points, self._read("cells", tiles), snap), remote="count_if(_remote)"
+        )
+        matches = beside.where("NOT _remote").drop("_remote").withColumn("_tile", F.expr(self._tile_at("x", "y")))
+        if seen["remote"] and self.size["rows"]:
+            # A shape's owners are stored in every tile that it passes, so also in that of its closest spot.
+            snapped = self._snap_remote(beside.where("_remote").select(points.columns))
+            remote, entered = _with_tiles(snapped.withColumn("_tile", F.expr(self._tile_at("snap_x", "snap_y"))))
+            matches, tiles = matches.union(remote.select(matches.columns)), [*tiles, *entered]
+        owners = self._read_with_tile("owners_by_cells", tiles).withColumnRenamed("tile", "_tile")
+        return matches.join(owners, ["shape_id", "_tile"]).drop("shape_id", "_tile")
+
+    def _snap_remote(self, points: DataFrame) -> DataFrame:
         # The levels down to the tiles are small and read whole. They tell which tiles the remote points enter.
-        candidates, tiles = self._at_top(beside.where("_remote").select(points.columns)), [0]
+        candidates, tiles = self._at_top(points), [0]
         for shift in self.shifts():
             candidates = self._step_down(candidates, self._read(f"boxes_{shift}", tiles), points.columns)
             if shift == _TILE_BITS:
                 candidates, tiles = _with_tiles(candidates, _tile(bits=0))
-        remote = self._match_in_leaves(candidates, self._read("leaves", tiles), points.columns, snap)
-        return matches.union(remote.join(self._owners("leaves", tiles), "shape_id")).drop("shape_id")
+        candidates, size = materialize_measured(candidates)
+        leaves, entered = self._read("leaves", tiles), candidates.select("_column", "_row")
+        if fits_in_memory(entered, size["rows"]):
+            leaves = leaves.join(F.broadcast(entered), entered.columns, "left_semi")
+        return self._match_in_leaves(candidates, leaves, points.columns, snap=True)
 
-    def _owners(self, pieces: str, tiles: Collection[int]) -> DataFrame:
-        return self._read(f"owners_by_{pieces}", tiles).distinct()
+    def _tile_at(self, x: str, y: str) -> str:
+        return _tile(*(f"floor({axis} / {sql_double(self.cell_m)})" for axis in (x, y)))
 
     def _read(self, name: str, tiles: Collection[int]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        folders = [f"{self._path}/{name}/tile={tile}" for tile in set(tiles).intersection(self._tables[name]["tiles"])]
-        return self._spark.read.schema(schema).parquet(*folders) if folders else empty_table(self._spark, schema)
+        return self._read_with_tile(name, tiles).drop("tile")
+
+    def _read_with_tile(self, name: str, tiles: Collection[int]) -> DataFrame:
+        schema, table = StructType.fromJson(self._tables[name]["schema"]).add("tile", "long"), f"{self._path}/{name}"
+        folders = [f"{table}/tile={tile}" for tile in set(tiles).intersection(self._tables[name]["tiles"])]
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
 def _layout_file(spark: SparkSession, path: str) -> SharedPath:
     return SharedPath(spark, f"{path}/layout.json")
 
 
-def _with_tiles(rows: DataFrame, tile: str) -> tuple[DataFrame, list[int]]:
+def _with_tiles(rows: DataFrame, tile: str = "_tile") -> tuple[DataFrame, list[int]]:
     stored, seen = materialize_measured(rows, tiles=f"collect_set({tile})")
     return stored, seen["tiles"]

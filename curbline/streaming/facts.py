@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.analysis.facts import FACT_SCHEMA, FactBuilder, on_segments
+from curbline.analysis.facts import FACT_INPUTS, FACT_SCHEMA, FactBuilder, on_segments
 from curbline.analysis.series import total_measures, with_arrest_rates
 from curbline.functions.aggregates import sums
 from curbline.sources.tables import read_stored, replace_partitions
@@ -23,9 +23,12 @@ class FactStream(StreamJob):
         super().__init__(spark, path, builder.settings)
         self._builder = builder.with_map_at(f"{path}/map")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*FACT_INPUTS)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        facts = self._builder.build(batch).withColumn("batch", F.lit(batch_id))
-        replace_partitions(facts, f"{self.path}/facts", ["year", "batch"])
+        facts = self._builder.build(batch, places=self._builder.match_places(batch))
+        replace_partitions(facts.withColumn("batch", F.lit(batch_id)), f"{self.path}/facts", ["year", "batch"])
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, f"{self.path}/facts", FACT_SCHEMA)

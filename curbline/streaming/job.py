@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline.settings import DEFAULTS, Settings
 from curbline.sources.scratch import materialize, temporary_steps
+from curbline.sources.tuning import bulk_writes
 
 # A stream folds the patches of a partition in once it has so many, which bounds the files that a batch reads.
 MAX_PATCHES = 32
@@ -69,5 +70,5 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session may have adaptive execution switched off, and with it the handling of skewed joins.
-        with temporary_steps():
+        with temporary_steps(), bulk_writes(batch.sparkSession), bulk_writes(self.spark):
             self.store(materialize(batch, reader=self.spark), batch_id)

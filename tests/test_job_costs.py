@@ -19,6 +19,7 @@ from curbline.operators import identifiers, joins
 from curbline.operators.nearest import LineIndex
 from curbline.sources import csv_records
 from curbline.sources.scratch import materialize
+from curbline.streaming.facts import FactStream
 from tests.helpers import assert_rows, at, community, frame, incident, rows_of, session_settings, street
 
 
@@ -140,3 +141,15 @@ def test_a_refresh_stores_planar_points_only_in_the_facts(spark, builder, incide
         fact_table.refresh_years(builder, incidents, str(tmp_path), [2019, 2020])
     assert not any("x" in step.columns for step in frames[:-1])
     assert rows_of(fact_table.read_facts(spark, str(tmp_path))) == rows_of(builder.build(incidents))
+
+
+def test_a_batch_goes_through_each_table_of_the_stored_map_once(spark, builder, incidents, tmp_path):
+    job = FactStream(spark, str(tmp_path), builder)
+    job.store(job.prepare(incidents), 0)
+    batch = job.prepare(frame(spark, "incidents", [incident(6), incident(7, **at(50, 30_000))]))
+    with written_frames() as frames:
+        job.store(batch, 1)
+    read = [name for step in frames for name in set(re.findall(r"/map/(\w+)/", " ".join(step.inputFiles())))]
+    assert sorted(read) == ["boxes_0", "cells", "leaves", "owners_by_cells"]
+    assert not {"block", "location_description", "updated_on"} & set(batch.columns)
+    assert rows_of(job.result(), "incident_id", "street_id") == [(n, 1 + n // 7) for n in range(8)]
