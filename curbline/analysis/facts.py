@@ -108,19 +108,26 @@ class FactBuilder:
             in_areas = matches.join(self._areas, "community_area").selectExpr(*places.drop("x", "y").columns, *carried)
             return Answers(in_areas, [*SITE_KEY, "community_area"], partial=True)
 
-    def build(self, incidents: DataFrame, keep: Sequence[str] = (), places: Answers | None = None) -> DataFrame:
+    def build(
+        self,
+        incidents: DataFrame,
+        keep: Sequence[str] = (),
+        places: Answers | None = None,
+        columns: Sequence[str] = tuple(FACT_SCHEMA.names),
+    ) -> DataFrame:
         """One row per located incident, nearest street and named area with the number that the incident reports.
 
         `keep` names further incident columns to carry along. `places` reuses an earlier `match_places` that
-        included these incidents.
+        included these incidents. With fewer `columns`, the rows are the same but less is stored on the way.
         """
         classified = classify(dated_incidents(incidents, self.settings), self.settings.rules)
-        places = places or self.match_places(incidents, carried=[*_MATCH_COLUMNS, "x", "y"])
+        carried = [name for name in (*_MATCH_COLUMNS, "x", "y") if name in columns]
+        places = places or self.match_places(incidents, carried=carried)
         placed = places.join_to(classified, "incident_id")
-        if "x" not in places.columns:
+        if {"x", "y"}.intersection(columns).difference(places.columns):
             placed = with_planar_point(placed, self.settings.zone)
         arrests = {name: F.expr(f"is_arrest * {flag}") for name, flag in ARREST_FLAGS.items()}
-        return placed.withColumns({"year_month": year_month("date"), **arrests}).selectExpr(*FACT_SCHEMA.names, *keep)
+        return placed.withColumns({"year_month": year_month("date"), **arrests}).selectExpr(*columns, *keep)
 
 
 def on_segments(facts: DataFrame) -> DataFrame:

@@ -42,10 +42,14 @@ class MonthlyTotalStream(StreamJob):
         self._builder = builder.with_map_at(f"{path}/map")
         self._totals = CountTable(spark, f"{path}/totals", ["year_month", "year"], "0", row_count="fact_rows")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*FACT_INPUTS).drop("case_number", "beat", "district", "ward")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self._totals.position:
-            measures = sums({**total_measures(self.settings), "fact_rows": "1"})
-            added = on_segments(self._builder.build(batch)).groupBy("year_month", "year").agg(*measures)
+            measures = total_measures(self.settings)
+            facts = self._builder.build(batch, columns=["trans_id", "year_month", "year", *measures.values()])
+            added = on_segments(facts).groupBy("year_month", "year").agg(*sums({**measures, "fact_rows": "1"}))
             self._totals.add(added, batch_id)
             self._totals.compact(MAX_PATCHES)
 

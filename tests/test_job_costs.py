@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from curbline import Settings, YearRange
-from curbline.analysis import summaries
+from curbline.analysis import series, summaries
 from curbline.analysis.facts import FactBuilder
 from curbline.jobs import fact_table
 from curbline.operators import identifiers, joins
 from curbline.operators.nearest import LineIndex
 from curbline.sources import csv_records
 from curbline.sources.scratch import materialize
-from curbline.streaming.facts import FactStream
-from tests.helpers import assert_rows, at, community, frame, incident, rows_of, session_settings, street
+from curbline.streaming.facts import FactStream, MonthlyTotalStream
+from tests.helpers import ROBBERY, assert_rows, at, community, frame, incident, rows_of, session_settings, street
 
 
 @pytest.fixture
@@ -153,3 +153,14 @@ def test_a_batch_goes_through_each_table_of_the_stored_map_once(spark, builder,
     assert sorted(read) == ["boxes_0", "cells", "leaves", "owners_by_cells"]
     assert not {"block", "location_description", "updated_on"} & set(batch.columns)
     assert rows_of(job.result(), "incident_id", "street_id") == [(n, 1 + n // 7) for n in range(8)]
+
+
+def test_the_monthly_stream_stores_only_what_its_totals_need(spark, builder, incidents, tmp_path):
+    incidents = incidents.union(frame(spark, "incidents", [incident(6, arrest=True, **ROBBERY)]))
+    job = MonthlyTotalStream(spark, str(tmp_path), builder)
+    with written_frames() as frames:
+        job.store(job.prepare(incidents), 0)
+    (places,) = (set(step.columns) for step in frames if {"copies", "trans_id"} <= set(step.columns))
+    assert places == {"longitude", "latitude", "community_area", "copies", "trans_id"}
+    assert "case_number" not in job.prepare(incidents).columns
+    assert_rows(job.result(), series.monthly_totals(builder.build(incidents)))
